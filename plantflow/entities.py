@@ -13,13 +13,15 @@ class Entity:
     """One operational table.
 
     `label` is its name in the operational database. `columns` are the business columns with their
-    silver types, the id first. `source_types` are the columns that the source adds or types
-    differently, and `source_names` other names under which a source may deliver a column.
+    silver types, the id first, and `day` is the one that says when the event took place.
+    `source_types` are the columns that the source adds or types differently, and `source_names`
+    other names under which a source may deliver a column.
     """
 
     name: str
     label: str
     columns: Mapping[str, str]
+    day: str | None = None
     rules: tuple[Rule, ...] = ()
     source_types: Mapping[str, str] = field(default_factory=dict)
     source_names: Mapping[str, str] = field(default_factory=dict)
@@ -147,6 +149,7 @@ RUNS = Entity(
         "scrap_quantity": "int",
         "run_date": "date",
     },
+    day="run_date",
     rules=(
         RowRule("ActualQuantity_nonnegative", "ActualQuantity < 0", broken_when="actual_quantity < 0"),
         RowRule("ScrapQuantity_nonnegative", "ScrapQuantity < 0", broken_when="scrap_quantity < 0"),
@@ -170,6 +173,7 @@ INSPECTIONS = Entity(
         "defect_count": "int",
         "inspection_date": "date",
     },
+    day="inspection_date",
     rules=(
         RowRule(
             "DefectCount_not_null",
@@ -201,6 +205,7 @@ INVENTORY = Entity(
         "quantity_on_hand": "int",
         "last_updated": "date",
     },
+    day="last_updated",
     rules=(
         RowRule("QuantityOnHand_nonnegative", "QuantityOnHand < 0", broken_when="quantity_on_hand < 0"),
         ParentRule(

@@ -6,13 +6,12 @@ Every window here runs over rows that are already summed per day, so it stays sm
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantflow.entities import ACTIVITY, INSPECTIONS, INVENTORY, RUNS
+from plantflow.entities import ACTIVITY
 from plantflow.layers import Data, Layers, open_layers
 from plantflow.operators.frames import stack_tables
 from plantflow.operators.series import fill_days
 from plantflow.operators.validation import count_violations
 
-_BUSINESS_DAYS = {RUNS: "run_date", INSPECTIONS: "inspection_date", INVENTORY: "last_updated"}
 _SHORTEST_BASELINE = 2
 # Scores are compared at this precision, so that floating-point noise cannot raise an alarm.
 _ALARM_DECIMALS = 9
@@ -87,8 +86,9 @@ def late_arrival_report(spark: SparkSession, data: Data) -> DataFrame:
     layers = open_layers(spark, data)
     delays = stack_tables(
         {
-            entity.name: layers.typed(entity).selectExpr(f"datediff(to_date(recorded_at), {day}) AS delay_days")
-            for entity, day in _BUSINESS_DAYS.items()
+            entity.name: layers.typed(entity).selectExpr(f"datediff(to_date(recorded_at), {entity.day}) AS delay_days")
+            for entity in ACTIVITY
+            if entity.day
         }
     )
     is_dated = F.isnotnull("delay_days")

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflow.entities import INSPECTIONS, INVENTORY, RUNS, SOURCE_TABLES
+from plantflow.entities import SOURCE_TABLES
 from plantflow.layers import Data, open_layers
 from plantflow.operators.frames import row_counts, stack_tables, union_all
 from plantflow.operators.sums import sum_by
-from plantflow.plans.gold import PRODUCTION, QUALITY, STOCK, read_gold
+from plantflow.plans.gold import PRODUCTION, QUALITY, STOCK, SUMMED_ENTITIES, read_gold
 from plantflow.storage.lakehouse import Lakehouse, entries_of, new_run_id, write_log
 
-# For each gold table: the entity that it sums, and the gold column that each measure ends up in.
+# For each gold table, the column in which each measure of the source ends up.
 _CONTROL_TOTALS = {
-    PRODUCTION: (RUNS, {"actual_quantity": "total_actual_qty", "scrap_quantity": "total_scrap_qty"}),
-    QUALITY: (INSPECTIONS, {"defect_count": "total_defects"}),
-    STOCK: (INVENTORY, {"quantity_on_hand": "qty_on_hand"}),
+    PRODUCTION: {"actual_quantity": "total_actual_qty", "scrap_quantity": "total_scrap_qty"},
+    QUALITY: {"defect_count": "total_defects"},
+    STOCK: {"quantity_on_hand": "qty_on_hand"},
 }
 
 
@@ -64,7 +64,8 @@ def layer_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
         return sums.unpivot([], None, "measure", total)
 
     parts = []
-    for gold_table, (entity, gold_columns) in _CONTROL_TOTALS.items():
+    for gold_table, gold_columns in _CONTROL_TOTALS.items():
+        entity = SUMMED_ENTITIES[gold_table]
         own_columns = {measure: measure for measure in gold_columns}
         parts += [
             totals(layers.typed(entity), own_columns, "bronze_total"),

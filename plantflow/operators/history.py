@@ -18,29 +18,22 @@ def validity_periods(changes: DataFrame, keys: Sequence[str], time: str) -> Data
     hour depend on other hours, so only those meet in a window over the whole key, which the
     calendar bounds however busy the key is.
     """
-    state = [name for name in changes.columns if name not in (*keys, time)]
-    in_hour = Window.partitionBy(*keys, hour_start("valid_from")).orderBy("valid_from")
+    state = F.struct(*(name for name in changes.columns if name not in (*keys, time)))
+    in_slice = Window.partitionBy(*keys, "slice").orderBy("valid_from")
     hourly = (
-        changes.select(*keys, F.struct(*state).alias("state"), F.col(time).alias("valid_from"))
-        .withColumn("state_before", F.lag("state").over(in_hour))
+        changes.select(*keys, state.alias("state"), F.col(time).alias("valid_from"), hour_start(time).alias("slice"))
+        .withColumn("state_before", F.lag("state").over(in_slice))
         .where("state IS DISTINCT FROM state_before")
-        .withColumn("valid_to", F.lead("valid_from").over(in_hour))
+        .withColumn("valid_to", F.lead("valid_from").over(in_slice))
     )
-    is_edge = F.expr("state_before IS NULL OR valid_to IS NULL")
 
-    in_key = Window.partitionBy(*keys).orderBy("valid_from")
-    later = (
-        Window.partitionBy(*keys)
-        .orderBy(F.desc("valid_from"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    later = in_slice.orderBy(F.desc("valid_from")).rowsBetween(Window.unboundedPreceding, -1)
     # An hour that opens by repeating the state leaves it in force until that hour's next change.
     alters_at = F.expr("if(alters, valid_from, valid_to)")
-    edges = (
-        hourly.where(is_edge)
-        .withColumn("alters", ~F.equal_null("state", F.lag("state").over(in_key)))
+    return (
+        hourly.withColumn("slice", F.expr("if(state_before IS NULL OR valid_to IS NULL, NULL, slice)"))
+        .withColumn("alters", ~F.equal_null("state", F.coalesce("state_before", F.lag("state").over(in_slice))))
         .withColumn("valid_to", F.coalesce("valid_to", F.min(alters_at).over(later)))
         .where("alters")
+        .select(*keys, "state.*", "valid_from", "valid_to")
     )
-    columns = [*keys, "state.*", "valid_from", "valid_to"]
-    return hourly.where(~is_edge).select(*columns).unionByName(edges.select(*columns))

@@ -6,7 +6,7 @@ Rows are summed by id first and named afterwards, so long texts never travel wit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflow.entities import PLANTS, PRODUCTS
+from plantflow.entities import INSPECTIONS, INVENTORY, PLANTS, PRODUCTS, RUNS
 from plantflow.layers import Data, Layers, open_layers
 from plantflow.measures import OUTPUT_AMOUNTS, daily_output, daily_stock, defect_totals
 from plantflow.operators.frames import single_row
@@ -17,6 +17,7 @@ from plantflow.storage.tables import Table, overwrite_all
 PRODUCTION = "gold_production_daily"
 QUALITY = "gold_quality_daily"
 STOCK = "gold_inventory_snapshot"
+SUMMED_ENTITIES = {PRODUCTION: RUNS, QUALITY: INSPECTIONS, STOCK: INVENTORY}
 
 _NAMED_GRAIN = ("date", "plant_id", "plant_name", "product_id", "product_name")
 _SUMMARY_COLUMNS = {PRODUCTION: "gold_production_rows", QUALITY: "gold_quality_rows", STOCK: "gold_inventory_rows"}
@@ -52,6 +53,12 @@ def read_gold(layers: Layers, name: str) -> DataFrame:
     return layers.gold(name, GOLD_TABLES[name])
 
 
+def gold_days(layers: Layers, name: str) -> DataFrame:
+    """The values of a gold table's `date`. Every clean row reaches gold, so no sums are needed."""
+    entity = SUMMED_ENTITIES[name]
+    return layers.gold(name, lambda derived: derived.silver(entity).select(entity.day).toDF("date")).select("date")
+
+
 def build_gold(layers: Layers, lake: Lakehouse, run_id: str) -> list[Table]:
     """Replace the three gold tables from silver and add their row counts to the run summary."""
     tables = overwrite_all(lake, {name: derive(layers) for name, derive in GOLD_TABLES.items()})

@@ -8,7 +8,7 @@ from plantflow.functions.text import clip
 from plantflow.layers import Data, Layers, StoredLayers, open_layers
 from plantflow.measures import DAILY_GRAIN, OUTPUT_AMOUNTS, PLANT_PRODUCT
 from plantflow.operators.frames import row_counts, union_all
-from plantflow.plans.gold import GOLD_TABLES, PRODUCTION, QUALITY, STOCK, read_gold
+from plantflow.plans.gold import GOLD_TABLES, PRODUCTION, QUALITY, STOCK, gold_days, read_gold
 from plantflow.storage.lakehouse import Lakehouse
 from plantflow.storage.tables import Database, Table, overwrite_all
 
@@ -34,7 +34,7 @@ def _master_dimension(layers: Layers, entity: Entity) -> DataFrame:
 
 
 def _date_dimension(layers: Layers) -> DataFrame:
-    days = union_all(read_gold(layers, name).select("date") for name in GOLD_TABLES).distinct()
+    days = union_all(gold_days(layers, name) for name in GOLD_TABLES).distinct()
     return days.selectExpr(
         "date", "year(date) AS year", "month(date) AS month", "day(date) AS day", "dayofweek(date) AS weekday_num"
     )

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plantflow.entities import INSPECTIONS, Entity
@@ -10,10 +11,19 @@ from plantflow.layers import Layers
 from plantflow.operators.frames import cached, in_parallel, union_all
 from plantflow.operators.validation import QUARANTINED, flag
 from plantflow.plans.silver import clean_rows, quarantine_rows
+from plantflow.session import session_settings
 from plantflow.storage.lakehouse import Lakehouse, stamped
 from plantflow.storage.tables import Table
 from plantflow.streaming.landing import Landing
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class BronzeStream:
@@ -44,22 +54,37 @@ class BronzeStream:
 class InspectionStream:
     """Drops resent inspections and routes each new one to silver or to quarantine.
 
-    A resend may come after any delay, so no watermark can retire the memory of what was seen. Run
-    this with the RocksDB state store, which keeps that memory on disk. An inspection is judged
-    against the runs that `layers` holds when it arrives.
+    A resend may come after any delay, so no watermark can retire the memory of what was seen. That
+    memory is kept on disk by the RocksDB state store, in `state_partitions` parts: by default the
+    session's shuffle partitions, and fixed at the first start. An inspection is judged against the
+    runs that `layers` holds when it arrives.
     """
 
-    def __init__(self, lake: Lakehouse, layers: Layers):
+    def __init__(self, lake: Lakehouse, layers: Layers, state_partitions: int | None = None):
         self._layers = layers
+        self._settings = dict(_STATE_ON_DISK)
+        if state_partitions:
+            self._settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         columns = f"{INSPECTIONS.silver_schema}, ingestion_ts timestamp, batch_id bigint"
         self.silver = lake.table(f"{INSPECTIONS.silver_table}_stream", ["batch_id"], columns)
         self.quarantine = lake.table(
-            f"{INSPECTIONS.quarantine_table}_stream", ["batch_id"], f"{columns}, dq_reason string, quarantined_at timestamp"
+            f"{INSPECTIONS.quarantine_table}_stream",
+            ["batch_id"],
+            f"{columns}, dq_reason string, quarantined_at timestamp",
         )
 
     def start(self, landing: Landing) -> StreamingQuery:
-        first_seen = landing.read(self.silver.spark, INSPECTIONS).select(*INSPECTIONS.columns).dropDuplicates()
-        return landing.start(stamped(first_seen, "ingestion_ts"), self.silver, self.apply)
+        spark = self.silver.spark
+        # Unlike dropDuplicates, an aggregate merges a flood of copies before the shuffle. The stamp
+        # is the micro-batch's own time, which a replay keeps, so a row is new in exactly one batch.
+        first_seen = (
+            stamped(landing.read(spark, INSPECTIONS), "seen_at")
+            .groupBy(*INSPECTIONS.columns)
+            .agg(F.min("seen_at").alias("ingestion_ts"), F.max("seen_at").alias("last_seen_at"))
+            .where("ingestion_ts = last_seen_at")
+        )
+        with session_settings(spark, self._settings):
+            return landing.writer(first_seen, self.silver).outputMode("update").foreachBatch(self.apply).start()
 
     def apply(self, inspections: DataFrame, batch_id: int) -> None:
         with cached(flag(inspections, INSPECTIONS.rules, self._layers.parent)) as flagged:
