@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from plantflow.functions.literals import sql_name
 from plantflow.operators.validation import ParentRule, RowRule, Rule
 
 
@@ -67,6 +68,8 @@ class Entity:
 
         Names match whatever their case and underscores, so `WorkOrderID` is `work_order_id`.
         """
+        if types.items() <= set(rows.dtypes):
+            return rows
         declared = {_bare(name): name for name in types}
         declared |= {_bare(other): name for name, other in self.source_names.items()}
         matched = {column: declared.get(_bare(column)) for column in rows.columns}
@@ -75,7 +78,7 @@ class Entity:
             raise ValueError(f"{self.name} lacks the columns {missing}; it has {rows.columns}")
         return rows.selectExpr(
             *(
-                f"try_cast(`{column}` AS {types[name]}) AS {name}" if name else f"`{column}`"
+                f"try_cast({sql_name(column)} AS {types[name]}) AS {name}" if name else sql_name(column)
                 for column, name in matched.items()
             )
         )
@@ -98,9 +101,7 @@ PLANTS = Entity(
     source_names={"plant_location": "Location"},
 )
 
-PRODUCTS = Entity(
-    "products", "Products", {"product_id": "bigint", "product_name": "string", "category": "string"}
-)
+PRODUCTS = Entity("products", "Products", {"product_id": "bigint", "product_name": "string", "category": "string"})
 
 SUPPLIERS = Entity(
     "suppliers",
@@ -208,9 +209,7 @@ INVENTORY = Entity(
     day="last_updated",
     rules=(
         RowRule("QuantityOnHand_nonnegative", "QuantityOnHand < 0", broken_when="quantity_on_hand < 0"),
-        ParentRule(
-            "ProductID_exists", "ProductID not found in products", column="product_id", parent=PRODUCTS.name
-        ),
+        ParentRule("ProductID_exists", "ProductID not found in products", column="product_id", parent=PRODUCTS.name),
         ParentRule("PlantID_exists", "PlantID not found in plants", column="plant_id", parent=PLANTS.name),
     ),
     source_types={"last_updated": "timestamp_ntz", **_RECORDED},

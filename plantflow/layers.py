@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantflow.entities import BY_NAME, Entity
+from plantflow.entities import BY_NAME, SOURCE_TABLES, Entity
 from plantflow.operators.validation import flag, keep_clean, passes_row_rules
 from plantflow.sources.base import Source
 from plantflow.sources.folder import FolderSource
@@ -13,15 +13,21 @@ from plantflow.storage.lakehouse import Lakehouse, stamped
 
 
 class Layers:
-    """The layers as lazy queries over a source. Nothing is stored."""
+    """The layers as lazy queries over a source. Nothing is stored.
+
+    Each source table is opened once, so all parts of a job see the same files.
+    """
 
     def __init__(self, source: Source):
         self._source = source
+        self._opened: dict[Entity, DataFrame] = {}
 
     def bronze(self, entity: Entity) -> DataFrame:
         """The rows as delivered, with `ingestion_ts`."""
-        rows = self._source.read(entity)
-        return rows if "ingestion_ts" in rows.columns else stamped(rows, "ingestion_ts")
+        if entity not in self._opened:
+            rows = self._source.read(entity)
+            self._opened.setdefault(entity, rows if "ingestion_ts" in rows.columns else stamped(rows, "ingestion_ts"))
+        return self._opened[entity]
 
     def raw(self, entity: Entity) -> DataFrame:
         """Every bronze row, with the declared source names and types."""
@@ -61,12 +67,19 @@ class Layers:
 
 
 class StoredLayers(Layers):
-    """The layers as a pipeline run left them in a lakehouse."""
+    """The layers as a pipeline run left them in a lakehouse.
+
+    The pipeline does not copy the change feed or the terminal exports. Jobs that need them read
+    them from `feeds`.
+    """
 
-    def __init__(self, lake: Lakehouse):
+    def __init__(self, lake: Lakehouse, feeds: Source | None = None):
+        super().__init__(feeds)
         self._lake = lake
 
     def bronze(self, entity: Entity) -> DataFrame:
+        if self._source is not None and entity not in SOURCE_TABLES:
+            return super().bronze(entity)
         return self._lake.table(entity.bronze_table).read()
 
     def screened(self, entity: Entity) -> DataFrame:

@@ -1,10 +1,11 @@
 """The base measures that gold, the reports and the models share.
 
 A run takes its plant and product from its work order, and an inspection from its run's order.
-Where an id is repeated, a row counts once for each clean copy of its parent.
+Where an id is repeated, a row counts once for each clean copy of its parent. Such a row is not
+repeated here: it carries the number of times that it counts in `copies`.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,99 +14,79 @@ from plantflow.entities import INSPECTIONS, INVENTORY, PRODUCTS, RUNS, WORK_ORDE
 from plantflow.functions.text import fold_label
 from plantflow.layers import Layers
 from plantflow.operators.joins import lookup_join
-from plantflow.operators.sums import count_copies, sum_by, sum_through
+from plantflow.operators.sums import count_copies, sum_by, sum_copies
 
 PLANT_PRODUCT = ("plant_id", "product_id")
 DAILY_GRAIN = ("date", *PLANT_PRODUCT)
-OUTPUT_AMOUNTS = ("total_actual_qty", "total_scrap_qty")
+# Each total with the column of a run that it sums.
+OUTPUT_TOTALS = {"total_actual_qty": "actual_quantity", "total_scrap_qty": "scrap_quantity"}
+OUTPUT_AMOUNTS = tuple(OUTPUT_TOTALS)
 
 
-def output_totals(
-    layers: Layers,
-    by_run: Mapping[str, Column] | None = None,
-    by_order: Sequence[str] = PLANT_PRODUCT,
-    runs: DataFrame | None = None,
+def attributed_runs(
+    layers: Layers, from_order: Sequence[str] = PLANT_PRODUCT, runs: DataFrame | None = None
 ) -> DataFrame:
-    """`total_actual_qty` and `total_scrap_qty` per the named run expressions and order columns.
+    """The clean runs with the `from_order` columns of their orders, and `copies`.
 
-    `runs` narrows the totals to some runs, which must already pass their row rules.
+    `runs` narrows the result to some runs, which must already pass their row rules.
     """
-    by_run = by_run or {}
-    runs = layers.screened(RUNS) if runs is None else runs
-    amounts = runs.withColumns(dict(by_run)).selectExpr(
-        "work_order_id", *by_run, "actual_quantity AS total_actual_qty", "scrap_quantity AS total_scrap_qty"
-    )
-    return credit_to_orders(layers, amounts, list(by_run), by_order)
+    orders = count_copies(layers.silver(WORK_ORDERS), ["work_order_id", *from_order])
+    return lookup_join(layers.screened(RUNS) if runs is None else runs, orders, ["work_order_id"])
 
 
-def daily_output(layers: Layers, runs: DataFrame | None = None) -> DataFrame:
-    """Output totals per `date`, plant and product."""
-    return output_totals(layers, {"date": F.col("run_date")}, runs=runs)
+def productive_runs(layers: Layers, from_order: Sequence[str] = PLANT_PRODUCT) -> DataFrame:
+    """The attributed runs that made something, which are those that have a scrap rate."""
+    return attributed_runs(layers, from_order, layers.screened(RUNS).where("actual_quantity > 0"))
 
 
-def defect_totals(
-    layers: Layers, by_inspection: Mapping[str, Column], by_order: Sequence[str] = PLANT_PRODUCT
+def attributed_inspections(
+    layers: Layers, from_order: Sequence[str] = PLANT_PRODUCT, from_run: Sequence[str] = ()
 ) -> DataFrame:
-    """`total_defects` per the named inspection expressions and order columns."""
-    return credit_to_orders(layers, defects_per_order(layers, by_inspection), list(by_inspection), by_order)
+    """The clean inspections with the named columns of their runs and those runs' orders, and `copies`.
 
+    Runs and orders are resolved first, so the inspections, the largest table, are joined only once.
+    """
+    columns = ["production_run_id", *from_run, *from_order]
+    runs = sum_by(attributed_runs(layers, from_order).select(*columns, "copies"), columns)
+    return lookup_join(layers.screened(INSPECTIONS), runs, ["production_run_id"])
 
-def defects_per_order(layers: Layers, by_inspection: Mapping[str, Column]) -> DataFrame:
-    """`total_defects` per `work_order_id`, not yet checked, and the named inspection expressions."""
-    defects = (
-        layers.screened(INSPECTIONS)
-        .withColumns(dict(by_inspection))
-        .selectExpr("production_run_id", *by_inspection, "defect_count AS total_defects")
-    )
-    runs = layers.screened(RUNS)
-    return sum_through(defects, runs, "production_run_id", list(by_inspection), ["work_order_id"])
 
+def output_totals(runs: DataFrame, *by: Column | str) -> DataFrame:
+    """`total_actual_qty` and `total_scrap_qty` of attributed runs."""
+    return sum_copies(runs, by, OUTPUT_TOTALS)
 
-def defects_per_run(layers: Layers) -> DataFrame:
-    """`total_defects` of every run id that has a valid inspection, whatever became of the run."""
-    defects = layers.screened(INSPECTIONS).selectExpr("production_run_id", "defect_count AS total_defects")
-    return sum_by(defects, ["production_run_id"])
 
+def defect_totals(inspections: DataFrame, *by: Column | str) -> DataFrame:
+    """`total_defects` of attributed inspections."""
+    return sum_copies(inspections, by, {"total_defects": "defect_count"})
 
-def runs_with_defects(layers: Layers) -> DataFrame:
-    """The screened runs, each with the `total_defects` of its id; null if it was never inspected."""
-    return lookup_join(layers.screened(RUNS), defects_per_run(layers), ["production_run_id"], "left")
 
+def daily_output(layers: Layers, runs: DataFrame | None = None) -> DataFrame:
+    """Output totals per `date`, plant and product, of all runs or only of `runs`."""
+    return output_totals(attributed_runs(layers, runs=runs).withColumnRenamed("run_date", "date"), *DAILY_GRAIN)
 
-def output_with_defects(layers: Layers, by_run: Mapping[str, Column], by_order: Sequence[str]) -> DataFrame:
-    """Output totals together with the `total_defects` found in those runs, whenever inspected."""
-    amounts = runs_with_defects(layers).withColumns(dict(by_run)).selectExpr(
-        "work_order_id",
-        *by_run,
-        "actual_quantity AS total_actual_qty",
-        "scrap_quantity AS total_scrap_qty",
-        "coalesce(total_defects, 0) AS total_defects",
-    )
-    return credit_to_orders(layers, amounts, list(by_run), by_order)
 
+def defects_per_run(layers: Layers) -> DataFrame:
+    """`run_defects` of every run id that has a valid inspection, whatever became of the run."""
+    defects = layers.screened(INSPECTIONS).selectExpr("production_run_id", "defect_count AS run_defects")
+    return sum_by(defects, ["production_run_id"])
 
-def credit_to_orders(
-    layers: Layers, amounts: DataFrame, by: Sequence[str], by_order: Sequence[str]
-) -> DataFrame:
-    """Sum amounts that carry a `work_order_id` per `by` and the columns of their clean orders."""
-    return sum_through(amounts, layers.silver(WORK_ORDERS), "work_order_id", by, by_order)
 
+def runs_with_defects(layers: Layers, from_order: Sequence[str] = PLANT_PRODUCT) -> DataFrame:
+    """The attributed runs, each with the `run_defects` of its id; null if it was never inspected."""
+    runs = attributed_runs(layers, from_order)
+    return lookup_join(runs, defects_per_run(layers), ["production_run_id"], "left", layers.screened(RUNS))
 
-def attributed_runs(
-    layers: Layers, by_order: Sequence[str] = PLANT_PRODUCT, runs: DataFrame | None = None
-) -> DataFrame:
-    """The clean runs with the `by_order` columns of their orders, for work that is not a sum.
 
-    Equal copies of an order do not repeat the run; `copies` says how many times it counts.
-    """
-    orders = count_copies(layers.silver(WORK_ORDERS), ["work_order_id", *by_order])
-    return lookup_join(layers.screened(RUNS) if runs is None else runs, orders, ["work_order_id"])
+def output_and_defect_totals(runs: DataFrame, *by: Column | str) -> DataFrame:
+    """The output totals of runs with defects, and the `total_defects` found in them at any time."""
+    return sum_copies(runs, by, {**OUTPUT_TOTALS, "total_defects": "coalesce(run_defects, 0)"})
 
 
 def scrap_rates(layers: Layers) -> DataFrame:
-    """`plant_id`, `rate` and `copies` of every clean run that made something."""
-    made_something = attributed_runs(layers, ["plant_id"]).where("actual_quantity > 0")
-    return made_something.selectExpr("plant_id", "try_divide(scrap_quantity, actual_quantity) AS rate", "copies")
+    """`plant_id`, `rate` and `copies` of every productive run."""
+    runs = productive_runs(layers, ["plant_id"])
+    return runs.selectExpr("plant_id", "try_divide(scrap_quantity, actual_quantity) AS rate", "copies")
 
 
 def product_categories(layers: Layers) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantflow.functions.literals import sql_literal
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -21,19 +23,22 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def single_row(spark: SparkSession, **values: object) -> DataFrame:
     """One row of literals, built in the JVM so that writing it starts no Python worker."""
-    return spark.range(1, numPartitions=1).select(
-        *(F.lit(value).alias(name) for name, value in values.items())
-    )
+    return spark.sql("SELECT 1").select().withColumns({name: F.lit(value) for name, value in values.items()})
 
 
 def stack_tables(frames: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
     """Stack frames behind a first column, `label`, that says which of them a row came from."""
-    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+    return union_all(rows.selectExpr(f"{sql_literal(name)} AS {label}", "*") for name, rows in frames.items())
 
 
 def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """`table_name` and `row_count` of every frame, the empty ones included."""
-    return stack_tables({name: rows.selectExpr("count(*) AS row_count") for name, rows in frames.items()})
+    """`table_name` and `row_count` of every frame, the empty ones included.
+
+    All frames are counted in one stage, which reads none of their columns.
+    """
+    origins = union_all(rows.selectExpr(f"{index} AS origin") for index, rows in enumerate(frames.values()))
+    counts = ", ".join(f"{sql_literal(name)}, count_if(origin = {index})" for index, name in enumerate(frames))
+    return origins.selectExpr(f"map({counts}) AS counts").selectExpr("explode(counts) AS (table_name, row_count)")
 
 
 @contextmanager
@@ -46,9 +51,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def in_parallel(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark actions together, so that one's tail does not idle the cluster.
 
     All of them finish before the first failure, if there is one, is raised.
@@ -57,3 +60,8 @@ def in_parallel(
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run different steps in parallel and return their results in the order given."""
+    return in_parallel(spark, lambda step: step(), steps)

@@ -7,32 +7,38 @@ de-duplicated lookup does not, so the hot keys are spread explicitly here.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantflow.jvm import broadcast_threshold, estimated_bytes
+
 _SALT = "_salt"
-_PROFILE_FRACTION = 0.01
+_SAMPLE_FRACTION = 0.01
 _MAX_SALTED_KEYS = 1000
+_TINY_BYTES = 2**20
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sample_from: DataFrame | None = None
 ) -> DataFrame:
     """Give the result of `rows.join(lookup, keys, how)` for a lookup with few rows per key.
 
-    A lookup under the session's broadcast threshold is left to Spark, which broadcasts it. With a
-    larger one, the rows of each hot key are dealt over many tasks and only those keys' lookup rows
-    are copied. Finding the hot keys reads the key columns of `rows` once, right away, so `rows`
-    should be a scan or a stored result. `how` is inner, left, left_semi or left_anti.
+    If either side is under the session's broadcast threshold, no task can be overloaded and the
+    join is left to Spark. Otherwise the rows of each hot key are dealt over many tasks, and only
+    those keys' lookup rows are copied. Each side is still shuffled just once.
+
+    Finding the hot keys reads the key columns right away. Where `rows` is costly to compute, pass
+    the table that its keys come from as `sample_from`. `how` is inner, left, left_semi or left_anti.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot keep unmatched lookup rows, as {how!r} would")
     keys = list(keys)
-    if fits_broadcast(lookup):
+    sample_from = rows if sample_from is None else sample_from
+    if fits_broadcast(lookup) or fits_broadcast(sample_from):
         return rows.join(lookup, keys, how)
 
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_hashes = _hot_key_hashes(rows, keys, tasks)
+    tasks = _shuffle_tasks(rows.sparkSession)
+    hot_hashes = _hot_key_hashes(sample_from, keys, tasks)
     if not hot_hashes:
         return rows.join(lookup, keys, how)
 
@@ -40,23 +46,34 @@ def lookup_join(
     # copies of a row, and a task that is retried gives its rows the same salt again.
     is_hot = F.xxhash64(*keys).isin(hot_hashes)
     dealt = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0))
-    last_salt = F.when(is_hot, tasks - 1).otherwise(0)
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
+    salts = F.when(is_hot, F.expr(f"sequence(0, {tasks - 1})")).otherwise(F.expr("array(0)"))
+    return dealt.join(lookup.withColumn(_SALT, F.explode(salts)), [*keys, _SALT], how).drop(_SALT)
 
 
-def keep_known(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+def keep_known(rows: DataFrame, parent: DataFrame, key: str, sample_from: DataFrame | None = None) -> DataFrame:
     """The rows whose `key` occurs in `parent`, once each however often it occurs there."""
     known = parent.select(key)
     if fits_broadcast(known):
         return rows.join(known, key, "left_semi").select(rows.columns)
-    return lookup_join(rows, known.distinct(), [key], "left_semi").select(rows.columns)
+    return lookup_join(rows, known.distinct(), [key], "left_semi", sample_from).select(rows.columns)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size statistics put `rows` under the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
+
+
+def broadcast_if_tiny(rows: DataFrame) -> DataFrame:
+    """Mark a table with a handful of keys for broadcast, provided that it is under a megabyte.
+
+    A shuffle on so few keys would leave most of a cluster idle. A larger table is joined as usual.
+    """
+    return F.broadcast(rows) if estimated_bytes(rows) <= _TINY_BYTES else rows
+
+
+def _shuffle_tasks(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _hot_key_hashes(rows: DataFrame, keys: list[str], tasks: int) -> list[int]:
@@ -64,14 +81,7 @@ def _hot_key_hashes(rows: DataFrame, keys: list[str], tasks: int) -> list[int]:
 
     The sample only decides where rows are joined. A key it misses is joined the ordinary way.
     """
-    counts = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(_PROFILE_FRACTION, seed=0)
-        .rollup("key_hash")
-        .agg(F.count("*").alias("rows"))
-        .orderBy(F.desc("rows"))
-        .take(_MAX_SALTED_KEYS + 1)
-    )
-    sampled = {row.key_hash: row.rows for row in counts}
+    sample = rows.select(keys).sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
+    sampled = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(_MAX_SALTED_KEYS + 1))
     total = sampled.pop(None, 0)
     return [key for key, held in sampled.items() if held > 1 and 2 * tasks * held >= total]

@@ -14,11 +14,9 @@ def latest_per_key(
     Nulls compare lowest. This is an aggregate and not a window, so every task reduces a hot key to
     one row before the shuffle. `count_as` names an added column that counts the key's rows.
     """
-    ranked = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
-    winners = rows.groupBy(*keys).agg(
-        F.max(F.struct(*ranked)).alias("_winner"), F.count("*").alias("_rows")
-    )
-    columns = [name if name in keys else f"_winner.`{name}`" for name in rows.columns]
+    ranked = ", ".join([*order, *(name for name in rows.columns if name not in (*keys, *order))])
+    winners = rows.groupBy(*keys).agg(F.expr(f"max(struct({ranked})) AS _winner"), F.expr("count(*) AS _rows"))
+    columns = [name if name in keys else f"_winner.{name}" for name in rows.columns]
     if count_as:
-        columns.append(F.col("_rows").alias(count_as))
-    return winners.select(*columns)
+        columns.append(f"_rows AS {count_as}")
+    return winners.selectExpr(*columns)

@@ -1,13 +1,13 @@
-"""Sums across joins, computed without producing the joined rows.
+"""Sums across joins, computed without producing every joined row.
 
-Keys are not enforced, so a join pairs every copy of a child with every copy of its parent. The
-sum over those pairs equals the children's sum times the number of parent copies. Both sides can
-therefore be aggregated before they meet, which also flattens hot keys.
+Keys are not enforced, so a join pairs every copy of a child with every copy of its parent. The sum
+over those pairs equals the children's sum times the number of parent copies. Parents are therefore
+reduced to their distinct rows, each with its number of `copies`, before any child meets them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _COPIES_PER_BLOCK = 65536
@@ -15,12 +15,17 @@ _COPIES_PER_BLOCK = 65536
 
 def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum every column that is not a key, keeping its name."""
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
+    return rows.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in rows.columns if name not in keys))
 
 
 def count_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distinct values of `columns`, each with the number of `copies` that hold it."""
-    return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
+    return rows.groupBy(*columns).agg(F.expr("count(*) AS copies"))
+
+
+def sum_copies(rows: DataFrame, by: Sequence[Column | str], totals: Mapping[str, str]) -> DataFrame:
+    """Sum the SQL expressions that `totals` names per `by`, counting each row `copies` times."""
+    return rows.groupBy(*by).agg(*(F.expr(f"sum(({amount}) * copies) AS {name}") for name, amount in totals.items()))
 
 
 def expand_copies(rows: DataFrame) -> DataFrame:
@@ -33,28 +38,13 @@ def expand_copies(rows: DataFrame) -> DataFrame:
     )
 
 
-def sum_through(
-    children: DataFrame, parents: DataFrame, key: str, by: Sequence[str], by_parent: Sequence[str]
-) -> DataFrame:
-    """Inner-join on `key`, then sum the children's other columns per `by` and `by_parent`."""
-    amounts = [name for name in children.columns if name not in (key, *by)]
-    return (
-        sum_by(children, [key, *by])
-        .join(count_copies(parents, [key, *by_parent]), key)
-        .groupBy(*by, *by_parent)
-        .agg(*(F.expr(f"sum({name} * copies) AS {name}") for name in amounts))
-    )
-
-
-def label_sums(
-    sums: DataFrame, master: DataFrame, key: str, labels: Sequence[str], amounts: Sequence[str]
-) -> DataFrame:
-    """Attach a master table's `labels` as if it had been left-joined before the summing.
+def label_sums(sums: DataFrame, labels: DataFrame, key: str, amounts: Sequence[str]) -> DataFrame:
+    """Attach `labels`, which has `copies`, as if its rows had been left-joined before the summing.
 
-    A key with two labels gives two rows, and a master row that occurs twice doubles the amounts.
+    A key with two labels gives two rows, and a label with two copies doubles the amounts.
     """
     return (
-        sums.join(count_copies(master, [key, *labels]), key, "left")
+        sums.join(labels, key, "left")
         .withColumns({name: F.expr(f"{name} * coalesce(copies, 1)") for name in amounts})
         .drop("copies")
     )

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantflow.functions.literals import sql_literal, sql_name
 from plantflow.operators.joins import keep_known, lookup_join
 
 CLEAN = "clean"
@@ -51,23 +52,27 @@ def flag(rows: DataFrame, rules: Sequence[Rule], parents: Parents | None = None)
     `dq_status`, and `dq_reason`: that of the first broken rule, null for a clean row.
     `parents` gives the rows of a parent table by name.
     """
-    broken = {}
+    joined, tests = rows, {}
     for rule in rules:
+        name = sql_name(rule.name)
         if isinstance(rule, ParentRule):
-            known = parents(rule.parent).select(rule.column).distinct()
-            marked = lookup_join(rows, known.withColumn(rule.name, F.lit(True)), [rule.column], "left")
-            rows = marked.select(*rows.columns, rule.name)
-            broken[rule.name] = F.isnull(rule.name)
+            known = parents(rule.parent).select(rule.column).distinct().selectExpr("*", f"true AS {name}")
+            joined = lookup_join(joined, known, [rule.column], "left", sample_from=rows)
+            tests[name] = f"{name} IS NULL"
         else:
-            broken[rule.name] = F.expr(rule.broken_when)
-
-    any_broken = F.expr(" OR ".join(f"`{name}`" for name in broken))
-    status = F.when(any_broken, QUARANTINED).when(~any_broken, CLEAN).otherwise(UNDECIDED)
-    reason = F.coalesce(
-        *(F.when(F.col(rule.name), rule.reason) for rule in rules),
-        F.when(F.isnull(any_broken), UNDECIDED_REASON),
+            tests[name] = rule.broken_when
+    tested = joined.selectExpr(*map(sql_name, rows.columns), *(f"({test}) AS {name}" for name, test in tests.items()))
+
+    any_broken = f"({' OR '.join(tests) or 'false'})"
+    reasons = " ".join(f"WHEN {sql_name(rule.name)} THEN {sql_literal(rule.reason)}" for rule in rules)
+    return tested.selectExpr(
+        "*",
+        f"""CASE WHEN {any_broken} THEN '{QUARANTINED}'
+                 WHEN {any_broken} IS NULL THEN '{UNDECIDED}'
+                 ELSE '{CLEAN}'
+            END AS dq_status""",
+        f"CASE {reasons} WHEN {any_broken} IS NULL THEN '{UNDECIDED_REASON}' END AS dq_reason",
     )
-    return rows.withColumns(broken).withColumns({"dq_status": status, "dq_reason": reason})
 
 
 def has_status(*statuses: str) -> Column:
@@ -83,16 +88,15 @@ def passes_row_rules(rules: Sequence[Rule]) -> Column:
 
 def keep_clean(rows: DataFrame, rules: Sequence[Rule], parents: Parents) -> DataFrame:
     """The rows that `flag` calls clean, found more cheaply because no reasons are needed."""
-    rows = rows.where(passes_row_rules(rules))
+    clean = rows.where(passes_row_rules(rules))
     for rule in rules:
         if isinstance(rule, ParentRule):
-            rows = keep_known(rows, parents(rule.parent), rule.column)
-    return rows
+            clean = keep_known(clean, parents(rule.parent), rule.column, sample_from=rows)
+    return clean
 
 
 def count_violations(flagged: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     """`rows_checked` and `issue_count` for each `rule_name`; a row counts under all it breaks."""
-    counts = flagged.groupBy(*by).agg(
-        F.count("*").alias("rows_checked"), *(F.count_if(rule.name).alias(rule.name) for rule in rules)
-    )
-    return counts.unpivot([*by, "rows_checked"], None, "rule_name", "issue_count")
+    issues = ", ".join(f"{sql_literal(rule.name)}, count_if({sql_name(rule.name)})" for rule in rules)
+    counts = flagged.groupBy(*by).agg(F.expr("count(*) AS rows_checked"), F.expr(f"map({issues}) AS issues"))
+    return counts.selectExpr(*by, "rows_checked", "explode(issues) AS (rule_name, issue_count)")

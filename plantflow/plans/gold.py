@@ -4,15 +4,22 @@ Rows are summed by id first and named afterwards, so long texts never travel wit
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plantflow.entities import INSPECTIONS, INVENTORY, PLANTS, PRODUCTS, RUNS
 from plantflow.layers import Data, Layers, open_layers
-from plantflow.measures import OUTPUT_AMOUNTS, daily_output, daily_stock, defect_totals
-from plantflow.operators.frames import single_row
-from plantflow.operators.sums import label_sums
+from plantflow.measures import (
+    DAILY_GRAIN,
+    OUTPUT_AMOUNTS,
+    attributed_inspections,
+    daily_output,
+    daily_stock,
+    defect_totals,
+)
+from plantflow.operators.frames import in_parallel
+from plantflow.operators.joins import broadcast_if_tiny
+from plantflow.operators.sums import count_copies, label_sums
 from plantflow.storage.lakehouse import Lakehouse, entries_of, new_run_id, write_log
-from plantflow.storage.tables import Table, overwrite_all
+from plantflow.storage.tables import Table, stored_counts
 
 PRODUCTION = "gold_production_daily"
 QUALITY = "gold_quality_daily"
@@ -25,8 +32,9 @@ _SUMMARY_COLUMNS = {PRODUCTION: "gold_production_rows", QUALITY: "gold_quality_r
 
 def with_names(layers: Layers, sums: DataFrame, amounts: tuple[str, ...], *product_labels: str) -> DataFrame:
     """Attach `plant_name` and the product's labels. Sums of unknown ids stay, with null names."""
-    sums = label_sums(sums, layers.silver(PLANTS), "plant_id", ["plant_name"], amounts)
-    return label_sums(sums, layers.silver(PRODUCTS), "product_id", product_labels, amounts)
+    plants = broadcast_if_tiny(count_copies(layers.silver(PLANTS), ["plant_id", "plant_name"]))
+    products = count_copies(layers.silver(PRODUCTS), ["product_id", *product_labels])
+    return label_sums(label_sums(sums, products, "product_id", amounts), plants, "plant_id", amounts)
 
 
 def _production(layers: Layers) -> DataFrame:
@@ -35,7 +43,8 @@ def _production(layers: Layers) -> DataFrame:
 
 
 def _quality(layers: Layers) -> DataFrame:
-    defects = defect_totals(layers, {"date": F.col("inspection_date"), "defect_type": F.col("defect_type")})
+    inspections = attributed_inspections(layers).withColumnRenamed("inspection_date", "date")
+    defects = defect_totals(inspections, *DAILY_GRAIN, "defect_type")
     named = with_names(layers, defects, ("total_defects",), "product_name")
     return named.select(*_NAMED_GRAIN, "defect_type", "total_defects")
 
@@ -59,11 +68,18 @@ def gold_days(layers: Layers, name: str) -> DataFrame:
     return layers.gold(name, lambda derived: derived.silver(entity).select(entity.day).toDF("date")).select("date")
 
 
+def store_gold(layers: Layers, lake: Lakehouse) -> list[Table]:
+    """Replace the three gold tables from silver, all at the same time."""
+    tables = [lake.table(name) for name in GOLD_TABLES]
+    in_parallel(lake.spark, lambda table: table.overwrite(GOLD_TABLES[table.name](layers)), tables)
+    return tables
+
+
 def build_gold(layers: Layers, lake: Lakehouse, run_id: str) -> list[Table]:
-    """Replace the three gold tables from silver and add their row counts to the run summary."""
-    tables = overwrite_all(lake, {name: derive(layers) for name, derive in GOLD_TABLES.items()})
-    counts = {_SUMMARY_COLUMNS[table.name]: table.read().agg(F.count("*")).scalar() for table in tables}
-    write_log(lake.run_summary, single_row(lake.spark, **counts), run_id)
+    """Replace the gold tables and add their row counts to the run summary."""
+    tables = store_gold(layers, lake)
+    summary = stored_counts(tables).groupBy().pivot("table_name", list(GOLD_TABLES)).sum("row_count")
+    write_log(lake.run_summary, summary.withColumnsRenamed(_SUMMARY_COLUMNS), run_id)
     return tables
 
 

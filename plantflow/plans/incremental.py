@@ -6,9 +6,9 @@ Either way one delivery is one partition, so delivering it again replaces its ro
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from plantflow.entities import ACTIVITY, Entity
+from plantflow.functions.literals import sql_literal
 from plantflow.operators.frames import in_parallel, union_all
 from plantflow.operators.latest import latest_per_key
 from plantflow.sources.base import Source
@@ -31,22 +31,22 @@ def load_increment(source: Source, lake: Lakehouse, entities: Sequence[Entity] =
     def load(entity: Entity) -> DataFrame:
         last = last_loads.get(entity.name, _NEVER_LOADED)
         load_no = last.load_no + 1
-        watermark = F.lit(last.watermark and last.watermark.isoformat()).cast("timestamp_ntz")
+        watermark = sql_literal(last.watermark)
         rows = source.read(entity)
         if last.watermark:
-            rows = rows.where(F.col("recorded_at") > watermark)
+            rows = rows.where(f"recorded_at > {watermark}")
         tables[entity].replace_partition(stamped(rows, "ingestion_ts"), load_no=load_no)
-        stored = tables[entity].read().where(F.col("load_no") == load_no)
-        return stored.agg(
-            F.lit(entity.name).alias("table_name"),
-            F.lit(load_no).alias("load_no"),
-            F.count("*").alias("rows_loaded"),
-            (F.count("*") + last.bronze_rows).alias("bronze_rows"),
-            F.coalesce(F.max("recorded_at"), watermark).alias("watermark"),
+        stored = tables[entity].read().where(f"load_no = {load_no}")
+        return stored.selectExpr(
+            f"'{entity.name}' AS table_name",
+            f"{load_no} AS load_no",
+            "count(*) AS rows_loaded",
+            f"count(*) + {last.bronze_rows} AS bronze_rows",
+            f"coalesce(max(recorded_at), {watermark}) AS watermark",
         )
 
     progress = union_all(in_parallel(lake.spark, load, entities))
-    lake.watermarks.append(stamped(progress, "logged_at"))
+    lake.watermarks.append(stamped(progress, "logged_at").coalesce(1))
     return list(tables.values())
 
 

@@ -1,6 +1,8 @@
 """Silver: typed rows that pass the rules, a quarantine for those that do not, and the rule log."""
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager, nullcontext
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,9 +19,9 @@ from plantflow.entities import (
     Entity,
 )
 from plantflow.layers import Data, Layers, StoredLayers, open_layers
-from plantflow.operators.frames import cached, in_parallel, single_row, union_all
-from plantflow.operators.validation import CLEAN, QUARANTINED, UNDECIDED, count_violations, flag, has_status
-from plantflow.storage.lakehouse import Lakehouse, entries_of, new_run_id, stamped, write_log
+from plantflow.operators.frames import cached, in_parallel, single_row, together, union_all
+from plantflow.operators.validation import CLEAN, QUARANTINED, UNDECIDED, ParentRule, count_violations, flag, has_status
+from plantflow.storage.lakehouse import Lakehouse, entries_of, new_run_id, stamped
 from plantflow.storage.tables import Table, overwrite_all, stored_counts
 
 
@@ -35,14 +37,14 @@ def build_silver(
 
     def production() -> None:
         for entity in PRODUCTION_CHAIN:
-            log_rule_counts(lake, run_id, entity, validate_table(layers, lake, entity, quarantine_undecided))
+            log_rule_counts(lake, run_id, {entity: validate_table(layers, lake, entity, quarantine_undecided)})
 
     def stock() -> dict[str, int]:
         store_clean(layers, lake, *MASTER_DATA)
         return validate_table(layers, lake, INVENTORY, quarantine_undecided)
 
-    _, stock_counts = in_parallel(lake.spark, lambda branch: branch(), [production, stock])
-    log_rule_counts(lake, run_id, INVENTORY, stock_counts)
+    _, stock_counts = together(lake.spark, production, stock)
+    log_rule_counts(lake, run_id, {INVENTORY: stock_counts})
     names = [entity.silver_table for entity in SOURCE_TABLES] + [entity.quarantine_table for entity in ACTIVITY]
     return [lake.table(name) for name in names]
 
@@ -50,23 +52,25 @@ def build_silver(
 def validate_table(
     layers: Layers, lake: Lakehouse, entity: Entity, quarantine_undecided: bool = False
 ) -> dict[str, int]:
-    """Replace one entity's silver and quarantine tables and return its violations by rule.
-
-    Bronze is read and joined to the stored parents once for all three results.
-    """
-    with cached(flag_against_stored(layers, lake, entity)) as flagged:
+    """Replace one entity's silver and quarantine tables and return its violations by rule."""
+    with judged(layers, lake, entity) as flagged:
+        counts = _rule_counts(flagged, entity)
         store_verdicts(flagged, lake, entity, quarantine_undecided)
-        return _rule_counts(flagged, entity)
+    return counts
 
 
-def flag_against_stored(layers: Layers, lake: Lakehouse, entity: Entity) -> DataFrame:
-    """The entity's bronze rows with their verdicts, given the parents stored in `lake`."""
-    return flag(_silver_columns(layers.typed(entity), entity), entity.rules, StoredLayers(lake).parent)
+def judged(layers: Layers, lake: Lakehouse, entity: Entity) -> AbstractContextManager[DataFrame]:
+    """The entity's bronze rows with their verdicts, given the parents stored in `lake`.
+
+    Verdicts that take a join are cached for the block, so it runs once however many results are
+    drawn from them. Those that take only a scan are cheaper to find again.
+    """
+    flagged = flag(_silver_columns(layers.typed(entity), entity), entity.rules, StoredLayers(lake).parent)
+    has_parents = any(isinstance(rule, ParentRule) for rule in entity.rules)
+    return cached(flagged) if has_parents else nullcontext(flagged)
 
 
-def store_verdicts(
-    flagged: DataFrame, lake: Lakehouse, entity: Entity, quarantine_undecided: bool = False
-) -> None:
+def store_verdicts(flagged: DataFrame, lake: Lakehouse, entity: Entity, quarantine_undecided: bool = False) -> None:
     """Replace the entity's silver and quarantine tables with their shares of the flagged rows."""
     rejected = (QUARANTINED, UNDECIDED) if quarantine_undecided else (QUARANTINED,)
     overwrite_all(
@@ -96,9 +100,15 @@ def quarantine_rows(flagged: DataFrame, entity: Entity, *statuses: str) -> DataF
     return stamped(rejected, "quarantined_at")
 
 
-def log_rule_counts(lake: Lakehouse, run_id: str, entity: Entity, counts: Mapping[str, int]) -> None:
-    entries = single_row(lake.spark, **counts).unpivot([], None, "rule_name", "issue_count")
-    write_log(lake.rule_log, entries, run_id, table_name=entity.silver_table)
+def log_rule_counts(lake: Lakehouse, run_id: str, counts: Mapping[Entity, Mapping[str, int]]) -> None:
+    """Log the tables' violations by rule in the order given, replacing those of an earlier attempt."""
+    entries = union_all(
+        single_row(
+            lake.spark, run_id=run_id, table_name=entity.silver_table, logged_at=datetime.now(UTC), **by_rule
+        ).unpivot(["run_id", "table_name", "logged_at"], None, "rule_name", "issue_count")
+        for entity, by_rule in counts.items()
+    )
+    lake.rule_log.replace_partitions(entries)
 
 
 def recent_rule_counts(lake: Lakehouse, entries: int = 10) -> DataFrame:
@@ -123,8 +133,7 @@ def dq_issues_log(spark: SparkSession, data: Data, lake: Lakehouse | None = None
     """Count the violations of every rule without touching silver, and log them as a new run."""
     layers, lake, run_id = open_layers(spark, data), lake or Lakehouse.scratch(spark), new_run_id()
     counted = in_parallel(spark, lambda entity: _rule_counts(layers.flagged(entity), entity), ACTIVITY)
-    for entity, counts in zip(ACTIVITY, counted):
-        log_rule_counts(lake, run_id, entity, counts)
+    log_rule_counts(lake, run_id, dict(zip(ACTIVITY, counted)))
     return entries_of(lake.rule_log, run_id).select("table_name", "rule_name", "issue_count")
 
 
@@ -143,9 +152,7 @@ def silver_productionruns(spark: SparkSession, data: Data, lake: Lakehouse | Non
     return _clean_table(spark, data, lake, RUNS)
 
 
-def silver_productionruns_quarantine(
-    spark: SparkSession, data: Data, lake: Lakehouse | None = None
-) -> DataFrame:
+def silver_productionruns_quarantine(spark: SparkSession, data: Data, lake: Lakehouse | None = None) -> DataFrame:
     """Store and return the runs that report a negative quantity or belong to no clean order."""
     return _quarantine_table(spark, data, lake, RUNS)
 
@@ -195,7 +202,7 @@ def _quarantine_table(spark: SparkSession, data: Data, lake: Lakehouse | None, e
 
 
 def _silver_columns(rows: DataFrame, entity: Entity) -> DataFrame:
-    return rows.select(*entity.columns, "ingestion_ts")
+    return rows.selectExpr(*entity.columns, "ingestion_ts")
 
 
 def _rule_counts(flagged: DataFrame, entity: Entity) -> dict[str, int]:

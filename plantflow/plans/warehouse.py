@@ -7,8 +7,9 @@ from plantflow.entities import PLANTS, PRODUCTS, Entity
 from plantflow.functions.text import clip
 from plantflow.layers import Data, Layers, StoredLayers, open_layers
 from plantflow.measures import DAILY_GRAIN, OUTPUT_AMOUNTS, PLANT_PRODUCT
-from plantflow.operators.frames import row_counts, union_all
-from plantflow.plans.gold import GOLD_TABLES, PRODUCTION, QUALITY, STOCK, gold_days, read_gold
+from plantflow.operators.frames import row_counts, together, union_all
+from plantflow.plans.gold import GOLD_TABLES, PRODUCTION, QUALITY, STOCK, gold_days, read_gold, store_gold
+from plantflow.plans.silver import store_clean
 from plantflow.storage.lakehouse import Lakehouse
 from plantflow.storage.tables import Database, Table, overwrite_all
 
@@ -71,8 +72,7 @@ def stored_star_inputs(spark: SparkSession, data: Data) -> StoredLayers:
     if isinstance(layers, StoredLayers):
         return layers
     lake = Lakehouse.scratch(spark)
-    masters = {entity.silver_table: layers.silver(entity) for entity in (PLANTS, PRODUCTS)}
-    overwrite_all(lake, masters | {name: read_gold(layers, name) for name in GOLD_TABLES})
+    together(spark, lambda: store_gold(layers, lake), lambda: store_clean(layers, lake, PLANTS, PRODUCTS))
     return StoredLayers(lake)
 
 

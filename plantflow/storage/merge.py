@@ -13,10 +13,11 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantflow.jvm import create_marker, path_exists
 from plantflow.operators.frames import cached
 from plantflow.operators.latest import latest_per_key
 from plantflow.operators.sums import sum_by
-from plantflow.storage.tables import Table, create_marker, in_partitions, partition_values, path_exists
+from plantflow.storage.tables import Table, in_partitions, partition_values
 
 _IDS_PER_STRIPE = 1024
 
@@ -51,8 +52,8 @@ def merge_batch(
 ) -> None:
     """Replace the partitions that `batch` touches with `combine(their stored rows, batch)`.
 
-    The table has a declared schema and one partition column, which `batch` has too. Set `deletes`
-    if `combine` can leave a partition without rows.
+    The table has a declared schema and one partition column, which `batch` has too. No other batch
+    for the table may have the same id. Set `deletes` if `combine` can leave a partition without rows.
     """
     (column,) = table.partition_by
     spark = table.spark

@@ -7,9 +7,12 @@ still read it. Let the storage's expiry policy clear the shared folder.
 import tempfile
 import uuid
 
+import pyarrow
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _SETTING = "spark.checkpoint.dir"
+_MAX_HELD_ROWS = 10_000
 
 
 def unique_name(label: str) -> str:
@@ -34,6 +37,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def settle(parameters: DataFrame) -> DataFrame:
+    """Compute the numbers that one pass of a fit hands to the next, and cut their lineage.
+
+    Up to 10,000 rows are held in the plan and broadcast, which spares each pass a trip to storage.
+    More than that are materialized.
+    """
+    rows = parameters.take(_MAX_HELD_ROWS + 1)
+    if not 0 < len(rows) <= _MAX_HELD_ROWS:
+        return materialize(parameters)
+    held = pyarrow.Table.from_pylist([row.asDict() for row in rows])
+    return F.broadcast(parameters.sparkSession.createDataFrame(held, parameters.schema))
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(_SETTING, None) or context.getCheckpointDir()

@@ -6,11 +6,14 @@ a metastore, has it registered again from its folder on first use.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plantflow.functions.literals import SqlValue, sql_literal
+from plantflow.jvm import absolute_path, path_exists
 from plantflow.operators.frames import in_parallel, row_counts
 from plantflow.storage.scratch import scratch_folder, unique_name
 
@@ -25,13 +28,13 @@ class Database:
     def __init__(self, spark: SparkSession, name: str, location: str, table_format: str = "parquet"):
         self.spark = spark
         self.name = name
-        self.location = _absolute(spark, location)
+        self.location = absolute_path(spark, location)
         self.table_format = table_format
         self.managed = False
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(self.location)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_literal(self.location)}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession):
+    def scratch(cls, spark: SparkSession) -> Self:
         """An empty database in shared scratch space, for a job that is given no destination."""
         label = cls.__name__.lower()
         database = cls(spark, unique_name(f"scratch_{label}"), scratch_folder(spark, label))
@@ -39,6 +42,7 @@ class Database:
         return database
 
     def table(self, name: str, partition_by: Sequence[str] = (), schema: str | None = None) -> "Table":
+        """A handle on a table, which need not exist yet."""
         return Table(self, name, tuple(partition_by), schema)
 
     def replace_view(self, name: str, query: str) -> DataFrame:
@@ -69,9 +73,11 @@ class Table:
         return f"{self.database.location}/{self.name}"
 
     def exists(self) -> bool:
+        """Whether the catalog knows the table or its folder is there."""
         return self._is_registered() or path_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
+        """The stored rows. Read again after a write: an older DataFrame lists the older files."""
         if self.schema:
             declared = StructType.fromDDL(self.schema)
             self.create_if_missing(declared)
@@ -98,7 +104,7 @@ class Table:
         if self.partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(self.partition_by)})")
         if not self.database.managed:
-            clauses.append(f"LOCATION {_literal(self.path)}")
+            clauses.append(f"LOCATION {sql_literal(self.path)}")
         self.spark.sql(" ".join(clauses))
         if self.partition_by and has_files:
             self.spark.catalog.recoverPartitions(self.qualified_name)
@@ -114,17 +120,18 @@ class Table:
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows, matching their columns to the table's by name."""
         self._insert(rows, overwrite=False)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows` and leave all others untouched."""
         self._insert(rows, overwrite=True)
 
-    def replace_partition(self, rows: DataFrame, **partition: object) -> None:
+    def replace_partition(self, rows: DataFrame, **partition: SqlValue) -> None:
         """Make `rows` the content of one partition, which is how a retry avoids doubling them."""
         constants = {name: F.lit(value) for name, value in partition.items()}
         self.create_if_missing(rows.withColumns(constants).schema)
-        values = ", ".join(f"{name} = {_literal(value)}" for name, value in partition.items())
+        values = ", ".join(f"{name} = {sql_literal(value)}" for name, value in partition.items())
         columns = [name for name in self._stored_columns() if name not in partition]
         view = unique_name("rows")
         rows.select(columns).createTempView(view)
@@ -134,11 +141,11 @@ class Table:
             rows.sparkSession.catalog.dropTempView(view)
         self.spark.catalog.refreshTable(self.qualified_name)
 
-    def drop_partitions(self, values: Sequence[object]) -> None:
+    def drop_partitions(self, values: Sequence[SqlValue]) -> None:
         """Take partitions out of a table that is partitioned by one column."""
         (column,) = self.partition_by
         if values:
-            partitions = ", ".join(f"PARTITION ({column} = {_literal(value)})" for value in values)
+            partitions = ", ".join(f"PARTITION ({column} = {sql_literal(value)})" for value in values)
             self.spark.sql(f"ALTER TABLE {self.qualified_name} DROP IF EXISTS {partitions}")
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
@@ -170,46 +177,15 @@ def stored_counts(tables: Sequence[Table]) -> DataFrame:
     return row_counts({table.name: table.read() for table in tables})
 
 
-def partition_values(rows: DataFrame, column: str) -> list:
+def partition_values(rows: DataFrame, column: str) -> list[SqlValue]:
     """The distinct values of a partition column, of which there is one per folder at most."""
     return [value for (value,) in rows.select(column).distinct().collect()]
 
 
-def in_partitions(column: str, values: Sequence[object]) -> Column:
+def in_partitions(column: str, values: Sequence[SqlValue]) -> Column:
     """A filter on partition values, null among them, that lets Spark skip the other partitions."""
-    listed = ", ".join(_literal(value) for value in values if value is not None)
+    listed = ", ".join(sql_literal(value) for value in values if value is not None)
     tests = [f"{column} IN ({listed})"] if listed else []
     if None in values:
         tests.append(f"{column} IS NULL")
     return F.expr(" OR ".join(tests) or "false")
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file whose presence records that a step is complete."""
-    file_system, location = _locate(spark, path)
-    file_system.create(location).close()
-
-
-def _absolute(spark: SparkSession, path: str) -> str:
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
-
-
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def _literal(value: object) -> str:
-    if value is None:
-        return "NULL"
-    if isinstance(value, int):
-        return str(value)
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return f"DATE '{value.isoformat()}'"
