@@ -3,39 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflow.entities import DEFECT_TYPES, INSPECTIONS, RUNS
+from plantflow.entities import DEFECT_TYPES
 from plantflow.functions.ratios import rate
 from plantflow.functions.text import fold_label
 from plantflow.layers import Data, Layers, open_layers
 from plantflow.measures import (
+    DAILY_GRAIN,
     PLANT_PRODUCT,
+    attributed_inspections,
     attributed_runs,
-    credit_to_orders,
     defect_totals,
-    defects_per_order,
     runs_with_defects,
 )
 from plantflow.operators.frames import union_all
 from plantflow.operators.ordering import running_totals
-from plantflow.operators.sums import sum_through
+from plantflow.operators.sums import sum_by, sum_copies
 
 DEFECT_KINDS = tuple(name.lower() for name in DEFECT_TYPES)
 
 
+def defects_per_kind(layers: Layers, owner: str) -> DataFrame:
+    """`total_defects` per `owner`, a column of the work order, and spelling of a `defect_kind`.
+
+    The kind is the defect type in lower case and without padding. Spellings are tidied after the
+    summing, when few rows are left, so a kind that is spelled in two ways still has two rows.
+    """
+    totals = defect_totals(attributed_inspections(layers, [owner]), owner, "defect_type")
+    kind = F.coalesce(F.nullif(fold_label("defect_type"), F.lit("")), F.lit("unknown"))
+    return totals.select(owner, kind.alias("defect_kind"), "total_defects")
+
+
 def defects_by_kind(layers: Layers) -> DataFrame:
     """Each `product_id` with a column of defects for every standard kind, and `other_types`."""
-    kinds = ", ".join(f"'{kind}'" for kind in DEFECT_KINDS)
-    spread = (
-        layers.screened(INSPECTIONS)
-        .withColumn("kind", fold_label("defect_type"))
-        .selectExpr(
-            "production_run_id",
-            *(f"if(kind = '{kind}', defect_count, 0) AS {kind}" for kind in DEFECT_KINDS),
-            f"if(kind IN ({kinds}), 0, defect_count) AS other_types",
-        )
-    )
-    per_order = sum_through(spread, layers.screened(RUNS), "production_run_id", [], ["work_order_id"])
-    return credit_to_orders(layers, per_order, [], ["product_id"])
+    kind = F.col("defect_kind")
+    cells = {name: kind == name for name in DEFECT_KINDS} | {"other_types": ~kind.isin(*DEFECT_KINDS)}
+    sums = [F.sum(F.when(held, F.col("total_defects")).otherwise(0)).alias(name) for name, held in cells.items()]
+    return defects_per_kind(layers, "product_id").groupBy("product_id").agg(*sums)
 
 
 def defect_type_matrix(spark: SparkSession, data: Data) -> DataFrame:
@@ -49,13 +52,13 @@ def defect_rate_daily(spark: SparkSession, data: Data) -> DataFrame:
     The rate is null on a day with inspections but no runs.
     """
     layers = open_layers(spark, data)
-    made = layers.screened(RUNS).selectExpr("work_order_id", "run_date AS date", "actual_quantity AS total_actual_qty")
-    found = defects_per_order(layers, {"date": F.col("inspection_date")})
-    return (
-        credit_to_orders(layers, union_all([made, found]), ["date"], PLANT_PRODUCT)
-        .withColumn("total_defects", F.zeroifnull("total_defects"))
-        .withColumn("defect_rate", rate("total_defects", "total_actual_qty"))
+    made = attributed_runs(layers).selectExpr("run_date AS date", *PLANT_PRODUCT, "actual_quantity", "copies")
+    found = attributed_inspections(layers).selectExpr(
+        "inspection_date AS date", *PLANT_PRODUCT, "defect_count", "copies"
     )
+    amounts = {"total_actual_qty": "actual_quantity", "total_defects": "coalesce(defect_count, 0)"}
+    totals = sum_copies(union_all([made, found]), DAILY_GRAIN, amounts)
+    return totals.withColumn("defect_rate", rate("total_defects", "total_actual_qty"))
 
 
 def defect_pareto(spark: SparkSession, data: Data, vital_share: float = 0.8) -> DataFrame:
@@ -63,10 +66,9 @@ def defect_pareto(spark: SparkSession, data: Data, vital_share: float = 0.8) ->
 
     Inspectors may type anything as the type, so the number of kinds is not assumed to be small.
     """
-    kind = F.coalesce(F.nullif(fold_label("defect_type"), F.lit("")), F.lit("unknown"))
-    kinds = defect_totals(open_layers(spark, data), {"defect_kind": kind}, ["plant_id"]).where("total_defects > 0")
+    kinds = sum_by(defects_per_kind(open_layers(spark, data), "plant_id"), ["plant_id", "defect_kind"])
     ranked = running_totals(
-        kinds,
+        kinds.where("total_defects > 0"),
         ["plant_id"],
         [F.desc("total_defects"), "defect_kind"],
         {"kinds": F.lit(1), "defects": F.col("total_defects")},
@@ -83,16 +85,15 @@ def defect_pareto(spark: SparkSession, data: Data, vital_share: float = 0.8) ->
 
 def inspection_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """Per plant and product, the share of runs that were inspected and the share of those that passed."""
-    layers = open_layers(spark, data)
     return (
-        attributed_runs(layers, runs=runs_with_defects(layers))
-        .select(*PLANT_PRODUCT, "production_run_id", "total_defects")
+        runs_with_defects(open_layers(spark, data))
+        .select(*PLANT_PRODUCT, "production_run_id", "run_defects")
         .distinct()
         .groupBy(*PLANT_PRODUCT)
         .agg(
             F.count("*").alias("runs"),
-            F.count("total_defects").alias("inspected_runs"),
-            F.expr("count_if(total_defects = 0) AS defect_free_runs"),
+            F.count("run_defects").alias("inspected_runs"),
+            F.expr("count_if(run_defects = 0) AS defect_free_runs"),
         )
         .selectExpr(
             "*", "inspected_runs / runs AS coverage", "try_divide(defect_free_runs, inspected_runs) AS pass_rate"

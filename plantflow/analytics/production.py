@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from plantflow.functions.dates import month_start
 from plantflow.functions.ratios import rate
 from plantflow.layers import Data, Layers, open_layers
-from plantflow.measures import OUTPUT_AMOUNTS, output_totals, output_with_defects
+from plantflow.measures import (
+    OUTPUT_AMOUNTS,
+    PLANT_PRODUCT,
+    attributed_runs,
+    output_and_defect_totals,
+    output_totals,
+    runs_with_defects,
+)
 from plantflow.operators.series import fill_days
 from plantflow.plans.gold import with_names
 from plantflow.storage.scratch import materialize
@@ -14,7 +21,8 @@ from plantflow.storage.scratch import materialize
 
 def plant_days(layers: Layers) -> DataFrame:
     """Output totals per known plant and `date`, stored so that the calendar's ends are cheap to find."""
-    return materialize(output_totals(layers, {"date": F.col("run_date")}, ["plant_id"]).dropna())
+    runs = attributed_runs(layers, ["plant_id"]).withColumnRenamed("run_date", "date")
+    return materialize(output_totals(runs, "plant_id", "date").dropna())
 
 
 def production_rollup(spark: SparkSession, data: Data) -> DataFrame:
@@ -23,7 +31,7 @@ def production_rollup(spark: SparkSession, data: Data) -> DataFrame:
     `rollup_level` counts the columns that are rolled up, which tells a subtotal from a real null.
     """
     layers = open_layers(spark, data)
-    monthly = output_totals(layers, {"month": month_start("run_date")})
+    monthly = output_totals(attributed_runs(layers), *PLANT_PRODUCT, month_start("run_date").alias("month"))
     hierarchy = ("plant_name", "category", "month")
     return (
         with_names(layers, monthly, OUTPUT_AMOUNTS, "category")
@@ -42,7 +50,8 @@ def plant_scorecard(spark: SparkSession, data: Data) -> DataFrame:
 
     Defects count towards the month in which their run took place.
     """
-    months = output_with_defects(open_layers(spark, data), {"month": month_start("run_date")}, ["plant_id"])
+    runs = runs_with_defects(open_layers(spark, data), ["plant_id"])
+    months = output_and_defect_totals(runs, "plant_id", month_start("run_date").alias("month"))
     among_plants = Window.partitionBy("month").orderBy("scrap_rate")
     plant_history = Window.partitionBy("plant_id").orderBy("month")
     follows_directly = F.lag("month").over(plant_history) == F.add_months("month", -1)
@@ -80,7 +89,7 @@ def production_to_date(spark: SparkSession, data: Data) -> DataFrame:
 
 def top_scrap_products(spark: SparkSession, data: Data, products: int = 5) -> DataFrame:
     """The products with the most scrap at each plant, and their share of all the plant's scrap."""
-    scrap = output_totals(open_layers(spark, data)).dropna(subset=["plant_id", "product_id"])
+    scrap = output_totals(attributed_runs(open_layers(spark, data)), *PLANT_PRODUCT).dropna(subset=PLANT_PRODUCT)
     plant_scrap = scrap.groupBy("plant_id").agg(F.sum("total_scrap_qty").alias("plant_scrap"))
     # Spark applies a limit on row_number before the shuffle too, so no task sorts a whole plant.
     worst_first = Window.partitionBy("plant_id").orderBy(F.desc("total_scrap_qty"), "product_id")

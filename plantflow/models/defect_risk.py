@@ -35,7 +35,7 @@ def labelled_runs(layers: Layers) -> DataFrame:
         .dropna(subset="run_date")
     )
     return runs.join(defects_per_run(layers), "production_run_id", "left").selectExpr(
-        "production_run_id", "run_date", "total_defects > 0 AS has_defect", f"array({', '.join(_FEATURES)}) AS features"
+        "production_run_id", "run_date", "run_defects > 0 AS has_defect", f"array({', '.join(_FEATURES)}) AS features"
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantflow.layers import Data, Layers, open_layers
-from plantflow.measures import PLANT_PRODUCT, attributed_runs, product_categories
+from plantflow.measures import PLANT_PRODUCT, product_categories, productive_runs
 from plantflow.operators.joins import lookup_join
 from plantflow.operators.sums import expand_copies, sum_by
 from plantflow.storage.scratch import materialize
@@ -57,7 +57,7 @@ class ScrapModel:
 
 def featured_runs(layers: Layers) -> DataFrame:
     """The dated clean runs that made something, with the model's features and their `copies`."""
-    runs = attributed_runs(layers).where("actual_quantity > 0 AND run_date IS NOT NULL")
+    runs = productive_runs(layers).where("run_date IS NOT NULL")
     runs = lookup_join(runs, product_categories(layers), ["product_id"], "left")
     return runs.withColumn("weekday", F.dayofweek("run_date"))
 

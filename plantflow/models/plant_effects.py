@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plantflow.functions.ratios import rate
 from plantflow.layers import Data, open_layers
-from plantflow.measures import output_totals
+from plantflow.measures import PLANT_PRODUCT, output_totals, productive_runs
 from plantflow.operators.frames import cached
 from plantflow.operators.joins import lookup_join
 from plantflow.storage.scratch import materialize
@@ -18,7 +18,7 @@ def plant_scrap_effects(spark: SparkSession, data: Data, passes: int = 20) -> Da
     fitting. The totals per plant and product are partitioned by product once. A pass then finds the
     product rates in place and shuffles only one partial sum per plant and task.
     """
-    totals = output_totals(open_layers(spark, data)).dropna()
+    totals = output_totals(productive_runs(open_layers(spark, data)), *PLANT_PRODUCT).dropna()
     same_product = Window.partitionBy("product_id")
     scrap, output = F.sum("total_scrap_qty"), F.col("total_actual_qty")
     product_rate = rate(scrap.over(same_product), F.sum(output * F.col("plant_factor")).over(same_product))

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from plantflow.entities import INSPECTIONS, ORDER_CHANGES, PRODUCTION_CHAIN, RUNS, WORK_ORDERS, Entity
 from plantflow.layers import Data, Layers, open_layers
-from plantflow.operators.frames import cached, union_all
+from plantflow.operators.frames import union_all
 from plantflow.operators.history import validity_periods
 from plantflow.operators.joins import lookup_join
 from plantflow.operators.latest import latest_per_key
 from plantflow.operators.validation import flag
 from plantflow.plans.incremental import latest_versions
-from plantflow.plans.silver import clean_rows, flag_against_stored, store_verdicts, validate_table
+from plantflow.plans.silver import clean_rows, judged, store_verdicts, validate_table
 from plantflow.sources.base import FrameSource
 from plantflow.storage.lakehouse import Lakehouse, entries_of, new_run_id, write_log
 from plantflow.storage.merge import Buckets, merge_latest
@@ -98,7 +98,7 @@ def quarantine_replay(
     corrected = with_changes_applied(layers)
     log = lake.table("dq_replay_log", partition_by=["run_id", "table_name"])
     for entity in PRODUCTION_CHAIN:
-        with cached(flag_against_stored(corrected, lake, entity)) as flagged:
+        with judged(corrected, lake, entity) as flagged:
             moved = _movements(lake.table(entity.silver_table).read(), clean_rows(flagged, entity), entity)
             write_log(log, moved, run_id, table_name=entity.name)
             store_verdicts(flagged, lake, entity, quarantine_undecided)
