@@ -1,9 +1,9 @@
 """Defects and inspections for quality engineers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantflow.entities import DEFECT_TYPES
+from plantflow.entities import DEFECT_TYPES, INSPECTIONS
 from plantflow.functions.ratios import rate
 from plantflow.functions.text import fold_label
 from plantflow.layers import Data, Layers, open_layers
@@ -83,6 +83,30 @@ def defect_pareto(spark: SparkSession, data: Data, vital_share: float = 0.8) ->
     )
 
 
+def inspection_lead_times(spark: SparkSession, data: Data) -> DataFrame:
+    """How many days each plant's runs wait for their first inspection, during which a fault goes on.
+
+    `inspected_share` is the share of the plant's dated runs that were inspected within that many
+    days. The runs that never were have a row of their own, with null for both.
+    """
+    layers = open_layers(spark, data)
+    started = (
+        attributed_runs(layers, ["plant_id"])
+        .dropna(subset=["plant_id", "run_date"])
+        .groupBy("plant_id", "production_run_id")
+        .agg(F.min("run_date").alias("started"))
+    )
+    inspected = layers.screened(INSPECTIONS).groupBy("production_run_id").agg(F.min("inspection_date").alias("seen"))
+    in_plant = Window.partitionBy("plant_id")
+    share = F.sum("runs").over(in_plant.orderBy(F.asc_nulls_last("lead_days"))) / F.sum("runs").over(in_plant)
+    return (
+        started.join(inspected, "production_run_id", "left")
+        .groupBy("plant_id", F.datediff("seen", "started").alias("lead_days"))
+        .agg(F.count("*").alias("runs"))
+        .withColumn("inspected_share", F.when(F.isnotnull("lead_days"), share))
+    )
+
+
 def inspection_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """Per plant and product, the share of runs that were inspected and the share of those that passed."""
     return (

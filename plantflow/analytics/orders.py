@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantflow.entities import RUNS, WORK_ORDERS
+from plantflow.functions.dates import month_start
 from plantflow.layers import Data, open_layers
+from plantflow.measures import attributed_runs
 from plantflow.operators.series import daily_balances
-from plantflow.operators.sums import sum_by
+from plantflow.operators.sums import sum_by, sum_copies
 
 
 def workorder_attainment(spark: SparkSession, data: Data) -> DataFrame:
@@ -46,6 +48,22 @@ def workorder_attainment(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def schedule_adherence(spark: SparkSession, data: Data) -> DataFrame:
+    """Split each plant's monthly output by whether it was made before, in or after its planned period."""
+    runs = attributed_runs(open_layers(spark, data), ["plant_id", "planned_start_date", "planned_end_date"])
+    timings = {
+        "early_qty": "run_date < planned_start_date",
+        "on_plan_qty": "run_date BETWEEN planned_start_date AND planned_end_date",
+        "late_qty": "run_date > planned_end_date",
+    }
+    months = sum_copies(
+        runs.dropna(subset=["plant_id", "run_date"]),
+        ["plant_id", month_start("run_date").alias("month")],
+        {name: f"if({timing}, actual_quantity, 0)" for name, timing in timings.items()},
+    )
+    return months.withColumn("adherence", F.expr("try_divide(on_plan_qty, early_qty + on_plan_qty + late_qty)"))
+
+
 def plant_open_orders_daily(spark: SparkSession, data: Data) -> DataFrame:
     """Each plant's planned load by day: the clean orders that are open, and their quantity.
 

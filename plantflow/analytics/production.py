@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plantflow.entities import RUNS
 from plantflow.functions.dates import month_start
 from plantflow.functions.ratios import rate
 from plantflow.layers import Data, Layers, open_layers
@@ -12,8 +13,10 @@ from plantflow.measures import (
     attributed_runs,
     output_and_defect_totals,
     output_totals,
+    product_output,
     runs_with_defects,
 )
+from plantflow.operators.ordering import running_totals
 from plantflow.operators.series import fill_days
 from plantflow.plans.gold import with_names
 from plantflow.storage.scratch import materialize
@@ -89,7 +92,8 @@ def production_to_date(spark: SparkSession, data: Data) -> DataFrame:
 
 def top_scrap_products(spark: SparkSession, data: Data, products: int = 5) -> DataFrame:
     """The products with the most scrap at each plant, and their share of all the plant's scrap."""
-    scrap = output_totals(attributed_runs(open_layers(spark, data)), *PLANT_PRODUCT).dropna(subset=PLANT_PRODUCT)
+    layers = open_layers(spark, data)
+    scrap = product_output(layers, layers.screened(RUNS))
     plant_scrap = scrap.groupBy("plant_id").agg(F.sum("total_scrap_qty").alias("plant_scrap"))
     # Spark applies a limit on row_number before the shuffle too, so no task sorts a whole plant.
     worst_first = Window.partitionBy("plant_id").orderBy(F.desc("total_scrap_qty"), "product_id")
@@ -101,3 +105,22 @@ def top_scrap_products(spark: SparkSession, data: Data, products: int = 5) -> Da
         "total_scrap_qty",
         rate("total_scrap_qty", "plant_scrap").alias("plant_share"),
     )
+
+
+def product_abc_classes(spark: SparkSession, data: Data, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
+    """Class each plant's products by output, so that planners watch the few that carry the plant.
+
+    Class A is the largest products that together reach `a_share` of the output, class B those that
+    take it on to `b_share`, and class C the rest.
+    """
+    layers = open_layers(spark, data)
+    output = product_output(layers, layers.screened(RUNS)).drop("total_scrap_qty").where("total_actual_qty > 0")
+    ranked = running_totals(
+        output, ["plant_id"], [F.desc("total_actual_qty"), "product_id"], {"output": F.col("total_actual_qty")}
+    )
+    share_before = F.expr("(output_so_far - total_actual_qty) / output_in_all")
+    return ranked.select(
+        *output.columns,
+        F.expr("output_so_far / output_in_all AS cumulative_share"),
+        F.when(share_before < a_share, "A").when(share_before < b_share, "B").otherwise("C").alias("abc_class"),
+    )

@@ -65,6 +65,10 @@ class Layers:
         """The gold table `name`, which `derive` defines."""
         return derive(self)
 
+    def refresh(self) -> None:
+        """Look for the files anew, so that a long-running job sees what others have written since."""
+        self._opened.clear()
+
 
 class StoredLayers(Layers):
     """The layers as a pipeline run left them in a lakehouse.
@@ -91,6 +95,12 @@ class StoredLayers(Layers):
     def gold(self, name: str, derive: Callable[[Layers], DataFrame]) -> DataFrame:
         return self._lake.table(name).read()
 
+    def refresh(self) -> None:
+        super().refresh()
+        for entity in SOURCE_TABLES:
+            self._lake.table(entity.bronze_table).refresh()
+            self._lake.table(entity.silver_table).refresh()
+
 
 Data = str | os.PathLike | Source | Lakehouse | Layers
 

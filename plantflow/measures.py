@@ -66,6 +66,16 @@ def daily_output(layers: Layers, runs: DataFrame | None = None) -> DataFrame:
     return output_totals(attributed_runs(layers, runs=runs).withColumnRenamed("run_date", "date"), *DAILY_GRAIN)
 
 
+def product_output(layers: Layers, runs: DataFrame) -> DataFrame:
+    """Output totals of `runs` per known plant and product.
+
+    With no date to keep, the runs of an order merge into one row in the shuffle that the join needs.
+    """
+    per_order = sum_by(runs.select("work_order_id", *OUTPUT_TOTALS.values()), ["work_order_id"])
+    orders = count_copies(layers.silver(WORK_ORDERS).dropna(subset=PLANT_PRODUCT), ["work_order_id", *PLANT_PRODUCT])
+    return output_totals(per_order.join(orders, "work_order_id"), *PLANT_PRODUCT)
+
+
 def defects_per_run(layers: Layers) -> DataFrame:
     """`run_defects` of every run id that has a valid inspection, whatever became of the run."""
     defects = layers.screened(INSPECTIONS).selectExpr("production_run_id", "defect_count AS run_defects")

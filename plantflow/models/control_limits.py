@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from plantflow.layers import Data, open_layers
 from plantflow.measures import scrap_rates
-from plantflow.operators.joins import lookup_join
 from plantflow.operators.sums import sum_by
-from plantflow.storage.scratch import materialize
+from plantflow.storage.scratch import materialize, settle
 
 # Keeps a rate that lies exactly on a limit from being dropped through floating-point noise.
 _SLACK = 1 + 1e-12
@@ -24,12 +23,12 @@ def scrap_control_limits(
     all that a pass has to hand on.
     """
     rates = materialize(sum_by(scrap_rates(open_layers(spark, data)).dropna(), ["plant_id", "rate"]))
-    limits = materialize(_describe(rates.withColumns({"low": F.lit(0.0), "run_rows": F.lit(None)}), deviations))
+    limits = settle(_describe(rates.withColumns({"low": F.lit(0.0), "run_rows": F.lit(None)}), deviations))
     for _ in range(max_passes):
         if limits.where("has_outliers").isEmpty():
             break
-        inside = lookup_join(rates, limits, ["plant_id"]).where("rate BETWEEN low AND high")
-        limits = materialize(_describe(inside, deviations))
+        inside = rates.join(limits, "plant_id").where("rate BETWEEN low AND high")
+        limits = settle(_describe(inside, deviations))
     upper_limit = F.col("center") + deviations * F.col("deviation")
     return limits.select("plant_id", "run_rows", "kept_rows", "center", upper_limit.alias("upper_limit"))
 

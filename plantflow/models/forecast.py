@@ -20,6 +20,7 @@ def forecast_output(
     plant's level is its output over the pattern's, with a day's weight halving as it ages.
     """
     days = fill_days(history, ["plant_id"], "date", last=last_day).withColumn("weekday", F.dayofweek("date"))
+    # One row per weekday, so it is safe to broadcast.
     pattern = days.groupBy("weekday").agg(F.avg("output").alias("usual_output"))
     weight = F.pow(0.5, F.datediff("last_day", "date") / half_life_days)
     levels = (
@@ -28,15 +29,12 @@ def forecast_output(
         .groupBy("plant_id", "last_day")
         .agg(rate(F.sum(weight * F.col("output")), F.sum(weight * F.col("usual_output"))).alias("level"))
     )
+    usual_output = F.coalesce("usual_output", pattern.agg(F.avg("usual_output")).scalar())
     return (
         levels.withColumn("date", each_day(F.date_add("last_day", 1), F.date_add("last_day", horizon_days)))
         .withColumn("weekday", F.dayofweek("date"))
         .join(F.broadcast(pattern), "weekday", "left")
-        .select(
-            "plant_id",
-            "date",
-            (F.col("level") * F.coalesce("usual_output", pattern.agg(F.avg("usual_output")).scalar())).alias("forecast_qty"),
-        )
+        .select("plant_id", "date", (F.col("level") * usual_output).alias("forecast_qty"))
     )
 
 

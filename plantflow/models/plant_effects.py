@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plantflow.entities import RUNS
 from plantflow.functions.ratios import rate
 from plantflow.layers import Data, open_layers
-from plantflow.measures import PLANT_PRODUCT, output_totals, productive_runs
+from plantflow.measures import product_output
 from plantflow.operators.frames import cached
-from plantflow.operators.joins import lookup_join
-from plantflow.storage.scratch import materialize
+from plantflow.storage.scratch import settle
 
 
 def plant_scrap_effects(spark: SparkSession, data: Data, passes: int = 20) -> DataFrame:
@@ -18,17 +18,16 @@ def plant_scrap_effects(spark: SparkSession, data: Data, passes: int = 20) -> Da
     fitting. The totals per plant and product are partitioned by product once. A pass then finds the
     product rates in place and shuffles only one partial sum per plant and task.
     """
-    totals = output_totals(productive_runs(open_layers(spark, data)), *PLANT_PRODUCT).dropna()
+    layers = open_layers(spark, data)
+    totals = product_output(layers, layers.screened(RUNS).where("actual_quantity > 0"))
     same_product = Window.partitionBy("product_id")
     scrap, output = F.sum("total_scrap_qty"), F.col("total_actual_qty")
     product_rate = rate(scrap.over(same_product), F.sum(output * F.col("plant_factor")).over(same_product))
-    plant_columns = (
-        rate(scrap, F.sum(output)).alias("scrap_rate"),
-        rate(scrap, F.sum(output * F.col("product_rate"))).alias("plant_factor"),
-    )
+    scrap_rate = rate(scrap, F.sum(output)).alias("scrap_rate")
+    plant_factor = rate(scrap, F.sum(output * F.col("product_rate"))).alias("plant_factor")
     with cached(totals.repartition("product_id").sortWithinPartitions("product_id")) as cells:
-        plants = materialize(cells.groupBy("plant_id").agg(plant_columns[0], F.lit(1.0).alias("plant_factor")))
+        plants = settle(cells.groupBy("plant_id").agg(scrap_rate, F.lit(1.0).alias("plant_factor")))
         for _ in range(passes):
-            rated = lookup_join(cells, plants, ["plant_id"]).withColumn("product_rate", product_rate)
-            plants = materialize(rated.groupBy("plant_id").agg(*plant_columns))
+            rated = cells.join(plants, "plant_id").withColumn("product_rate", product_rate)
+            plants = settle(rated.groupBy("plant_id").agg(scrap_rate, plant_factor))
     return plants

@@ -1,13 +1,21 @@
 """What validation did to the rows, and why."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantflow.entities import ACTIVITY, INSPECTIONS, INVENTORY, RUNS, WORK_ORDERS
+from plantflow.functions.dates import month_start
 from plantflow.layers import Data, open_layers
 from plantflow.operators.frames import stack_tables
 from plantflow.operators.joins import lookup_join
-from plantflow.operators.validation import CLEAN, QUARANTINED, UNDECIDED, has_status, passes_row_rules
+from plantflow.operators.validation import (
+    CLEAN,
+    QUARANTINED,
+    UNDECIDED,
+    count_by_category,
+    has_status,
+    passes_row_rules,
+)
 from plantflow.plans.silver import quarantine_rows
 from plantflow.storage.lakehouse import Lakehouse
 from plantflow.storage.tables import overwrite_all
@@ -59,6 +67,39 @@ def dq_undecided_quarantine(spark: SparkSession, data: Data, lake: Lakehouse | N
     )
 
 
+def dq_reason_breakdown(spark: SparkSession, data: Data) -> DataFrame:
+    """What fills each quarantine: its rows by reason, and the days on which these were recorded."""
+    layers = open_layers(spark, data)
+    quarantined = {
+        entity.quarantine_table: layers.flagged(entity)
+        .where(has_status(QUARANTINED))
+        .selectExpr("dq_reason", "to_date(recorded_at) AS day")
+        for entity in ACTIVITY
+    }
+    return (
+        stack_tables(quarantined)
+        .groupBy("table_name", "dq_reason")
+        .agg(F.count("*").alias("row_count"), F.min("day").alias("first_seen"), F.max("day").alias("last_seen"))
+        .withColumn("table_share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy("table_name")))
+    )
+
+
+def dq_category_scores(spark: SparkSession, data: Data) -> DataFrame:
+    """Score each table's completeness, validity and integrity by the month its rows were recorded in.
+
+    A score is the share of rows that break no rule of the category.
+    """
+    layers = open_layers(spark, data)
+    month = month_start(F.to_date("recorded_at"))
+    counts = {
+        entity.silver_table: count_by_category(
+            layers.flagged(entity).withColumn("month", month), entity.rules, ["month"]
+        )
+        for entity in ACTIVITY
+    }
+    return stack_tables(counts).withColumn("score", F.expr("1 - failing_rows / rows_checked"))
+
+
 def dq_rule_overlap(spark: SparkSession, data: Data) -> DataFrame:
     """Count quarantined rows by the combination of rules that they break.
 
@@ -98,8 +139,9 @@ def dq_root_cause(spark: SparkSession, data: Data) -> DataFrame:
         .agg(F.max(intact_links).alias("intact_links"))
     )
     root_cause = F.get(F.lit(list(_ROOT_CAUSES)), F.zeroifnull("intact_links"))
+    sound_inspections = layers.typed(INSPECTIONS).where(passes_row_rules(INSPECTIONS.rules))
     return (
-        lookup_join(layers.typed(INSPECTIONS).where(passes_row_rules(INSPECTIONS.rules)), runs, ["production_run_id"], "left")
+        lookup_join(sound_inspections, runs, ["production_run_id"], "left")
         .withColumn("root_cause", root_cause)
         .dropna(subset="root_cause")
         .groupBy("inspection_date", "root_cause")

@@ -5,7 +5,7 @@ passes every rule is *clean*, and a row that breaks none while a null leaves one
 *undecided*.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -97,6 +97,21 @@ def keep_clean(rows: DataFrame, rules: Sequence[Rule], parents: Parents) -> Data
 
 def count_violations(flagged: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     """`rows_checked` and `issue_count` for each `rule_name`; a row counts under all it breaks."""
-    issues = ", ".join(f"{sql_literal(rule.name)}, count_if({sql_name(rule.name)})" for rule in rules)
-    counts = flagged.groupBy(*by).agg(F.expr("count(*) AS rows_checked"), F.expr(f"map({issues}) AS issues"))
-    return counts.selectExpr(*by, "rows_checked", "explode(issues) AS (rule_name, issue_count)")
+    counts = _count_where(flagged, {rule.name: sql_name(rule.name) for rule in rules}, by)
+    return counts.toDF(*by, "rule_name", "issue_count", "rows_checked")
+
+
+def count_by_category(flagged: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
+    """`rows_checked` and `failing_rows` for each `category` of rules, in which a row counts once."""
+    failures = {
+        category: " OR ".join(sql_name(rule.name) for rule in rules if rule.category == category)
+        for category in sorted({rule.category for rule in rules})
+    }
+    return _count_where(flagged, failures, by).toDF(*by, "category", "failing_rows", "rows_checked")
+
+
+def _count_where(rows: DataFrame, conditions: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    """For each group and condition: its name, the rows that meet it, and all rows. One pass counts all."""
+    met = ", ".join(f"{sql_literal(name)}, count_if({condition})" for name, condition in conditions.items())
+    counts = rows.groupBy(*by).agg(F.expr(f"map({met}) AS met"), F.expr("count(*) AS all_rows"))
+    return counts.selectExpr(*by, "explode(met)", "all_rows")

@@ -18,7 +18,7 @@ from plantflow.plans.gold import build_gold
 from plantflow.plans.incremental import load_increment
 from plantflow.plans.silver import build_silver
 from plantflow.plans.warehouse import load_warehouse
-from plantflow.storage.lakehouse import entries_of, new_run_id
+from plantflow.storage.lakehouse import Lakehouse, entries_of, new_run_id
 from plantflow.storage.scratch import scratch_folder, unique_name
 from plantflow.storage.tables import Table, stored_counts
 
@@ -127,6 +127,21 @@ class Medallion:
         record(SUCCEEDED, tables)
 
 
+def run_history(lake: Lakehouse) -> DataFrame:
+    """One row per pipeline run, newest first: how far it got, its violations and its gold row counts."""
+    stages = lake.run_log.read()
+    runs = stages.groupBy("run_id", "environment").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.max("attempt").alias("attempts"),
+        F.max_by("stage", "ended_at").alias("last_stage"),
+        F.max_by("status", "ended_at").alias("status"),
+    )
+    issues = lake.rule_log.read().groupBy("run_id").agg(F.sum("issue_count").alias("issue_count"))
+    summaries = lake.run_summary.read().drop("logged_at")
+    return runs.join(issues, "run_id", "left").join(summaries, "run_id", "left").orderBy(F.desc("started_at"))
+
+
 def scratch_config(spark: SparkSession, source_dir: str | os.PathLike) -> PipelineConfig:
     """The packaged folder configuration, pointed at `source_dir` and a new scratch lakehouse."""
     variables = {

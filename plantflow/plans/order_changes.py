@@ -9,7 +9,8 @@ from plantflow.operators.frames import union_all
 from plantflow.operators.history import validity_periods
 from plantflow.operators.joins import lookup_join
 from plantflow.operators.latest import latest_per_key
-from plantflow.operators.validation import flag
+from plantflow.operators.series import as_of_join
+from plantflow.operators.validation import flag, passes_row_rules
 from plantflow.plans.incremental import latest_versions
 from plantflow.plans.silver import clean_rows, judged, store_verdicts, validate_table
 from plantflow.sources.base import FrameSource
@@ -62,7 +63,8 @@ def with_changes_applied(layers: Layers) -> Layers:
     untouched = lookup_join(layers.raw(WORK_ORDERS), changed_ids, ["work_order_id"], "left_anti")
     rewritten = latest_per_key(changes, ["work_order_id"], _CHANGE_ORDER).where("NOT is_deleted")
     orders = untouched.select(columns).unionByName(rewritten.select(columns))
-    return Layers(FrameSource({WORK_ORDERS: orders, RUNS: layers.bronze(RUNS), INSPECTIONS: layers.bronze(INSPECTIONS)}))
+    children = {entity: layers.bronze(entity) for entity in (RUNS, INSPECTIONS)}
+    return Layers(FrameSource({WORK_ORDERS: orders, **children}))
 
 
 def order_versions(changes: DataFrame) -> DataFrame:
@@ -81,6 +83,24 @@ def workorder_history(spark: SparkSession, data: Data, lake: Lakehouse | None =
     return (lake or Lakehouse.scratch(spark)).table("workorder_history").overwrite(versions)
 
 
+def runs_on_deleted_orders(spark: SparkSession, data: Data) -> DataFrame:
+    """List the runs whose order stood deleted when their day began: output that nobody had asked for.
+
+    `deleted_on` is the last day before the run on which the feed changed the order.
+    """
+    layers = open_layers(spark, data)
+    changes = layers.raw(ORDER_CHANGES).selectExpr(
+        "work_order_id", "date_add(to_date(changed_at), 1) AS in_force_from", *_CHANGE_ORDER, "is_deleted"
+    )
+    mornings = latest_per_key(changes, ["work_order_id", "in_force_from"], _CHANGE_ORDER).drop(*_CHANGE_ORDER)
+    runs = layers.typed(RUNS).where(passes_row_rules(RUNS.rules)).select(*RUNS.columns)
+    return (
+        as_of_join(runs, mornings, ["work_order_id"], "run_date", "in_force_from")
+        .where("is_deleted")
+        .selectExpr(*RUNS.columns, "date_sub(in_force_from, 1) AS deleted_on")
+    )
+
+
 def quarantine_replay(
     spark: SparkSession, data: Data, lake: Lakehouse | None = None, quarantine_undecided: bool = False
 ) -> DataFrame:

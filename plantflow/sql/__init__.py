@@ -13,5 +13,15 @@ _HERE = Path(__file__).parent
 def plain_sql(job: str, root: Path = _HERE.parent) -> str:
     """The complete statement for `job`, from the `sql` folder of a package under `root`."""
     (path,) = root.glob(f"*/sql/{job}.sql")
+    return with_definitions(path.read_text(encoding="utf-8"))
+
+
+def jobs_with_sql(root: Path = _HERE.parent) -> list[str]:
+    """The names of the jobs under `root` that have a statement."""
+    return sorted(path.stem for path in root.glob("*/sql/*.sql"))
+
+
+def with_definitions(query: str) -> str:
+    """Put the definitions that all statements share, such as `clean_orders`, before `query`."""
     shared = (_HERE / "shared_definitions.sql").read_text(encoding="utf-8")
-    return f"{shared}\nSELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+    return f"{shared}\nSELECT * FROM (\n{query})"

@@ -91,6 +91,11 @@ class Table:
                 catalog.recoverPartitions(self.qualified_name)
         return self.spark.table(self.qualified_name)
 
+    def refresh(self) -> None:
+        """Drop the session's list of the table's files, which a write from elsewhere makes stale."""
+        if self._is_registered():
+            self.spark.catalog.refreshTable(self.qualified_name)
+
     def create_if_missing(self, schema: StructType) -> None:
         """Register the table with its declared columns, or else those of `schema`."""
         if self._is_registered():
@@ -139,7 +144,7 @@ class Table:
             rows.sparkSession.sql(f"INSERT OVERWRITE {self.qualified_name} PARTITION ({values}) TABLE {view}")
         finally:
             rows.sparkSession.catalog.dropTempView(view)
-        self.spark.catalog.refreshTable(self.qualified_name)
+        self.refresh()
 
     def drop_partitions(self, values: Sequence[SqlValue]) -> None:
         """Take partitions out of a table that is partitioned by one column."""
@@ -156,7 +161,7 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.insertInto(self.qualified_name, overwrite)
         # A micro-batch writes through a session of its own, so this one's file listing is stale.
-        self.spark.catalog.refreshTable(self.qualified_name)
+        self.refresh()
 
     def _is_registered(self) -> bool:
         return self.spark.catalog.tableExists(self.qualified_name)

@@ -38,7 +38,8 @@ class BronzeStream:
 
     @property
     def table(self) -> Table:
-        return self.lake.table(f"{self.entity.bronze_table}_stream", schema=f"{self.entity.source_schema}, ingestion_ts timestamp")
+        schema = f"{self.entity.source_schema}, ingestion_ts timestamp"
+        return self.lake.table(f"{self.entity.bronze_table}_stream", schema=schema)
 
     def start(self, landing: Landing) -> StreamingQuery:
         rows = stamped(landing.read(self.lake.spark, self.entity), "ingestion_ts")
@@ -47,7 +48,7 @@ class BronzeStream:
 
     def read(self) -> DataFrame:
         """The rows that have been landed so far."""
-        self.lake.spark.catalog.refreshTable(self.table.qualified_name)
+        self.table.refresh()
         return self.table.read()
 
 
@@ -87,14 +88,14 @@ class InspectionStream:
             return landing.writer(first_seen, self.silver).outputMode("update").foreachBatch(self.apply).start()
 
     def apply(self, inspections: DataFrame, batch_id: int) -> None:
+        self._layers.refresh()
         with cached(flag(inspections, INSPECTIONS.rules, self._layers.parent)) as flagged:
             shares = {
                 self.silver: clean_rows(flagged, INSPECTIONS),
                 self.quarantine: quarantine_rows(flagged, INSPECTIONS, QUARANTINED),
             }
-            in_parallel(
-                inspections.sparkSession, lambda table: table.replace_partition(shares[table], batch_id=batch_id), shares
-            )
+            spark = inspections.sparkSession
+            in_parallel(spark, lambda table: table.replace_partition(shares[table], batch_id=batch_id), shares)
 
     def read(self) -> DataFrame:
         """Both outputs together; `dq_reason` is null for the rows in silver."""

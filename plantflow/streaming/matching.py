@@ -96,7 +96,9 @@ class InspectionMatchStream:
         The day is part of the join key, so a run that is recorded again and again never meets its
         inspections of distant days.
         """
-        runs = rows.where("is_run").selectExpr("production_run_id", "recorded_at AS run_recorded_at", "is_new AS run_is_new")
+        runs = rows.where("is_run").selectExpr(
+            "production_run_id", "recorded_at AS run_recorded_at", "is_new AS run_is_new"
+        )
         open_days = count_copies(runs, runs.columns).withColumn(
             "day", each_day(F.to_date("run_recorded_at"), F.to_date(self._deadline))
         )

@@ -37,6 +37,7 @@ class ProductionTotalsStream:
         return landing.start(landing.read(self.table.spark, RUNS), self.table, self.apply)
 
     def apply(self, runs: DataFrame, batch_id: int) -> None:
+        self._layers.refresh()
         totals = daily_output(self._layers, runs.where(passes_row_rules(RUNS.rules)))
         scrap_rate = rate("total_scrap_qty", "total_actual_qty")
         merge_sums(self.table, totals, batch_id, DAILY_GRAIN, {"scrap_rate": scrap_rate})
@@ -74,6 +75,7 @@ class QualityAlertStream:
         return landing.start(landing.read(self.table.spark, RUNS), self.table, self.apply)
 
     def apply(self, runs: DataFrame, batch_id: int) -> None:
+        self._layers.refresh()
         hours = (
             flag(runs, RUNS.rules, self._layers.parent)
             .groupBy(hour_start("recorded_at").alias("hour"))
@@ -108,6 +110,7 @@ class LatestStockStream:
         return landing.start(landing.read(self.table.spark, INVENTORY), self.table, self.apply)
 
     def apply(self, readings: DataFrame, batch_id: int) -> None:
+        self._layers.refresh()
         clean = keep_clean(readings.dropna(subset="last_updated"), INVENTORY.rules, self._layers.parent)
         merge_latest(
             self.table,

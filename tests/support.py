@@ -2,12 +2,19 @@
 
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
+from unittest.mock import patch
 
 import duckdb
+import pyarrow
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from plantflow.entities import BY_NAME
+from plantflow.sql import with_definitions
+from plantflow.storage.tables import Database, Table
 
 _DUCKDB_TYPES = {"int": "INTEGER", "string": "VARCHAR", "timestamp_ntz": "TIMESTAMP"}
 
@@ -37,17 +44,59 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         assert_same_rows(result, expected.fetchall())
 
 
+def plain_rows(folder: str, query: str) -> list[tuple]:
+    """Run a DuckDB query that may use the shared definitions, such as `production_rows`."""
+    with duck(folder) as connection:
+        return connection.sql(with_definitions(query)).fetchall()
+
+
+def values(rows: DataFrame, column: str) -> list:
+    """A column's values in ascending order, nulls first."""
+    found = [value for (value,) in rows.select(column).collect()]
+    return sorted(found, key=lambda value: (value is not None, value))
+
+
+def table_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of the given rows that lives in the JVM, so that reading it starts no Python worker."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What `explain` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def data_files(table: Table) -> set[str]:
+    """The files that hold a table's rows now. A rewritten partition has files of other names."""
+    return set(table.read().inputFiles())
+
+
+def forget_catalog(database: Database) -> None:
+    """Leave only the database's files, as after a restart without a metastore."""
+    for known in database.spark.catalog.listTables(database.name):
+        database.spark.sql(f"DROP TABLE {database.name}.{known.name}")
+
+
+class Outage(Exception):
+    """A failure that a test causes."""
+
+
 @contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the block."""
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
+def outage(method: str, table_name: str) -> Iterator[None]:
+    """For the block, one kind of write to the named table fails."""
+    working = getattr(Table, method)
+
+    def failing(table: Table, *arguments, **named):
+        if table.name == table_name:
+            raise Outage(table_name)
+        return working(table, *arguments, **named)
+
+    with patch.object(Table, method, failing):
         yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
 
 
 def _sorted_rows(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
