@@ -1,6 +1,7 @@
 """Run the manufacturing lakehouse's pipeline, jobs, reports and streams."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Sequence
@@ -9,14 +10,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from plantflow.config import ConfigError, PipelineConfig, load_config
-from plantflow.jobs import LAKEHOUSE_JOBS, REPORTS, STREAMS, WAREHOUSE_JOBS
+from plantflow.jobs import LAKEHOUSE_JOBS, REPORTS, STREAMS, WAREHOUSE_JOBS, Job
 from plantflow.layers import StoredLayers
 from plantflow.plans.medallion import Medallion, RunSuperseded, StageFailed, run_history
-from plantflow.plans.retention import archive_expired
 from plantflow.session import build_session
-from plantflow.storage.tables import stored_counts
 from plantflow.streaming.landing import Landing
 
+# How to read a job's parameter from text, by the type of its default.
+_READERS = {int: int, float: float, date: date.fromisoformat}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Carry out one command and return the process's exit code."""
@@ -48,7 +50,8 @@ def _list() -> None:
     """Describe the jobs and reports."""
     for command, jobs in (("job", LAKEHOUSE_JOBS | WAREHOUSE_JOBS), ("report", REPORTS)):
         for name, job in jobs.items():
-            print(f"{command} {name}\n    {job.__doc__.splitlines()[0]}")
+            defaults = "".join(f" [{parameter}={default}]" for parameter, default in _defaults(job).items())
+            print(f"{command} {name}{defaults}\n    {job.__doc__.splitlines()[0]}")
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -65,15 +68,16 @@ def _history(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run one job that writes to the lakehouse or the warehouse."""
     config = load_config(arguments.config)
-    if arguments.name in WAREHOUSE_JOBS:
-        return WAREHOUSE_JOBS[arguments.name](spark, _stored_layers(spark, config), config.open_warehouse(spark))
-    return LAKEHOUSE_JOBS[arguments.name](spark, _stored_layers(spark, config), config.open_lakehouse(spark))
+    job = (LAKEHOUSE_JOBS | WAREHOUSE_JOBS)[arguments.name]
+    target = config.open_warehouse(spark) if arguments.name in WAREHOUSE_JOBS else config.open_lakehouse(spark)
+    return job(spark, _stored_layers(spark, config), target, **_parameters(job, arguments.set))
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Compute a report from a lakehouse or straight from a source folder."""
     data = arguments.source or _stored_layers(spark, load_config(arguments.config))
-    return REPORTS[arguments.name](spark, data)
+    report = REPORTS[arguments.name]
+    return report(spark, data, **_parameters(report, arguments.set))
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -84,16 +88,23 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return stream.read()
 
 
-def _archive(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    """Move the expired days of a bronze table that is partitioned by date to its archive."""
-    live = load_config(arguments.config).open_lakehouse(spark).table(arguments.table, [arguments.day_column])
-    return stored_counts([live, archive_expired(live, arguments.run_date, arguments.retention_days)])
-
-
 def _stored_layers(spark: SparkSession, config: PipelineConfig) -> StoredLayers:
     return StoredLayers(config.open_lakehouse(spark), feeds=config.open_source(spark))
 
 
+def _defaults(job: Job) -> dict[str, object]:
+    parameters = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if type(parameter.default) in _READERS}
+
+
+def _parameters(job: Job, given: Sequence[tuple[str, str]]) -> dict[str, object]:
+    defaults = _defaults(job)
+    try:
+        return {name: _READERS[type(defaults[name])](text) for name, text in given}
+    except (KeyError, ValueError) as error:
+        raise ConfigError(f"{job.__name__} cannot take {error}; its parameters are {list(defaults)}") from error
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--master", help="the Spark master; leave it out under spark-submit")
@@ -114,10 +125,11 @@ def _parser() -> argparse.ArgumentParser:
 
     command("run", _run).add_argument("--resume", metavar="RUN_ID", help="finish this run instead of starting one")
     command("history", _history)
-    command("job", _job).add_argument("name", choices=LAKEHOUSE_JOBS | WAREHOUSE_JOBS, metavar="NAME")
 
-    report = command("report", _report, needs_config=False)
-    report.add_argument("name", choices=REPORTS, metavar="NAME")
+    job, report = command("job", _job), command("report", _report, needs_config=False)
+    for named, choices in ((job, LAKEHOUSE_JOBS | WAREHOUSE_JOBS), (report, REPORTS)):
+        named.add_argument("name", choices=choices, metavar="NAME", help="one of those that `list` shows")
+        named.add_argument("--set", type=_setting, action="append", default=[], help="a parameter as NAME=VALUE")
     origin = report.add_mutually_exclusive_group(required=True)
     origin.add_argument("--config", help="read the lakehouse that this configuration file names")
     origin.add_argument("--source", help="read this folder of Parquet source tables")
@@ -126,12 +138,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="the folder with one subfolder of files per table")
     stream.add_argument("--interval", help="such as '1 minute'; without it, take what has arrived and stop")
-
-    archive = command("archive", _archive)
-    archive.add_argument("table")
-    archive.add_argument("--day-column", required=True, help="the table's partition column")
-    archive.add_argument("--retention-days", type=int, required=True)
-    archive.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     return parser
 
 

@@ -16,7 +16,17 @@ from plantflow.models import (
     rate_changes,
 )
 from plantflow.monitoring import batches, keys, totals, violations
-from plantflow.plans import bronze, daily_totals, gold, opening_stock, order_changes, silver, synthetic, warehouse
+from plantflow.plans import (
+    bronze,
+    daily_totals,
+    gold,
+    opening_stock,
+    order_changes,
+    retention,
+    silver,
+    synthetic,
+    warehouse,
+)
 from plantflow.streaming import ingest, matching, upserts
 
 Job = Callable[..., DataFrame]
@@ -77,6 +87,7 @@ REPORTS = _by_name(
 # Called as job(spark, data, lake). They write to the lakehouse.
 LAKEHOUSE_JOBS = _by_name(
     bronze.bronze_file_ingest,
+    retention.bronze_retention_archive,
     silver.silver_build,
     silver.silver_reference_tables,
     silver.silver_workorders,

@@ -30,6 +30,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files whose paths match a pattern with wildcards."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file whose presence records that a step is complete."""
     file_system, location = _locate(spark, path)

@@ -29,9 +29,11 @@ def product_defect_clusters(
 
     is_reliable = F.col("total_defects") >= min_defects
     profiles = products.where(is_reliable)
-    if profiles.isEmpty():
-        return products.selectExpr("product_id", "total_defects", "int(NULL) AS cluster")
-    fitted = in_parallel(spark, lambda seed: KMeans(k=clusters, seed=seed).fit(profiles), range(restarts))
-    best = min(fitted, key=lambda model: model.summary.trainingCost)
-    cluster = F.when(is_reliable, F.col("prediction"))
-    return best.transform(products).select("product_id", "total_defects", cluster.alias("cluster"))
+    # Spark's k-means fails unless it has two different points.
+    (profiles_differ,) = profiles.selectExpr("min(shares) != max(shares)").first()
+    if profiles_differ:
+        fitted = in_parallel(spark, lambda seed: KMeans(k=clusters, seed=seed).fit(profiles), range(restarts))
+        assigned = min(fitted, key=lambda model: model.summary.trainingCost).transform(products)
+    else:
+        assigned = products.withColumn("prediction", F.lit(0))
+    return assigned.select("product_id", "total_defects", F.when(is_reliable, F.col("prediction")).alias("cluster"))

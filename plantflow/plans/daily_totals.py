@@ -63,9 +63,9 @@ class DailyTotals:
 
         def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
             winners = latest_per_key(union_all([stored, changed]), DAILY_GRAIN, ["action"])
-            return winners.where("action IS DISTINCT FROM 'delete'").drop("action")
+            return winners.withColumn("gone", F.expr("action <=> 'delete'")).drop("action")
 
-        merge_batch(self.table, differences.withColumn("written_by", F.lit(run_id)), run_id, combine, deletes=True)
+        merge_batch(self.table, differences.withColumn("written_by", F.lit(run_id)), run_id, combine, deleted="gone")
 
     def _replace_days(self, totals: DataFrame, run_id: str) -> None:
         self.table.replace_partitions(totals.withColumn("written_by", F.lit(run_id)))

@@ -5,56 +5,79 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflow.entities import INSPECTIONS
+from plantflow.entities import INSPECTIONS, Entity
 from plantflow.layers import Data, open_layers
 from plantflow.operators.frames import stack_tables
-from plantflow.storage.lakehouse import Lakehouse
-from plantflow.storage.tables import Table, in_partitions
+from plantflow.storage.lakehouse import Lakehouse, stamped
+from plantflow.storage.scratch import settle
+
+_PARTITION = ["load_id", "day"]
 
 
 class ArchiveIncomplete(RuntimeError):
     """The archive lacks rows that were about to leave the live table."""
 
 
-def archive_expired(live: Table, run_date: date, retention_days: int) -> Table:
-    """Move the days before the retention period from `live` to its archive, which is returned.
+class RetainedBronze:
+    """An event table's raw rows, split between a live table and an archive.
+
+    Both have a partition for each load and day. A copy that is repeated after a stop therefore
+    replaces itself, and rows that come late for an archived day go beside the earlier ones.
 
-    `live` is partitioned by a date; undated rows never expire. The archive has a partition for
-    each day and load. A copy that is repeated after a stop therefore replaces itself, and rows
-    that arrive late for an archived day are added beside the earlier ones. Nothing else may write
-    to `live` while this runs.
+    An archived partition is dropped from the live table, but its files are left to the owner of the
+    storage. The archive log lists the partitions whose files may go.
     """
-    (day,) = live.partition_by
-    archive = live.database.table(f"{live.name}_archive", partition_by=[day, "load_id"])
-    cutoff = run_date - timedelta(days=retention_days)
-    expired = live.read().where(F.col(day) < cutoff).withColumn("load_id", F.unix_micros("ingestion_ts"))
-    archive.create_if_missing(expired.schema)
 
-    partition = F.concat_ws("/", day, "load_id").alias("partition")
-    due = expired.groupBy(day, partition).count().collect()
-    days = sorted({row[day] for row in due})
+    def __init__(self, lake: Lakehouse, entity: Entity):
+        schema = f"{entity.source_schema}, ingestion_ts timestamp, load_id string, day date"
+        self._day = F.to_date(entity.day)
+        self._log = lake.archive_log
+        self.live = lake.table(f"{entity.bronze_table}_live", _PARTITION, schema)
+        self.archive = lake.table(f"{entity.bronze_table}_archive", _PARTITION, schema)
+        # A catalog that was rebuilt from the folders has found the dropped partitions again.
+        if self._log.exists():
+            self._drop_archived()
+
+    def load(self, rows: DataFrame, load_id: str) -> None:
+        """Add bronze rows to the live table. Repeating a load replaces what it had written."""
+        self.live.replace_partitions(rows.withColumns({"load_id": F.lit(load_id), "day": self._day}))
+
+    def archive_expired(self, run_date: date, retention_days: int) -> None:
+        """Move the days before the retention period to the archive; undated rows never expire.
+
+        A partition leaves the live table only once the archive is known to hold as many rows of it.
+        """
+        is_expired = F.col("day") < run_date - timedelta(days=retention_days)
+        self.archive.replace_partitions(self.live.read().where(is_expired))
+
+        counts = [F.count_if(F.col("store") == store).alias(store) for store in ("live", "archive")]
+        copied = settle(self.read().where(is_expired).groupBy(_PARTITION).agg(*counts).where("live > 0"))
+        if short := copied.where("live != archive").first():
+            raise ArchiveIncomplete(f"{self.archive.name} has {short.archive} of the {short.live} rows of {short.day}")
+
+        entries = copied.select(F.lit(self.live.name).alias("table_name"), *_PARTITION, F.expr("live AS row_count"))
+        self._log.append(stamped(entries, "logged_at").coalesce(1))
+        self._drop_archived()
 
-    def incomplete_partitions() -> list[str]:
-        held = dict(archive.read().where(in_partitions(day, days)).groupBy(partition).count().collect())
-        return [name for _, name, rows in due if held.get(name, 0) < rows]
+    def read(self) -> DataFrame:
+        """The rows of both tables, each with the `store` that holds it."""
+        return stack_tables({"live": self.live.read(), "archive": self.archive.read()}, "store")
 
-    if incomplete := incomplete_partitions():
-        archive.replace_partitions(expired.where(partition.isin(incomplete)))
-    if incomplete := incomplete_partitions():
-        raise ArchiveIncomplete(f"{archive.qualified_name} lacks rows of {', '.join(incomplete)}")
-    live.drop_partitions(days)
-    return archive
+    def _drop_archived(self) -> None:
+        archived = self._log.read().where(F.col("table_name") == self.live.name).select(_PARTITION)
+        self.live.drop_partitions({tuple(partition) for partition in archived.collect()})
 
 
 def bronze_retention_archive(
-    spark: SparkSession, data: Data, run_date: date = date(2024, 4, 1), retention_days: int = 90
+    spark: SparkSession,
+    data: Data,
+    lake: Lakehouse | None = None,
+    run_date: date = date(2024, 4, 1),
+    retention_days: int = 90,
 ) -> DataFrame:
-    """Rehearse a retention policy on a stored copy of the inspections and tally both stores by day."""
-    live = Lakehouse.scratch(spark).table(INSPECTIONS.bronze_table, partition_by=["inspection_date"])
-    live.append(open_layers(spark, data).raw(INSPECTIONS))
-    archive = archive_expired(live, run_date, retention_days)
-    return (
-        stack_tables({"live": live.read(), "archive": archive.read()}, "store")
-        .groupBy("store", "inspection_date")
-        .agg(F.count("*").alias("row_count"), F.zeroifnull(F.sum("defect_count")).alias("defect_sum"))
-    )
+    """Store the inspections by day, archive those that have expired, and tally both stores by day."""
+    bronze = RetainedBronze(lake or Lakehouse.scratch(spark), INSPECTIONS)
+    bronze.load(open_layers(spark, data).raw(INSPECTIONS), "snapshot")
+    bronze.archive_expired(run_date, retention_days)
+    days = bronze.read().groupBy("store", "inspection_date")
+    return days.agg(F.count("*").alias("row_count"), F.zeroifnull(F.sum("defect_count")).alias("defect_sum"))

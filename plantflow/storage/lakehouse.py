@@ -18,6 +18,7 @@ class LogNames:
     run_summary: str = "pipeline_run_summary"
     watermarks: str = "ops_watermark"
     metrics: str = "ops_table_metrics"
+    archive_log: str = "ops_archive_log"
 
 
 class Lakehouse(Database):
@@ -61,6 +62,10 @@ class Lakehouse(Database):
             schema="run_id string, table_name string, column_name string, row_count bigint, "
             "null_count bigint, min_value string, max_value string, logged_at timestamp",
         )
+        self.archive_log = self.table(
+            log_names.archive_log,
+            schema="table_name string, load_id string, day date, row_count bigint, logged_at timestamp",
+        )
 
 
 def new_run_id() -> str:

@@ -2,8 +2,8 @@
 
 Plain file tables have no transaction log, and a stop in the middle of a rewrite could lose a
 partition or apply a batch twice. So the merged partitions are first written to a staging folder
-and marked with the batch id. A batch that is run again finds its mark and publishes the same
-staged rows once more. After a failure, run the failed batch again before any other.
+and marked with the batch id, and the id is marked again once they are in the table. Every merge
+begins by publishing what an interrupted one left staged. A table takes one merge at a time.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,7 +13,7 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantflow.jvm import create_marker, path_exists
+from plantflow.jvm import create_marker, matching_names, path_exists
 from plantflow.operators.frames import cached
 from plantflow.operators.latest import latest_per_key
 from plantflow.operators.sums import sum_by
@@ -48,30 +48,25 @@ def merge_batch(
     batch: DataFrame,
     batch_id: int | str,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
-    deletes: bool = False,
+    deleted: str | None = None,
 ) -> None:
     """Replace the partitions that `batch` touches with `combine(their stored rows, batch)`.
 
-    The table has a declared schema and one partition column, which `batch` has too. No other batch
-    for the table may have the same id. Set `deletes` if `combine` can leave a partition without rows.
+    The table has a declared schema and one partition column, which `batch` has too. A batch whose
+    id has been merged before is skipped. `deleted` names a boolean column in which `combine` marks
+    the rows that are to leave the table.
     """
     (column,) = table.partition_by
-    spark = table.spark
-    stored = table.read()
-    staging = f"{table.database.location}/staging/{table.name}"
-    mark = f"{staging}/_batch_{quote(str(batch_id), safe='')}"
-    with cached(batch):
-        touched = partition_values(batch, column)
-        if not path_exists(spark, mark):
-            merged = combine(stored.where(in_partitions(column, touched)), batch)
-            merged.write.mode("overwrite").parquet(staging)
-            create_marker(spark, mark)
+    mark = f"_batch_{quote(str(batch_id), safe='')}"
+    _publish_staged(table, deleted)
+    if path_exists(table.spark, f"{_applied(table)}/{mark}"):
+        return
 
-    staged = spark.read.schema(stored.schema).parquet(staging)
-    table.replace_partitions(staged)
-    if deletes:
-        for emptied in set(touched) - set(partition_values(staged, column)):
-            table.replace_partition(staged.where(in_partitions(column, [emptied])), **{column: emptied})
+    with cached(batch):
+        stored = table.read().where(in_partitions(column, partition_values(batch, column)))
+        combine(stored, batch).write.mode("overwrite").parquet(_staging(table))
+    create_marker(table.spark, f"{_staging(table)}/{mark}")
+    _publish_staged(table, deleted)
 
 
 def merge_latest(
@@ -98,3 +93,30 @@ def merge_sums(
         return sum_by(arrived.union(stored.select(arrived.columns)), keys).withColumns(dict(derived))
 
     merge_batch(table, batch, batch_id, combine)
+
+
+def _publish_staged(table: Table, deleted: str | None) -> None:
+    """Write the staged partitions to the table, if they are complete and have not got there yet."""
+    spark = table.spark
+    for mark in matching_names(spark, f"{_staging(table)}/_batch_*"):
+        if not path_exists(spark, f"{_applied(table)}/{mark}"):
+            schema = f"{table.schema}, {deleted} boolean" if deleted else table.schema
+            _replace(table, spark.read.schema(schema).parquet(_staging(table)), deleted)
+            create_marker(spark, f"{_applied(table)}/{mark}")
+
+
+def _replace(table: Table, staged: DataFrame, deleted: str | None) -> None:
+    (column,) = table.partition_by
+    table.replace_partitions(staged.where(f"NOT {deleted}") if deleted else staged)
+    if deleted:
+        emptied = staged.groupBy(column).agg(F.every(deleted).alias(deleted)).where(deleted)
+        for value in partition_values(emptied, column):
+            table.replace_partition(staged.limit(0), **{column: value})
+
+
+def _staging(table: Table) -> str:
+    return f"{table.database.location}/merges/{table.name}/staged"
+
+
+def _applied(table: Table) -> str:
+    return f"{table.database.location}/merges/{table.name}/applied"

@@ -37,17 +37,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def settle(parameters: DataFrame) -> DataFrame:
-    """Compute the numbers that one pass of a fit hands to the next, and cut their lineage.
+def settle(summary: DataFrame) -> DataFrame:
+    """Compute a result that is usually tiny, such as the parameters of a fit, and cut its lineage.
 
-    Up to 10,000 rows are held in the plan and broadcast, which spares each pass a trip to storage.
-    More than that are materialized.
+    Up to 10,000 rows are held in the plan and broadcast, which spares a trip to storage. More than
+    that are materialized.
     """
-    rows = parameters.take(_MAX_HELD_ROWS + 1)
+    rows = summary.take(_MAX_HELD_ROWS + 1)
     if not 0 < len(rows) <= _MAX_HELD_ROWS:
-        return materialize(parameters)
+        return materialize(summary)
     held = pyarrow.Table.from_pylist([row.asDict() for row in rows])
-    return F.broadcast(parameters.sparkSession.createDataFrame(held, parameters.schema))
+    return F.broadcast(summary.sparkSession.createDataFrame(held, summary.schema))
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -4,7 +4,7 @@ The folders hold the whole state. A catalog that does not know a table, as after
 a metastore, has it registered again from its folder on first use.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -78,18 +78,9 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows. Read again after a write: an older DataFrame lists the older files."""
-        if self.schema:
-            declared = StructType.fromDDL(self.schema)
-            self.create_if_missing(declared)
-            return self.spark.table(self.qualified_name).select(declared.names)
-        if not self._is_registered() and path_exists(self.spark, self.path):
-            catalog = self.spark.catalog
-            catalog.createTable(
-                self.qualified_name, self.path, self.database.table_format, partitionOverwriteMode="dynamic"
-            )
-            if any(column.isPartition for column in catalog.listColumns(self.qualified_name)):
-                catalog.recoverPartitions(self.qualified_name)
-        return self.spark.table(self.qualified_name)
+        self._register()
+        rows = self.spark.table(self.qualified_name)
+        return rows.selectExpr(*StructType.fromDDL(self.schema).names) if self.schema else rows
 
     def refresh(self) -> None:
         """Drop the session's list of the table's files, which a write from elsewhere makes stale."""
@@ -136,22 +127,21 @@ class Table:
         """Make `rows` the content of one partition, which is how a retry avoids doubling them."""
         constants = {name: F.lit(value) for name, value in partition.items()}
         self.create_if_missing(rows.withColumns(constants).schema)
-        values = ", ".join(f"{name} = {sql_literal(value)}" for name, value in partition.items())
         columns = [name for name in self._stored_columns() if name not in partition]
         view = unique_name("rows")
         rows.select(columns).createTempView(view)
         try:
-            rows.sparkSession.sql(f"INSERT OVERWRITE {self.qualified_name} PARTITION ({values}) TABLE {view}")
+            rows.sparkSession.sql(f"INSERT OVERWRITE {self.qualified_name} {_partition_clause(partition)} TABLE {view}")
         finally:
             rows.sparkSession.catalog.dropTempView(view)
         self.refresh()
 
-    def drop_partitions(self, values: Sequence[SqlValue]) -> None:
-        """Take partitions out of a table that is partitioned by one column."""
-        (column,) = self.partition_by
-        if values:
-            partitions = ", ".join(f"PARTITION ({column} = {sql_literal(value)})" for value in values)
-            self.spark.sql(f"ALTER TABLE {self.qualified_name} DROP IF EXISTS {partitions}")
+    def drop_partitions(self, partitions: Collection[tuple[SqlValue, ...]]) -> None:
+        """Take partitions, each given by the values of all partition columns, out of the table."""
+        if partitions:
+            self._register()
+            clauses = ", ".join(_partition_clause(dict(zip(self.partition_by, values))) for values in partitions)
+            self.spark.sql(f"ALTER TABLE {self.qualified_name} DROP IF EXISTS {clauses}")
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         self.create_if_missing(rows.schema)
@@ -163,6 +153,20 @@ class Table:
         # A micro-batch writes through a session of its own, so this one's file listing is stale.
         self.refresh()
 
+    def _register(self) -> None:
+        """Make the table known to the catalog, from its declared columns or else from its files."""
+        if self._is_registered():
+            return
+        if self.schema:
+            self.create_if_missing(StructType.fromDDL(self.schema))
+        elif path_exists(self.spark, self.path):
+            catalog = self.spark.catalog
+            catalog.createTable(
+                self.qualified_name, self.path, self.database.table_format, partitionOverwriteMode="dynamic"
+            )
+            if any(column.isPartition for column in catalog.listColumns(self.qualified_name)):
+                catalog.recoverPartitions(self.qualified_name)
+
     def _is_registered(self) -> bool:
         return self.spark.catalog.tableExists(self.qualified_name)
 
@@ -194,3 +198,7 @@ def in_partitions(column: str, values: Sequence[SqlValue]) -> Column:
     if None in values:
         tests.append(f"{column} IS NULL")
     return F.expr(" OR ".join(tests) or "false")
+
+
+def _partition_clause(partition: Mapping[str, SqlValue]) -> str:
+    return "PARTITION (" + ", ".join(f"{name} = {sql_literal(value)}" for name, value in partition.items()) + ")"

@@ -132,7 +132,11 @@ class OrderChangeStream:
 
     def start(self, landing: Landing) -> StreamingQuery:
         table = self._book.table
-        return landing.start(landing.read(table.spark, ORDER_CHANGES), table, self._book.merge)
+        return landing.start(landing.read(table.spark, ORDER_CHANGES), table, self.apply)
+
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        # The book may also take batches from elsewhere, whose ids must not be mistaken for these.
+        self._book.merge(changes, f"stream-{batch_id}")
 
     def read(self) -> DataFrame:
         return self._book.current()

@@ -7,21 +7,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from plantflow.operators import joins
 from plantflow.session import build_session, session_settings
 from plantflow.storage.lakehouse import Lakehouse
 from plantflow.storage.scratch import unique_name
 from tests.factory import awkward_records, write_folder
+from tests.support import as_large_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     home = tmp_path_factory.mktemp("spark")
-    # Tiny inputs never repay the optimizing compiler or a large young generation.
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -Xmn400m -Dderby.system.home={home}"
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": java_options,
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Xmn400m -Dderby.system.home={home}",
         "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(home / "checkpoints"),
         "spark.sql.warehouse.dir": str(home / "warehouse"),
@@ -63,9 +61,7 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lakehouse:
 
 
 @pytest.fixture
-def large_tables(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Treat every table as too large to broadcast, and as large enough for a sample to show its hot keys."""
-    monkeypatch.setattr(joins, "_SAMPLE_FRACTION", 1.0)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
+def large_tables(spark: SparkSession) -> Iterator[None]:
+    """Spread even tiny tables over all tasks, as real volumes would."""
+    with as_large_tables(spark), session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield

@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from plantflow.entities import BY_NAME
+from plantflow.operators import joins
+from plantflow.session import session_settings
 from plantflow.sql import with_definitions
 from plantflow.storage.tables import Database, Table
 
@@ -70,6 +72,14 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def as_large_tables(spark: SparkSession) -> Iterator[None]:
+    """Treat every table as too large to broadcast, and as large enough for a sample to show its hot keys."""
+    with patch.object(joins, "_SAMPLE_FRACTION", 1.0):
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            yield
+
+
 def data_files(table: Table) -> set[str]:
     """The files that hold a table's rows now. A rewritten partition has files of other names."""
     return set(table.read().inputFiles())
