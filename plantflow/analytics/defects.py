@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantflow.entities import DEFECT_TYPES, INSPECTIONS
+from plantflow.entities import DEFECT_TYPES, INSPECTIONS, RUNS
 from plantflow.functions.ratios import rate
 from plantflow.functions.text import fold_label
 from plantflow.layers import Data, Layers, open_layers
 from plantflow.measures import (
-    DAILY_GRAIN,
     PLANT_PRODUCT,
-    attributed_inspections,
     attributed_runs,
+    credit_to_orders,
     defect_totals,
+    order_defects,
     runs_with_defects,
 )
 from plantflow.operators.frames import union_all
 from plantflow.operators.ordering import running_totals
-from plantflow.operators.sums import sum_by, sum_copies
+from plantflow.operators.sums import sum_by
 
 DEFECT_KINDS = tuple(name.lower() for name in DEFECT_TYPES)
 
@@ -28,7 +28,7 @@ def defects_per_kind(layers: Layers, owner: str) -> DataFrame:
     The kind is the defect type in lower case and without padding. Spellings are tidied after the
     summing, when few rows are left, so a kind that is spelled in two ways still has two rows.
     """
-    totals = defect_totals(attributed_inspections(layers, [owner]), owner, "defect_type")
+    totals = defect_totals(layers, {"defect_type": "defect_type"}, [owner])
     kind = F.coalesce(F.nullif(fold_label("defect_type"), F.lit("")), F.lit("unknown"))
     return totals.select(owner, kind.alias("defect_kind"), "total_defects")
 
@@ -52,12 +52,11 @@ def defect_rate_daily(spark: SparkSession, data: Data) -> DataFrame:
     The rate is null on a day with inspections but no runs.
     """
     layers = open_layers(spark, data)
-    made = attributed_runs(layers).selectExpr("run_date AS date", *PLANT_PRODUCT, "actual_quantity", "copies")
-    found = attributed_inspections(layers).selectExpr(
-        "inspection_date AS date", *PLANT_PRODUCT, "defect_count", "copies"
+    made = layers.screened(RUNS).selectExpr(
+        "work_order_id", "run_date AS date", "actual_quantity AS total_actual_qty", "0 AS total_defects"
     )
-    amounts = {"total_actual_qty": "actual_quantity", "total_defects": "coalesce(defect_count, 0)"}
-    totals = sum_copies(union_all([made, found]), DAILY_GRAIN, amounts)
+    found = order_defects(layers, {"date": "inspection_date"})
+    totals = credit_to_orders(layers, union_all([made, found]), ["date"], PLANT_PRODUCT)
     return totals.withColumn("defect_rate", rate("total_defects", "total_actual_qty"))
 
 
@@ -109,8 +108,9 @@ def inspection_lead_times(spark: SparkSession, data: Data) -> DataFrame:
 
 def inspection_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """Per plant and product, the share of runs that were inspected and the share of those that passed."""
+    layers = open_layers(spark, data)
     return (
-        runs_with_defects(open_layers(spark, data))
+        attributed_runs(layers, runs=runs_with_defects(layers))
         .select(*PLANT_PRODUCT, "production_run_id", "run_defects")
         .distinct()
         .groupBy(*PLANT_PRODUCT)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from plantflow.entities import RUNS, WORK_ORDERS
 from plantflow.functions.dates import month_start
 from plantflow.layers import Data, open_layers
-from plantflow.measures import attributed_runs
+from plantflow.measures import output_totals
 from plantflow.operators.series import daily_balances
-from plantflow.operators.sums import sum_by, sum_copies
+from plantflow.operators.sums import sum_by
 
 
 def workorder_attainment(spark: SparkSession, data: Data) -> DataFrame:
@@ -50,18 +50,19 @@ def workorder_attainment(spark: SparkSession, data: Data) -> DataFrame:
 
 def schedule_adherence(spark: SparkSession, data: Data) -> DataFrame:
     """Split each plant's monthly output by whether it was made before, in or after its planned period."""
-    runs = attributed_runs(open_layers(spark, data), ["plant_id", "planned_start_date", "planned_end_date"])
+    plan = ["plant_id", "planned_start_date", "planned_end_date"]
+    days = output_totals(open_layers(spark, data), {"run_date": "run_date"}, plan)
     timings = {
         "early_qty": "run_date < planned_start_date",
         "on_plan_qty": "run_date BETWEEN planned_start_date AND planned_end_date",
         "late_qty": "run_date > planned_end_date",
     }
-    months = sum_copies(
-        runs.dropna(subset=["plant_id", "run_date"]),
-        ["plant_id", month_start("run_date").alias("month")],
-        {name: f"if({timing}, actual_quantity, 0)" for name, timing in timings.items()},
+    return (
+        days.dropna(subset=["plant_id", "run_date"])
+        .groupBy("plant_id", month_start("run_date").alias("month"))
+        .agg(*(F.expr(f"sum(if({timing}, total_actual_qty, 0)) AS {name}") for name, timing in timings.items()))
+        .withColumn("adherence", F.expr("try_divide(on_plan_qty, early_qty + on_plan_qty + late_qty)"))
     )
-    return months.withColumn("adherence", F.expr("try_divide(on_plan_qty, early_qty + on_plan_qty + late_qty)"))
 
 
 def plant_open_orders_daily(spark: SparkSession, data: Data) -> DataFrame:

@@ -3,19 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantflow.entities import RUNS
 from plantflow.functions.dates import month_start
 from plantflow.functions.ratios import rate
 from plantflow.layers import Data, Layers, open_layers
-from plantflow.measures import (
-    OUTPUT_AMOUNTS,
-    PLANT_PRODUCT,
-    attributed_runs,
-    output_and_defect_totals,
-    output_totals,
-    product_output,
-    runs_with_defects,
-)
+from plantflow.measures import OUTPUT_AMOUNTS, PLANT_PRODUCT, output_and_defect_totals, output_totals
 from plantflow.operators.ordering import running_totals
 from plantflow.operators.series import fill_days
 from plantflow.plans.gold import with_names
@@ -24,8 +15,7 @@ from plantflow.storage.scratch import materialize
 
 def plant_days(layers: Layers) -> DataFrame:
     """Output totals per known plant and `date`, stored so that the calendar's ends are cheap to find."""
-    runs = attributed_runs(layers, ["plant_id"]).withColumnRenamed("run_date", "date")
-    return materialize(output_totals(runs, "plant_id", "date").dropna())
+    return materialize(output_totals(layers, {"date": "run_date"}, ["plant_id"]).dropna())
 
 
 def production_rollup(spark: SparkSession, data: Data) -> DataFrame:
@@ -34,7 +24,7 @@ def production_rollup(spark: SparkSession, data: Data) -> DataFrame:
     `rollup_level` counts the columns that are rolled up, which tells a subtotal from a real null.
     """
     layers = open_layers(spark, data)
-    monthly = output_totals(attributed_runs(layers), *PLANT_PRODUCT, month_start("run_date").alias("month"))
+    monthly = output_totals(layers, {"month": month_start("run_date")})
     hierarchy = ("plant_name", "category", "month")
     return (
         with_names(layers, monthly, OUTPUT_AMOUNTS, "category")
@@ -53,8 +43,7 @@ def plant_scorecard(spark: SparkSession, data: Data) -> DataFrame:
 
     Defects count towards the month in which their run took place.
     """
-    runs = runs_with_defects(open_layers(spark, data), ["plant_id"])
-    months = output_and_defect_totals(runs, "plant_id", month_start("run_date").alias("month"))
+    months = output_and_defect_totals(open_layers(spark, data), {"month": month_start("run_date")}, ["plant_id"])
     among_plants = Window.partitionBy("month").orderBy("scrap_rate")
     plant_history = Window.partitionBy("plant_id").orderBy("month")
     follows_directly = F.lag("month").over(plant_history) == F.add_months("month", -1)
@@ -92,8 +81,7 @@ def production_to_date(spark: SparkSession, data: Data) -> DataFrame:
 
 def top_scrap_products(spark: SparkSession, data: Data, products: int = 5) -> DataFrame:
     """The products with the most scrap at each plant, and their share of all the plant's scrap."""
-    layers = open_layers(spark, data)
-    scrap = product_output(layers, layers.screened(RUNS))
+    scrap = output_totals(open_layers(spark, data), {}).dropna(subset=PLANT_PRODUCT)
     plant_scrap = scrap.groupBy("plant_id").agg(F.sum("total_scrap_qty").alias("plant_scrap"))
     # Spark applies a limit on row_number before the shuffle too, so no task sorts a whole plant.
     worst_first = Window.partitionBy("plant_id").orderBy(F.desc("total_scrap_qty"), "product_id")
@@ -113,8 +101,7 @@ def product_abc_classes(spark: SparkSession, data: Data, a_share: float = 0.8, b
     Class A is the largest products that together reach `a_share` of the output, class B those that
     take it on to `b_share`, and class C the rest.
     """
-    layers = open_layers(spark, data)
-    output = product_output(layers, layers.screened(RUNS)).drop("total_scrap_qty").where("total_actual_qty > 0")
+    output = output_totals(open_layers(spark, data), {}).drop("total_scrap_qty").dropna().where("total_actual_qty > 0")
     ranked = running_totals(
         output, ["plant_id"], [F.desc("total_actual_qty"), "product_id"], {"output": F.col("total_actual_qty")}
     )

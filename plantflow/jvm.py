@@ -8,6 +8,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of all the tables that `rows` is computed from. Unlike an estimate, no join inflates it."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))
+
+
 def broadcast_threshold(spark: SparkSession) -> int:
     """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes, negative if it is off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

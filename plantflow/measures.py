@@ -1,11 +1,13 @@
 """The base measures that gold, the reports and the models share.
 
 A run takes its plant and product from its work order, and an inspection from its run's order.
-Where an id is repeated, a row counts once for each clean copy of its parent. Such a row is not
-repeated here: it carries the number of times that it counts in `copies`.
+Where an id is repeated, a row counts once for each clean copy of its parent.
+
+Totals are summed before each join, so a standing order or a continuous run reaches the join as one
+row a day. Only the figures that need single runs join these one by one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from plantflow.entities import INSPECTIONS, INVENTORY, PRODUCTS, RUNS, WORK_ORDE
 from plantflow.functions.text import fold_label
 from plantflow.layers import Layers
 from plantflow.operators.joins import lookup_join
-from plantflow.operators.sums import count_copies, sum_by, sum_copies
+from plantflow.operators.sums import count_copies, pass_to_parent, sum_by
 
 PLANT_PRODUCT = ("plant_id", "product_id")
 DAILY_GRAIN = ("date", *PLANT_PRODUCT)
@@ -22,58 +24,45 @@ DAILY_GRAIN = ("date", *PLANT_PRODUCT)
 OUTPUT_TOTALS = {"total_actual_qty": "actual_quantity", "total_scrap_qty": "scrap_quantity"}
 OUTPUT_AMOUNTS = tuple(OUTPUT_TOTALS)
 
+# Result columns by name, each with the column or expression that it comes from.
+Columns = Mapping[str, Column | str]
 
-def attributed_runs(
-    layers: Layers, from_order: Sequence[str] = PLANT_PRODUCT, runs: DataFrame | None = None
-) -> DataFrame:
-    """The clean runs with the `from_order` columns of their orders, and `copies`.
 
-    `runs` narrows the result to some runs, which must already pass their row rules.
-    """
-    orders = count_copies(layers.silver(WORK_ORDERS), ["work_order_id", *from_order])
-    return lookup_join(layers.screened(RUNS) if runs is None else runs, orders, ["work_order_id"])
+def credit_to_orders(layers: Layers, amounts: DataFrame, keep: Sequence[str], from_order: Sequence[str]) -> DataFrame:
+    """Sum amounts that have a `work_order_id` per their `keep` columns and their clean order's `from_order`."""
+    credited = pass_to_parent(amounts, layers.silver(WORK_ORDERS), "work_order_id", keep, from_order)
+    return sum_by(credited, [*keep, *from_order])
 
 
-def productive_runs(layers: Layers, from_order: Sequence[str] = PLANT_PRODUCT) -> DataFrame:
-    """The attributed runs that made something, which are those that have a scrap rate."""
-    return attributed_runs(layers, from_order, layers.screened(RUNS).where("actual_quantity > 0"))
-
-
-def attributed_inspections(
-    layers: Layers, from_order: Sequence[str] = PLANT_PRODUCT, from_run: Sequence[str] = ()
+def output_totals(
+    layers: Layers,
+    by: Columns,
+    from_order: Sequence[str] = PLANT_PRODUCT,
+    runs: DataFrame | None = None,
+    totals: Columns = OUTPUT_TOTALS,
 ) -> DataFrame:
-    """The clean inspections with the named columns of their runs and those runs' orders, and `copies`.
+    """The `totals` of the clean runs, per their own columns `by` and their order's `from_order`.
 
-    Runs and orders are resolved first, so the inspections, the largest table, are joined only once.
+    `runs` narrows the result to some runs, which must already pass their row rules.
     """
-    columns = ["production_run_id", *from_run, *from_order]
-    runs = sum_by(attributed_runs(layers, from_order).select(*columns, "copies"), columns)
-    return lookup_join(layers.screened(INSPECTIONS), runs, ["production_run_id"])
-
-
-def output_totals(runs: DataFrame, *by: Column | str) -> DataFrame:
-    """`total_actual_qty` and `total_scrap_qty` of attributed runs."""
-    return sum_copies(runs, by, OUTPUT_TOTALS)
-
-
-def defect_totals(inspections: DataFrame, *by: Column | str) -> DataFrame:
-    """`total_defects` of attributed inspections."""
-    return sum_copies(inspections, by, {"total_defects": "defect_count"})
+    runs = layers.screened(RUNS) if runs is None else runs
+    return credit_to_orders(layers, _select(runs, "work_order_id", {**by, **totals}), list(by), from_order)
 
 
 def daily_output(layers: Layers, runs: DataFrame | None = None) -> DataFrame:
     """Output totals per `date`, plant and product, of all runs or only of `runs`."""
-    return output_totals(attributed_runs(layers, runs=runs).withColumnRenamed("run_date", "date"), *DAILY_GRAIN)
+    return output_totals(layers, {"date": "run_date"}, runs=runs)
 
 
-def product_output(layers: Layers, runs: DataFrame) -> DataFrame:
-    """Output totals of `runs` per known plant and product.
+def order_defects(layers: Layers, by: Columns) -> DataFrame:
+    """Partial sums, `total_defects`, of the valid inspections per `by`, with their runs' `work_order_id`."""
+    found = _select(layers.screened(INSPECTIONS), "production_run_id", {**by, "total_defects": "defect_count"})
+    return pass_to_parent(found, layers.screened(RUNS), "production_run_id", list(by), ["work_order_id"])
 
-    With no date to keep, the runs of an order merge into one row in the shuffle that the join needs.
-    """
-    per_order = sum_by(runs.select("work_order_id", *OUTPUT_TOTALS.values()), ["work_order_id"])
-    orders = count_copies(layers.silver(WORK_ORDERS).dropna(subset=PLANT_PRODUCT), ["work_order_id", *PLANT_PRODUCT])
-    return output_totals(per_order.join(orders, "work_order_id"), *PLANT_PRODUCT)
+
+def defect_totals(layers: Layers, by: Columns, from_order: Sequence[str] = PLANT_PRODUCT) -> DataFrame:
+    """`total_defects` of the clean inspections, per their own columns `by` and their order's `from_order`."""
+    return credit_to_orders(layers, order_defects(layers, by), list(by), from_order)
 
 
 def defects_per_run(layers: Layers) -> DataFrame:
@@ -82,20 +71,36 @@ def defects_per_run(layers: Layers) -> DataFrame:
     return sum_by(defects, ["production_run_id"])
 
 
-def runs_with_defects(layers: Layers, from_order: Sequence[str] = PLANT_PRODUCT) -> DataFrame:
-    """The attributed runs, each with the `run_defects` of its id; null if it was never inspected."""
-    runs = attributed_runs(layers, from_order)
-    return lookup_join(runs, defects_per_run(layers), ["production_run_id"], "left", layers.screened(RUNS))
+def runs_with_defects(layers: Layers) -> DataFrame:
+    """The screened runs, each with the `run_defects` of its id; null if it was never inspected."""
+    return lookup_join(layers.screened(RUNS), defects_per_run(layers), ["production_run_id"], "left")
+
+
+def output_and_defect_totals(layers: Layers, by: Columns, from_order: Sequence[str] = PLANT_PRODUCT) -> DataFrame:
+    """The output totals of the runs, and the `total_defects` found in them at any time."""
+    totals = {**OUTPUT_TOTALS, "total_defects": F.zeroifnull("run_defects")}
+    return output_totals(layers, by, from_order, runs_with_defects(layers), totals)
 
 
-def output_and_defect_totals(runs: DataFrame, *by: Column | str) -> DataFrame:
-    """The output totals of runs with defects, and the `total_defects` found in them at any time."""
-    return sum_copies(runs, by, {**OUTPUT_TOTALS, "total_defects": "coalesce(run_defects, 0)"})
+def productive_runs(layers: Layers) -> DataFrame:
+    """The screened runs that made something, which are those that have a scrap rate."""
+    return layers.screened(RUNS).where("actual_quantity > 0")
+
+
+def attributed_runs(
+    layers: Layers, from_order: Sequence[str] = PLANT_PRODUCT, runs: DataFrame | None = None
+) -> DataFrame:
+    """Every clean run, or those among `runs`, with its order's `from_order` columns.
+
+    A run is not repeated for equal copies of its order. It carries their number in `copies`.
+    """
+    orders = count_copies(layers.silver(WORK_ORDERS), ["work_order_id", *from_order])
+    return lookup_join(layers.screened(RUNS) if runs is None else runs, orders, ["work_order_id"])
 
 
 def scrap_rates(layers: Layers) -> DataFrame:
-    """`plant_id`, `rate` and `copies` of every productive run."""
-    runs = productive_runs(layers, ["plant_id"])
+    """`plant_id`, `rate` and `copies` of every clean productive run."""
+    runs = attributed_runs(layers, ["plant_id"], productive_runs(layers))
     return runs.selectExpr("plant_id", "try_divide(scrap_quantity, actual_quantity) AS rate", "copies")
 
 
@@ -116,3 +121,7 @@ def daily_stock(layers: Layers) -> DataFrame:
 def stock_levels(layers: Layers) -> DataFrame:
     """The daily stock without the readings that have no date."""
     return daily_stock(layers).where("date IS NOT NULL")
+
+
+def _select(rows: DataFrame, key: str, columns: Columns) -> DataFrame:
+    return rows.select(key, *columns.values()).toDF(key, *columns)

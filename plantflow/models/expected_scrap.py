@@ -2,14 +2,15 @@
 
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantflow.layers import Data, Layers, open_layers
-from plantflow.measures import PLANT_PRODUCT, product_categories, productive_runs
+from plantflow.measures import PLANT_PRODUCT, attributed_runs, output_totals, product_categories, productive_runs
 from plantflow.operators.joins import lookup_join
-from plantflow.operators.sums import expand_copies, sum_by
+from plantflow.operators.sums import expand_copies
 from plantflow.storage.scratch import materialize
 
 # From coarse to fine, so that a product's factor holds only what its category does not explain.
@@ -28,16 +29,14 @@ class ScrapModel:
     factors: dict[str, DataFrame]
 
     @classmethod
-    def fit(cls, runs: DataFrame, prior_scrap: float = 50.0) -> "ScrapModel":
+    def fit(cls, history: DataFrame, prior_scrap: float = 50.0) -> Self:
         """Fit the features one after the other, each on what the earlier ones leave unexplained.
 
-        A factor is observed over expected scrap with `prior_scrap` units added to both, the
-        Poisson-gamma estimate, which pulls values with little history towards 1.
+        `history` has the two quantities, summed per combination of features. A factor is observed
+        over expected scrap with `prior_scrap` units added to both, the Poisson-gamma estimate, which
+        pulls values with little history towards 1.
         """
-        weighted = runs.selectExpr(
-            *_FEATURES, "actual_quantity * copies AS actual_quantity", "scrap_quantity * copies AS scrap_quantity"
-        )
-        cells = materialize(sum_by(weighted, _FEATURES))
+        cells = materialize(history)
         (base_rate,) = cells.selectExpr("try_divide(sum(scrap_quantity), sum(actual_quantity))").first()
         model = cls(base_rate or 0.0, {})
         factor = (F.sum("scrap_quantity") + prior_scrap) / (F.sum("expected_scrap") + prior_scrap)
@@ -48,23 +47,24 @@ class ScrapModel:
 
     def predict(self, runs: DataFrame) -> DataFrame:
         """Add `expected_scrap` to rows that have `actual_quantity` and the features."""
-        runs = runs.withColumn("expected_scrap", F.col("actual_quantity") * self.base_rate)
+        scored = runs.withColumn("expected_scrap", F.col("actual_quantity") * self.base_rate)
         for feature, factors in self.factors.items():
-            matched = lookup_join(runs, factors, [feature], "left")
-            runs = matched.withColumn("expected_scrap", F.expr("expected_scrap * nvl(factor, 1)")).drop("factor")
-        return runs
-
-
-def featured_runs(layers: Layers) -> DataFrame:
-    """The dated clean runs that made something, with the model's features and their `copies`."""
-    runs = productive_runs(layers).where("run_date IS NOT NULL")
-    runs = lookup_join(runs, product_categories(layers), ["product_id"], "left")
-    return runs.withColumn("weekday", F.dayofweek("run_date"))
+            matched = lookup_join(scored, factors, [feature], "left", sample_from=runs)
+            scored = matched.withColumn("expected_scrap", F.expr("expected_scrap * nvl(factor, 1)")).drop("factor")
+        return scored
 
 
 def scrap_quantity_model(spark: SparkSession, data: Data, predict_from: date = date(2024, 3, 1)) -> DataFrame:
     """Learn from the runs before `predict_from` and give every later run its expected scrap."""
-    runs = featured_runs(open_layers(spark, data))
+    layers = open_layers(spark, data)
+    runs = productive_runs(layers).withColumn("weekday", F.dayofweek("run_date"))
     is_history = F.col("run_date") < predict_from
-    predicted = ScrapModel.fit(runs.where(is_history)).predict(runs.where(~is_history))
+    quantities = {name: name for name in ("actual_quantity", "scrap_quantity")}
+    history = output_totals(layers, {"weekday": "weekday"}, runs=runs.where(is_history), totals=quantities)
+    later = attributed_runs(layers, runs=runs.where(~is_history))
+    predicted = ScrapModel.fit(_with_category(layers, history)).predict(_with_category(layers, later))
     return expand_copies(predicted).select(*_RUN_COLUMNS, "expected_scrap")
+
+
+def _with_category(layers: Layers, rows: DataFrame) -> DataFrame:
+    return lookup_join(rows, product_categories(layers), ["product_id"], "left")

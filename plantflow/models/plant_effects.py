@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantflow.entities import RUNS
 from plantflow.functions.ratios import rate
 from plantflow.layers import Data, open_layers
-from plantflow.measures import product_output
+from plantflow.measures import output_totals, productive_runs
 from plantflow.operators.frames import cached
 from plantflow.storage.scratch import settle
 
@@ -19,7 +18,7 @@ def plant_scrap_effects(spark: SparkSession, data: Data, passes: int = 20) -> Da
     product rates in place and shuffles only one partial sum per plant and task.
     """
     layers = open_layers(spark, data)
-    totals = product_output(layers, layers.screened(RUNS).where("actual_quantity > 0"))
+    totals = output_totals(layers, {}, runs=productive_runs(layers)).dropna()
     same_product = Window.partitionBy("product_id")
     scrap, output = F.sum("total_scrap_qty"), F.col("total_actual_qty")
     product_rate = rate(scrap.over(same_product), F.sum(output * F.col("plant_factor")).over(same_product))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plantflow.entities import PLANTS, PRODUCTS
 from plantflow.functions.dates import month_start
 from plantflow.layers import Data, Layers, open_layers
-from plantflow.measures import PLANT_PRODUCT, output_and_defect_totals, product_categories, runs_with_defects
+from plantflow.measures import output_and_defect_totals, product_categories
 from plantflow.operators.frames import stack_tables, union_all
 from plantflow.operators.sums import sum_by
 from plantflow.storage.scratch import materialize
@@ -85,10 +85,10 @@ def scrap_change_drivers(spark: SparkSession, data: Data, top: int = 5) -> DataF
 def _segment_months(layers: Layers) -> DataFrame:
     """`output` and `loss`, the scrap or the defects, per measure, month, dimension and segment."""
     month = month_start("run_date")
-    periods = (month.alias("month"), F.greatest(month, F.trunc("run_date", "week")).alias("week"))
+    periods = {"month": month, "week": F.greatest(month, F.trunc("run_date", "week"))}
     cuts = ", ".join(f"'{dimension}', {segment}" for dimension, segment in _SEGMENTS.items())
     cells = (
-        output_and_defect_totals(runs_with_defects(layers), *periods, *PLANT_PRODUCT)
+        output_and_defect_totals(layers, periods)
         .dropna(subset="month")
         .join(product_categories(layers), "product_id", "left")
         .selectExpr(

@@ -1,13 +1,13 @@
 """Sums across joins, computed without producing every joined row.
 
 Keys are not enforced, so a join pairs every copy of a child with every copy of its parent. The sum
-over those pairs equals the children's sum times the number of parent copies. Parents are therefore
-reduced to their distinct rows, each with its number of `copies`, before any child meets them.
+over those pairs equals the children's sum times the number of parent copies. So children are summed
+and parents are reduced to their distinct rows, each with its number of `copies`, before they meet.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _COPIES_PER_BLOCK = 65536
@@ -23,9 +23,18 @@ def count_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns).agg(F.expr("count(*) AS copies"))
 
 
-def sum_copies(rows: DataFrame, by: Sequence[Column | str], totals: Mapping[str, str]) -> DataFrame:
-    """Sum the SQL expressions that `totals` names per `by`, counting each row `copies` times."""
-    return rows.groupBy(*by).agg(*(F.expr(f"sum(({amount}) * copies) AS {name}") for name, amount in totals.items()))
+def pass_to_parent(
+    rows: DataFrame, parent: DataFrame, key: str, keep: Sequence[str], from_parent: Sequence[str]
+) -> DataFrame:
+    """Partial sums that add up as the inner join of `rows` and `parent` on `key` would.
+
+    They have the `keep` columns of `rows` and the `from_parent` columns; all other columns of `rows`
+    are amounts. Both sides reach the join through a shuffle of their own, so adaptive execution
+    knows their true sizes and can split a key that is still large.
+    """
+    amounts = [f"{name} * copies AS {name}" for name in rows.columns if name not in (key, *keep)]
+    joined = sum_by(rows, [key, *keep]).join(count_copies(parent, [key, *from_parent]), key)
+    return joined.selectExpr(*keep, *from_parent, *amounts)
 
 
 def expand_copies(rows: DataFrame) -> DataFrame:

@@ -7,14 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantflow.entities import INSPECTIONS, INVENTORY, PLANTS, PRODUCTS, RUNS
 from plantflow.layers import Data, Layers, open_layers
-from plantflow.measures import (
-    DAILY_GRAIN,
-    OUTPUT_AMOUNTS,
-    attributed_inspections,
-    daily_output,
-    daily_stock,
-    defect_totals,
-)
+from plantflow.measures import OUTPUT_AMOUNTS, daily_output, daily_stock, defect_totals
 from plantflow.operators.frames import in_parallel
 from plantflow.operators.joins import broadcast_if_tiny
 from plantflow.operators.sums import count_copies, label_sums
@@ -43,8 +36,7 @@ def _production(layers: Layers) -> DataFrame:
 
 
 def _quality(layers: Layers) -> DataFrame:
-    inspections = attributed_inspections(layers).withColumnRenamed("inspection_date", "date")
-    defects = defect_totals(inspections, *DAILY_GRAIN, "defect_type")
+    defects = defect_totals(layers, {"date": "inspection_date", "defect_type": "defect_type"})
     named = with_names(layers, defects, ("total_defects",), "product_name")
     return named.select(*_NAMED_GRAIN, "defect_type", "total_defects")
 

@@ -12,10 +12,11 @@ from plantflow.operators.latest import latest_per_key
 from plantflow.operators.series import as_of_join
 from plantflow.operators.validation import flag, passes_row_rules
 from plantflow.plans.incremental import latest_versions
-from plantflow.plans.silver import clean_rows, judged, store_verdicts, validate_table
+from plantflow.plans.silver import clean_rows, judged, store_verdicts
 from plantflow.sources.base import FrameSource
 from plantflow.storage.lakehouse import Lakehouse, entries_of, new_run_id, write_log
 from plantflow.storage.merge import Buckets, merge_latest
+from plantflow.storage.scratch import materialize
 
 _CHANGE_ORDER = ("changed_at", "change_id")
 
@@ -57,12 +58,11 @@ class OrderBook:
 
 def with_changes_applied(layers: Layers) -> Layers:
     """The production tables as they are once every changed order has only its last state."""
-    changes = layers.raw(ORDER_CHANGES)
-    columns = [*WORK_ORDERS.source_columns, "ingestion_ts"]
-    changed_ids = changes.select("work_order_id").distinct()
+    last_changes = materialize(latest_per_key(layers.raw(ORDER_CHANGES), ["work_order_id"], _CHANGE_ORDER))
+    changed_ids = last_changes.select("work_order_id")
     untouched = lookup_join(layers.raw(WORK_ORDERS), changed_ids, ["work_order_id"], "left_anti")
-    rewritten = latest_per_key(changes, ["work_order_id"], _CHANGE_ORDER).where("NOT is_deleted")
-    orders = untouched.select(columns).unionByName(rewritten.select(columns))
+    columns = [*WORK_ORDERS.source_columns, "ingestion_ts"]
+    orders = untouched.select(columns).unionByName(last_changes.where("NOT is_deleted").select(columns))
     children = {entity: layers.bronze(entity) for entity in (RUNS, INSPECTIONS)}
     return Layers(FrameSource({WORK_ORDERS: orders, **children}))
 
@@ -107,20 +107,17 @@ def quarantine_replay(
     """Bring silver in line with the change feed and list the records that enter or leave it.
 
     Repairing an order releases its runs and their inspections from quarantine; breaking or deleting
-    one withdraws them. Silver tables that `lake` lacks are first built from the unchanged orders.
+    one withdraws them. Where `lake` has no silver table yet, the unchanged source stands in for it.
     Rows are judged again from bronze, because an undecided row is in neither stored table.
     """
     layers, lake, run_id = open_layers(spark, data), lake or Lakehouse.scratch(spark), new_run_id()
-    for entity in PRODUCTION_CHAIN:
-        if not lake.table(entity.silver_table).exists():
-            validate_table(layers, lake, entity, quarantine_undecided)
-
     corrected = with_changes_applied(layers)
     log = lake.table("dq_replay_log", partition_by=["run_id", "table_name"])
     for entity in PRODUCTION_CHAIN:
+        silver = lake.table(entity.silver_table)
+        before = silver.read() if silver.exists() else layers.silver(entity)
         with judged(corrected, lake, entity) as flagged:
-            moved = _movements(lake.table(entity.silver_table).read(), clean_rows(flagged, entity), entity)
-            write_log(log, moved, run_id, table_name=entity.name)
+            write_log(log, _movements(before, clean_rows(flagged, entity), entity), run_id, table_name=entity.name)
             store_verdicts(flagged, lake, entity, quarantine_undecided)
     return entries_of(log, run_id).select("table_name", "record_id", "movement", "row_count")
 

@@ -1,7 +1,7 @@
 """Silver: typed rows that pass the rules, a quarantine for those that do not, and the rule log."""
 
-from collections.abc import Mapping
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,6 +20,7 @@ from plantflow.entities import (
 )
 from plantflow.layers import Data, Layers, StoredLayers, open_layers
 from plantflow.operators.frames import cached, in_parallel, single_row, together, union_all
+from plantflow.operators.joins import fits_broadcast
 from plantflow.operators.validation import CLEAN, QUARANTINED, UNDECIDED, ParentRule, count_violations, flag, has_status
 from plantflow.storage.lakehouse import Lakehouse, entries_of, new_run_id, stamped
 from plantflow.storage.tables import Table, overwrite_all, stored_counts
@@ -54,20 +55,30 @@ def validate_table(
 ) -> dict[str, int]:
     """Replace one entity's silver and quarantine tables and return its violations by rule."""
     with judged(layers, lake, entity) as flagged:
-        counts = _rule_counts(flagged, entity)
-        store_verdicts(flagged, lake, entity, quarantine_undecided)
+        counts, _ = together(
+            lake.spark,
+            lambda: _rule_counts(flagged, entity),
+            lambda: store_verdicts(flagged, lake, entity, quarantine_undecided),
+        )
     return counts
 
 
-def judged(layers: Layers, lake: Lakehouse, entity: Entity) -> AbstractContextManager[DataFrame]:
+@contextmanager
+def judged(layers: Layers, lake: Lakehouse, entity: Entity) -> Iterator[DataFrame]:
     """The entity's bronze rows with their verdicts, given the parents stored in `lake`.
 
-    Verdicts that take a join are cached for the block, so it runs once however many results are
-    drawn from them. Those that take only a scan are cheaper to find again.
+    Verdicts that take a shuffle are cached for the block, so it runs once however many results are
+    drawn from them. Those that take only a scan and a broadcast are cheaper to find again.
     """
-    flagged = flag(_silver_columns(layers.typed(entity), entity), entity.rules, StoredLayers(lake).parent)
-    has_parents = any(isinstance(rule, ParentRule) for rule in entity.rules)
-    return cached(flagged) if has_parents else nullcontext(flagged)
+    links = [rule for rule in entity.rules if isinstance(rule, ParentRule)]
+    parents = {link.parent: StoredLayers(lake).parent(link.parent) for link in links}
+    flagged = flag(_silver_columns(layers.typed(entity), entity), entity.rules, parents.get)
+    if all(fits_broadcast(parents[link.parent].select(link.column)) for link in links):
+        yield flagged
+    else:
+        with cached(flagged):
+            flagged.count()
+            yield flagged
 
 
 def store_verdicts(flagged: DataFrame, lake: Lakehouse, entity: Entity, quarantine_undecided: bool = False) -> None:

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantflow.functions.literals import SqlValue, sql_literal
-from plantflow.jvm import absolute_path, path_exists
+from plantflow.jvm import absolute_path, path_exists, scanned_bytes
 from plantflow.operators.frames import in_parallel, row_counts
 from plantflow.storage.scratch import scratch_folder, unique_name
 
+_SMALL_WRITE_BYTES = 32 * 2**20
+_SMALL_WRITE_TASKS = 8
+
 
 class Database:
     """A catalog namespace, created if it is missing.
@@ -147,12 +150,21 @@ class Table:
         self.create_if_missing(rows.schema)
         rows = rows.select(self._stored_columns())
         if self.partition_by:
-            # Gathers each partition into few files, and splits one that is too large for a task.
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = self._gathered(rows)
         rows.write.insertInto(self.qualified_name, overwrite)
         # A micro-batch writes through a session of its own, so this one's file listing is stale.
         self.refresh()
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, so that it gets few files.
+
+        Rebalancing also splits a partition that is too large for a task. But it would leave a small
+        write to a single task, which then creates the files of all partitions one after the other.
+        """
+        if scanned_bytes(rows) <= _SMALL_WRITE_BYTES:
+            return rows.repartition(_SMALL_WRITE_TASKS, *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by)
+
     def _register(self) -> None:
         """Make the table known to the catalog, from its declared columns or else from its files."""
         if self._is_registered():
