@@ -12,6 +12,8 @@ from plantflow.entities import WORK_ORDERS
 from plantflow.layers import Data, open_layers
 from plantflow.measures import PLANT_PRODUCT, stock_levels
 from plantflow.operators.series import as_of_join, daily_balances
+from plantflow.operators.sums import sum_by
+from plantflow.storage.scratch import materialize
 
 
 def inventory_availability(spark: SparkSession, data: Data) -> DataFrame:
@@ -45,7 +47,8 @@ def inventory_daily_balance(spark: SparkSession, data: Data) -> DataFrame:
         "int(qty_on_hand = 0) - int(previous <=> 0) AS products_out",
         "qty_on_hand - zeroifnull(previous) AS qty_on_hand",
     )
-    return daily_balances(movements, ["plant_id"], "date", levels.agg(F.max("date")).scalar())
+    days = materialize(sum_by(movements, ["plant_id", "date"]))
+    return daily_balances(days, ["plant_id"], "date", days.agg(F.max("date")).scalar())
 
 
 def stockout_spells(spark: SparkSession, data: Data) -> DataFrame:

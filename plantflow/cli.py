@@ -66,7 +66,7 @@ def _history(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    """Run one job that writes to the lakehouse or the warehouse."""
+    """Run one job on the lakehouse or the warehouse."""
     config = load_config(arguments.config)
     job = (LAKEHOUSE_JOBS | WAREHOUSE_JOBS)[arguments.name]
     target = config.open_warehouse(spark) if arguments.name in WAREHOUSE_JOBS else config.open_lakehouse(spark)

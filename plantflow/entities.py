@@ -31,6 +31,10 @@ class Entity:
     def key(self) -> str:
         return next(iter(self.columns))
 
+    @property
+    def parent_rules(self) -> list[ParentRule]:
+        return [rule for rule in self.rules if isinstance(rule, ParentRule)]
+
     @property
     def source_columns(self) -> dict[str, str]:
         return {**self.columns, **self.source_types}

@@ -81,7 +81,6 @@ REPORTS = _by_name(
     keys.duplicate_key_report,
     keys.unknown_master_keys,
     keys.approx_hot_keys,
-    keys.star_schema_validation,
 )
 
 # Called as job(spark, data, lake). They write to the lakehouse.
@@ -112,7 +111,7 @@ LAKEHOUSE_JOBS = _by_name(
     synthetic.synthetic_activity,
 )
 
-# Called as job(spark, data, warehouse). They write to the warehouse.
+# Called as job(spark, data, warehouse). They load or check the warehouse.
 WAREHOUSE_JOBS = _by_name(
     warehouse.warehouse_load,
     warehouse.dim_plant,
@@ -122,6 +121,7 @@ WAREHOUSE_JOBS = _by_name(
     warehouse.fact_quality_daily,
     warehouse.fact_inventory_snapshot,
     warehouse.production_kpi_daily,
+    keys.star_schema_validation,
 )
 
 # Called as stream(lake, layers). They give an object with start(landing) and read().

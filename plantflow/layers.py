@@ -6,8 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from plantflow.entities import BY_NAME, SOURCE_TABLES, Entity
+from plantflow.operators.joins import narrow_parent
 from plantflow.operators.validation import flag, keep_clean, passes_row_rules
-from plantflow.sources.base import Source
+from plantflow.sources.base import FrameSource, Source
 from plantflow.sources.folder import FolderSource
 from plantflow.storage.lakehouse import Lakehouse, stamped
 
@@ -21,6 +22,7 @@ class Layers:
     def __init__(self, source: Source):
         self._source = source
         self._opened: dict[Entity, DataFrame] = {}
+        self._clean: dict[Entity, DataFrame] = {}
 
     def bronze(self, entity: Entity) -> DataFrame:
         """The rows as delivered, with `ingestion_ts`."""
@@ -55,7 +57,9 @@ class Layers:
 
     def silver(self, entity: Entity) -> DataFrame:
         """The clean rows."""
-        return self.cleaned(entity)
+        if entity not in self._clean:
+            self._clean.setdefault(entity, self.cleaned(entity))
+        return self._clean[entity]
 
     def parent(self, name: str) -> DataFrame:
         """The rows that children of the named table may point to."""
@@ -68,6 +72,7 @@ class Layers:
     def refresh(self) -> None:
         """Look for the files anew, so that a long-running job sees what others have written since."""
         self._opened.clear()
+        self._clean.clear()
 
 
 class StoredLayers(Layers):
@@ -102,6 +107,21 @@ class StoredLayers(Layers):
             self._lake.table(entity.silver_table).refresh()
 
 
+class BatchLayers(Layers):
+    """One batch of an entity's rows, judged against the parents that other layers hold right now."""
+
+    def __init__(self, at_rest: Layers, entity: Entity, batch: DataFrame):
+        super().__init__(FrameSource({entity: batch}))
+        at_rest.refresh()
+        typed = self.typed(entity)
+        self._parents = {
+            rule.parent: narrow_parent(at_rest.parent(rule.parent), typed, rule.column) for rule in entity.parent_rules
+        }
+
+    def silver(self, entity: Entity) -> DataFrame:
+        return self._parents[entity.name] if entity.name in self._parents else super().silver(entity)
+
+
 Data = str | os.PathLike | Source | Lakehouse | Layers
 
 

@@ -7,15 +7,12 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflow.layers import Data, Layers, open_layers
+from plantflow.layers import Data, open_layers
 from plantflow.measures import PLANT_PRODUCT, attributed_runs, output_totals, product_categories, productive_runs
-from plantflow.operators.joins import lookup_join
 from plantflow.operators.sums import expand_copies
-from plantflow.storage.scratch import materialize
+from plantflow.storage.scratch import materialize, settle
 
-# From coarse to fine, so that a product's factor holds only what its category does not explain.
-_FEATURES = ("category", "plant_id", "weekday", "product_id")
-_RUN_COLUMNS = ("production_run_id", *PLANT_PRODUCT, "run_date", "actual_quantity", "scrap_quantity")
+_QUANTITIES = ("actual_quantity", "scrap_quantity")
 
 
 @dataclass(frozen=True)
@@ -29,27 +26,35 @@ class ScrapModel:
     factors: dict[str, DataFrame]
 
     @classmethod
-    def fit(cls, history: DataFrame, prior_scrap: float = 50.0) -> Self:
-        """Fit the features one after the other, each on what the earlier ones leave unexplained.
+    def fit(cls, history: DataFrame, categories: DataFrame, prior_scrap: float = 50.0) -> Self:
+        """Fit category, plant, weekday and product in turn, each on what is still unexplained.
 
-        `history` has the two quantities, summed per combination of features. A factor is observed
-        over expected scrap with `prior_scrap` units added to both, the Poisson-gamma estimate, which
-        pulls values with little history towards 1.
+        `history` has the two quantities per plant, product and `weekday`. A factor is observed over
+        expected scrap with `prior_scrap` units added to both, the Poisson-gamma estimate. That pulls
+        a value with little history towards 1, and so a new product towards its category.
         """
-        cells = materialize(history)
-        (base_rate,) = cells.selectExpr("try_divide(sum(scrap_quantity), sum(actual_quantity))").first()
-        model = cls(base_rate or 0.0, {})
-        factor = (F.sum("scrap_quantity") + prior_scrap) / (F.sum("expected_scrap") + prior_scrap)
-        for feature in _FEATURES:
-            fitted = materialize(model.predict(cells).groupBy(feature).agg(factor.alias("factor")))
-            model = cls(model.base_rate, {**model.factors, feature: fitted})
-        return model
+        cells = materialize(history.join(categories, "product_id", "left"))
+        (base_rate,) = cells.selectExpr("nvl(try_divide(sum(scrap_quantity), sum(actual_quantity)), 0)").first()
+        estimate = (F.sum("scrap_quantity") + prior_scrap) / (F.sum("expected_scrap") + prior_scrap)
+        factors = {}
+
+        def unexplained(feature: str) -> DataFrame:
+            return cls(base_rate, factors).predict(cells).groupBy(feature).agg(estimate.alias("factor"))
+
+        for feature in ("category", "plant_id", "weekday"):
+            factors[feature] = settle(unexplained(feature))
+        own = unexplained("product_id")
+
+        # With the category folded into its products, a prediction takes only one large join.
+        inherited = categories.join(factors.pop("category"), "category").select(own.columns)
+        per_product = own.union(inherited).groupBy("product_id").agg(F.product("factor").alias("factor"))
+        return cls(base_rate, {**factors, "product_id": settle(per_product)})
 
     def predict(self, runs: DataFrame) -> DataFrame:
         """Add `expected_scrap` to rows that have `actual_quantity` and the features."""
         scored = runs.withColumn("expected_scrap", F.col("actual_quantity") * self.base_rate)
         for feature, factors in self.factors.items():
-            matched = lookup_join(scored, factors, [feature], "left", sample_from=runs)
+            matched = scored.join(factors, feature, "left")
             scored = matched.withColumn("expected_scrap", F.expr("expected_scrap * nvl(factor, 1)")).drop("factor")
         return scored
 
@@ -59,12 +64,9 @@ def scrap_quantity_model(spark: SparkSession, data: Data, predict_from: date = d
     layers = open_layers(spark, data)
     runs = productive_runs(layers).withColumn("weekday", F.dayofweek("run_date"))
     is_history = F.col("run_date") < predict_from
-    quantities = {name: name for name in ("actual_quantity", "scrap_quantity")}
-    history = output_totals(layers, {"weekday": "weekday"}, runs=runs.where(is_history), totals=quantities)
-    later = attributed_runs(layers, runs=runs.where(~is_history))
-    predicted = ScrapModel.fit(_with_category(layers, history)).predict(_with_category(layers, later))
-    return expand_copies(predicted).select(*_RUN_COLUMNS, "expected_scrap")
-
-
-def _with_category(layers: Layers, rows: DataFrame) -> DataFrame:
-    return lookup_join(rows, product_categories(layers), ["product_id"], "left")
+    history = output_totals(
+        layers, {"weekday": "weekday"}, runs=runs.where(is_history), totals={name: name for name in _QUANTITIES}
+    )
+    model = ScrapModel.fit(history, product_categories(layers))
+    predicted = expand_copies(model.predict(attributed_runs(layers, runs=runs.where(~is_history))))
+    return predicted.select("production_run_id", *PLANT_PRODUCT, "run_date", *_QUANTITIES, "expected_scrap")

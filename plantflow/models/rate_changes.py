@@ -44,8 +44,9 @@ def rate_contributions(layers: Layers) -> DataFrame:
             "loss / output AS overall_rate",
         )
     )
-    usual = "nvl(previous_rate, previous_overall_rate)"
-    excess = "(loss{0} - previous_overall_rate * output{0}) / all_output{0}"
+    # What the segment lost beyond the company's earlier rate, per unit of the company's output.
+    excess = "(loss - previous_overall_rate * output) / all_output"
+    excess_before = "(loss_before - previous_overall_rate * output_before) / all_output_before"
     return (
         _beside_month_before(segments, [*_MONTH, "dimension", "segment"])
         .join(overall, _MONTH)
@@ -58,8 +59,8 @@ def rate_contributions(layers: Layers) -> DataFrame:
             "output AS actual_qty",
             "try_divide(loss_before, output_before) AS previous_rate",
             "try_divide(loss, output) AS rate",
-            f"{excess.format('')} - {excess.format('_before')} AS contribution",
-            f"(loss - {usual} * output) / all_output AS rate_effect",
+            f"{excess} - {excess_before} AS contribution",
+            "(loss - nvl(previous_rate, previous_overall_rate) * output) / all_output AS rate_effect",
             "contribution - rate_effect AS mix_effect",
         )
     )

@@ -12,6 +12,7 @@ from plantflow.operators.sketches import frequent_values
 from plantflow.operators.sums import count_copies, sum_by
 from plantflow.operators.validation import ParentRule, count_violations, flag
 from plantflow.plans.warehouse import STAR_TABLES, stored_star_inputs
+from plantflow.storage.tables import Database
 
 _FOREIGN_KEYS = {
     WORK_ORDERS: "product_id",
@@ -104,7 +105,12 @@ def check_star(tables: dict[str, DataFrame]) -> DataFrame:
     return stack_tables(checks)
 
 
-def star_schema_validation(spark: SparkSession, data: Data) -> DataFrame:
-    """Test what a BI model assumes: unique dimension keys, no dangling fact keys, a unique grain."""
+def star_schema_validation(spark: SparkSession, data: Data, warehouse: Database | None = None) -> DataFrame:
+    """Test what a BI model assumes: unique dimension keys, no dangling fact keys, a unique grain.
+
+    This tests the tables in `warehouse`, or else those that a load from `data` would store.
+    """
+    if warehouse:
+        return check_star({name: warehouse.table(name).read() for name in STAR_TABLES})
     layers = stored_star_inputs(spark, data)
     return check_star({name: derive(layers) for name, derive in STAR_TABLES.items()})

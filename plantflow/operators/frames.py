@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,10 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantflow.functions.literals import sql_literal
+from plantflow.session import session_settings
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Without this a cached result keeps one partition per shuffle partition, however little it holds.
+_COALESCED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_SETTINGS_LOCK = Lock()
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -44,7 +50,8 @@ def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the block. Lineage is kept, so a lost executor only costs a recompute."""
-    rows.persist()
+    with _SETTINGS_LOCK, session_settings(rows.sparkSession, _COALESCED_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -27,11 +27,13 @@ def validity_periods(changes: DataFrame, keys: Sequence[str], time: str) -> Data
         .withColumn("valid_to", F.lead("valid_from").over(in_slice))
     )
 
+    # The first and last changes of all hours move into one slice. Those in between are already settled.
+    shared_slice = F.expr("if(state_before IS NULL OR valid_to IS NULL, NULL, slice)")
     later = in_slice.orderBy(F.desc("valid_from")).rowsBetween(Window.unboundedPreceding, -1)
     # An hour that opens by repeating the state leaves it in force until that hour's next change.
     alters_at = F.expr("if(alters, valid_from, valid_to)")
     return (
-        hourly.withColumn("slice", F.expr("if(state_before IS NULL OR valid_to IS NULL, NULL, slice)"))
+        hourly.withColumn("slice", shared_slice)
         .withColumn("alters", ~F.equal_null("state", F.coalesce("state_before", F.lag("state").over(in_slice))))
         .withColumn("valid_to", F.coalesce("valid_to", F.min(alters_at).over(later)))
         .where("alters")

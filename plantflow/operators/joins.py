@@ -58,6 +58,17 @@ def keep_known(rows: DataFrame, parent: DataFrame, key: str, sample_from: DataFr
     return lookup_join(rows, known.distinct(), [key], "left_semi", sample_from).select(rows.columns)
 
 
+def narrow_parent(parent: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """Cut a large parent down to the keys of a few children, so that its other rows are never shuffled.
+
+    Where the parent is small or the children are many there is nothing to gain, and it stays whole.
+    """
+    wanted = children.select(key)
+    if fits_broadcast(parent.select(key)) or not fits_broadcast(wanted):
+        return parent
+    return parent.join(wanted, key, "left_semi")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size statistics put `rows` under the session's broadcast threshold."""
     return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)

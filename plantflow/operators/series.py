@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from plantflow.functions.dates import each_day
 from plantflow.operators.frames import union_all
 from plantflow.operators.joins import lookup_join
+from plantflow.operators.sums import sum_by
 
 
 def fill_days(
@@ -47,7 +48,7 @@ def daily_balances(movements: DataFrame, keys: Sequence[str], day: str, last: Co
     how long each of them stays in force.
     """
     amounts = [name for name in movements.columns if name not in (*keys, day)]
-    net = movements.groupBy(*keys, day).agg(*(F.sum(name).alias(name) for name in amounts))
+    net = sum_by(movements, [*keys, day])
     so_far = Window.partitionBy(*keys).orderBy(day)
     return fill_days(net.where(F.col(day) <= last), keys, day, last=last).withColumns(
         {name: F.sum(name).over(so_far) for name in amounts}

@@ -38,13 +38,17 @@ def pass_to_parent(
 
 
 def expand_copies(rows: DataFrame) -> DataFrame:
-    """Repeat each row `copies` times, in blocks so that no array grows with the count."""
-    in_block = f"least({_COPIES_PER_BLOCK}, copies - _done)"
-    return (
-        rows.withColumn("_done", F.expr(f"explode(sequence(0, copies - 1, {_COPIES_PER_BLOCK}))"))
-        .withColumn("_copy", F.expr(f"explode(sequence(1, {in_block}))"))
-        .drop("copies", "_done", "_copy")
+    """Repeat each row `copies` times. A very large count is first cut into blocks for different tasks."""
+    is_large = F.col("copies") > _COPIES_PER_BLOCK
+    blocks = (
+        rows.where(is_large)
+        .withColumn("_done", F.expr(f"explode(sequence(0, copies - 1, {_COPIES_PER_BLOCK}))"))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_done", *rows.columns)
+        .withColumn("copies", F.expr(f"least({_COPIES_PER_BLOCK}, copies - _done)"))
+        .drop("_done")
     )
+    each_copy = F.expr("explode(sequence(1, copies))")
+    return rows.where(~is_large).union(blocks).withColumn("copies", each_copy).drop("copies")
 
 
 def label_sums(sums: DataFrame, labels: DataFrame, key: str, amounts: Sequence[str]) -> DataFrame:

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantflow.entities import RUNS
-from plantflow.layers import Data, Layers, open_layers
+from plantflow.layers import BatchLayers, Data, Layers, open_layers
 from plantflow.measures import DAILY_GRAIN, OUTPUT_AMOUNTS, daily_output
 from plantflow.operators.frames import union_all
 from plantflow.operators.latest import latest_per_key
 from plantflow.operators.sums import sum_by
-from plantflow.operators.validation import keep_clean
 from plantflow.plans.order_changes import with_changes_applied
 from plantflow.storage.lakehouse import Lakehouse, new_run_id
 from plantflow.storage.merge import merge_batch
@@ -40,7 +39,7 @@ class DailyTotals:
 
         Whole days are recomputed, not added to, so a repeated refresh does no harm.
         """
-        arrived = keep_clean(RUNS.with_silver_types(arrived_runs), RUNS.rules, layers.parent)
+        arrived = BatchLayers(layers, RUNS, arrived_runs).silver(RUNS)
         on_those_days = in_partitions("run_date", partition_values(arrived, "run_date"))
         self._replace_days(daily_output(layers, layers.screened(RUNS).where(on_those_days)), run_id)
 

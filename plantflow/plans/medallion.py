@@ -4,12 +4,11 @@ import logging
 import os
 from collections.abc import Callable
 from datetime import UTC, datetime
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflow.config import PipelineConfig, load_config
+from plantflow.config import EXAMPLES, PipelineConfig, load_config
 from plantflow.entities import MASTER_DATA
 from plantflow.layers import StoredLayers
 from plantflow.operators.frames import single_row
@@ -25,7 +24,6 @@ from plantflow.storage.tables import Table, stored_counts
 SUCCEEDED = "succeeded"
 FAILED = "failed"
 
-_FOLDER_CONFIG = Path(__file__).parent.parent / "conf" / "folder_pipeline.json"
 _logger = logging.getLogger(__name__)
 
 
@@ -149,7 +147,7 @@ def scratch_config(spark: SparkSession, source_dir: str | os.PathLike) -> Pipeli
         "LAKEHOUSE_NAME": unique_name("scratch_lakehouse"),
         "LAKEHOUSE_DIR": scratch_folder(spark, "lakehouse"),
     }
-    return load_config(_FOLDER_CONFIG, variables)
+    return load_config(EXAMPLES / "folder_pipeline.json", variables)
 
 
 def medallion_run(spark: SparkSession, source_dir: str | os.PathLike) -> DataFrame:

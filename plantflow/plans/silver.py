@@ -1,34 +1,26 @@
 """Silver: typed rows that pass the rules, a quarantine for those that do not, and the rule log."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantflow.entities import (
-    ACTIVITY,
-    INSPECTIONS,
-    INVENTORY,
-    MASTER_DATA,
-    PRODUCTION_CHAIN,
-    RUNS,
-    SOURCE_TABLES,
-    WORK_ORDERS,
-    Entity,
-)
+from plantflow.entities import ACTIVITY, INSPECTIONS, INVENTORY, MASTER_DATA, RUNS, SOURCE_TABLES, WORK_ORDERS, Entity
 from plantflow.layers import Data, Layers, StoredLayers, open_layers
-from plantflow.operators.frames import cached, in_parallel, single_row, together, union_all
+from plantflow.operators.frames import cached, in_parallel, stack_tables, together, union_all
 from plantflow.operators.joins import fits_broadcast
-from plantflow.operators.validation import CLEAN, QUARANTINED, UNDECIDED, ParentRule, count_violations, flag, has_status
-from plantflow.storage.lakehouse import Lakehouse, entries_of, new_run_id, stamped
+from plantflow.operators.validation import CLEAN, QUARANTINED, UNDECIDED, count_violations, flag, has_status
+from plantflow.storage.lakehouse import Lakehouse, entries_of, new_run_id, stamped, write_log
+from plantflow.storage.scratch import settle
 from plantflow.storage.tables import Table, overwrite_all, stored_counts
 
+# The tables of a wave are built at the same time, and every parent is in an earlier wave.
+_WAVES = ((WORK_ORDERS, *MASTER_DATA), (RUNS,), (INSPECTIONS, INVENTORY))
 
-def build_silver(
-    layers: Layers, lake: Lakehouse, run_id: str, quarantine_undecided: bool = False
-) -> list[Table]:
+
+def build_silver(layers: Layers, lake: Lakehouse, run_id: str, quarantine_undecided: bool = False) -> list[Table]:
     """Replace every silver and quarantine table from bronze and log the rule counts.
 
     Children are checked against their parents' stored clean rows, so a bad order takes its runs
@@ -36,31 +28,29 @@ def build_silver(
     `quarantine_undecided` is set.
     """
 
-    def production() -> None:
-        for entity in PRODUCTION_CHAIN:
-            log_rule_counts(lake, run_id, {entity: validate_table(layers, lake, entity, quarantine_undecided)})
-
-    def stock() -> dict[str, int]:
-        store_clean(layers, lake, *MASTER_DATA)
-        return validate_table(layers, lake, INVENTORY, quarantine_undecided)
+    def build(entity: Entity) -> None:
+        if entity.rules:
+            validate_table(layers, lake, entity, run_id, quarantine_undecided)
+        else:
+            store_clean(layers, lake, entity)
 
-    _, stock_counts = together(lake.spark, production, stock)
-    log_rule_counts(lake, run_id, {INVENTORY: stock_counts})
-    names = [entity.silver_table for entity in SOURCE_TABLES] + [entity.quarantine_table for entity in ACTIVITY]
-    return [lake.table(name) for name in names]
+    for wave in _WAVES:
+        in_parallel(lake.spark, build, wave)
+    quarantines = [entity.quarantine_table for entity in SOURCE_TABLES if entity.rules]
+    return [lake.table(name) for name in [entity.silver_table for entity in SOURCE_TABLES] + quarantines]
 
 
 def validate_table(
-    layers: Layers, lake: Lakehouse, entity: Entity, quarantine_undecided: bool = False
-) -> dict[str, int]:
-    """Replace one entity's silver and quarantine tables and return its violations by rule."""
+    layers: Layers, lake: Lakehouse, entity: Entity, run_id: str, quarantine_undecided: bool = False
+) -> None:
+    """Replace one entity's silver and quarantine tables and, once they are stored, log its rule counts."""
     with judged(layers, lake, entity) as flagged:
         counts, _ = together(
             lake.spark,
-            lambda: _rule_counts(flagged, entity),
+            lambda: settle(count_violations(flagged, entity.rules)),
             lambda: store_verdicts(flagged, lake, entity, quarantine_undecided),
         )
-    return counts
+    write_log(lake.rule_log, counts.coalesce(1), run_id, table_name=entity.silver_table)
 
 
 @contextmanager
@@ -70,10 +60,9 @@ def judged(layers: Layers, lake: Lakehouse, entity: Entity) -> Iterator[DataFram
     Verdicts that take a shuffle are cached for the block, so it runs once however many results are
     drawn from them. Those that take only a scan and a broadcast are cheaper to find again.
     """
-    links = [rule for rule in entity.rules if isinstance(rule, ParentRule)]
-    parents = {link.parent: StoredLayers(lake).parent(link.parent) for link in links}
+    parents = {rule.parent: StoredLayers(lake).parent(rule.parent) for rule in entity.parent_rules}
     flagged = flag(_silver_columns(layers.typed(entity), entity), entity.rules, parents.get)
-    if all(fits_broadcast(parents[link.parent].select(link.column)) for link in links):
+    if all(fits_broadcast(parents[rule.parent].select(rule.column)) for rule in entity.parent_rules):
         yield flagged
     else:
         with cached(flagged):
@@ -111,17 +100,6 @@ def quarantine_rows(flagged: DataFrame, entity: Entity, *statuses: str) -> DataF
     return stamped(rejected, "quarantined_at")
 
 
-def log_rule_counts(lake: Lakehouse, run_id: str, counts: Mapping[Entity, Mapping[str, int]]) -> None:
-    """Log the tables' violations by rule in the order given, replacing those of an earlier attempt."""
-    entries = union_all(
-        single_row(
-            lake.spark, run_id=run_id, table_name=entity.silver_table, logged_at=datetime.now(UTC), **by_rule
-        ).unpivot(["run_id", "table_name", "logged_at"], None, "rule_name", "issue_count")
-        for entity, by_rule in counts.items()
-    )
-    lake.rule_log.replace_partitions(entries)
-
-
 def recent_rule_counts(lake: Lakehouse, entries: int = 10) -> DataFrame:
     """The newest entries of the rule log, each beside the rule's count in the run before."""
     log = lake.rule_log.read()
@@ -143,8 +121,12 @@ def silver_build(spark: SparkSession, data: Data, lake: Lakehouse | None = None)
 def dq_issues_log(spark: SparkSession, data: Data, lake: Lakehouse | None = None) -> DataFrame:
     """Count the violations of every rule without touching silver, and log them as a new run."""
     layers, lake, run_id = open_layers(spark, data), lake or Lakehouse.scratch(spark), new_run_id()
-    counted = in_parallel(spark, lambda entity: _rule_counts(layers.flagged(entity), entity), ACTIVITY)
-    log_rule_counts(lake, run_id, dict(zip(ACTIVITY, counted)))
+    entries = {}
+    for entity in ACTIVITY:
+        # One query writes all entries, so each table gets a time of its own to keep them in order.
+        origin = {"run_id": F.lit(run_id), "logged_at": F.lit(datetime.now(UTC))}
+        entries[entity.silver_table] = count_violations(layers.flagged(entity), entity.rules).withColumns(origin)
+    lake.rule_log.append(stack_tables(entries))
     return entries_of(lake.rule_log, run_id).select("table_name", "rule_name", "issue_count")
 
 
@@ -173,9 +155,7 @@ def silver_qualityinspections(spark: SparkSession, data: Data, lake: Lakehouse |
     return _clean_table(spark, data, lake, INSPECTIONS)
 
 
-def silver_qualityinspections_quarantine(
-    spark: SparkSession, data: Data, lake: Lakehouse | None = None
-) -> DataFrame:
+def silver_qualityinspections_quarantine(spark: SparkSession, data: Data, lake: Lakehouse | None = None) -> DataFrame:
     """Store and return the inspections that lack a usable defect count or belong to no clean run."""
     return _quarantine_table(spark, data, lake, INSPECTIONS)
 
@@ -214,7 +194,3 @@ def _quarantine_table(spark: SparkSession, data: Data, lake: Lakehouse | None, e
 
 def _silver_columns(rows: DataFrame, entity: Entity) -> DataFrame:
     return rows.selectExpr(*entity.columns, "ingestion_ts")
-
-
-def _rule_counts(flagged: DataFrame, entity: Entity) -> dict[str, int]:
-    return dict(count_violations(flagged, entity.rules).select("rule_name", "issue_count").collect())

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Above 2000 partitions Spark averages block sizes, which would hide skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A pipeline run compiles more classes than the default cache of 100 holds, most of them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The jobs run unattended, so they serve no web page unless asked to.
     "spark.ui.enabled": "false",
 }

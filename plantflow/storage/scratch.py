@@ -41,7 +41,7 @@ def settle(summary: DataFrame) -> DataFrame:
     """Compute a result that is usually tiny, such as the parameters of a fit, and cut its lineage.
 
     Up to 10,000 rows are held in the plan and broadcast, which spares a trip to storage. More than
-    that are materialized.
+    that are materialized, so that adaptive execution can split a skewed join with them.
     """
     rows = summary.take(_MAX_HELD_ROWS + 1)
     if not 0 < len(rows) <= _MAX_HELD_ROWS:

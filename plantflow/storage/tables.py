@@ -4,8 +4,10 @@ The folders hold the whole state. A catalog that does not know a table, as after
 a metastore, has it registered again from its folder on first use.
 """
 
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,12 +58,16 @@ class Database:
 
 @dataclass(frozen=True)
 class Table:
-    """One table. With a declared `schema` it reads as empty until something is written."""
+    """One table. With a declared `schema` it reads as empty until something is written.
+
+    Two inserts at the same time would share a temporary folder, so threads that share a handle take turns.
+    """
 
     database: Database
     name: str
     partition_by: tuple[str, ...] = ()
     schema: str | None = None
+    _turn: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -129,15 +135,13 @@ class Table:
     def replace_partition(self, rows: DataFrame, **partition: SqlValue) -> None:
         """Make `rows` the content of one partition, which is how a retry avoids doubling them."""
         constants = {name: F.lit(value) for name, value in partition.items()}
-        self.create_if_missing(rows.withColumns(constants).schema)
-        columns = [name for name in self._stored_columns() if name not in partition]
-        view = unique_name("rows")
-        rows.select(columns).createTempView(view)
-        try:
-            rows.sparkSession.sql(f"INSERT OVERWRITE {self.qualified_name} {_partition_clause(partition)} TABLE {view}")
-        finally:
-            rows.sparkSession.catalog.dropTempView(view)
-        self.refresh()
+        with self._writing(rows.withColumns(constants).schema) as columns:
+            session, view = rows.sparkSession, unique_name("rows")
+            rows.select([name for name in columns if name not in partition]).createTempView(view)
+            try:
+                session.sql(f"INSERT OVERWRITE {self.qualified_name} {_partition_clause(partition)} TABLE {view}")
+            finally:
+                session.catalog.dropTempView(view)
 
     def drop_partitions(self, partitions: Collection[tuple[SqlValue, ...]]) -> None:
         """Take partitions, each given by the values of all partition columns, out of the table."""
@@ -147,13 +151,17 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.qualified_name} DROP IF EXISTS {clauses}")
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        self.create_if_missing(rows.schema)
-        rows = rows.select(self._stored_columns())
-        if self.partition_by:
-            rows = self._gathered(rows)
-        rows.write.insertInto(self.qualified_name, overwrite)
-        # A micro-batch writes through a session of its own, so this one's file listing is stale.
-        self.refresh()
+        with self._writing(rows.schema) as columns:
+            self._gathered(rows.select(columns)).write.insertInto(self.qualified_name, overwrite)
+
+    @contextmanager
+    def _writing(self, schema: StructType) -> Iterator[list[str]]:
+        """Wait for the turn to insert, and give the table's columns in their stored order."""
+        with self._turn:
+            self.create_if_missing(schema)
+            yield self.spark.table(self.qualified_name).columns
+            # A micro-batch writes through a session of its own, so this one's file listing is stale.
+            self.refresh()
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that it gets few files.
@@ -161,6 +169,8 @@ class Table:
         Rebalancing also splits a partition that is too large for a task. But it would leave a small
         write to a single task, which then creates the files of all partitions one after the other.
         """
+        if not self.partition_by:
+            return rows
         if scanned_bytes(rows) <= _SMALL_WRITE_BYTES:
             return rows.repartition(_SMALL_WRITE_TASKS, *self.partition_by)
         return rows.hint("rebalance", *self.partition_by)
@@ -182,9 +192,6 @@ class Table:
     def _is_registered(self) -> bool:
         return self.spark.catalog.tableExists(self.qualified_name)
 
-    def _stored_columns(self) -> list[str]:
-        return self.spark.table(self.qualified_name).columns
-
 
 def overwrite_all(database: Database, contents: Mapping[str, DataFrame]) -> list[Table]:
     """Replace several tables at the same time."""

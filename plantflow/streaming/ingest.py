@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plantflow.entities import INSPECTIONS, Entity
-from plantflow.layers import Layers
+from plantflow.layers import BatchLayers, Layers
 from plantflow.operators.frames import cached, in_parallel, union_all
-from plantflow.operators.validation import QUARANTINED, flag
+from plantflow.operators.validation import QUARANTINED
 from plantflow.plans.silver import clean_rows, quarantine_rows
 from plantflow.session import session_settings
 from plantflow.storage.lakehouse import Lakehouse, stamped
@@ -88,8 +88,8 @@ class InspectionStream:
             return landing.writer(first_seen, self.silver).outputMode("update").foreachBatch(self.apply).start()
 
     def apply(self, inspections: DataFrame, batch_id: int) -> None:
-        self._layers.refresh()
-        with cached(flag(inspections, INSPECTIONS.rules, self._layers.parent)) as flagged:
+        # Each use of an uncached batch would go through the state store again.
+        with cached(inspections), cached(self._judge(inspections)) as flagged:
             shares = {
                 self.silver: clean_rows(flagged, INSPECTIONS),
                 self.quarantine: quarantine_rows(flagged, INSPECTIONS, QUARANTINED),
@@ -100,3 +100,6 @@ class InspectionStream:
     def read(self) -> DataFrame:
         """Both outputs together; `dq_reason` is null for the rows in silver."""
         return union_all([self.silver.read(), self.quarantine.read()]).select(*INSPECTIONS.columns, "dq_reason")
+
+    def _judge(self, inspections: DataFrame) -> DataFrame:
+        return BatchLayers(self._layers, INSPECTIONS, inspections).flagged(INSPECTIONS)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plantflow.entities import INSPECTIONS, RUNS
 from plantflow.functions.dates import each_day
 from plantflow.operators.frames import cached, union_all
-from plantflow.operators.joins import lookup_join
+from plantflow.operators.joins import lookup_join, narrow_parent
 from plantflow.operators.sums import count_copies, expand_copies
 from plantflow.storage.lakehouse import Lakehouse
 from plantflow.storage.tables import in_partitions, partition_values
@@ -68,7 +68,8 @@ class InspectionMatchStream:
         steps = [timedelta(days=step) for step in range(-self._reach_days, self._reach_days + 1)]
         in_reach = sorted({day + step for day in partition_values(arrived, "day") for step in steps})
         is_new = F.col("batch_id") == batch_id
-        earlier = self.arrivals.read().where(in_partitions("day", in_reach) & (F.col("batch_id") < batch_id))
+        nearby = self.arrivals.read().where(in_partitions("day", in_reach) & (F.col("batch_id") < batch_id))
+        earlier = narrow_parent(nearby, arrived, "production_run_id")
 
         with cached(self._pairs(earlier.unionByName(arrived).withColumn("is_new", is_new))) as pairs:
             new_runs = arrived.where("is_run").selectExpr("production_run_id", "recorded_at AS run_recorded_at")

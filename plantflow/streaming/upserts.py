@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from plantflow.entities import INVENTORY, ORDER_CHANGES, RUNS
 from plantflow.functions.dates import hour_start
 from plantflow.functions.ratios import rate
-from plantflow.layers import Layers
+from plantflow.layers import BatchLayers, Layers
 from plantflow.measures import DAILY_GRAIN, PLANT_PRODUCT, daily_output
 from plantflow.operators.sums import sum_by
-from plantflow.operators.validation import QUARANTINED, flag, has_status, keep_clean, passes_row_rules
+from plantflow.operators.validation import QUARANTINED, has_status, keep_clean
 from plantflow.plans.order_changes import OrderBook
 from plantflow.storage.lakehouse import Lakehouse
 from plantflow.storage.merge import Buckets, merge_latest, merge_sums
@@ -37,8 +37,7 @@ class ProductionTotalsStream:
         return landing.start(landing.read(self.table.spark, RUNS), self.table, self.apply)
 
     def apply(self, runs: DataFrame, batch_id: int) -> None:
-        self._layers.refresh()
-        totals = daily_output(self._layers, runs.where(passes_row_rules(RUNS.rules)))
+        totals = daily_output(BatchLayers(self._layers, RUNS, runs))
         scrap_rate = rate("total_scrap_qty", "total_actual_qty")
         merge_sums(self.table, totals, batch_id, DAILY_GRAIN, {"scrap_rate": scrap_rate})
 
@@ -75,9 +74,9 @@ class QualityAlertStream:
         return landing.start(landing.read(self.table.spark, RUNS), self.table, self.apply)
 
     def apply(self, runs: DataFrame, batch_id: int) -> None:
-        self._layers.refresh()
         hours = (
-            flag(runs, RUNS.rules, self._layers.parent)
+            BatchLayers(self._layers, RUNS, runs)
+            .flagged(RUNS)
             .groupBy(hour_start("recorded_at").alias("hour"))
             .agg(F.count("*").alias("row_count"), F.count_if(has_status(QUARANTINED)).alias("bad_rows"))
         )
@@ -110,8 +109,9 @@ class LatestStockStream:
         return landing.start(landing.read(self.table.spark, INVENTORY), self.table, self.apply)
 
     def apply(self, readings: DataFrame, batch_id: int) -> None:
-        self._layers.refresh()
-        clean = keep_clean(readings.dropna(subset="last_updated"), INVENTORY.rules, self._layers.parent)
+        # Silver's types would drop the time of day, so the readings are judged as they came.
+        parents = BatchLayers(self._layers, INVENTORY, readings).parent
+        clean = keep_clean(readings.dropna(subset="last_updated"), INVENTORY.rules, parents)
         merge_latest(
             self.table,
             self._buckets.assign(clean.withColumn("in_stock", F.expr("quantity_on_hand > 0"))),

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from plantflow.operators.joins import broadcast_if_tiny, keep_known, lookup_join
+from plantflow.operators.joins import broadcast_if_tiny, keep_known, lookup_join, narrow_parent
 from tests.support import assert_same_rows, physical_plan, table_of, values
 
 
@@ -53,6 +53,12 @@ def test_known_rows_are_kept_once_and_null_is_never_known(spark):
     assert_same_rows(keep_known(rows, parent, "key"), [("a", 1)])
 
 
+def test_only_a_large_parent_of_few_children_is_narrowed(spark):
+    few, many = spark.range(5, 8), spark.range(10**7)
+    assert values(narrow_parent(many, few, "id"), "id") == [5, 6, 7]
+    assert narrow_parent(many, many, "id") is many and narrow_parent(few, few, "id") is few
+
+
 @pytest.mark.parametrize(("size", "is_broadcast"), [(100, True), (10**7, False)])
 def test_only_a_tiny_table_is_marked_for_broadcast(spark, large_tables, size, is_broadcast):
     joined = spark.range(10).join(broadcast_if_tiny(spark.range(size)), "id")

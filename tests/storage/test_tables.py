@@ -1,5 +1,6 @@
 import pytest
 
+from plantflow.operators.frames import in_parallel
 from plantflow.storage.tables import in_partitions
 from tests.factory import day
 from tests.support import assert_same_rows, data_files, forget_catalog, table_of, values
@@ -38,6 +39,12 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, daily):
     assert before & data_files(daily) == {path for path in before if str(day(1)) in path}
 
 
+def test_threads_can_write_their_partitions_through_one_handle(spark, lake):
+    table = lake.table("shared", ["writer"])
+    in_parallel(spark, lambda writer: table.replace_partition(spark.range(writer * 1000), writer=writer), range(1, 7))
+    assert values(table.read().groupBy("writer").count(), "count") == list(range(1000, 7000, 1000))
+
+
 def test_one_partition_can_be_emptied(daily):
     daily.replace_partition(daily.spark.range(0).selectExpr("int(id) AS amount"), day=None)
     assert values(daily.read(), "amount") == [1, 2]

@@ -40,6 +40,8 @@ def test_a_failed_run_is_resumed_and_its_tables_serve_jobs_and_streams(spark, la
     assert main(["history", *config]) == 0
     assert run_id in capsys.readouterr().out
 
+    assert main(["job", "star_schema_validation", *config, "--output", str(tmp_path / "faults")]) == 0
+    assert values(spark.read.parquet(str(tmp_path / "faults")), "violations") == [0] * 15
     assert main(["job", "workorder_history", *config]) == 0
     assert lake.table("workorder_history").read().count() == 1
 
