@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plantflow.functions.dates import month_start
 from plantflow.functions.ratios import rate
 from plantflow.layers import Data, Layers, open_layers
-from plantflow.measures import OUTPUT_AMOUNTS, PLANT_PRODUCT, output_and_defect_totals, output_totals
+from plantflow.measures import OUTPUT_AMOUNTS, OUTPUT_TOTALS, PLANT_PRODUCT, output_totals, runs_with_defects
 from plantflow.operators.ordering import running_totals
 from plantflow.operators.series import fill_days
 from plantflow.plans.gold import with_names
@@ -43,7 +43,9 @@ def plant_scorecard(spark: SparkSession, data: Data) -> DataFrame:
 
     Defects count towards the month in which their run took place.
     """
-    months = output_and_defect_totals(open_layers(spark, data), {"month": month_start("run_date")}, ["plant_id"])
+    layers = open_layers(spark, data)
+    totals = {**OUTPUT_TOTALS, "total_defects": F.zeroifnull("run_defects")}
+    months = output_totals(layers, {"month": month_start("run_date")}, ["plant_id"], runs_with_defects(layers), totals)
     among_plants = Window.partitionBy("month").orderBy("scrap_rate")
     plant_history = Window.partitionBy("plant_id").orderBy("month")
     follows_directly = F.lag("month").over(plant_history) == F.add_months("month", -1)

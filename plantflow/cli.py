@@ -12,8 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from plantflow.config import ConfigError, PipelineConfig, load_config
 from plantflow.jobs import LAKEHOUSE_JOBS, REPORTS, STREAMS, WAREHOUSE_JOBS, Job
 from plantflow.layers import StoredLayers
+from plantflow.operators.frames import row_counts
+from plantflow.plans.bronze import ingest_export_lines
 from plantflow.plans.medallion import Medallion, RunSuperseded, StageFailed, run_history
+from plantflow.plans.silver import recent_rule_counts
 from plantflow.session import build_session
+from plantflow.sources.exports import read_export_files
+from plantflow.sources.folder import FolderSource
 from plantflow.streaming.landing import Landing
 
 # How to read a job's parameter from text, by the type of its default.
@@ -65,6 +70,18 @@ def _history(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return run_history(load_config(arguments.config).open_lakehouse(spark))
 
 
+def _rules(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Show the newest rule counts beside those of the run before."""
+    return recent_rule_counts(load_config(arguments.config).open_lakehouse(spark), arguments.rows)
+
+
+def _exports(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Load the text files that offline terminals have exported."""
+    lake = load_config(arguments.config).open_lakehouse(spark)
+    loaded, rejected = ingest_export_lines(read_export_files(spark, arguments.files), lake)
+    return row_counts({"loaded": loaded, "rejected": rejected})
+
+
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run one job on the lakehouse or the warehouse."""
     config = load_config(arguments.config)
@@ -75,7 +92,10 @@ def _job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Compute a report from a lakehouse or straight from a source folder."""
-    data = arguments.source or _stored_layers(spark, load_config(arguments.config))
+    if arguments.source:
+        data = FolderSource(spark, arguments.source)
+    else:
+        data = _stored_layers(spark, load_config(arguments.config))
     report = REPORTS[arguments.name]
     return report(spark, data, **_parameters(report, arguments.set))
 
@@ -125,6 +145,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("run", _run).add_argument("--resume", metavar="RUN_ID", help="finish this run instead of starting one")
     command("history", _history)
+    command("rules", _rules)
+    command("exports", _exports).add_argument("files", help="a file, a folder or a pattern")
 
     job, report = command("job", _job), command("report", _report, needs_config=False)
     for named, choices in ((job, LAKEHOUSE_JOBS | WAREHOUSE_JOBS), (report, REPORTS)):

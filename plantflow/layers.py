@@ -126,7 +126,11 @@ Data = str | os.PathLike | Source | Lakehouse | Layers
 
 
 def open_layers(spark: SparkSession, data: Data) -> Layers:
-    """Open a job's input: a folder of Parquet source tables, another source, or a lakehouse."""
+    """Open a job's input: a source, a lakehouse, or the path of a folder of Parquet tables.
+
+    A path is read with the declared column names and types, without inspecting its files. For files
+    that have others, pass a `FolderSource`.
+    """
     if isinstance(data, Layers):
         return data
     if isinstance(data, Lakehouse):

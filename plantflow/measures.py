@@ -76,12 +76,6 @@ def runs_with_defects(layers: Layers) -> DataFrame:
     return lookup_join(layers.screened(RUNS), defects_per_run(layers), ["production_run_id"], "left")
 
 
-def output_and_defect_totals(layers: Layers, by: Columns, from_order: Sequence[str] = PLANT_PRODUCT) -> DataFrame:
-    """The output totals of the runs, and the `total_defects` found in them at any time."""
-    totals = {**OUTPUT_TOTALS, "total_defects": F.zeroifnull("run_defects")}
-    return output_totals(layers, by, from_order, runs_with_defects(layers), totals)
-
-
 def productive_runs(layers: Layers) -> DataFrame:
     """The screened runs that made something, which are those that have a scrap rate."""
     return layers.screened(RUNS).where("actual_quantity > 0")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plantflow.layers import Data, open_layers
 from plantflow.measures import scrap_rates
+from plantflow.operators.joins import broadcast_if_tiny
 from plantflow.operators.sums import sum_by
 from plantflow.storage.scratch import materialize, settle
 
@@ -12,9 +13,7 @@ from plantflow.storage.scratch import materialize, settle
 _SLACK = 1 + 1e-12
 
 
-def scrap_control_limits(
-    spark: SparkSession, data: Data, deviations: float = 3.0, max_passes: int = 10
-) -> DataFrame:
+def scrap_control_limits(spark: SparkSession, data: Data, deviations: float = 3.0, max_passes: int = 10) -> DataFrame:
     """Each plant's usual scrap rate and the rate above which a run deserves attention.
 
     Outliers widen the very limits that should catch them. So a pass drops the runs further than
@@ -27,7 +26,7 @@ def scrap_control_limits(
     for _ in range(max_passes):
         if limits.where("has_outliers").isEmpty():
             break
-        inside = rates.join(limits, "plant_id").where("rate BETWEEN low AND high")
+        inside = rates.join(broadcast_if_tiny(limits), "plant_id").where("rate BETWEEN low AND high")
         limits = settle(_describe(inside, deviations))
     upper_limit = F.col("center") + deviations * F.col("deviation")
     return limits.select("plant_id", "run_rows", "kept_rows", "center", upper_limit.alias("upper_limit"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from plantflow.layers import Data, open_layers
 from plantflow.measures import PLANT_PRODUCT, attributed_runs, output_totals, product_categories, productive_runs
+from plantflow.operators.joins import broadcast_if_tiny
 from plantflow.operators.sums import expand_copies
 from plantflow.storage.scratch import materialize, settle
 
@@ -54,7 +55,7 @@ class ScrapModel:
         """Add `expected_scrap` to rows that have `actual_quantity` and the features."""
         scored = runs.withColumn("expected_scrap", F.col("actual_quantity") * self.base_rate)
         for feature, factors in self.factors.items():
-            matched = scored.join(factors, feature, "left")
+            matched = scored.join(broadcast_if_tiny(factors), feature, "left")
             scored = matched.withColumn("expected_scrap", F.expr("expected_scrap * nvl(factor, 1)")).drop("factor")
         return scored
 

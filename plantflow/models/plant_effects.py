@@ -7,6 +7,7 @@ from plantflow.functions.ratios import rate
 from plantflow.layers import Data, open_layers
 from plantflow.measures import output_totals, productive_runs
 from plantflow.operators.frames import cached
+from plantflow.operators.joins import broadcast_if_tiny
 from plantflow.storage.scratch import settle
 
 
@@ -27,6 +28,6 @@ def plant_scrap_effects(spark: SparkSession, data: Data, passes: int = 20) -> Da
     with cached(totals.repartition("product_id").sortWithinPartitions("product_id")) as cells:
         plants = settle(cells.groupBy("plant_id").agg(scrap_rate, F.lit(1.0).alias("plant_factor")))
         for _ in range(passes):
-            rated = cells.join(plants, "plant_id").withColumn("product_rate", product_rate)
+            rated = cells.join(broadcast_if_tiny(plants), "plant_id").withColumn("product_rate", product_rate)
             plants = settle(rated.groupBy("plant_id").agg(scrap_rate, plant_factor))
     return plants

@@ -1,4 +1,8 @@
-"""Why the company's scrap rate or defect rate differs from the month before."""
+"""Why the company's scrap rate or defect rate differs from the month before.
+
+A month's output is cut into segments in several ways, called dimensions. `loss` is the scrap or the
+defects, and a rate is always loss over output.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,34 +10,87 @@ from pyspark.sql import functions as F
 from plantflow.entities import PLANTS, PRODUCTS
 from plantflow.functions.dates import month_start
 from plantflow.layers import Data, Layers, open_layers
-from plantflow.measures import output_and_defect_totals, product_categories
+from plantflow.measures import output_totals, product_categories, runs_with_defects
 from plantflow.operators.frames import stack_tables, union_all
 from plantflow.operators.sums import sum_by
 from plantflow.storage.scratch import materialize
 
-# The ways to cut a month into segments. Each cut covers all of the month's output.
+# Each dimension with the segment that it gives a run. Every dimension covers all runs.
 _SEGMENTS = {
-    "plant": "string(plant_id)",
-    "category": "category",
-    "product": "string(product_id)",
+    "plant": "nvl(string(plant_id), '?')",
+    "category": "nvl(category, '?')",
+    "product": "nvl(string(product_id), '?')",
     "plant_category": "concat(nvl(string(plant_id), '?'), ' / ', nvl(category, '?'))",
     "week": "string(week)",
 }
+_LOSSES = {"scrap_rate": "scrap_quantity", "defect_rate": "nvl(run_defects, 0)"}
+# What is summed over the runs for each measure: enough to give a rate and its variance.
+_LOSS_SUMS = {"loss": "{}", "loss_squared": "pow({}, 2)", "loss_by_output": "double(actual_quantity) * {}"}
+_OUTPUT_SUMS = {"output": "actual_quantity", "output_squared": "pow(actual_quantity, 2)"}
+
 _MONTH = ["measure", "month"]
+_SEGMENT_MONTH = [*_MONTH, "dimension", "segment"]
+
+
+def scrap_change_drivers(spark: SparkSession, data: Data, top: int = 5) -> DataFrame:
+    """For each month, the plants, categories, products and weeks that pushed its rates up the most.
+
+    `contribution` is a segment's part in the change of the overall rate; within a dimension these
+    add up to the whole change. It splits into `rate_effect`, caused by the segment's own rate
+    moving, and `mix_effect`, caused by output shifting between better and worse segments.
+    `z_score` is the move of the segment's rate in standard errors; below about 3 it may be chance.
+    `worst_week` is when the segment lost the most beyond its earlier rate.
+    """
+    layers = open_layers(spark, data)
+    weeks = materialize(_segment_weeks(layers))
+    largest_first = Window.partitionBy(*_MONTH, "dimension").orderBy(F.round("contribution", 12).desc(), "segment")
+    leaders = (
+        _contributions(weeks)
+        .withColumn("segment_rank", F.row_number().over(largest_first))
+        .where(F.col("segment_rank") <= top)
+    )
+    extra_loss = F.expr("loss - nvl(previous_rate, previous_overall_rate) * output")
+    return (
+        leaders.join(weeks, _SEGMENT_MONTH, "left")
+        .groupBy(leaders.columns)
+        .agg(F.max_by("week", F.struct(extra_loss, "week")).alias("worst_week"))
+        .join(_segment_names(layers), ["dimension", "segment"], "left")
+        .select(*leaders.columns, "worst_week", "segment_name")
+    )
+
+
+def _segment_weeks(layers: Layers) -> DataFrame:
+    """The sums per measure, dimension, segment and `week`. A new month starts a new week."""
+    week = F.greatest(month_start("run_date"), F.trunc("run_date", "week"))
+    sums = _OUTPUT_SUMS | {
+        f"{measure}_{name}": summed.format(loss)
+        for measure, loss in _LOSSES.items()
+        for name, summed in _LOSS_SUMS.items()
+    }
+    runs = runs_with_defects(layers).where("run_date IS NOT NULL")
+    cells = output_totals(layers, {"week": week}, runs=runs, totals={name: F.expr(sums[name]) for name in sums})
 
+    cuts = ", ".join(f"'{dimension}', {segment}" for dimension, segment in _SEGMENTS.items())
+    segments = cells.join(product_categories(layers), "product_id", "left").selectExpr(
+        "week", f"stack({len(_SEGMENTS)}, {cuts}) AS (dimension, segment)", *sums
+    )
+    measures = [
+        F.struct(F.lit(measure).alias("measure"), *(F.col(f"{measure}_{name}").alias(name) for name in _LOSS_SUMS))
+        for measure in _LOSSES
+    ]
+    keys = ["week", "dimension", "segment"]
+    return sum_by(segments, keys).select(
+        month_start("week").alias("month"), *keys, *_OUTPUT_SUMS, F.inline(F.array(measures))
+    )
 
-def rate_contributions(layers: Layers) -> DataFrame:
-    """Every segment's part in the change of the overall rate from one month to the next.
 
-    `rate_effect` is the part caused by the segment's own rate moving, and `mix_effect` the part
-    caused by output shifting towards segments that were better or worse than the average. A segment
-    without output in the month before, as a week always is, is measured against the overall rate.
-    Within each dimension the contributions add up to the whole change.
+def _contributions(weeks: DataFrame) -> DataFrame:
+    """Every segment's month beside the month before.
+
+    A segment without output in that month, as a week always is, is measured against the overall rate.
     """
-    segments = materialize(_segment_months(layers))
-    company = sum_by(segments.where("dimension = 'plant'").select(*_MONTH, "output", "loss"), _MONTH)
-    # One row per measure and month, so the calendar bounds what is broadcast.
-    overall = F.broadcast(
+    company = sum_by(weeks.where("dimension = 'week'").select(*_MONTH, "output", "loss"), _MONTH)
+    overall = (
         _beside_month_before(company, _MONTH)
         .where("output > 0 AND output_before > 0")
         .selectExpr(
@@ -44,12 +101,24 @@ def rate_contributions(layers: Layers) -> DataFrame:
             "loss / output AS overall_rate",
         )
     )
+
+    # How far the runs scatter around their segment's rate, but no less than counting alone would give.
+    scatter = "greatest(loss_squared - 2 * rate * loss_by_output + rate * rate * output_squared, loss)"
+    months = (
+        sum_by(weeks.drop("week"), _SEGMENT_MONTH)
+        .withColumn("rate", F.try_divide("loss", "output"))
+        .selectExpr(*_SEGMENT_MONTH, "output", "loss", f"try_divide({scatter}, pow(output, 2)) AS variance")
+    )
+
     # What the segment lost beyond the company's earlier rate, per unit of the company's output.
     excess = "(loss - previous_overall_rate * output) / all_output"
     excess_before = "(loss_before - previous_overall_rate * output_before) / all_output_before"
+    usual_rate = "nvl(previous_rate, previous_overall_rate)"
     return (
-        _beside_month_before(segments, [*_MONTH, "dimension", "segment"])
-        .join(overall, _MONTH)
+        _beside_month_before(months, _SEGMENT_MONTH)
+        .where("dimension != 'week' OR output > 0 OR loss > 0")
+        # There is one overall row per measure and month, so the calendar bounds what is broadcast.
+        .join(F.broadcast(overall), _MONTH)
         .selectExpr(
             *_MONTH,
             "previous_overall_rate",
@@ -60,52 +129,22 @@ def rate_contributions(layers: Layers) -> DataFrame:
             "try_divide(loss_before, output_before) AS previous_rate",
             "try_divide(loss, output) AS rate",
             f"{excess} - {excess_before} AS contribution",
-            "(loss - nvl(previous_rate, previous_overall_rate) * output) / all_output AS rate_effect",
+            f"(loss - {usual_rate} * output) / all_output AS rate_effect",
             "contribution - rate_effect AS mix_effect",
+            f"try_divide(rate - {usual_rate}, sqrt(variance + variance_before)) AS z_score",
         )
     )
 
 
-def scrap_change_drivers(spark: SparkSession, data: Data, top: int = 5) -> DataFrame:
-    """For each month, the plants, categories, products and weeks that pushed its rates up the most."""
-    layers = open_layers(spark, data)
-    largest_first = Window.partitionBy(*_MONTH, "dimension").orderBy(F.round("contribution", 12).desc(), "segment")
-    leaders = (
-        rate_contributions(layers)
-        .withColumn("segment_rank", F.row_number().over(largest_first))
-        .where(F.col("segment_rank") <= top)
-    )
+def _beside_month_before(months: DataFrame, keys: list[str]) -> DataFrame:
+    renamed = {name: f"{name}_before" for name in months.columns if name not in keys}
+    before = months.withColumn("month", F.add_months("month", 1)).withColumnsRenamed(renamed)
+    return sum_by(union_all([months, before]), keys).fillna(0)
+
+
+def _segment_names(layers: Layers) -> DataFrame:
     names = {
         "plant": layers.silver(PLANTS).selectExpr("string(plant_id) AS segment", "plant_name AS name"),
         "product": layers.silver(PRODUCTS).selectExpr("string(product_id) AS segment", "product_name AS name"),
     }
-    one_name = stack_tables(names, "dimension").groupBy("dimension", "segment").agg(F.min("name").alias("segment_name"))
-    return leaders.join(one_name, ["dimension", "segment"], "left").select(*leaders.columns, "segment_name")
-
-
-def _segment_months(layers: Layers) -> DataFrame:
-    """`output` and `loss`, the scrap or the defects, per measure, month, dimension and segment."""
-    month = month_start("run_date")
-    periods = {"month": month, "week": F.greatest(month, F.trunc("run_date", "week"))}
-    cuts = ", ".join(f"'{dimension}', {segment}" for dimension, segment in _SEGMENTS.items())
-    cells = (
-        output_and_defect_totals(layers, periods)
-        .dropna(subset="month")
-        .join(product_categories(layers), "product_id", "left")
-        .selectExpr(
-            "month",
-            f"stack({len(_SEGMENTS)}, {cuts}) AS (dimension, segment)",
-            "total_actual_qty AS output",
-            "total_scrap_qty AS scrap_rate",
-            "total_defects AS defect_rate",
-        )
-    )
-    keys = ["month", "dimension", "segment"]
-    return sum_by(cells, keys).unpivot([*keys, "output"], None, "measure", "loss")
-
-
-def _beside_month_before(months: DataFrame, keys: list[str]) -> DataFrame:
-    before = months.withColumn("month", F.add_months("month", 1)).withColumnsRenamed(
-        {"output": "output_before", "loss": "loss_before"}
-    )
-    return sum_by(union_all([months, before]), keys).fillna(0)
+    return stack_tables(names, "dimension").groupBy("dimension", "segment").agg(F.min("name").alias("segment_name"))

@@ -48,7 +48,7 @@ class RetainedBronze:
         A partition leaves the live table only once the archive is known to hold as many rows of it.
         """
         is_expired = F.col("day") < run_date - timedelta(days=retention_days)
-        self.archive.replace_partitions(self.live.read().where(is_expired))
+        self.archive.replace_partitions(self.live.read().where(is_expired), shuffle=False)
 
         counts = [F.count_if(F.col("store") == store).alias(store) for store in ("live", "archive")]
         copied = settle(self.read().where(is_expired).groupBy(_PARTITION).agg(*counts).where("live > 0"))

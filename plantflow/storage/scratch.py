@@ -9,7 +9,6 @@ import uuid
 
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _SETTING = "spark.checkpoint.dir"
 _MAX_HELD_ROWS = 10_000
@@ -40,14 +39,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 def settle(summary: DataFrame) -> DataFrame:
     """Compute a result that is usually tiny, such as the parameters of a fit, and cut its lineage.
 
-    Up to 10,000 rows are held in the plan and broadcast, which spares a trip to storage. More than
-    that are materialized, so that adaptive execution can split a skewed join with them.
+    Up to 10,000 rows are held in the plan, which spares a trip to storage. More are materialized.
+    Either way the optimizer knows the true size.
     """
     rows = summary.take(_MAX_HELD_ROWS + 1)
     if not 0 < len(rows) <= _MAX_HELD_ROWS:
         return materialize(summary)
     held = pyarrow.Table.from_pylist([row.asDict() for row in rows])
-    return F.broadcast(summary.sparkSession.createDataFrame(held, summary.schema))
+    return summary.sparkSession.createDataFrame(held, summary.schema)
 
 
 def _shared_root(spark: SparkSession) -> str:

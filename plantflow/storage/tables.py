@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantflow.functions.literals import SqlValue, sql_literal
-from plantflow.jvm import absolute_path, path_exists, scanned_bytes
+from plantflow.jvm import absolute_path, create_folder, path_exists, scanned_bytes
 from plantflow.operators.frames import in_parallel, row_counts
 from plantflow.storage.scratch import scratch_folder, unique_name
 
@@ -109,6 +109,8 @@ class Table:
         if self.partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(self.partition_by)})")
         if not self.database.managed:
+            # Spark logs a stack trace each time it reads an external table that has no folder yet.
+            create_folder(self.spark, self.path)
             clauses.append(f"LOCATION {sql_literal(self.path)}")
         self.spark.sql(" ".join(clauses))
         if self.partition_by and has_files:
@@ -126,11 +128,14 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching their columns to the table's by name."""
-        self._insert(rows, overwrite=False)
+        self._insert(self._gathered(rows), overwrite=False)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows` and leave all others untouched."""
-        self._insert(rows, overwrite=True)
+    def replace_partitions(self, rows: DataFrame, shuffle: bool = True) -> None:
+        """Replace the partitions that occur in `rows` and leave all others untouched.
+
+        Rows that come straight from a table with the same partitions need no `shuffle`.
+        """
+        self._insert(self._gathered(rows) if shuffle else rows, overwrite=True)
 
     def replace_partition(self, rows: DataFrame, **partition: SqlValue) -> None:
         """Make `rows` the content of one partition, which is how a retry avoids doubling them."""
@@ -152,7 +157,7 @@ class Table:
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         with self._writing(rows.schema) as columns:
-            self._gathered(rows.select(columns)).write.insertInto(self.qualified_name, overwrite)
+            rows.select(columns).write.insertInto(self.qualified_name, overwrite)
 
     @contextmanager
     def _writing(self, schema: StructType) -> Iterator[list[str]]:

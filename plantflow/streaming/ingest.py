@@ -88,6 +88,7 @@ class InspectionStream:
             return landing.writer(first_seen, self.silver).outputMode("update").foreachBatch(self.apply).start()
 
     def apply(self, inspections: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch's new inspections in that batch's partition of the two tables."""
         # Each use of an uncached batch would go through the state store again.
         with cached(inspections), cached(self._judge(inspections)) as flagged:
             shares = {

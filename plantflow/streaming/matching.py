@@ -64,6 +64,7 @@ class InspectionMatchStream:
         )
 
     def apply(self, arrived: DataFrame, batch_id: int) -> None:
+        """Store the entries that one micro-batch gives, and keep its rows for the later ones."""
         arrived = arrived.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         steps = [timedelta(days=step) for step in range(-self._reach_days, self._reach_days + 1)]
         in_reach = sorted({day + step for day in partition_values(arrived, "day") for step in steps})

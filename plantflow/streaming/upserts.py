@@ -37,6 +37,7 @@ class ProductionTotalsStream:
         return landing.start(landing.read(self.table.spark, RUNS), self.table, self.apply)
 
     def apply(self, runs: DataFrame, batch_id: int) -> None:
+        """Add one micro-batch's clean runs to the days on which they took place."""
         totals = daily_output(BatchLayers(self._layers, RUNS, runs))
         scrap_rate = rate("total_scrap_qty", "total_actual_qty")
         merge_sums(self.table, totals, batch_id, DAILY_GRAIN, {"scrap_rate": scrap_rate})
@@ -74,6 +75,7 @@ class QualityAlertStream:
         return landing.start(landing.read(self.table.spark, RUNS), self.table, self.apply)
 
     def apply(self, runs: DataFrame, batch_id: int) -> None:
+        """Add one micro-batch's runs to their periods and decide those periods' alerts anew."""
         hours = (
             BatchLayers(self._layers, RUNS, runs)
             .flagged(RUNS)
@@ -109,6 +111,7 @@ class LatestStockStream:
         return landing.start(landing.read(self.table.spark, INVENTORY), self.table, self.apply)
 
     def apply(self, readings: DataFrame, batch_id: int) -> None:
+        """Let one micro-batch's clean readings compete with the stored ones."""
         # Silver's types would drop the time of day, so the readings are judged as they came.
         parents = BatchLayers(self._layers, INVENTORY, readings).parent
         clean = keep_clean(readings.dropna(subset="last_updated"), INVENTORY.rules, parents)
@@ -135,7 +138,7 @@ class OrderChangeStream:
         return landing.start(landing.read(table.spark, ORDER_CHANGES), table, self.apply)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        # The book may also take batches from elsewhere, whose ids must not be mistaken for these.
+        """Merge one micro-batch, under an id that batches from elsewhere do not use."""
         self._book.merge(changes, f"stream-{batch_id}")
 
     def read(self) -> DataFrame:

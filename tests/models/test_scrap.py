@@ -1,6 +1,7 @@
 """The scrap models against the same calculations done row by row, and against held-out runs."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date
 from fractions import Fraction
@@ -111,6 +112,23 @@ def test_a_worse_rate_is_told_from_a_shift_in_output(spark):
     )
 
 
+def test_a_planted_fault_is_traced_to_its_plant_category_and_week(spark):
+    rng = random.Random(5)
+    lines = {number: (1 + number % 4, 1 + number // 4) for number in range(12)}
+    records = [product(number, category="Seals" if number < 3 else "Gears") for number in range(1, 5)]
+    for number, (product_id, plant_id) in lines.items():
+        records.append(order(number, product_id, plant_id))
+        for run_day in range(1, 61):
+            is_faulty = plant_id == 2 and product_id < 3 and 43 <= run_day < 50
+            records.append(run(len(records), number, 1000, rng.randint(10, 30) + 90 * is_faulty, day(run_day)))
+
+    drivers = scrap_change_drivers(spark, Factory(spark, *records)).where("measure = 'scrap_rate'").collect()
+    leaders = {row.dimension: row for row in drivers if row.segment_rank == 1}
+    assert [leaders[dimension].segment for dimension in ("plant", "plant_category")] == ["2", "2 / seals"]
+    assert all(row.worst_week == day(43) for row in leaders.values())
+    assert [row.segment for row in drivers if row.dimension == "plant_category" and row.z_score > 3] == ["2 / seals"]
+
+
 @pytest.mark.parametrize(
     "model", [scrap_control_limits, plant_scrap_effects, scrap_quantity_model, scrap_change_drivers]
 )

@@ -39,6 +39,8 @@ def test_a_failed_run_is_resumed_and_its_tables_serve_jobs_and_streams(spark, la
     capsys.readouterr()
     assert main(["history", *config]) == 0
     assert run_id in capsys.readouterr().out
+    assert main(["rules", *config]) == 0
+    assert capsys.readouterr().out.count("silver_") == 12
 
     assert main(["job", "star_schema_validation", *config, "--output", str(tmp_path / "faults")]) == 0
     assert values(spark.read.parquet(str(tmp_path / "faults")), "violations") == [0] * 15
@@ -50,6 +52,12 @@ def test_a_failed_run_is_resumed_and_its_tables_serve_jobs_and_streams(spark, la
     assert values(lake.table("gold_production_live").read(), "total_actual_qty") == [8]
 
 
+def test_exported_files_reach_bronze(lake, config, tmp_path):
+    (tmp_path / "press.csv").write_text("7,1,50,5,2024-01-02\n")
+    assert main(["exports", str(tmp_path / "*.csv"), *config]) == 0
+    assert values(lake.table("bronze_run_exports").read(), "production_run_id") == [7]
+
+
 def test_a_report_takes_parameters_and_is_written_whole(spark, small_folder, tmp_path):
     output = str(tmp_path / "report")
     command = ["report", "top_scrap_products", "--source", small_folder, "--set", "products=2", "--output", output]
