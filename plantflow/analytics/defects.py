@@ -12,8 +12,8 @@ from plantflow.measures import (
     attributed_runs,
     credit_to_orders,
     defect_totals,
+    defects_per_run,
     order_defects,
-    runs_with_defects,
 )
 from plantflow.operators.frames import union_all
 from plantflow.operators.ordering import running_totals
@@ -110,9 +110,10 @@ def inspection_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """Per plant and product, the share of runs that were inspected and the share of those that passed."""
     layers = open_layers(spark, data)
     return (
-        attributed_runs(layers, runs=runs_with_defects(layers))
-        .select(*PLANT_PRODUCT, "production_run_id", "run_defects")
+        attributed_runs(layers)
+        .select(*PLANT_PRODUCT, "production_run_id")
         .distinct()
+        .join(defects_per_run(layers), "production_run_id", "left")
         .groupBy(*PLANT_PRODUCT)
         .agg(
             F.count("*").alias("runs"),

@@ -71,7 +71,7 @@ def unknown_master_keys(spark: SparkSession, data: Data) -> DataFrame:
     }
     output = sum_by(layers.screened(RUNS).select("work_order_id", "actual_quantity"), ["work_order_id"])
     return (
-        lookup_join(stack_tables(orphans, "dimension"), output, ["work_order_id"], "left")
+        lookup_join(stack_tables(orphans, "dimension"), output, ["work_order_id"], "left", sample_from=orders)
         .groupBy("dimension", "missing_id")
         .agg(F.count("*").alias("order_rows"), F.zeroifnull(F.sum("actual_quantity")).alias("total_actual_qty"))
     )

@@ -7,7 +7,7 @@ from plantflow.entities import SOURCE_TABLES
 from plantflow.layers import Data, open_layers
 from plantflow.operators.frames import row_counts, stack_tables, union_all
 from plantflow.operators.sums import sum_by
-from plantflow.plans.gold import PRODUCTION, QUALITY, STOCK, SUMMED_ENTITIES, read_gold
+from plantflow.plans.gold import PRODUCTION, QUALITY, STOCK, SUMMED_ENTITIES, gold_amounts
 from plantflow.storage.lakehouse import Lakehouse, entries_of, new_run_id, write_log
 
 # For each gold table, the column in which each measure of the source ends up.
@@ -70,6 +70,6 @@ def layer_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
         parts += [
             totals(layers.typed(entity), own_columns, "bronze_total"),
             totals(layers.silver(entity), own_columns, "silver_total"),
-            totals(read_gold(layers, gold_table), gold_columns, "gold_total"),
+            totals(gold_amounts(layers, gold_table), gold_columns, "gold_total"),
         ]
     return sum_by(union_all(parts), ["measure"]).withColumn("inflation", F.expr("gold_total - silver_total"))

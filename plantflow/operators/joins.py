@@ -10,10 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflow.jvm import broadcast_threshold, estimated_bytes
+from plantflow.jvm import broadcast_threshold, estimated_bytes, scanned_bytes
 
 _SALT = "_salt"
+# A large table needs a smaller share to show its hot keys. The floor covers a source of unknown size.
 _SAMPLE_FRACTION = 0.01
+_MIN_SAMPLE_FRACTION = 0.0001
+_MAX_SAMPLE_BYTES = 2**28
 _MAX_SALTED_KEYS = 1000
 _TINY_BYTES = 2**20
 
@@ -92,7 +95,8 @@ def _hot_key_hashes(rows: DataFrame, keys: list[str], tasks: int) -> list[int]:
 
     The sample only decides where rows are joined. A key it misses is joined the ordinary way.
     """
-    sample = rows.select(keys).sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
+    fraction = min(_SAMPLE_FRACTION, max(_MAX_SAMPLE_BYTES / (scanned_bytes(rows) + 1), _MIN_SAMPLE_FRACTION))
+    sample = rows.select(keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
     sampled = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(_MAX_SALTED_KEYS + 1))
     total = sampled.pop(None, 0)
     return [key for key, held in sampled.items() if held > 1 and 2 * tasks * held >= total]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantflow.entities import INSPECTIONS, INVENTORY, PLANTS, PRODUCTS, RUNS
 from plantflow.layers import Data, Layers, open_layers
-from plantflow.measures import OUTPUT_AMOUNTS, daily_output, daily_stock, defect_totals
+from plantflow.measures import OUTPUT_AMOUNTS, daily_output, daily_stock, defect_totals, output_totals
 from plantflow.operators.frames import in_parallel
 from plantflow.operators.joins import broadcast_if_tiny
 from plantflow.operators.sums import count_copies, label_sums
@@ -60,6 +60,15 @@ def gold_days(layers: Layers, name: str) -> DataFrame:
     return layers.gold(name, lambda derived: derived.silver(entity).select(entity.day).toDF("date")).select("date")
 
 
+def gold_amounts(layers: Layers, name: str) -> DataFrame:
+    """Rows that add up to a gold table's totals. Where it is not stored, its days need not be told apart."""
+    coarse = {
+        PRODUCTION: lambda derived: with_names(derived, output_totals(derived, {}), OUTPUT_AMOUNTS),
+        QUALITY: lambda derived: with_names(derived, defect_totals(derived, {}), ("total_defects",)),
+    }
+    return layers.gold(name, coarse.get(name, GOLD_TABLES[name]))
+
+
 def store_gold(layers: Layers, lake: Lakehouse) -> list[Table]:
     """Replace the three gold tables from silver, all at the same time."""
     tables = [lake.table(name) for name in GOLD_TABLES]

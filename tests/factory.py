@@ -176,6 +176,7 @@ def awkward_records(seed: int = 7) -> list[Record]:
     # Export lines, most of them damaged on purpose.
     lines = [None, " ", ",".join(RUNS.columns), "1,2,3,4,2024-02-29", " +1 ,,-3,4,2024-02-29T10", "1;2", "1,2,3,4,5,6"]
     lines += ["1,2,2147483648,4,2024-02-30", "1,2,3.0,４,0000-01-01", "1,\t2,3,4,2024-2-9", "1,2,3,4\n,2024-02-29\n"]
+    lines += ["1,2,3,4,0001-01-01", "1,2,3,4,1582-10-10", "00000000000000000000001,-0,3,4,9999-12-31 x"]
     return records + rng.sample(records, 50) + [export_line(number, text) for number, text in enumerate(lines)]
 
 
