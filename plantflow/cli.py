@@ -87,7 +87,10 @@ def _job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     config = load_config(arguments.config)
     job = (LAKEHOUSE_JOBS | WAREHOUSE_JOBS)[arguments.name]
     target = config.open_warehouse(spark) if arguments.name in WAREHOUSE_JOBS else config.open_lakehouse(spark)
-    return job(spark, _stored_layers(spark, config), target, **_parameters(job, arguments.set))
+    parameters = _parameters(job, arguments.set)
+    if "quarantine_undecided" in inspect.signature(job).parameters:
+        parameters["quarantine_undecided"] = config.quarantine_undecided
+    return job(spark, _stored_layers(spark, config), target, **parameters)
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -136,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help=_list.__doc__).set_defaults(action=_list)
 
-    def command(name: str, action, needs_config: bool = True) -> argparse.ArgumentParser:
+    def command(name: str, action: Job, needs_config: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__, parents=[shared])
         added.set_defaults(action=action)
         if needs_config:

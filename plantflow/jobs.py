@@ -66,6 +66,7 @@ REPORTS = _by_name(
     rate_changes.scrap_change_drivers,
     defect_risk.defect_risk_model,
     defect_clusters.product_defect_clusters,
+    forecast.production_outlook,
     forecast.production_forecast,
     totals.source_row_counts,
     totals.layer_reconciliation,

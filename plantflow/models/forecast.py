@@ -38,12 +38,22 @@ def forecast_output(
     )
 
 
+def production_outlook(spark: SparkSession, data: Data, horizon_days: int = 14) -> DataFrame:
+    """What each plant is expected to make on the `horizon_days` days after the last run."""
+    days = _daily_output(spark, data)
+    return forecast_output(days, days.agg(F.max("date")).scalar(), horizon_days)
+
+
 def production_forecast(spark: SparkSession, data: Data, horizon_days: int = 14) -> DataFrame:
     """Back-test the forecast: hide the last `horizon_days` days and set it beside what was made."""
-    days = plant_days(open_layers(spark, data)).selectExpr("plant_id", "date", "total_actual_qty AS output")
+    days = _daily_output(spark, data)
     last_known = days.agg(F.date_sub(F.max("date"), horizon_days)).scalar()
     return (
         forecast_output(days.where(F.col("date") <= last_known), last_known, horizon_days)
         .join(days, ["plant_id", "date"], "left")
         .selectExpr("plant_id", "date", "zeroifnull(output) AS actual_qty", "forecast_qty")
     )
+
+
+def _daily_output(spark: SparkSession, data: Data) -> DataFrame:
+    return plant_days(open_layers(spark, data)).selectExpr("plant_id", "date", "total_actual_qty AS output")

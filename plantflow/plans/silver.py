@@ -72,12 +72,11 @@ def judged(layers: Layers, lake: Lakehouse, entity: Entity) -> Iterator[DataFram
 
 def store_verdicts(flagged: DataFrame, lake: Lakehouse, entity: Entity, quarantine_undecided: bool = False) -> None:
     """Replace the entity's silver and quarantine tables with their shares of the flagged rows."""
-    rejected = (QUARANTINED, UNDECIDED) if quarantine_undecided else (QUARANTINED,)
     overwrite_all(
         lake,
         {
             entity.silver_table: clean_rows(flagged, entity),
-            entity.quarantine_table: quarantine_rows(flagged, entity, *rejected),
+            entity.quarantine_table: quarantine_rows(flagged, entity, *_rejected(quarantine_undecided)),
         },
     )
 
@@ -113,9 +112,12 @@ def recent_rule_counts(lake: Lakehouse, entries: int = 10) -> DataFrame:
     )
 
 
-def silver_build(spark: SparkSession, data: Data, lake: Lakehouse | None = None) -> DataFrame:
+def silver_build(
+    spark: SparkSession, data: Data, lake: Lakehouse | None = None, quarantine_undecided: bool = False
+) -> DataFrame:
     """Build the whole silver layer as a run of its own and report the rows in each stored table."""
-    return stored_counts(build_silver(open_layers(spark, data), lake or Lakehouse.scratch(spark), new_run_id()))
+    layers, lake = open_layers(spark, data), lake or Lakehouse.scratch(spark)
+    return stored_counts(build_silver(layers, lake, new_run_id(), quarantine_undecided))
 
 
 def dq_issues_log(spark: SparkSession, data: Data, lake: Lakehouse | None = None) -> DataFrame:
@@ -135,9 +137,11 @@ def silver_workorders(spark: SparkSession, data: Data, lake: Lakehouse | None =
     return _clean_table(spark, data, lake, WORK_ORDERS)
 
 
-def silver_workorders_quarantine(spark: SparkSession, data: Data, lake: Lakehouse | None = None) -> DataFrame:
+def silver_workorders_quarantine(
+    spark: SparkSession, data: Data, lake: Lakehouse | None = None, quarantine_undecided: bool = False
+) -> DataFrame:
     """Store and return the orders that plan no positive quantity or end before they start."""
-    return _quarantine_table(spark, data, lake, WORK_ORDERS)
+    return _quarantine_table(spark, data, lake, WORK_ORDERS, quarantine_undecided)
 
 
 def silver_productionruns(spark: SparkSession, data: Data, lake: Lakehouse | None = None) -> DataFrame:
@@ -145,9 +149,11 @@ def silver_productionruns(spark: SparkSession, data: Data, lake: Lakehouse | Non
     return _clean_table(spark, data, lake, RUNS)
 
 
-def silver_productionruns_quarantine(spark: SparkSession, data: Data, lake: Lakehouse | None = None) -> DataFrame:
+def silver_productionruns_quarantine(
+    spark: SparkSession, data: Data, lake: Lakehouse | None = None, quarantine_undecided: bool = False
+) -> DataFrame:
     """Store and return the runs that report a negative quantity or belong to no clean order."""
-    return _quarantine_table(spark, data, lake, RUNS)
+    return _quarantine_table(spark, data, lake, RUNS, quarantine_undecided)
 
 
 def silver_qualityinspections(spark: SparkSession, data: Data, lake: Lakehouse | None = None) -> DataFrame:
@@ -155,9 +161,11 @@ def silver_qualityinspections(spark: SparkSession, data: Data, lake: Lakehouse |
     return _clean_table(spark, data, lake, INSPECTIONS)
 
 
-def silver_qualityinspections_quarantine(spark: SparkSession, data: Data, lake: Lakehouse | None = None) -> DataFrame:
+def silver_qualityinspections_quarantine(
+    spark: SparkSession, data: Data, lake: Lakehouse | None = None, quarantine_undecided: bool = False
+) -> DataFrame:
     """Store and return the inspections that lack a usable defect count or belong to no clean run."""
-    return _quarantine_table(spark, data, lake, INSPECTIONS)
+    return _quarantine_table(spark, data, lake, INSPECTIONS, quarantine_undecided)
 
 
 def silver_inventory(spark: SparkSession, data: Data, lake: Lakehouse | None = None) -> DataFrame:
@@ -165,9 +173,11 @@ def silver_inventory(spark: SparkSession, data: Data, lake: Lakehouse | None = N
     return _clean_table(spark, data, lake, INVENTORY)
 
 
-def silver_inventory_quarantine(spark: SparkSession, data: Data, lake: Lakehouse | None = None) -> DataFrame:
+def silver_inventory_quarantine(
+    spark: SparkSession, data: Data, lake: Lakehouse | None = None, quarantine_undecided: bool = False
+) -> DataFrame:
     """Store and return the stock readings that are negative or point to no known product or plant."""
-    return _quarantine_table(spark, data, lake, INVENTORY)
+    return _quarantine_table(spark, data, lake, INVENTORY, quarantine_undecided)
 
 
 def silver_reference_tables(spark: SparkSession, data: Data, lake: Lakehouse | None = None) -> DataFrame:
@@ -186,11 +196,17 @@ def _clean_table(spark: SparkSession, data: Data, lake: Lakehouse | None, entity
     return table.read().select(*entity.columns)
 
 
-def _quarantine_table(spark: SparkSession, data: Data, lake: Lakehouse | None, entity: Entity) -> DataFrame:
+def _quarantine_table(
+    spark: SparkSession, data: Data, lake: Lakehouse | None, entity: Entity, quarantine_undecided: bool
+) -> DataFrame:
     table = (lake or Lakehouse.scratch(spark)).table(entity.quarantine_table)
-    rejected = quarantine_rows(open_layers(spark, data).flagged(entity), entity, QUARANTINED)
+    rejected = quarantine_rows(open_layers(spark, data).flagged(entity), entity, *_rejected(quarantine_undecided))
     return table.overwrite(rejected).select(*entity.columns, "dq_reason")
 
 
+def _rejected(quarantine_undecided: bool) -> tuple[str, ...]:
+    return (QUARANTINED, UNDECIDED) if quarantine_undecided else (QUARANTINED,)
+
+
 def _silver_columns(rows: DataFrame, entity: Entity) -> DataFrame:
     return rows.selectExpr(*entity.columns, "ingestion_ts")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantflow.functions.literals import SqlValue, sql_literal
-from plantflow.jvm import absolute_path, create_folder, path_exists, scanned_bytes
+from plantflow.jvm import absolute_path, create_folder, matching_names, path_exists, scanned_bytes
 from plantflow.operators.frames import in_parallel, row_counts
 from plantflow.storage.scratch import scratch_folder, unique_name
 
@@ -100,7 +100,7 @@ class Table:
         """Register the table with its declared columns, or else those of `schema`."""
         if self._is_registered():
             return
-        has_files = path_exists(self.spark, self.path)
+        has_partitions = bool(self.partition_by) and self._has_stored_partitions()
         clauses = [
             f"CREATE TABLE IF NOT EXISTS {self.qualified_name}",
             f"({self.schema or schema.toNullable().toDDL()})",
@@ -113,7 +113,7 @@ class Table:
             create_folder(self.spark, self.path)
             clauses.append(f"LOCATION {sql_literal(self.path)}")
         self.spark.sql(" ".join(clauses))
-        if self.partition_by and has_files:
+        if has_partitions:
             self.spark.catalog.recoverPartitions(self.qualified_name)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
@@ -194,6 +194,13 @@ class Table:
             if any(column.isPartition for column in catalog.listColumns(self.qualified_name)):
                 catalog.recoverPartitions(self.qualified_name)
 
+    def _has_stored_partitions(self) -> bool:
+        """Whether the folder holds data. Under other partitioning it would read as empty, so that fails."""
+        entries = matching_names(self.spark, f"{self.path}/[!_.]*")
+        if not all(entry.startswith(f"{self.partition_by[0]}=") for entry in entries):
+            raise ValueError(f"{self.path} holds a table that is not partitioned by {self.partition_by[0]}")
+        return bool(entries)
+
     def _is_registered(self) -> bool:
         return self.spark.catalog.tableExists(self.qualified_name)
 

@@ -3,7 +3,7 @@ from datetime import timedelta
 
 import pytest
 
-from plantflow.models.forecast import production_forecast
+from plantflow.models.forecast import production_forecast, production_outlook
 from tests.factory import Factory, day, order, run
 from tests.support import assert_same_rows, plain_rows
 
@@ -44,7 +44,9 @@ def test_a_steady_week_is_continued_whatever_the_hidden_days_bring(spark):
     runs = [run(number, actual=usual(number), on=day(number)) for number in range(1, 22)]
     forecast = production_forecast(spark, Factory(spark, order(), *runs, run(99, actual=9999, on=day(35))))
     assert [row.forecast_qty for row in sorted(forecast.collect())] == pytest.approx(list(map(usual, range(22, 36))))
+    assert_same_rows(production_outlook(spark, Factory(spark, order(), *runs)), forecast.drop("actual_qty"))
 
 
-def test_no_runs_give_no_rows(spark, empty_folder):
-    assert production_forecast(spark, empty_folder).isEmpty()
+@pytest.mark.parametrize("report", [production_forecast, production_outlook])
+def test_no_runs_give_no_rows(spark, empty_folder, report):
+    assert report(spark, empty_folder).isEmpty()

@@ -56,6 +56,14 @@ def test_a_partition_filter_treats_null_as_a_value(spark, days, amounts):
     assert values(rows.where(in_partitions("day", days)), "amount") == amounts
 
 
+def test_a_folder_with_other_partitioning_is_not_taken_for_an_empty_table(spark, lake, daily):
+    lake.table("snapshot").overwrite(daily.read())
+    forget_catalog(lake)
+    for name in ("daily", "snapshot"):
+        with pytest.raises(ValueError, match="not partitioned by amount"):
+            lake.table(name, ["amount"], SCHEMA).read()
+
+
 def test_tables_are_found_again_by_a_new_catalog(spark, lake, daily):
     lake.table("snapshot").overwrite(spark.range(2))
     forget_catalog(lake)

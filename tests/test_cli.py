@@ -10,12 +10,13 @@ from tests.support import outage, values
 
 @pytest.fixture
 def config(lake, tmp_path):
-    records = [plant(), product(), order(), run(), change()]
+    records = [plant(), product(), order(), order(2, end=None), run(), change()]
     settings = {
         "environment": "test",
         "source": {"kind": "folder", "location": write_folder(tmp_path / "source", records)},
         "lakehouse": {"name": lake.name, "location": lake.location},
         "warehouse": {"name": f"{lake.name}_warehouse", "location": str(tmp_path / "warehouse")},
+        "quarantine_undecided": True,
     }
     path = tmp_path / "pipeline.json"
     path.write_text(json.dumps(settings))
@@ -44,6 +45,8 @@ def test_a_failed_run_is_resumed_and_its_tables_serve_jobs_and_streams(spark, la
 
     assert main(["job", "star_schema_validation", *config, "--output", str(tmp_path / "faults")]) == 0
     assert values(spark.read.parquet(str(tmp_path / "faults")), "violations") == [0] * 15
+    assert main(["job", "silver_workorders_quarantine", *config]) == 0
+    assert values(lake.table("silver_workorders_quarantine").read(), "dq_reason") == ["Unknown"]
     assert main(["job", "workorder_history", *config]) == 0
     assert lake.table("workorder_history").read().count() == 1
 
