@@ -3,10 +3,13 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from plantflow.entities import RUNS, WORK_ORDERS
 from plantflow.layers import Layers, StoredLayers
+from plantflow.operators.joins import narrow_parent
 from plantflow.plans.order_changes import OrderBook
+from plantflow.sources.base import FrameSource
 from plantflow.streaming.ingest import BronzeStream, InspectionStream
 from plantflow.streaming.landing import Landing
 from plantflow.streaming.matching import InspectionMatchStream
@@ -87,6 +90,28 @@ def test_a_stream_sees_orders_that_another_process_has_stored_since_it_began(spa
     assert values(stream.read(), "plant_id") == [1, 2]
 
 
+@pytest.mark.parametrize(
+    ("kind", "arrival"), [(ProductionTotalsStream, run(order_id=7)), (InspectionStream, inspection(run_id=7))]
+)
+def test_a_small_batch_is_joined_to_only_its_own_parents(spark, lake, deliver, monkeypatch, kind, arrival):
+    ids = spark.range(2_000_000).selectExpr("id AS work_order_id", "id AS production_run_id")
+    large = {
+        entity: ids.withColumns({name: F.lit(row[name]) for name in row if name not in ids.columns}).select(*row)
+        for entity, row in (order(), run())
+    }
+    parent_rows = []
+
+    def counting(*arguments):
+        narrowed = narrow_parent(*arguments)
+        parent_rows.append(narrowed.count())
+        return narrowed
+
+    monkeypatch.setattr("plantflow.layers.narrow_parent", counting)
+    stream = kind(lake, Layers(FrameSource(large)))
+    deliver(stream, arrival)
+    assert parent_rows == [1] and stream.read().count() == 1
+
+
 def test_a_late_older_reading_does_not_replace_the_newest(lake, layers, replay):
     second = [reading(2, taken=at(5, 7), recorded=at(9)), reading(3, quantity=-1, taken=at(6)), reading(4, taken=None)]
     latest = replay(LatestStockStream(lake, layers), [reading(1, quantity=0, taken=at(5, 8))], second)
