@@ -29,11 +29,11 @@ def product_defect_clusters(
 
     is_reliable = F.col("total_defects") >= min_defects
     profiles = products.where(is_reliable)
-    # Spark's k-means fails unless it has two different points.
-    (profiles_differ,) = profiles.selectExpr("min(shares) != max(shares)").first()
-    if profiles_differ:
-        fitted = in_parallel(spark, lambda seed: KMeans(k=clusters, seed=seed).fit(profiles), range(restarts))
-        assigned = min(fitted, key=lambda model: model.summary.trainingCost).transform(products)
-    else:
-        assigned = products.withColumn("prediction", F.lit(0))
+    if profiles.isEmpty():
+        return products.selectExpr("product_id", "total_defects", "int(NULL) AS cluster")
+
+    # The default solver fails when there are fewer different profiles than clusters.
+    starts = [KMeans(k=clusters, seed=seed, solver="row") for seed in range(restarts)]
+    fitted = in_parallel(spark, lambda k_means: k_means.fit(profiles), starts)
+    assigned = min(fitted, key=lambda model: model.summary.trainingCost).transform(products)
     return assigned.select("product_id", "total_defects", F.when(is_reliable, F.col("prediction")).alias("cluster"))
