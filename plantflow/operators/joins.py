@@ -17,7 +17,6 @@ _SALT = "_salt"
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLE_FRACTION = 0.0001
 _MAX_SAMPLE_BYTES = 2**28
-_MAX_SALTED_KEYS = 1000
 _TINY_BYTES = 2**20
 
 
@@ -40,7 +39,7 @@ def lookup_join(
     if fits_broadcast(lookup) or fits_broadcast(sample_from):
         return rows.join(lookup, keys, how)
 
-    tasks = _shuffle_tasks(rows.sparkSession)
+    tasks = shuffle_tasks(rows.sparkSession)
     hot_hashes = _hot_key_hashes(sample_from, keys, tasks)
     if not hot_hashes:
         return rows.join(lookup, keys, how)
@@ -85,7 +84,8 @@ def broadcast_if_tiny(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if estimated_bytes(rows) <= _TINY_BYTES else rows
 
 
-def _shuffle_tasks(spark: SparkSession) -> int:
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -97,6 +97,7 @@ def _hot_key_hashes(rows: DataFrame, keys: list[str], tasks: int) -> list[int]:
     """
     fraction = min(_SAMPLE_FRACTION, max(_MAX_SAMPLE_BYTES / (scanned_bytes(rows) + 1), _MIN_SAMPLE_FRACTION))
     sample = rows.select(keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
-    sampled = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(_MAX_SALTED_KEYS + 1))
+    # No more than two keys per task can fill half a task each. One more row holds the total.
+    sampled = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(2 * tasks + 1))
     total = sampled.pop(None, 0)
     return [key for key, held in sampled.items() if held > 1 and 2 * tasks * held >= total]
