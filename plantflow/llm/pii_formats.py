@@ -171,10 +171,10 @@ FORMATS = (
     ),
     Format(
         "secret",
-        # An assigned value counts if it is quoted or holds a digit, which prose after a colon does not.
+        # An assigned value counts if it is quoted, touches its equals sign or holds a digit, unlike prose.
         re.compile(
             r"""(?:password|passwd|secret|token|api[_-]?key|access[_-]?key)["']? ?[=:] ?"""
-            r"""(?:["']|(?=[^\s\d]{0,64}\d))(?P<value>\w[\w+/=.!@#$%^&*-]{4,}\w)""",
+            r"""(?:["']|(?<==)|(?=[^\s\d]{0,64}\d))(?P<value>\w[\w+/=.!@#$%^&*-]{4,}\w)""",
             re.ASCII | re.IGNORECASE,
         ),
         _secret,

@@ -21,6 +21,7 @@ from plantflow.llm.pieces import Memo, Pieces, Splitter, starts_character
 from plantflow.llm.vocabulary import Vocabulary, read_definition
 
 _SINGLE_BYTE = (-1, None, None)
+_REMEMBERED_PAIRS = 2**16
 
 
 def count_prefixes(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -46,8 +47,10 @@ def tokens_in_prefix(characters: Column | int) -> Column:
 
 def longest_prefix_within(budget: Column | int) -> Column:
     """From `prefix_tokens`, the most characters that cost at most `budget` tokens; 0 if it is null or negative."""
-    fits = F.transform("prefix_tokens", lambda count: count <= F.greatest(F.lit(budget), F.lit(0)))
-    return (F.size("prefix_tokens") - F.array_position(F.reverse(fits), True)).cast("int")
+    backwards = F.reverse("prefix_tokens")
+    affordable = F.sequence(F.lit(0), F.least(F.greatest(F.lit(budget), F.lit(0)), F.array_max(backwards)).cast("int"))
+    last_affordable = F.array_intersect(backwards, affordable)[0]
+    return (F.size(backwards) - F.array_position(backwards, last_affordable)).cast("int")
 
 
 def truncate(counted: DataFrame, budget: Column | int) -> DataFrame:
@@ -76,6 +79,7 @@ class PrefixCounter:
             if left in self._origins and right in self._origins and self._stay_apart(left, right, rank):
                 self._origins[merged] = (rank, left, right)
         self._ids = {vocabulary.tokens[number]: number for number in self._origins}
+        self._can_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
 
     def count(self, texts: pa.Array) -> pa.ListArray:
         """For each text, the token counts of its prefixes of 0, 1, 2 and more characters."""
@@ -109,13 +113,13 @@ class PrefixCounter:
         """How the token count of a prefix of `piece` changes with each further byte."""
         if piece in self._special:
             return [1] + [0] * (len(piece) - 1)
-        id_of, stay_apart = self._ids.get, self._stay_apart
+        id_of, can_follow = self._ids.get, self._can_follow
         last_tokens, counts, start = [None], [0], 0
         for end in range(1, len(piece) + 1):
             # Exactly one start fits. Most often the previous token just grows, so that start is tried first.
             for start in chain((start,), range(end - 1, -1, -1)):
                 token = id_of(piece[start:end])
-                if token is not None and (start == 0 or stay_apart(last_tokens[start], token)):
+                if token is not None and (start == 0 or can_follow(last_tokens[start], token)):
                     break
             else:
                 raise ValueError("the tokenizer lists a merge before the merges that form its halves")
