@@ -85,8 +85,9 @@ def defect_pareto(spark: SparkSession, data: Data, vital_share: float = 0.8) ->
 def inspection_lead_times(spark: SparkSession, data: Data) -> DataFrame:
     """How many days each plant's runs wait for their first inspection, during which a fault goes on.
 
-    `inspected_share` is the share of the plant's dated runs that were inspected within that many
-    days. The runs that never were have a row of their own, with null for both.
+    The wait ends with the first inspection on or after the run's day. `inspected_share` is the share of the
+    plant's dated runs that were inspected within that many days. Both are null unless `status` is 'inspected':
+    a run is otherwise 'never_inspected', has an 'undated' inspection, or was inspected 'only_before_run'.
     """
     layers = open_layers(spark, data)
     started = (
@@ -95,12 +96,18 @@ def inspection_lead_times(spark: SparkSession, data: Data) -> DataFrame:
         .groupBy("plant_id", "production_run_id")
         .agg(F.min("run_date").alias("started"))
     )
-    inspected = layers.screened(INSPECTIONS).groupBy("production_run_id").agg(F.min("inspection_date").alias("seen"))
+    # The calendar bounds the set of days, even for a run that is inspected all the time.
+    inspected = layers.screened(INSPECTIONS).groupBy("production_run_id").agg(
+        F.collect_set("inspection_date").alias("days"), F.bool_or(F.isnull("inspection_date")).alias("has_undated")
+    )
+    status = """CASE WHEN lead_days IS NOT NULL THEN 'inspected' WHEN days IS NULL THEN 'never_inspected'
+                     WHEN has_undated THEN 'undated' ELSE 'only_before_run' END"""
     in_plant = Window.partitionBy("plant_id")
     share = F.sum("runs").over(in_plant.orderBy(F.asc_nulls_last("lead_days"))) / F.sum("runs").over(in_plant)
     return (
         started.join(inspected, "production_run_id", "left")
-        .groupBy("plant_id", F.datediff("seen", "started").alias("lead_days"))
+        .withColumn("lead_days", F.expr("datediff(array_min(filter(days, day -> day >= started)), started)"))
+        .groupBy("plant_id", F.expr(status).alias("status"), "lead_days")
         .agg(F.count("*").alias("runs"))
         .withColumn("inspected_share", F.when(F.isnotnull("lead_days"), share))
     )

@@ -11,15 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantflow.config import ConfigError, PipelineConfig, load_config
 from plantflow.jobs import LAKEHOUSE_JOBS, REPORTS, STREAMS, WAREHOUSE_JOBS, Job
-from plantflow.layers import StoredLayers
+from plantflow.monitoring.runs import run_history
 from plantflow.operators.frames import row_counts
-from plantflow.plans.bronze import ingest_export_lines
-from plantflow.plans.medallion import Medallion, RunSuperseded, StageFailed, run_history
+from plantflow.plans.exports import RunExports
+from plantflow.plans.feeds import FedLayers
+from plantflow.plans.medallion import Medallion, RunSuperseded, StageFailed
 from plantflow.plans.silver import recent_rule_counts
 from plantflow.session import build_session
 from plantflow.sources.exports import read_export_files
 from plantflow.sources.folder import FolderSource
-from plantflow.streaming.landing import Landing
+from plantflow.storage.compaction import compact_files
+from plantflow.storage.tables import stored_counts
+from plantflow.storage.versions import unused_folders
+from plantflow.streaming.landing import CheckpointLost, Landing
+from plantflow.streaming.upserts import UpsertStream
 
 # How to read a job's parameter from text, by the type of its default.
 _READERS = {int: int, float: float, date: date.fromisoformat}
@@ -37,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(arguments.master, dict(arguments.conf))
     try:
         result = arguments.action(spark, arguments)
-    except (ConfigError, RunSuperseded) as error:
+    except (CheckpointLost, ConfigError, RunSuperseded) as error:
         print(error, file=sys.stderr)
         return 2
     except StageFailed as failure:
@@ -47,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
-        result.show(arguments.rows, truncate=40)
+        result.show(arguments.rows, truncate=0 if arguments.action is _unused else 40)
     return 0
 
 
@@ -62,7 +67,36 @@ def _list() -> None:
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Take the source through bronze, silver, gold and the warehouse."""
     medallion = Medallion(spark, load_config(arguments.config))
-    return medallion.log(medallion.run(arguments.resume)).orderBy("ended_at")
+    return medallion.log(medallion.run(arguments.resume, arguments.date)).orderBy("ended_at")
+
+
+def _bronze(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Load bronze and archive its expired rows, without building the other layers."""
+    return stored_counts(Medallion(spark, load_config(arguments.config)).load_bronze(arguments.date))
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Fold the batches of a stream's keyed table, or merge the small files of a partitioned table."""
+    config = load_config(arguments.config)
+    lake = config.open_lakehouse(spark)
+    stream = STREAMS[arguments.name](lake, _stored_layers(spark, config)) if arguments.name in STREAMS else None
+    if isinstance(stream, UpsertStream):
+        stream.table.compact()
+        return stored_counts([stream.table.batches])
+    table = lake.table(arguments.name)
+    table.register()
+    columns = spark.catalog.listColumns(table.qualified_name) if table.exists() else []
+    if not (partition_by := [column.name for column in columns if column.isPartition]):
+        raise ConfigError(f"{arguments.name} is neither a stream with a keyed table nor a partitioned table")
+    return compact_files(lake.table(table.name, partition_by), arguments.file_megabytes * 2**20)
+
+
+def _unused(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """List the folders of replaced table versions, which may be deleted while no job is running."""
+    config = load_config(arguments.config)
+    places = filter(None, (config.lakehouse, config.warehouse))
+    folders = [(folder,) for place in places for folder in unused_folders(spark, place.location)]
+    return spark.createDataFrame(folders, "folder string")
 
 
 def _history(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -77,9 +111,9 @@ def _rules(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _exports(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Load the text files that offline terminals have exported."""
-    lake = load_config(arguments.config).open_lakehouse(spark)
-    loaded, rejected = ingest_export_lines(read_export_files(spark, arguments.files), lake)
-    return row_counts({"loaded": loaded, "rejected": rejected})
+    exports = RunExports(load_config(arguments.config).open_lakehouse(spark))
+    exports.load(read_export_files(spark, arguments.files))
+    return row_counts({"loaded": exports.loaded.read(), "rejected": exports.rejected.read()})
 
 
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -111,8 +145,8 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return stream.read()
 
 
-def _stored_layers(spark: SparkSession, config: PipelineConfig) -> StoredLayers:
-    return StoredLayers(config.open_lakehouse(spark), feeds=config.open_source(spark))
+def _stored_layers(spark: SparkSession, config: PipelineConfig) -> FedLayers:
+    return FedLayers(config.open_lakehouse(spark), config.open_source(spark), config.feeds)
 
 
 def _defaults(job: Job) -> dict[str, object]:
@@ -146,7 +180,13 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--config", required=True, help="the pipeline's JSON configuration file")
         return added
 
-    command("run", _run).add_argument("--resume", metavar="RUN_ID", help="finish this run instead of starting one")
+    run, compact = command("run", _run), command("compact", _compact)
+    run.add_argument("--resume", metavar="RUN_ID", help="finish this run instead of starting one")
+    for dated in (run, command("bronze", _bronze)):
+        dated.add_argument("--date", type=date.fromisoformat, default=date.today(), help="the day of retention's count")
+    compact.add_argument("name", help="a stream or a table of the lakehouse")
+    compact.add_argument("--file-megabytes", type=int, default=128, help="the size that merged files aim at")
+    command("unused", _unused)
     command("history", _history)
     command("rules", _rules)
     command("exports", _exports).add_argument("files", help="a file, a folder or a pattern")

@@ -3,7 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from plantflow.functions.literals import sql_name
 from plantflow.operators.validation import ParentRule, RowRule, Rule
@@ -15,6 +16,7 @@ class Entity:
 
     `label` is its name in the operational database. `columns` are the business columns with their
     silver types, the id first, and `day` is the one that says when the event took place.
+    A row ages from that day, or from the column `ages_from` in a table that has none.
     `source_types` are the columns that the source adds or types differently, and `source_names`
     other names under which a source may deliver a column.
     """
@@ -23,6 +25,7 @@ class Entity:
     label: str
     columns: Mapping[str, str]
     day: str | None = None
+    ages_from: str = "recorded_at"
     rules: tuple[Rule, ...] = ()
     source_types: Mapping[str, str] = field(default_factory=dict)
     source_names: Mapping[str, str] = field(default_factory=dict)
@@ -67,16 +70,26 @@ class Entity:
         """Give the business columns their silver names and types."""
         return self._conform(rows, {**self.source_columns, **self.columns})
 
-    def _conform(self, rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-        """Cast the declared columns and pass the others on. A value that does not fit becomes null.
+    def source_column(self, rows: DataFrame, name: str) -> Column:
+        """A declared column of raw `rows` with its source type, under whichever name they have it."""
+        (column,) = (column for column, declared in self._matched(rows).items() if declared == name)
+        return F.expr(f"try_cast({sql_name(column)} AS {self.source_columns[name]})")
+
+    def age_day(self, rows: DataFrame) -> Column:
+        """The day from which retention counts the age of raw `rows`."""
+        return F.to_date(self.source_column(rows, self.day or self.ages_from))
+
+    def _matched(self, rows: DataFrame) -> dict[str, str | None]:
+        """Each column's declared name. They match whatever the case and underscores, as `WorkOrderID` does."""
+        declared = {_bare(name): name for name in self.source_columns}
+        declared |= {_bare(other): name for name, other in self.source_names.items()}
+        return {column: declared.get(_bare(column)) for column in rows.columns}
 
-        Names match whatever their case and underscores, so `WorkOrderID` is `work_order_id`.
-        """
+    def _conform(self, rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+        """Cast the declared columns and pass the others on. A value that does not fit becomes null."""
         if types.items() <= set(rows.dtypes):
             return rows
-        declared = {_bare(name): name for name in types}
-        declared |= {_bare(other): name for name, other in self.source_names.items()}
-        matched = {column: declared.get(_bare(column)) for column in rows.columns}
+        matched = self._matched(rows)
         missing = [name for name in self.columns if name not in matched.values()]
         if missing:
             raise ValueError(f"{self.name} lacks the columns {missing}; it has {rows.columns}")
@@ -127,6 +140,7 @@ WORK_ORDERS = Entity(
         "planned_start_date": "date",
         "planned_end_date": "date",
     },
+    ages_from="planned_end_date",
     rules=(
         RowRule(
             "PlannedQuantity_not_null",

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from plantflow.analytics import defects, estimates, orders, production, stock
+from plantflow.analytics import closes, defects, estimates, orders, production, stock
 from plantflow.entities import ACTIVITY
 from plantflow.models import (
     control_limits,
@@ -16,17 +16,7 @@ from plantflow.models import (
     rate_changes,
 )
 from plantflow.monitoring import batches, keys, totals, violations
-from plantflow.plans import (
-    bronze,
-    daily_totals,
-    gold,
-    opening_stock,
-    order_changes,
-    retention,
-    silver,
-    synthetic,
-    warehouse,
-)
+from plantflow.plans import daily_totals, exports, gold, opening_stock, order_changes, silver, synthetic, warehouse
 from plantflow.streaming import ingest, matching, upserts
 
 Job = Callable[..., DataFrame]
@@ -44,6 +34,7 @@ REPORTS = _by_name(
     production.production_to_date,
     production.top_scrap_products,
     production.product_abc_classes,
+    closes.production_as_reported,
     orders.workorder_attainment,
     orders.schedule_adherence,
     orders.plant_open_orders_daily,
@@ -86,8 +77,7 @@ REPORTS = _by_name(
 
 # Called as job(spark, data, lake). They write to the lakehouse.
 LAKEHOUSE_JOBS = _by_name(
-    bronze.bronze_file_ingest,
-    retention.bronze_retention_archive,
+    exports.bronze_file_ingest,
     silver.silver_build,
     silver.silver_reference_tables,
     silver.silver_workorders,

@@ -11,6 +11,7 @@ from plantflow.operators.validation import flag, keep_clean, passes_row_rules
 from plantflow.sources.base import FrameSource, Source
 from plantflow.sources.folder import FolderSource
 from plantflow.storage.lakehouse import Lakehouse, stamped
+from plantflow.storage.scratch import materialize
 
 
 class Layers:
@@ -22,6 +23,7 @@ class Layers:
     def __init__(self, source: Source):
         self._source = source
         self._opened: dict[Entity, DataFrame] = {}
+        self._typed: dict[Entity, DataFrame] = {}
         self._clean: dict[Entity, DataFrame] = {}
 
     def bronze(self, entity: Entity) -> DataFrame:
@@ -37,7 +39,9 @@ class Layers:
 
     def typed(self, entity: Entity) -> DataFrame:
         """Every bronze row, with silver's names and types."""
-        return entity.with_silver_types(self.bronze(entity))
+        if entity not in self._typed:
+            self._typed.setdefault(entity, entity.with_silver_types(self.bronze(entity)))
+        return self._typed[entity]
 
     def flagged(self, entity: Entity) -> DataFrame:
         """Every typed row, with its verdict under the entity's rules."""
@@ -65,6 +69,10 @@ class Layers:
         """The rows that children of the named table may point to."""
         return self.silver(BY_NAME[name])
 
+    def parents_of(self, children: DataFrame, entity: Entity) -> dict[str, DataFrame]:
+        """By table name, enough clean parent rows to judge `children`, a batch of the entity's rows."""
+        return {rule.parent: self._named_by(children, BY_NAME[rule.parent]) for rule in entity.parent_rules}
+
     def gold(self, name: str, derive: Callable[["Layers"], DataFrame]) -> DataFrame:
         """The gold table `name`, which `derive` defines."""
         return derive(self)
@@ -72,14 +80,23 @@ class Layers:
     def refresh(self) -> None:
         """Look for the files anew, so that a long-running job sees what others have written since."""
         self._opened.clear()
+        self._typed.clear()
         self._clean.clear()
 
+    def _named_by(self, children: DataFrame, parent: Entity) -> DataFrame:
+        """The parent is narrowed first and judged afterwards, so its own parents can be narrowed in turn."""
+        screened = self.screened(parent)
+        named = narrow_parent(screened, children, parent.key)
+        if named is screened:
+            return self.silver(parent)
+        named = materialize(named)
+        return keep_clean(named, parent.rules, self.parents_of(named, parent).get)
+
 
 class StoredLayers(Layers):
     """The layers as a pipeline run left them in a lakehouse.
 
-    The pipeline does not copy the change feed or the terminal exports. Jobs that need them read
-    them from `feeds`.
+    Jobs that need the change feed or the terminal exports read them from `feeds`.
     """
 
     def __init__(self, lake: Lakehouse, feeds: Source | None = None):
@@ -91,6 +108,9 @@ class StoredLayers(Layers):
             return super().bronze(entity)
         return self._lake.table(entity.bronze_table).read()
 
+    def typed(self, entity: Entity) -> DataFrame:
+        return entity.with_silver_types(self.bronze(entity))
+
     def screened(self, entity: Entity) -> DataFrame:
         return self.silver(entity)
 
@@ -106,6 +126,9 @@ class StoredLayers(Layers):
             self._lake.table(entity.bronze_table).refresh()
             self._lake.table(entity.silver_table).refresh()
 
+    def _named_by(self, children: DataFrame, parent: Entity) -> DataFrame:
+        return narrow_parent(self.silver(parent), children, parent.key)
+
 
 class BatchLayers(Layers):
     """One batch of an entity's rows, judged against the parents that other layers hold right now."""
@@ -113,10 +136,7 @@ class BatchLayers(Layers):
     def __init__(self, at_rest: Layers, entity: Entity, batch: DataFrame):
         super().__init__(FrameSource({entity: batch}))
         at_rest.refresh()
-        typed = self.typed(entity)
-        self._parents = {
-            rule.parent: narrow_parent(at_rest.parent(rule.parent), typed, rule.column) for rule in entity.parent_rules
-        }
+        self._parents = at_rest.parents_of(self.typed(entity), entity)
 
     def silver(self, entity: Entity) -> DataFrame:
         return self._parents[entity.name] if entity.name in self._parents else super().silver(entity)

@@ -23,6 +23,7 @@ DAILY_GRAIN = ("date", *PLANT_PRODUCT)
 # Each total with the column of a run that it sums.
 OUTPUT_TOTALS = {"total_actual_qty": "actual_quantity", "total_scrap_qty": "scrap_quantity"}
 OUTPUT_AMOUNTS = tuple(OUTPUT_TOTALS)
+SCRAP_RATE = "if(total_actual_qty = 0, 0D, try_divide(total_scrap_qty, total_actual_qty))"
 
 # Result columns by name, each with the column or expression that it comes from.
 Columns = Mapping[str, Column | str]

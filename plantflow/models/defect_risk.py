@@ -3,13 +3,15 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflow.entities import RUNS
+from plantflow.entities import RUNS, WORK_ORDERS
 from plantflow.layers import Data, Layers, open_layers
 from plantflow.measures import defects_per_run
+from plantflow.operators.joins import lookup_join
 from plantflow.storage.scratch import materialize
 
 # A run that scrapped more than it made was aborted or mistyped, and its rate says little.
@@ -18,34 +20,48 @@ _FEATURES = (
     "double(scrap >= output)",
     "ln(output + 1)",
     "double(dayofweek(run_date) IN (1, 7))",
+    "ln(planned)",
+    "least(output / planned, 2)",
 )
+# Plants are hashed into this many indicator columns, so an unknown one needs no special care.
+_PLANT_COLUMNS = 1024
 _RISK_WITHOUT_HISTORY = 0.5
 
 
 def labelled_runs(layers: Layers) -> DataFrame:
-    """One row per dated clean run id: its `features`, and `has_defect`, null if never inspected."""
+    """One row per dated clean run id: its `plant_id` and `measures`, and `has_defect`, null if never inspected."""
+    orders = (
+        layers.silver(WORK_ORDERS)
+        .groupBy("work_order_id")
+        .agg(F.min("plant_id").alias("plant_id"), F.avg("planned_quantity").alias("planned"))
+    )
     runs = (
-        layers.silver(RUNS)
+        lookup_join(layers.screened(RUNS), orders, ["work_order_id"])
         .groupBy("production_run_id")
         .agg(
             F.max("run_date").alias("run_date"),
             F.avg("actual_quantity").alias("output"),
             F.avg("scrap_quantity").alias("scrap"),
+            F.avg("planned").alias("planned"),
+            F.min("plant_id").alias("plant_id"),
         )
         .dropna(subset="run_date")
     )
-    return runs.join(defects_per_run(layers), "production_run_id", "left").selectExpr(
-        "production_run_id", "run_date", "run_defects > 0 AS has_defect", f"array({', '.join(_FEATURES)}) AS features"
-    )
+    measures = f"array({', '.join(_FEATURES)}) AS measures"
+    labelled = runs.join(defects_per_run(layers), "production_run_id", "left")
+    return labelled.selectExpr("production_run_id", "run_date", "run_defects > 0 AS has_defect", "plant_id", measures)
 
 
 def defect_risk_model(spark: SparkSession, data: Data, predict_from: date = date(2024, 3, 1)) -> DataFrame:
     """Give every run from `predict_from` on the probability that inspecting it finds a defect.
 
-    A logistic regression on scrap rate, size and weekend learns from the inspected earlier runs.
-    `has_defect` is returned to measure the scores by and plays no part in them.
+    A logistic regression on scrap rate, size, weekend, plant and planned quantity learns from the inspected
+    earlier runs. `has_defect` is returned to measure the scores by and plays no part in them.
     """
-    runs = materialize(labelled_runs(open_layers(spark, data))).withColumn("features", array_to_vector("features"))
+    runs = materialize(labelled_runs(open_layers(spark, data))).withColumn("measures", array_to_vector("measures"))
+    plants = FeatureHasher(numFeatures=_PLANT_COLUMNS, inputCols=["plant_id"], categoricalCols=["plant_id"])
+    features = VectorAssembler(inputCols=["measures", plants.getOutputCol()], outputCol="features")
+    runs = features.transform(plants.transform(VectorSizeHint(inputCol="measures", size=len(_FEATURES)).transform(runs)))
     is_history = F.col("run_date") < predict_from
     history = runs.where(is_history & F.isnotnull("has_defect")).selectExpr("features", "double(has_defect) AS label")
     scored, risk = runs.where(~is_history), F.lit(_RISK_WITHOUT_HISTORY)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from plantflow.layers import Data, open_layers
 from plantflow.measures import PLANT_PRODUCT, attributed_runs, output_totals, product_categories, productive_runs
-from plantflow.operators.joins import broadcast_if_tiny
+from plantflow.operators.joins import lookup_join
 from plantflow.operators.sums import expand_copies
-from plantflow.storage.scratch import materialize, settle
+from plantflow.storage.scratch import materialize
 
 _QUANTITIES = ("actual_quantity", "scrap_quantity")
 
@@ -43,19 +43,19 @@ class ScrapModel:
             return cls(base_rate, factors).predict(cells).groupBy(feature).agg(estimate.alias("factor"))
 
         for feature in ("category", "plant_id", "weekday"):
-            factors[feature] = settle(unexplained(feature))
+            factors[feature] = materialize(unexplained(feature))
         own = unexplained("product_id")
 
         # With the category folded into its products, a prediction takes only one large join.
         inherited = categories.join(factors.pop("category"), "category").select(own.columns)
         per_product = own.union(inherited).groupBy("product_id").agg(F.product("factor").alias("factor"))
-        return cls(base_rate, {**factors, "product_id": settle(per_product)})
+        return cls(base_rate, {**factors, "product_id": materialize(per_product)})
 
     def predict(self, runs: DataFrame) -> DataFrame:
         """Add `expected_scrap` to rows that have `actual_quantity` and the features."""
         scored = runs.withColumn("expected_scrap", F.col("actual_quantity") * self.base_rate)
         for feature, factors in self.factors.items():
-            matched = scored.join(broadcast_if_tiny(factors), feature, "left")
+            matched = lookup_join(scored, factors, [feature], "left", sample_from=runs)
             scored = matched.withColumn("expected_scrap", F.expr("expected_scrap * nvl(factor, 1)")).drop("factor")
         return scored
 
@@ -69,5 +69,6 @@ def scrap_quantity_model(spark: SparkSession, data: Data, predict_from: date = d
         layers, {"weekday": "weekday"}, runs=runs.where(is_history), totals={name: name for name in _QUANTITIES}
     )
     model = ScrapModel.fit(history, product_categories(layers))
-    predicted = expand_copies(model.predict(attributed_runs(layers, runs=runs.where(~is_history))))
+    later = materialize(attributed_runs(layers, runs=runs.where(~is_history)).drop("recorded_at", "ingestion_ts"))
+    predicted = model.predict(expand_copies(later))
     return predicted.select("production_run_id", *PLANT_PRODUCT, "run_date", *_QUANTITIES, "expected_scrap")

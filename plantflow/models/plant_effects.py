@@ -8,7 +8,7 @@ from plantflow.layers import Data, open_layers
 from plantflow.measures import output_totals, productive_runs
 from plantflow.operators.frames import cached
 from plantflow.operators.joins import broadcast_if_tiny
-from plantflow.storage.scratch import settle
+from plantflow.storage.scratch import materialize
 
 
 def plant_scrap_effects(spark: SparkSession, data: Data, passes: int = 20) -> DataFrame:
@@ -26,8 +26,8 @@ def plant_scrap_effects(spark: SparkSession, data: Data, passes: int = 20) -> Da
     scrap_rate = rate(scrap, F.sum(output)).alias("scrap_rate")
     plant_factor = rate(scrap, F.sum(output * F.col("product_rate"))).alias("plant_factor")
     with cached(totals.repartition("product_id").sortWithinPartitions("product_id")) as cells:
-        plants = settle(cells.groupBy("plant_id").agg(scrap_rate, F.lit(1.0).alias("plant_factor")))
+        plants = materialize(cells.groupBy("plant_id").agg(scrap_rate, F.lit(1.0).alias("plant_factor")))
         for _ in range(passes):
             rated = cells.join(broadcast_if_tiny(plants), "plant_id").withColumn("product_rate", product_rate)
-            plants = settle(rated.groupBy("plant_id").agg(scrap_rate, plant_factor))
+            plants = materialize(rated.groupBy("plant_id").agg(scrap_rate, plant_factor))
     return plants

@@ -32,20 +32,23 @@ _MONTH = ["measure", "month"]
 _SEGMENT_MONTH = [*_MONTH, "dimension", "segment"]
 
 
-def scrap_change_drivers(spark: SparkSession, data: Data, top: int = 5) -> DataFrame:
+def scrap_change_drivers(spark: SparkSession, data: Data, top: int = 5, min_z_score: float = 3.0) -> DataFrame:
     """For each month, the plants, categories, products and weeks that pushed its rates up the most.
 
     `contribution` is a segment's part in the change of the overall rate; within a dimension these
     add up to the whole change. It splits into `rate_effect`, caused by the segment's own rate
     moving, and `mix_effect`, caused by output shifting between better and worse segments.
-    `z_score` is the move of the segment's rate in standard errors; below about 3 it may be chance.
+    `z_score` is the move of the segment's rate in standard errors. `is_driver` marks the real causes:
+    the overall rate rose, the segment added to that, and its own rate rose by over `min_z_score` of them.
     `worst_week` is when the segment lost the most beyond its earlier rate.
     """
     layers = open_layers(spark, data)
     weeks = materialize(_segment_weeks(layers))
     largest_first = Window.partitionBy(*_MONTH, "dimension").orderBy(F.round("contribution", 12).desc(), "segment")
+    is_driver = F.expr("overall_rate > previous_overall_rate AND contribution > 0") & (F.col("z_score") > min_z_score)
     leaders = (
         _contributions(weeks)
+        .withColumn("is_driver", F.coalesce(is_driver, F.lit(False)))
         .withColumn("segment_rank", F.row_number().over(largest_first))
         .where(F.col("segment_rank") <= top)
     )
@@ -56,6 +59,7 @@ def scrap_change_drivers(spark: SparkSession, data: Data, top: int = 5) -> DataF
         .agg(F.max_by("week", F.struct(extra_loss, "week")).alias("worst_week"))
         .join(_segment_names(layers), ["dimension", "segment"], "left")
         .select(*leaders.columns, "worst_week", "segment_name")
+        .orderBy(F.desc("is_driver"), F.desc("month"), "measure", F.desc("contribution"))
     )
 
 

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflow.entities import SOURCE_TABLES
-from plantflow.layers import Data, open_layers
+from plantflow.entities import INSPECTIONS, INVENTORY, PLANTS, PRODUCTS, RUNS, SOURCE_TABLES, WORK_ORDERS, Entity
+from plantflow.layers import Data, Layers, StoredLayers, open_layers
+from plantflow.measures import PLANT_PRODUCT
 from plantflow.operators.frames import row_counts, stack_tables, union_all
-from plantflow.operators.sums import sum_by
-from plantflow.plans.gold import PRODUCTION, QUALITY, STOCK, SUMMED_ENTITIES, gold_amounts
+from plantflow.operators.joins import broadcast_if_tiny
+from plantflow.operators.sums import count_copies, sum_by
+from plantflow.operators.validation import passes_row_rules
+from plantflow.plans.gold import PRODUCTION, QUALITY, STOCK, SUMMED_ENTITIES, read_gold, with_names
 from plantflow.storage.lakehouse import Lakehouse, entries_of, new_run_id, write_log
+from plantflow.storage.scratch import materialize
 
 # For each gold table, the column in which each measure of the source ends up.
 _CONTROL_TOTALS = {
@@ -58,6 +62,12 @@ def layer_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     `inflation` is what repeated keys added in the joins.
     """
     layers = open_layers(spark, data)
+    totals = _stored_totals(layers) if isinstance(layers, StoredLayers) else _derived_totals(layers)
+    return totals.withColumn("inflation", F.expr("gold_total - silver_total"))
+
+
+def _stored_totals(layers: StoredLayers) -> DataFrame:
+    """What the stored tables really hold, from one scan of each."""
 
     def totals(rows: DataFrame, columns: dict[str, str], total: str) -> DataFrame:
         sums = rows.selectExpr(*(f"zeroifnull(sum({column})) AS {measure}" for measure, column in columns.items()))
@@ -70,6 +80,42 @@ def layer_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
         parts += [
             totals(layers.typed(entity), own_columns, "bronze_total"),
             totals(layers.silver(entity), own_columns, "silver_total"),
-            totals(gold_amounts(layers, gold_table), gold_columns, "gold_total"),
+            totals(read_gold(layers, gold_table), gold_columns, "gold_total"),
         ]
-    return sum_by(union_all(parts), ["measure"]).withColumn("inflation", F.expr("gold_total - silver_total"))
+    return sum_by(union_all(parts), ["measure"])
+
+
+def _derived_totals(layers: Layers) -> DataFrame:
+    """What a run would store, without building the layers.
+
+    A parent's `weight` is how often gold's joins count each of its children, and null if it is not clean.
+    With that, one aggregate over a table gives its totals in all three layers.
+    """
+    orders = layers.silver(WORK_ORDERS).selectExpr("work_order_id", *PLANT_PRODUCT, "1L AS weight")
+    weighted_orders = with_names(layers, orders, ("weight",)).select("work_order_id", "weight")
+    order_weights = materialize(sum_by(weighted_orders, ["work_order_id"]))
+    weighted_runs = layers.screened(RUNS).join(order_weights, "work_order_id").select("production_run_id", "weight")
+    products, plants = (
+        count_copies(layers.silver(entity), [entity.key]).withColumnRenamed("copies", entity.name)
+        for entity in (PRODUCTS, PLANTS)
+    )
+
+    def totals(entity: Entity, measures: dict[str, str], weight: str, *parents: DataFrame) -> DataFrame:
+        keys = [rule.column for rule in entity.parent_rules]
+        rows = layers.typed(entity).select(*keys, passes_row_rules(entity.rules).alias("passes"), *measures)
+        rows = sum_by(rows, [*keys, "passes"])
+        for key, parent in zip(keys, parents):
+            rows = rows.join(parent, key, "left")
+        sums = ", ".join(
+            f"""struct('{name}' AS measure, zeroifnull(sum({name})) AS bronze_total,
+                       zeroifnull(sum({name}) FILTER (WHERE passes AND {weight} > 0)) AS silver_total,
+                       zeroifnull(sum({name} * {weight}) FILTER (WHERE passes)) AS gold_total)"""
+            for name in measures
+        )
+        return rows.selectExpr(f"array({sums}) AS sums").select(F.inline("sums"))
+
+    return union_all([
+        totals(RUNS, _CONTROL_TOTALS[PRODUCTION], "weight", order_weights),
+        totals(INSPECTIONS, _CONTROL_TOTALS[QUALITY], "weight", sum_by(weighted_runs, ["production_run_id"])),
+        totals(INVENTORY, _CONTROL_TOTALS[STOCK], "products * plants", products, broadcast_if_tiny(plants)),
+    ])

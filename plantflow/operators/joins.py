@@ -6,8 +6,10 @@ de-duplicated lookup does not, so the hot keys are spread explicitly here.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantflow.jvm import broadcast_threshold, estimated_bytes, scanned_bytes
@@ -18,6 +20,10 @@ _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLE_FRACTION = 0.0001
 _MAX_SAMPLE_BYTES = 2**28
 _TINY_BYTES = 2**20
+_IDS_PER_STRETCH = 4096
+_PUSHED_RANGES = 16
+# Joins that sample the same DataFrame share what was found, for as long as that DataFrame lives.
+_hot_keys: WeakKeyDictionary[DataFrame, dict[tuple, list[int]]] = WeakKeyDictionary()
 
 
 def lookup_join(
@@ -29,8 +35,8 @@ def lookup_join(
     join is left to Spark. Otherwise the rows of each hot key are dealt over many tasks, and only
     those keys' lookup rows are copied. Each side is still shuffled just once.
 
-    Finding the hot keys reads the key columns right away. Where `rows` is costly to compute, pass
-    the table that its keys come from as `sample_from`. `how` is inner, left, left_semi or left_anti.
+    Finding the hot keys reads the key columns right away, once per DataFrame. So pass the table that
+    the keys of `rows` come from as `sample_from`. `how` is inner, left, left_semi or left_anti.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot keep unmatched lookup rows, as {how!r} would")
@@ -40,8 +46,10 @@ def lookup_join(
         return rows.join(lookup, keys, how)
 
     tasks = shuffle_tasks(rows.sparkSession)
-    hot_hashes = _hot_key_hashes(sample_from, keys, tasks)
-    if not hot_hashes:
+    found = _hot_keys.setdefault(sample_from, {})
+    if (tasks, *keys) not in found:
+        found[tasks, *keys] = _hot_key_hashes(sample_from, keys, tasks)
+    if not (hot_hashes := found[tasks, *keys]):
         return rows.join(lookup, keys, how)
 
     # The input partition makes a better salt than a hash or a random number: it separates exact
@@ -63,12 +71,13 @@ def keep_known(rows: DataFrame, parent: DataFrame, key: str, sample_from: DataFr
 def narrow_parent(parent: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """Cut a large parent down to the keys of a few children, so that its other rows are never shuffled.
 
+    The ranges in which the integer keys lie are pushed down to the scan, which skips the files outside them.
     Where the parent is small or the children are many there is nothing to gain, and it stays whole.
     """
     wanted = children.select(key)
     if fits_broadcast(parent.select(key)) or not fits_broadcast(wanted):
         return parent
-    return parent.join(wanted, key, "left_semi")
+    return parent.where(_within_ranges(wanted, key)).join(wanted, key, "left_semi")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -90,6 +99,16 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _within_ranges(few: DataFrame, key: str) -> Column:
+    """A condition of a few ranges that covers all keys of a table small enough to broadcast."""
+    stretches = few.dropna().groupBy(F.expr(f"{key} div {_IDS_PER_STRETCH}")).agg(F.min(key), F.max(key))
+    spans = sorted((low, high) for _, low, high in stretches.collect())
+    widest_gaps = sorted(range(1, len(spans)), key=lambda index: spans[index - 1][1] - spans[index][0])
+    cuts = sorted({0, len(spans), *widest_gaps[: _PUSHED_RANGES - 1]})
+    ranges = (f"{key} BETWEEN {spans[first][0]} AND {spans[end - 1][1]}" for first, end in pairwise(cuts))
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def _hot_key_hashes(rows: DataFrame, keys: list[str], tasks: int) -> list[int]:
     """Hashes of the keys that alone would fill half a task or more, judged from a sample.
 

@@ -11,9 +11,8 @@ from plantflow.operators.latest import latest_per_key
 from plantflow.operators.sums import sum_by
 from plantflow.plans.order_changes import with_changes_applied
 from plantflow.storage.lakehouse import Lakehouse, new_run_id
-from plantflow.storage.merge import merge_batch
-from plantflow.storage.scratch import materialize
-from plantflow.storage.tables import in_partitions, partition_values
+from plantflow.storage.scratch import materialize, unique_name
+from plantflow.storage.tables import GONE, in_partitions, partition_values
 
 
 class DailyTotals:
@@ -45,6 +44,7 @@ class DailyTotals:
 
     def differences(self, layers: Layers) -> DataFrame:
         """The `action`s that would make the stored table equal a rebuild from `layers`."""
+        self.table.finish_rewrite()
         stored = self.table.read().selectExpr(
             *DAILY_GRAIN, "total_actual_qty AS stored_actual", "total_scrap_qty AS stored_scrap"
         )
@@ -59,12 +59,12 @@ class DailyTotals:
 
     def merge(self, differences: DataFrame, run_id: str) -> None:
         """Apply stored differences to their days. They carry whole sums, so twice is as once."""
-
-        def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            winners = latest_per_key(union_all([stored, changed]), DAILY_GRAIN, ["action"])
-            return winners.withColumn("gone", F.expr("action <=> 'delete'")).drop("action")
-
-        merge_batch(self.table, differences.withColumn("written_by", F.lit(run_id)), run_id, combine, deleted="gone")
+        self.table.finish_rewrite()
+        stored = self.table.read().where(in_partitions("date", partition_values(differences, "date")))
+        changed = differences.withColumn("written_by", F.lit(run_id))
+        winners = latest_per_key(union_all([stored, changed]), DAILY_GRAIN, ["action"])
+        merged = winners.withColumn(GONE, F.expr("action <=> 'delete'")).drop("action")
+        self.table.rewrite_partitions(merged, unique_name("differences"))
 
     def _replace_days(self, totals: DataFrame, run_id: str) -> None:
         self.table.replace_partitions(totals.withColumn("written_by", F.lit(run_id)))

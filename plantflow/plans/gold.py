@@ -1,13 +1,14 @@
 """Gold: daily totals of production, defects and stock, with plant and product names.
 
 Rows are summed by id first and named afterwards, so long texts never travel with the detail rows.
+The tables are partitioned by `date`, so a report reads only the days that it asks for.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plantflow.entities import INSPECTIONS, INVENTORY, PLANTS, PRODUCTS, RUNS
 from plantflow.layers import Data, Layers, open_layers
-from plantflow.measures import OUTPUT_AMOUNTS, daily_output, daily_stock, defect_totals, output_totals
+from plantflow.measures import OUTPUT_AMOUNTS, daily_output, daily_stock, defect_totals
 from plantflow.operators.frames import in_parallel
 from plantflow.operators.joins import broadcast_if_tiny
 from plantflow.operators.sums import count_copies, label_sums
@@ -18,6 +19,7 @@ PRODUCTION = "gold_production_daily"
 QUALITY = "gold_quality_daily"
 STOCK = "gold_inventory_snapshot"
 SUMMED_ENTITIES = {PRODUCTION: RUNS, QUALITY: INSPECTIONS, STOCK: INVENTORY}
+BY_DATE = ("date",)
 
 _NAMED_GRAIN = ("date", "plant_id", "plant_name", "product_id", "product_name")
 _SUMMARY_COLUMNS = {PRODUCTION: "gold_production_rows", QUALITY: "gold_quality_rows", STOCK: "gold_inventory_rows"}
@@ -60,18 +62,9 @@ def gold_days(layers: Layers, name: str) -> DataFrame:
     return layers.gold(name, lambda derived: derived.silver(entity).select(entity.day).toDF("date")).select("date")
 
 
-def gold_amounts(layers: Layers, name: str) -> DataFrame:
-    """Rows that add up to a gold table's totals. Where it is not stored, its days need not be told apart."""
-    coarse = {
-        PRODUCTION: lambda derived: with_names(derived, output_totals(derived, {}), OUTPUT_AMOUNTS),
-        QUALITY: lambda derived: with_names(derived, defect_totals(derived, {}), ("total_defects",)),
-    }
-    return layers.gold(name, coarse.get(name, GOLD_TABLES[name]))
-
-
-def store_gold(layers: Layers, lake: Lakehouse) -> list[Table]:
+def store_gold(layers: Layers, lake: Lakehouse, partition_by: tuple[str, ...] = BY_DATE) -> list[Table]:
     """Replace the three gold tables from silver, all at the same time."""
-    tables = [lake.table(name) for name in GOLD_TABLES]
+    tables = [lake.table(name, partition_by) for name in GOLD_TABLES]
     in_parallel(lake.spark, lambda table: table.overwrite(GOLD_TABLES[table.name](layers)), tables)
     return tables
 
@@ -107,4 +100,5 @@ def gold_inventory_snapshot(spark: SparkSession, data: Data, lake: Lakehouse | N
 
 
 def _gold_table(spark: SparkSession, data: Data, lake: Lakehouse | None, name: str) -> DataFrame:
-    return (lake or Lakehouse.scratch(spark)).table(name).overwrite(GOLD_TABLES[name](open_layers(spark, data)))
+    table = (lake or Lakehouse.scratch(spark)).table(name, BY_DATE)
+    return table.overwrite(GOLD_TABLES[name](open_layers(spark, data)))

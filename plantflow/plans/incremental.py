@@ -1,23 +1,37 @@
 """Append-only bronze: loads past a stored watermark, and named batches that can be replayed.
 
-Either way one delivery is one partition, so delivering it again replaces its rows and no others.
+Either way a delivery has partitions of its own, so delivering it again replaces its rows and no others.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from plantflow.entities import ACTIVITY, Entity
 from plantflow.functions.literals import sql_literal
 from plantflow.operators.frames import in_parallel, union_all
 from plantflow.operators.latest import latest_per_key
-from plantflow.sources.base import Source
+from plantflow.sources.base import Source, recorded_after
 from plantflow.storage.lakehouse import Lakehouse, stamped
 from plantflow.storage.tables import Table
 
 _NEVER_LOADED = Row(load_no=0, bronze_rows=0, watermark=None)
 
 
+def loaded_table(lake: Lakehouse, entity: Entity) -> Table:
+    """The entity's bronze table, divided by load and by the month from which its rows age."""
+    return lake.table(entity.bronze_table, partition_by=["load_no", "age_month"])
+
+
+def store_load(lake: Lakehouse, entity: Entity, rows: DataFrame, load_no: int) -> DataFrame:
+    """Add raw rows to the `loaded_table`, in place of an earlier try of this load, and return them as stored."""
+    table = loaded_table(lake, entity)
+    partitions = {"load_no": F.lit(load_no), "age_month": F.trunc(entity.age_day(rows), "month")}
+    table.replace_partitions(stamped(rows, "ingestion_ts").withColumns(partitions), shuffle=False)
+    return table.read().where(F.col("load_no") == load_no)
+
+
 def load_increment(source: Source, lake: Lakehouse, entities: Sequence[Entity] = ACTIVITY) -> list[Table]:
     """Append the source rows whose `recorded_at` lies above each table's watermark.
 
@@ -26,28 +40,21 @@ def load_increment(source: Source, lake: Lakehouse, entities: Sequence[Entity] =
     """
     newest = latest_per_key(lake.watermarks.read(), ["table_name"], ["load_no"])
     last_loads = {row.table_name: row for row in newest.collect()}
-    tables = {entity: lake.table(entity.bronze_table, partition_by=["load_no"]) for entity in entities}
 
     def load(entity: Entity) -> DataFrame:
         last = last_loads.get(entity.name, _NEVER_LOADED)
         load_no = last.load_no + 1
-        watermark = sql_literal(last.watermark)
-        rows = source.read(entity)
-        if last.watermark:
-            rows = rows.where(f"recorded_at > {watermark}")
-        tables[entity].replace_partition(stamped(rows, "ingestion_ts"), load_no=load_no)
-        stored = tables[entity].read().where(f"load_no = {load_no}")
-        return stored.selectExpr(
+        return store_load(lake, entity, recorded_after(source, entity, last.watermark), load_no).selectExpr(
             f"'{entity.name}' AS table_name",
             f"{load_no} AS load_no",
             "count(*) AS rows_loaded",
             f"count(*) + {last.bronze_rows} AS bronze_rows",
-            f"coalesce(max(recorded_at), {watermark}) AS watermark",
+            f"coalesce(max(recorded_at), {sql_literal(last.watermark)}) AS watermark",
         )
 
     progress = union_all(in_parallel(lake.spark, load, entities))
     lake.watermarks.append(stamped(progress, "logged_at").coalesce(1))
-    return list(tables.values())
+    return [loaded_table(lake, entity) for entity in entities]
 
 
 def append_batch(lake: Lakehouse, entity: Entity, rows: DataFrame, batch_id: str) -> None:

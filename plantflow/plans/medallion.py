@@ -3,27 +3,27 @@
 import logging
 import os
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantflow.config import EXAMPLES, PipelineConfig, load_config
 from plantflow.entities import MASTER_DATA
-from plantflow.layers import StoredLayers
+from plantflow.monitoring.runs import FAILED, SUCCEEDED, stage_attempts
 from plantflow.operators.frames import single_row
 from plantflow.plans.bronze import ingest
+from plantflow.plans.feeds import FedLayers, load_feeds
 from plantflow.plans.gold import build_gold
 from plantflow.plans.incremental import load_increment
+from plantflow.plans.retention import archive_activity
 from plantflow.plans.silver import build_silver
 from plantflow.plans.warehouse import load_warehouse
+from plantflow.sources.base import Source
 from plantflow.storage.lakehouse import Lakehouse, entries_of, new_run_id
 from plantflow.storage.scratch import scratch_folder, unique_name
 from plantflow.storage.tables import Table, stored_counts
 
-SUCCEEDED = "succeeded"
-FAILED = "failed"
-
 _logger = logging.getLogger(__name__)
 
 
@@ -43,22 +43,27 @@ class RunSuperseded(RuntimeError):
 class Medallion:
     """Runs the stages in order under one run id, each from the tables that the last one stored.
 
-    All progress is kept in the run log, so a new process can resume what another one began.
+    All progress is kept in the logs, so a new process can resume what another one began, even if that one
+    was killed. A given `source` takes the place of the configured one.
     """
 
-    def __init__(self, spark: SparkSession, config: PipelineConfig):
+    def __init__(self, spark: SparkSession, config: PipelineConfig, source: Source | None = None):
         self.spark = spark
         self.config = config
+        self.source = source or config.open_source(spark)
         self.lake = config.open_lakehouse(spark)
-        self.layers = StoredLayers(self.lake)
+        self.layers = FedLayers(self.lake, self.source, config.feeds)
+
+    def run(self, run_id: str | None = None, run_date: date | None = None) -> str:
+        """Start a new run, or finish the stages that run `run_id` still lacks. Returns the id.
 
-    def run(self, run_id: str | None = None) -> str:
-        """Start a new run, or finish the stages that run `run_id` still lacks. Returns the id."""
-        history = self.log(run_id).collect() if run_id else []
+        Retention counts back from `run_date`, which is today unless it is given.
+        """
+        history = stage_attempts(self.lake).where(F.col("run_id") == run_id).collect() if run_id else []
         run_id = run_id or new_run_id()
         attempt = 1 + max((entry.attempt for entry in history), default=0)
         finished = {entry.stage for entry in history if entry.status == SUCCEEDED}
-        stages = self._stages(run_id)
+        stages = self._stages(run_id, run_date or date.today())
         if finished and stages.keys() - finished:
             self._require_latest(run_id)
         for stage_no, (stage, build) in enumerate(stages.items(), start=1):
@@ -70,9 +75,20 @@ class Medallion:
         """The run's entries in the run log, one for each attempt at a stage."""
         return entries_of(self.lake.run_log, run_id)
 
-    def _stages(self, run_id: str) -> dict[str, Callable[[], list[Table]]]:
+    def load_bronze(self, run_date: date) -> list[Table]:
+        """The first stage alone: take in the source and the feeds, then archive what has expired by `run_date`."""
+        if self.config.incremental_bronze:
+            tables = ingest(self.source, self.lake, MASTER_DATA) + load_increment(self.source, self.lake)
+        else:
+            tables = ingest(self.source, self.lake)
+        tables += load_feeds(self.config.feeds, self.source, self.lake)
+        if self.config.retention_days is not None:
+            archive_activity(self.layers, self.lake, run_date, self.config.retention_days)
+        return tables
+
+    def _stages(self, run_id: str, run_date: date) -> dict[str, Callable[[], list[Table]]]:
         stages = {
-            "bronze": self._bronze,
+            "bronze": lambda: self.load_bronze(run_date),
             "silver": lambda: build_silver(self.layers, self.lake, run_id, self.config.quarantine_undecided),
             "gold": lambda: build_gold(self.layers, self.lake, run_id),
         }
@@ -80,41 +96,38 @@ class Medallion:
             stages["warehouse"] = lambda: load_warehouse(self.layers, self.config.open_warehouse(self.spark))
         return stages
 
-    def _bronze(self) -> list[Table]:
-        source = self.config.open_source(self.spark)
-        if self.config.incremental_bronze:
-            return ingest(source, self.lake, MASTER_DATA) + load_increment(source, self.lake)
-        return ingest(source, self.lake)
-
     def _require_latest(self, run_id: str) -> None:
-        (latest,) = self.lake.run_log.read().agg(F.max_by("run_id", "ended_at")).first()
+        (latest,) = stage_attempts(self.lake).agg(F.max_by("run_id", "started_at")).first()
         if latest != run_id:
             raise RunSuperseded(f"run {latest} has written since run {run_id}; start a new run")
 
     def _run_stage(
         self, build: Callable[[], list[Table]], run_id: str, attempt: int, stage_no: int, stage: str
     ) -> None:
-        started_at = datetime.now(UTC)
+        start = {
+            "run_id": run_id,
+            "environment": self.config.environment,
+            "attempt": attempt,
+            "stage_no": stage_no,
+            "stage": stage,
+            "started_at": datetime.now(UTC),
+        }
 
         def record(status: str, tables: list[Table] | None = None, error: str | None = None) -> None:
             entry = single_row(
                 self.spark,
-                run_id=run_id,
-                environment=self.config.environment,
-                attempt=attempt,
-                stage_no=stage_no,
-                stage=stage,
+                **start,
                 status=status,
                 tables_written=tables and len(tables),
                 rows_written=tables and stored_counts(tables).agg(F.sum("row_count")).scalar(),
                 rule_log_rows=entries_of(self.lake.rule_log, run_id).agg(F.count("*")).scalar(),
-                started_at=started_at,
                 ended_at=datetime.now(UTC),
                 error=error,
             )
             self.lake.run_log.append(entry)
             _logger.info("run %s: %s %s", run_id, stage, status)
 
+        self.lake.stage_starts.append(single_row(self.spark, **start))
         _logger.info("run %s: %s starts, attempt %d", run_id, stage, attempt)
         try:
             tables = build()
@@ -125,21 +138,6 @@ class Medallion:
         record(SUCCEEDED, tables)
 
 
-def run_history(lake: Lakehouse) -> DataFrame:
-    """One row per pipeline run, newest first: how far it got, its violations and its gold row counts."""
-    stages = lake.run_log.read()
-    runs = stages.groupBy("run_id", "environment").agg(
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        F.max("attempt").alias("attempts"),
-        F.max_by("stage", "ended_at").alias("last_stage"),
-        F.max_by("status", "ended_at").alias("status"),
-    )
-    issues = lake.rule_log.read().groupBy("run_id").agg(F.sum("issue_count").alias("issue_count"))
-    summaries = lake.run_summary.read().drop("logged_at")
-    return runs.join(issues, "run_id", "left").join(summaries, "run_id", "left").orderBy(F.desc("started_at"))
-
-
 def scratch_config(spark: SparkSession, source_dir: str | os.PathLike) -> PipelineConfig:
     """The packaged folder configuration, pointed at `source_dir` and a new scratch lakehouse."""
     variables = {

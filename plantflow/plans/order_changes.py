@@ -1,22 +1,26 @@
 """Jobs on the work order change feed: current state, history, and its effect on silver."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantflow.entities import INSPECTIONS, ORDER_CHANGES, PRODUCTION_CHAIN, RUNS, WORK_ORDERS, Entity
+from plantflow.jvm import create_file, path_exists, read_file
 from plantflow.layers import Data, Layers, open_layers
 from plantflow.operators.frames import union_all
 from plantflow.operators.history import validity_periods
 from plantflow.operators.joins import lookup_join
 from plantflow.operators.latest import latest_per_key
 from plantflow.operators.series import as_of_join
-from plantflow.operators.validation import flag, passes_row_rules
+from plantflow.operators.validation import flag
 from plantflow.plans.incremental import latest_versions
-from plantflow.plans.silver import clean_rows, judged, store_verdicts
+from plantflow.plans.silver import clean_rows, validate_table
 from plantflow.sources.base import FrameSource
 from plantflow.storage.lakehouse import Lakehouse, entries_of, new_run_id, write_log
-from plantflow.storage.merge import Buckets, merge_latest
+from plantflow.storage.merge import MergedTable
 from plantflow.storage.scratch import materialize
+from plantflow.storage.staging import Marks
 
 _CHANGE_ORDER = ("changed_at", "change_id")
 
@@ -28,41 +32,44 @@ class OrderBook:
     that arrives late therefore neither overwrites a newer state nor brings an order back.
     """
 
-    def __init__(self, lake: Lakehouse, buckets: int = 16):
-        self._buckets = Buckets("work_order_id", buckets)
-        self.table = lake.table(
+    def __init__(self, lake: Lakehouse):
+        self.table = MergedTable.of_latest(
+            lake,
             "workorders_current",
-            partition_by=[self._buckets.name],
-            schema=f"{ORDER_CHANGES.silver_schema}, dq_reason string, {self._buckets.name} int",
+            f"{ORDER_CHANGES.silver_schema}, dq_reason string",
+            ["work_order_id"],
+            _CHANGE_ORDER,
+            f"SELECT {', '.join(WORK_ORDERS.columns)}, change_id, dq_reason FROM {{rows}} WHERE NOT is_deleted",
         )
 
     def seed(self, orders: DataFrame) -> None:
         """Fill a new book with each order's last recorded row, which any change will supersede."""
-        if self.table.exists():
-            raise ValueError(f"{self.table.qualified_name} exists; seeding it would undo merged changes")
+        if self.table.batches.staging.applied.starting_with():
+            raise ValueError(f"{self.table.name} has rows already; seeding is for a new book")
         unchanged = {"change_id": F.lit(None), "changed_at": F.lit(None), "is_deleted": F.lit(False)}
         recorded = latest_versions(orders.select(*WORK_ORDERS.source_columns), WORK_ORDERS)
-        self.table.append(self._as_stored(recorded.withColumns(unchanged)))
+        self.merge(recorded.withColumns(unchanged), "seed")
 
     def merge(self, changes: DataFrame, batch_id: int | str) -> None:
         """Apply a batch of inserts, updates and deletes."""
-        merge_latest(self.table, self._as_stored(changes), batch_id, ["work_order_id"], _CHANGE_ORDER)
+        self.table.merge(flag(changes, WORK_ORDERS.rules), batch_id)
 
     def current(self) -> DataFrame:
         """The orders that exist, with their last `change_id` and their `dq_reason`."""
-        return self.table.read().where("NOT is_deleted").select(*WORK_ORDERS.columns, "change_id", "dq_reason")
+        return self.table.read()
+
 
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
-        return self._buckets.assign(flag(rows, WORK_ORDERS.rules).select(*ORDER_CHANGES.columns, "dq_reason"))
+def corrected_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Bronze orders in which each changed one has only its last state, and none if that is a deletion."""
+    last_changes = materialize(latest_per_key(changes, ["work_order_id"], _CHANGE_ORDER))
+    untouched = lookup_join(orders, last_changes.select("work_order_id"), ["work_order_id"], "left_anti")
+    columns = [*WORK_ORDERS.source_columns, "ingestion_ts"]
+    return untouched.select(columns).unionByName(last_changes.where("NOT is_deleted").select(columns))
 
 
 def with_changes_applied(layers: Layers) -> Layers:
-    """The production tables as they are once every changed order has only its last state."""
-    last_changes = materialize(latest_per_key(layers.raw(ORDER_CHANGES), ["work_order_id"], _CHANGE_ORDER))
-    changed_ids = last_changes.select("work_order_id")
-    untouched = lookup_join(layers.raw(WORK_ORDERS), changed_ids, ["work_order_id"], "left_anti")
-    columns = [*WORK_ORDERS.source_columns, "ingestion_ts"]
-    orders = untouched.select(columns).unionByName(last_changes.where("NOT is_deleted").select(columns))
+    """The production tables as they are with `corrected_orders`."""
+    orders = corrected_orders(layers.raw(WORK_ORDERS), layers.raw(ORDER_CHANGES))
     children = {entity: layers.bronze(entity) for entity in (RUNS, INSPECTIONS)}
     return Layers(FrameSource({WORK_ORDERS: orders, **children}))
 
@@ -86,14 +93,14 @@ def workorder_history(spark: SparkSession, data: Data, lake: Lakehouse | None =
 def runs_on_deleted_orders(spark: SparkSession, data: Data) -> DataFrame:
     """List the runs whose order stood deleted when their day began: output that nobody had asked for.
 
-    `deleted_on` is the last day before the run on which the feed changed the order.
+    No quality rule applies. `deleted_on` is the last day before the run on which the feed changed the order.
     """
     layers = open_layers(spark, data)
     changes = layers.raw(ORDER_CHANGES).selectExpr(
         "work_order_id", "date_add(to_date(changed_at), 1) AS in_force_from", *_CHANGE_ORDER, "is_deleted"
     )
     mornings = latest_per_key(changes, ["work_order_id", "in_force_from"], _CHANGE_ORDER).drop(*_CHANGE_ORDER)
-    runs = layers.typed(RUNS).where(passes_row_rules(RUNS.rules)).select(*RUNS.columns)
+    runs = layers.typed(RUNS).select(*RUNS.columns)
     return (
         as_of_join(runs, mornings, ["work_order_id"], "run_date", "in_force_from")
         .where("is_deleted")
@@ -109,16 +116,26 @@ def quarantine_replay(
     Repairing an order releases its runs and their inspections from quarantine; breaking or deleting
     one withdraws them. Where `lake` has no silver table yet, the unchanged source stands in for it.
     Rows are judged again from bronze, because an undecided row is in neither stored table.
+
+    A replay that stopped is taken up again under its id and compared with silver as it was before its
+    first try, so its list is complete.
     """
-    layers, lake, run_id = open_layers(spark, data), lake or Lakehouse.scratch(spark), new_run_id()
+    layers, lake = open_layers(spark, data), lake or Lakehouse.scratch(spark)
+    finished = Marks(spark, f"{lake.location}/replays")
+    start_file = f"{finished.folder}/{len(finished.starting_with())}.json"
+    if not path_exists(spark, start_file):
+        versions = {entity.name: lake.table(entity.silver_table).versions.latest() for entity in PRODUCTION_CHAIN}
+        create_file(spark, start_file, json.dumps([new_run_id(), versions]))
+    run_id, versions = json.loads(read_file(spark, start_file))
+
     corrected = with_changes_applied(layers)
     log = lake.table("dq_replay_log", partition_by=["run_id", "table_name"])
     for entity in PRODUCTION_CHAIN:
-        silver = lake.table(entity.silver_table)
-        before = silver.read() if silver.exists() else layers.silver(entity)
-        with judged(corrected, lake, entity) as flagged:
-            write_log(log, _movements(before, clean_rows(flagged, entity), entity), run_id, table_name=entity.name)
-            store_verdicts(flagged, lake, entity, quarantine_undecided)
+        version = versions[entity.name] and lake.table(entity.silver_table).versions.get(versions[entity.name])
+        before = lake.read_folder(version.folder, version.schema) if version else layers.silver(entity)
+        after = clean_rows(validate_table(corrected, lake, entity, quarantine_undecided), entity)
+        write_log(log, _movements(before, after, entity), run_id, table_name=entity.name)
+    finished.add(run_id)
     return entries_of(log, run_id).select("table_name", "record_id", "movement", "row_count")
 
 

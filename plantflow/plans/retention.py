@@ -1,17 +1,20 @@
-"""Retention: move the days of a bronze table that have expired into an archive."""
+"""Retention: move the expired rows of the bronze tables that silver reads into archives."""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflow.entities import INSPECTIONS, Entity
-from plantflow.layers import Data, open_layers
-from plantflow.operators.frames import stack_tables
+from plantflow.entities import INSPECTIONS, INVENTORY, PRODUCTION_CHAIN, Entity
+from plantflow.layers import Data, Layers, open_layers
+from plantflow.operators.frames import stack_tables, together
+from plantflow.operators.joins import lookup_join
+from plantflow.plans.incremental import loaded_table, store_load
 from plantflow.storage.lakehouse import Lakehouse, stamped
-from plantflow.storage.scratch import settle
+from plantflow.storage.scratch import materialize
+from plantflow.storage.tables import GONE, in_partitions, partition_values
 
-_PARTITION = ["load_id", "day"]
+_MOVE = "archive-"
 
 
 class ArchiveIncomplete(RuntimeError):
@@ -19,65 +22,98 @@ class ArchiveIncomplete(RuntimeError):
 
 
 class RetainedBronze:
-    """An event table's raw rows, split between a live table and an archive.
+    """An activity table's raw rows, split between its bronze table and an archive.
 
-    Both have a partition for each load and day. A copy that is repeated after a stop therefore
-    replaces itself, and rows that come late for an archived day go beside the earlier ones.
-
-    An archived partition is dropped from the live table, but its files are left to the owner of the
-    storage. The archive log lists the partitions whose files may go.
+    Every move has an archive partition of its own, so late rows go beside the earlier ones of their day.
+    A move uses up its number only once its copy is verified. An interrupted one is therefore replaced by the
+    next, and a verified one never is.
     """
 
     def __init__(self, lake: Lakehouse, entity: Entity):
-        schema = f"{entity.source_schema}, ingestion_ts timestamp, load_id string, day date"
-        self._day = F.to_date(entity.day)
-        self._log = lake.archive_log
-        self.live = lake.table(f"{entity.bronze_table}_live", _PARTITION, schema)
-        self.archive = lake.table(f"{entity.bronze_table}_archive", _PARTITION, schema)
-        # A catalog that was rebuilt from the folders has found the dropped partitions again.
-        if self._log.exists():
-            self._drop_archived()
-
-    def load(self, rows: DataFrame, load_id: str) -> None:
-        """Add bronze rows to the live table. Repeating a load replaces what it had written."""
-        self.live.replace_partitions(rows.withColumns({"load_id": F.lit(load_id), "day": self._day}))
-
-    def archive_expired(self, run_date: date, retention_days: int) -> None:
-        """Move the days before the retention period to the archive; undated rows never expire.
-
-        A partition leaves the live table only once the archive is known to hold as many rows of it.
-        """
-        is_expired = F.col("day") < run_date - timedelta(days=retention_days)
-        self.archive.replace_partitions(self.live.read().where(is_expired), shuffle=False)
+        self._lake = lake
+        self._entity = entity
+        self.live = loaded_table(lake, entity)
+        self.archive = lake.table(f"{entity.bronze_table}_archive", ["move_no"])
 
-        counts = [F.count_if(F.col("store") == store).alias(store) for store in ("live", "archive")]
-        copied = settle(self.read().where(is_expired).groupBy(_PARTITION).agg(*counts).where("live > 0"))
-        if short := copied.where("live != archive").first():
-            raise ArchiveIncomplete(f"{self.archive.name} has {short.archive} of the {short.live} rows of {short.day}")
+    def load_missing(self, snapshot: DataFrame) -> None:
+        """Add the rows of a full copy of the source that neither store holds yet, counting repeats.
 
-        entries = copied.select(F.lit(self.live.name).alias("table_name"), *_PARTITION, F.expr("live AS row_count"))
-        self._log.append(stamped(entries, "logged_at").coalesce(1))
-        self._drop_archived()
+        This is for a source without a usable watermark. It compares all rows, which `load_increment` need not.
+        """
+        rows, last_load = snapshot.drop("ingestion_ts"), 0
+        if self.live.exists():
+            self.live.finish_rewrite()
+            stored = self.read()
+            rows = materialize(rows.exceptAll(stored.select(rows.columns)))
+            last_load = stored.agg(F.max("load_no")).first()[0] or 0
+        store_load(self._lake, self._entity, rows, last_load + 1)
+
+    def archive_expired(self, run_date: date, retention_days: int, named_by: DataFrame | None = None) -> None:
+        """Move the rows from before the retention period, rewriting only the months that have any.
+
+        Undated rows never expire, and neither does a row whose id occurs in `named_by`. Rows leave the live
+        table only once the archive is known to hold as many of them.
+        """
+        self.live.finish_rewrite()
+        first_day, key = run_date - timedelta(days=retention_days), self._entity.key
+        old = self.live.read().where(F.col("age_month") < first_day)
+        rows = old.withColumn(GONE, self._entity.age_day(old) < first_day)
+        if named_by is not None:
+            named = named_by.select(F.col(key).alias("_id"), F.lit(True).alias("_is_named")).distinct()
+            marked = lookup_join(rows.withColumn("_id", self._entity.source_column(old, key)), named, ["_id"], "left")
+            rows = materialize(marked.withColumn(GONE, F.col(GONE) & F.isnull("_is_named")).drop(*named.columns))
+
+        move_no = self._verified_moves() + 1
+        if months := partition_values(rows.where(GONE), "age_month"):
+            touched = rows.where(in_partitions("age_month", months))
+            self.live.rewrite_partitions(touched, f"{_MOVE}{move_no}", lambda staged: self._copy(staged, move_no))
+        else:
+            self._copy(rows.limit(0), move_no)
 
     def read(self) -> DataFrame:
         """The rows of both tables, each with the `store` that holds it."""
-        return stack_tables({"live": self.live.read(), "archive": self.archive.read()}, "store")
+        live = self.live.read()
+        self.archive.register(live.withColumn("move_no", F.lit(0)).schema)
+        archived = self.archive.read().where(F.col("move_no") <= self._verified_moves()).drop("move_no")
+        return stack_tables({"live": live, "archive": archived}, "store")
+
+    def _verified_moves(self) -> int:
+        return len(self.live.staging.applied.starting_with(_MOVE))
+
+    def _copy(self, staged: DataFrame, move_no: int) -> None:
+        expired = staged.where(GONE).drop(GONE)
+        self.archive.replace_partition(expired, move_no=move_no)
+        copied = self.archive.read().where(F.col("move_no") == move_no)
+        expected, found = together(self._lake.spark, expired.count, copied.count)
+        if found != expected:
+            raise ArchiveIncomplete(f"{self.archive.name} has {found} of the {expected} expired rows")
+        days = copied.groupBy(self._entity.age_day(copied).alias("day")).agg(F.count("*").alias("row_count"))
+        self._lake.archive_log.replace_partition(stamped(days, "logged_at"), table_name=self.live.name, move_no=move_no)
+
+
+def archive_activity(layers: Layers, lake: Lakehouse, run_date: date, retention_days: int) -> None:
+    """Archive the expired rows of all four activity tables of `lake`, whose bronze `layers` reads.
+
+    Children go first, and a parent that a live child still names stays, so that silver does not
+    quarantine the child for lack of it.
+    """
+
+    def archive_chain() -> None:
+        children = None
+        for entity in reversed(PRODUCTION_CHAIN):
+            named_by = children and layers.raw(children)
+            RetainedBronze(lake, entity).archive_expired(run_date, retention_days, named_by)
+            children = entity
 
-    def _drop_archived(self) -> None:
-        archived = self._log.read().where(F.col("table_name") == self.live.name).select(_PARTITION)
-        self.live.drop_partitions({tuple(partition) for partition in archived.collect()})
+    together(lake.spark, archive_chain, lambda: RetainedBronze(lake, INVENTORY).archive_expired(run_date, retention_days))
 
 
 def bronze_retention_archive(
-    spark: SparkSession,
-    data: Data,
-    lake: Lakehouse | None = None,
-    run_date: date = date(2024, 4, 1),
-    retention_days: int = 90,
+    spark: SparkSession, data: Data, lake: Lakehouse | None = None, *, run_date: date, retention_days: int = 90
 ) -> DataFrame:
-    """Store the inspections by day, archive those that have expired, and tally both stores by day."""
+    """Store the inspections that are new, archive those that have expired, and tally both stores by day."""
     bronze = RetainedBronze(lake or Lakehouse.scratch(spark), INSPECTIONS)
-    bronze.load(open_layers(spark, data).raw(INSPECTIONS), "snapshot")
+    bronze.load_missing(open_layers(spark, data).raw(INSPECTIONS))
     bronze.archive_expired(run_date, retention_days)
     days = bronze.read().groupBy("store", "inspection_date")
     return days.agg(F.count("*").alias("row_count"), F.zeroifnull(F.sum("defect_count")).alias("defect_sum"))

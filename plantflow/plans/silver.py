@@ -1,19 +1,15 @@
 """Silver: typed rows that pass the rules, a quarantine for those that do not, and the rule log."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantflow.entities import ACTIVITY, INSPECTIONS, INVENTORY, MASTER_DATA, RUNS, SOURCE_TABLES, WORK_ORDERS, Entity
 from plantflow.layers import Data, Layers, StoredLayers, open_layers
-from plantflow.operators.frames import cached, in_parallel, stack_tables, together, union_all
-from plantflow.operators.joins import fits_broadcast
+from plantflow.operators.frames import in_parallel, stack_tables, union_all
 from plantflow.operators.validation import CLEAN, QUARANTINED, UNDECIDED, count_violations, flag, has_status
-from plantflow.storage.lakehouse import Lakehouse, entries_of, new_run_id, stamped, write_log
-from plantflow.storage.scratch import settle
+from plantflow.storage.lakehouse import Lakehouse, entries_of, new_run_id, stamped
 from plantflow.storage.tables import Table, overwrite_all, stored_counts
 
 # The tables of a wave are built at the same time, and every parent is in an earlier wave.
@@ -28,63 +24,40 @@ def build_silver(layers: Layers, lake: Lakehouse, run_id: str, quarantine_undeci
     `quarantine_undecided` is set.
     """
 
-    def build(entity: Entity) -> None:
-        if entity.rules:
-            validate_table(layers, lake, entity, run_id, quarantine_undecided)
-        else:
+    def build(entity: Entity, logged_at: datetime) -> None:
+        if not entity.rules:
             store_clean(layers, lake, entity)
+            return
+        counts = count_violations(validate_table(layers, lake, entity, quarantine_undecided), entity.rules)
+        entries = counts.withColumn("logged_at", F.lit(logged_at))
+        lake.rule_log.replace_partition(entries, run_id=run_id, table_name=entity.silver_table)
 
     for wave in _WAVES:
-        in_parallel(lake.spark, build, wave)
+        in_parallel(lake.spark, lambda timed: build(*timed), _log_times(wave).items())
     quarantines = [entity.quarantine_table for entity in SOURCE_TABLES if entity.rules]
     return [lake.table(name) for name in [entity.silver_table for entity in SOURCE_TABLES] + quarantines]
 
 
-def validate_table(
-    layers: Layers, lake: Lakehouse, entity: Entity, run_id: str, quarantine_undecided: bool = False
-) -> None:
-    """Replace one entity's silver and quarantine tables and, once they are stored, log its rule counts."""
-    with judged(layers, lake, entity) as flagged:
-        counts, _ = together(
-            lake.spark,
-            lambda: settle(count_violations(flagged, entity.rules)),
-            lambda: store_verdicts(flagged, lake, entity, quarantine_undecided),
-        )
-    write_log(lake.rule_log, counts.coalesce(1), run_id, table_name=entity.silver_table)
+def validate_table(layers: Layers, lake: Lakehouse, entity: Entity, quarantine_undecided: bool = False) -> DataFrame:
+    """Replace one entity's silver and quarantine tables, and return all its rows with their rule flags.
 
-
-@contextmanager
-def judged(layers: Layers, lake: Lakehouse, entity: Entity) -> Iterator[DataFrame]:
-    """The entity's bronze rows with their verdicts, given the parents stored in `lake`.
-
-    Verdicts that take a shuffle are cached for the block, so it runs once however many results are
-    drawn from them. Those that take only a scan and a broadcast are cheaper to find again.
+    Bronze is read once, judged against the parents stored in `lake`, and written once with a folder for
+    each verdict. The two tables then point to their folders, so they and the flags always agree.
     """
-    parents = {rule.parent: StoredLayers(lake).parent(rule.parent) for rule in entity.parent_rules}
-    flagged = flag(_silver_columns(layers.typed(entity), entity), entity.rules, parents.get)
-    if all(fits_broadcast(parents[rule.parent].select(rule.column)) for rule in entity.parent_rules):
-        yield flagged
-    else:
-        with cached(flagged):
-            flagged.count()
-            yield flagged
-
-
-def store_verdicts(flagged: DataFrame, lake: Lakehouse, entity: Entity, quarantine_undecided: bool = False) -> None:
-    """Replace the entity's silver and quarantine tables with their shares of the flagged rows."""
-    overwrite_all(
-        lake,
-        {
-            entity.silver_table: clean_rows(flagged, entity),
-            entity.quarantine_table: quarantine_rows(flagged, entity, *_rejected(quarantine_undecided)),
-        },
-    )
+    flagged = flag(_silver_columns(layers.typed(entity), entity), entity.rules, StoredLayers(lake).parent)
+    if quarantine_undecided:
+        flagged = flagged.replace(UNDECIDED, QUARANTINED, "dq_status")
+    silver, quarantine = lake.table(entity.silver_table), lake.table(entity.quarantine_table)
+    folder = silver.write_unpublished(stamped(flagged, "quarantined_at"), ["dq_status"])
+    quarantine.publish(f"{folder}/dq_status={QUARANTINED}", quarantine_rows(flagged, entity, QUARANTINED).schema)
+    silver.publish(f"{folder}/dq_status={CLEAN}", clean_rows(flagged, entity).schema)
+    return lake.read_folder(folder, flagged.schema)
 
 
 def store_clean(layers: Layers, lake: Lakehouse, *entities: Entity) -> list[Table]:
     """Replace only the silver tables of the entities."""
     return overwrite_all(
-        lake, {entity.silver_table: _silver_columns(layers.cleaned(entity), entity) for entity in entities}
+        {lake.table(entity.silver_table): _silver_columns(layers.cleaned(entity), entity) for entity in entities}
     )
 
 
@@ -124,9 +97,8 @@ def dq_issues_log(spark: SparkSession, data: Data, lake: Lakehouse | None = None
     """Count the violations of every rule without touching silver, and log them as a new run."""
     layers, lake, run_id = open_layers(spark, data), lake or Lakehouse.scratch(spark), new_run_id()
     entries = {}
-    for entity in ACTIVITY:
-        # One query writes all entries, so each table gets a time of its own to keep them in order.
-        origin = {"run_id": F.lit(run_id), "logged_at": F.lit(datetime.now(UTC))}
+    for entity, logged_at in _log_times(ACTIVITY).items():
+        origin = {"run_id": F.lit(run_id), "logged_at": F.lit(logged_at)}
         entries[entity.silver_table] = count_violations(layers.flagged(entity), entity.rules).withColumns(origin)
     lake.rule_log.append(stack_tables(entries))
     return entries_of(lake.rule_log, run_id).select("table_name", "rule_name", "issue_count")
@@ -204,6 +176,12 @@ def _quarantine_table(
     return table.overwrite(rejected).select(*entity.columns, "dq_reason")
 
 
+def _log_times(entities: tuple[Entity, ...]) -> dict[Entity, datetime]:
+    """A time of its own for each table that is checked now, which keeps their log entries in order."""
+    now = datetime.now(UTC)
+    return {entity: now + timedelta(microseconds=place) for place, entity in enumerate(entities)}
+
+
 def _rejected(quarantine_undecided: bool) -> tuple[str, ...]:
     return (QUARANTINED, UNDECIDED) if quarantine_undecided else (QUARANTINED,)
 

@@ -29,13 +29,14 @@ from plantflow.operators.frames import in_parallel, stack_tables
 from plantflow.operators.joins import broadcast_if_tiny
 from plantflow.operators.ordering import number_rows
 from plantflow.operators.validation import passes_row_rules
+from plantflow.sources.base import FrameSource
 from plantflow.storage.lakehouse import Lakehouse
-from plantflow.storage.tables import overwrite_all
 
 _PARENTS = {WORK_ORDERS: (PRODUCTS, PLANTS), RUNS: (WORK_ORDERS,), INSPECTIONS: (RUNS,), INVENTORY: (PRODUCTS, PLANTS)}
 
-# The id after which an empty table starts.
+# The id after which an empty table starts, and the rows that it gets unless a number is asked for.
 _ID_BASES = {WORK_ORDERS: 1000, RUNS: 5000, INSPECTIONS: 9000, INVENTORY: 7000}
+_FIRST_ROWS = {WORK_ORDERS: 1200, RUNS: 1800, INSPECTIONS: 2500, INVENTORY: 1200}
 
 # The usual values of each quantity, and what a faulty row has instead: a null or a negative value.
 _USUAL_VALUES = {
@@ -128,14 +129,26 @@ class ActivityGenerator:
 
 
 def synthetic_activity(
-    spark: SparkSession, data: Data, lake: Lakehouse | None = None, growth: float = 0.1, seed: int = 0
+    spark: SparkSession,
+    data: Data,
+    lake: Lakehouse | None = None,
+    growth: float = 0.1,
+    seed: int = 0,
+    orders: int = -1,
+    runs: int = -1,
+    inspections: int = -1,
+    readings: int = -1,
 ) -> DataFrame:
-    """Store `growth` times as many made-up rows as each activity table has, and report on them.
+    """Append made-up rows to the four `synthetic_` tables, and report on the new ones.
 
-    The rows go to `synthetic_` tables. Their ids follow the source's highest and their days end
-    with its last, so they can be appended to it without a collision.
+    A table gets as many rows as `orders`, `runs`, `inspections` or `readings` says. Where that is negative, it
+    gets `growth` times the rows that there are, or a first stock of them if there are none. New ids follow
+    the highest in the source and in earlier calls, and parents are drawn from both.
     """
-    layers, lake = open_layers(spark, data), lake or Lakehouse.scratch(spark)
+    source, lake = open_layers(spark, data), lake or Lakehouse.scratch(spark)
+    tables = {entity: lake.table(f"synthetic_{entity.name}", schema=entity.source_schema) for entity in ACTIVITY}
+    so_far = {entity: source.raw(entity).select(*entity.source_columns).union(tables[entity].read()) for entity in tables}
+    layers = Layers(FrameSource(so_far | {entity: source.bronze(entity) for entity in (PLANTS, PRODUCTS)}))
     extents = {
         entity.name: layers.raw(entity).selectExpr(
             "count(*) AS size", f"nvl(max({entity.key}), {base}) AS last_id", "to_date(max(recorded_at)) AS last_day"
@@ -145,20 +158,22 @@ def synthetic_activity(
     found = {row.table_name: row for row in stack_tables(extents).collect()}
     last_day = max((row.last_day for row in found.values() if row.last_day), default=date.today())
     new_ids = {}
-    for entity in ACTIVITY:
-        first_id = found[entity.name].last_id + 1
-        new_ids[entity] = range(first_id, first_id + ceil(growth * found[entity.name].size))
+    for entity, count in zip(ACTIVITY, (orders, runs, inspections, readings)):
+        size, first_id = found[entity.name].size, found[entity.name].last_id + 1
+        if count < 0:
+            count = ceil(growth * size) if size else _FIRST_ROWS[entity]
+        new_ids[entity] = range(first_id, first_id + count)
 
     made = ActivityGenerator(last_day, seed=seed).generate(spark, layers, new_ids)
-    tables = overwrite_all(lake, {f"synthetic_{entity.name}": rows for entity, rows in made.items()})
+    in_parallel(spark, lambda entity: tables[entity].append(made[entity]), tables)
     return stack_tables(
         {
-            table.name: table.read().agg(
+            table.name: table.read().where(F.col(entity.key) >= new_ids[entity].start).agg(
                 F.count("*").alias("row_count"),
                 F.min(entity.key).alias("first_id"),
                 F.max(entity.key).alias("last_id"),
                 F.count_if(~passes_row_rules(entity.rules)).alias("faulty_rows"),
             )
-            for entity, table in zip(made, tables)
+            for entity, table in tables.items()
         }
     )

@@ -1,4 +1,7 @@
-"""The warehouse: a star schema over silver and gold, and the view that business users query."""
+"""The warehouse: a star schema over silver and gold, and the view that business users query.
+
+The facts are partitioned by `date`, and a date filter on the view reaches those partitions.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,25 +9,24 @@ from pyspark.sql import functions as F
 from plantflow.entities import PLANTS, PRODUCTS, Entity
 from plantflow.functions.text import clip
 from plantflow.layers import Data, Layers, StoredLayers, open_layers
-from plantflow.measures import DAILY_GRAIN, OUTPUT_AMOUNTS, PLANT_PRODUCT
+from plantflow.measures import DAILY_GRAIN, OUTPUT_AMOUNTS, PLANT_PRODUCT, SCRAP_RATE
 from plantflow.operators.frames import row_counts, together, union_all
-from plantflow.plans.gold import GOLD_TABLES, PRODUCTION, QUALITY, STOCK, gold_days, read_gold, store_gold
+from plantflow.plans.gold import BY_DATE, GOLD_TABLES, PRODUCTION, QUALITY, STOCK, gold_days, read_gold, store_gold
 from plantflow.plans.silver import store_clean
 from plantflow.storage.lakehouse import Lakehouse
-from plantflow.storage.tables import Database, Table, overwrite_all
+from plantflow.storage.tables import Database, Table, in_partitions, overwrite_all
 
 KPI_VIEW = "vw_production_kpi_daily"
 TEXT_LENGTH = 100
 
 # The date dimension holds every fact date exactly once, so year and month need no join to it.
-_KPI_QUERY = """
+_KPI_QUERY = f"""
 SELECT date, year(date) AS year, month(date) AS month,
        plant_id, plant_name, product_id, product_name, category,
-       total_actual_qty, total_scrap_qty,
-       if(total_actual_qty = 0, 0D, try_divide(total_scrap_qty, total_actual_qty)) AS scrap_rate
-FROM {fact_production_daily}
-LEFT JOIN {dim_plant} USING (plant_id)
-LEFT JOIN {dim_product} USING (product_id)
+       total_actual_qty, total_scrap_qty, {SCRAP_RATE} AS scrap_rate
+FROM {{fact_production_daily}}
+LEFT JOIN {{dim_plant}} USING (plant_id)
+LEFT JOIN {{dim_product}} USING (product_id)
 """
 _KPI_INPUTS = ("fact_production_daily", "dim_plant", "dim_product")
 
@@ -58,7 +60,7 @@ STAR_TABLES = {
 
 def load_warehouse(layers: Layers, warehouse: Database) -> list[Table]:
     """Replace the dimensions, the facts and the reporting view over them."""
-    tables = overwrite_all(warehouse, {name: derive(layers) for name, derive in STAR_TABLES.items()})
+    tables = overwrite_all({_table(warehouse, name): derive(layers) for name, derive in STAR_TABLES.items()})
     _publish_kpi_view(warehouse)
     return tables
 
@@ -72,7 +74,8 @@ def stored_star_inputs(spark: SparkSession, data: Data) -> StoredLayers:
     if isinstance(layers, StoredLayers):
         return layers
     lake = Lakehouse.scratch(spark)
-    together(spark, lambda: store_gold(layers, lake), lambda: store_clean(layers, lake, PLANTS, PRODUCTS))
+    # These are only ever read whole, so they need no partitions.
+    together(spark, lambda: store_gold(layers, lake, ()), lambda: store_clean(layers, lake, PLANTS, PRODUCTS))
     return StoredLayers(lake)
 
 
@@ -119,23 +122,30 @@ def fact_inventory_snapshot(spark: SparkSession, data: Data, warehouse: Database
 def production_kpi_daily(spark: SparkSession, data: Data, warehouse: Database | None = None) -> DataFrame:
     """Publish and return the view of daily output, scrap and scrap rate, with the tables it needs."""
     layers, warehouse = open_layers(spark, data), warehouse or Database.scratch(spark)
-    overwrite_all(warehouse, {name: STAR_TABLES[name](layers) for name in _KPI_INPUTS})
+    overwrite_all({_table(warehouse, name): STAR_TABLES[name](layers) for name in _KPI_INPUTS})
     return _publish_kpi_view(warehouse)
 
 
 def production_kpi_latest(spark: SparkSession, data: Data, rows: int = 10) -> DataFrame:
     """The newest rows of the reporting view, in a repeatable order, as a quick look after a load."""
     layers = open_layers(spark, data)
+    # Every day in gold has at least one row in the view, so no older day can be needed.
+    newest = gold_days(layers, PRODUCTION).distinct().orderBy(F.desc_nulls_last("date")).take(rows)
     view = spark.sql(_KPI_QUERY, **{name: STAR_TABLES[name](layers) for name in _KPI_INPUTS})
+    view = view.where(in_partitions("date", [day for (day,) in newest]))
     tie_breaks = (*PLANT_PRODUCT, "plant_name", "product_name", "category", *OUTPUT_AMOUNTS)
     return view.orderBy(F.desc_nulls_last("date"), *map(F.asc_nulls_last, tie_breaks)).limit(rows)
 
 
+def _table(warehouse: Database, name: str) -> Table:
+    return warehouse.table(name, BY_DATE if name.startswith("fact_") else ())
+
+
 def _publish_kpi_view(warehouse: Database) -> DataFrame:
     tables = {name: warehouse.table(name).qualified_name for name in _KPI_INPUTS}
     return warehouse.replace_view(KPI_VIEW, _KPI_QUERY.format(**tables))
 
 
 def _star_table(spark: SparkSession, data: Data, warehouse: Database | None, name: str) -> DataFrame:
-    table = (warehouse or Database.scratch(spark)).table(name)
+    table = _table(warehouse or Database.scratch(spark), name)
     return table.overwrite(STAR_TABLES[name](open_layers(spark, data)))

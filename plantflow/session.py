@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Keeps a small write with many partitions spread over the cores, as creating files is most of its work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Joins whose measured partitions fit in memory use a hash table instead of two sorts.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Above 2000 partitions Spark averages block sizes, which would hide skew from adaptive execution.

@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Protocol
+from datetime import datetime
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame
 
 from plantflow.entities import Entity
+from plantflow.functions.literals import sql_literal
 
 
 class Source(Protocol):
@@ -14,6 +16,12 @@ class Source(Protocol):
         """All rows of one operational table, as the source holds them."""
 
 
+@runtime_checkable
+class DividedSource(Protocol):
+    def read_divided_for(self, entity: Entity, watermark: datetime) -> DataFrame:
+        """All rows of a table, divided so that those recorded after `watermark` are spread evenly."""
+
+
 @dataclass(frozen=True)
 class FrameSource:
     """Tables given as DataFrames. Those not given come from `fallback`."""
@@ -27,3 +35,11 @@ class FrameSource:
         if self.fallback is None:
             raise KeyError(f"no rows were given for {entity.name}")
         return self.fallback.read(entity)
+
+
+def recorded_after(source: Source, entity: Entity, watermark: datetime | None) -> DataFrame:
+    """The rows whose `recorded_at` lies above `watermark`, all if there is none. The filter is pushed down."""
+    if watermark is None:
+        return source.read(entity)
+    rows = source.read_divided_for(entity, watermark) if isinstance(source, DividedSource) else source.read(entity)
+    return rows.where(f"recorded_at > {sql_literal(watermark)}")

@@ -14,6 +14,7 @@ class LogNames:
     """What the operational logs are called."""
 
     run_log: str = "ops_run_log"
+    stage_starts: str = "ops_stage_starts"
     rule_log: str = "dq_issues_log"
     run_summary: str = "pipeline_run_summary"
     watermarks: str = "ops_watermark"
@@ -39,6 +40,10 @@ class Lakehouse(Database):
             "status string, tables_written int, rows_written bigint, rule_log_rows bigint, "
             "started_at timestamp, ended_at timestamp, error string",
         )
+        self.stage_starts = self.table(
+            log_names.stage_starts,
+            schema="run_id string, environment string, attempt int, stage_no int, stage string, started_at timestamp",
+        )
         self.rule_log = self.table(
             log_names.rule_log,
             partition_by=["run_id", "table_name"],
@@ -64,7 +69,8 @@ class Lakehouse(Database):
         )
         self.archive_log = self.table(
             log_names.archive_log,
-            schema="table_name string, load_id string, day date, row_count bigint, logged_at timestamp",
+            partition_by=["table_name", "move_no"],
+            schema="table_name string, move_no int, day date, row_count bigint, logged_at timestamp",
         )
 
 

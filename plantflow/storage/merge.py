@@ -1,122 +1,80 @@
-"""Merge batches into keyed tables, rewriting only the partitions that a batch touches.
+"""Keyed tables in which merging a batch costs what the batch costs.
 
-Plain file tables have no transaction log, and a stop in the middle of a rewrite could lose a
-partition or apply a batch twice. So the merged partitions are first written to a staging folder
-and marked with the batch id, and the id is marked again once they are in the table. Every merge
-begins by publishing what an interrupted one left staged. A table takes one merge at a time.
+Each batch is reduced to one row per key and stored as a partition of its own. A catalog view under the
+table's name resolves these to one row per key, and `compact` folds them together whenever that is wanted.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from urllib.parse import quote
+from collections.abc import Sequence
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from plantflow.jvm import create_marker, matching_names, path_exists
-from plantflow.operators.frames import cached
-from plantflow.operators.latest import latest_per_key
-from plantflow.operators.sums import sum_by
-from plantflow.storage.tables import Table, in_partitions, partition_values
+from plantflow.storage.tables import Database, in_partitions, partition_values
 
-_IDS_PER_STRIPE = 1024
+_COMPACTED = "compacted"
 
 
-@dataclass(frozen=True)
-class Buckets:
-    """A partitioning by id for tables whose key has no date.
+class MergedTable:
+    """The view `name` over the stored table `<name>_batches`.
 
-    Stripes of consecutive ids are dealt over `count` buckets, so changes to recent ids touch few of
-    them. The count is fixed for a table's life. It is part of the partition column's name, so that
-    opening the table with another count fails instead of misplacing keys.
+    `reduce` is a query that turns the rows of `{rows}` into one per key, and gives the same result in one step
+    as in several. `present` is the query that makes the view's rows from the reduced `{rows}`.
     """
 
-    id_column: str
-    count: int
-
-    @property
-    def name(self) -> str:
-        return f"bucket_of_{self.count}"
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        bucket = F.expr(f"int(pmod({self.id_column} div {_IDS_PER_STRIPE}, {self.count}))")
-        return rows.withColumn(self.name, bucket)
-
-
-def merge_batch(
-    table: Table,
-    batch: DataFrame,
-    batch_id: int | str,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-    deleted: str | None = None,
-) -> None:
-    """Replace the partitions that `batch` touches with `combine(their stored rows, batch)`.
-
-    The table has a declared schema and one partition column, which `batch` has too. A batch whose
-    id has been merged before is skipped. `deleted` names a boolean column in which `combine` marks
-    the rows that are to leave the table.
-    """
-    (column,) = table.partition_by
-    mark = f"_batch_{quote(str(batch_id), safe='')}"
-    _publish_staged(table, deleted)
-    if path_exists(table.spark, f"{_applied(table)}/{mark}"):
-        return
-
-    with cached(batch):
-        stored = table.read().where(in_partitions(column, partition_values(batch, column)))
-        combine(stored, batch).write.mode("overwrite").parquet(_staging(table))
-    create_marker(table.spark, f"{_staging(table)}/{mark}")
-    _publish_staged(table, deleted)
-
-
-def merge_latest(
-    table: Table, batch: DataFrame, batch_id: int | str, keys: Sequence[str], order: Sequence[str]
-) -> None:
-    """Keep each key's greatest row by `order`, so that late and repeated rows change nothing."""
-    merge_batch(
-        table,
-        latest_per_key(batch, keys, order),
-        batch_id,
-        lambda stored, arrived: latest_per_key(stored.unionByName(arrived), keys, order),
-    )
-
-
-def merge_sums(
-    table: Table, batch: DataFrame, batch_id: int | str, keys: Sequence[str], derived: Mapping[str, Column]
-) -> None:
-    """Add the batch's amounts to those stored under the same keys; null is a key like any other.
-
-    `derived` are the columns that are computed from the new sums, such as rates.
-    """
-
-    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return sum_by(arrived.union(stored.select(arrived.columns)), keys).withColumns(dict(derived))
-
-    merge_batch(table, batch, batch_id, combine)
-
-
-def _publish_staged(table: Table, deleted: str | None) -> None:
-    """Write the staged partitions to the table, if they are complete and have not got there yet."""
-    spark = table.spark
-    for mark in matching_names(spark, f"{_staging(table)}/_batch_*"):
-        if not path_exists(spark, f"{_applied(table)}/{mark}"):
-            schema = f"{table.schema}, {deleted} boolean" if deleted else table.schema
-            _replace(table, spark.read.schema(schema).parquet(_staging(table)), deleted)
-            create_marker(spark, f"{_applied(table)}/{mark}")
-
-
-def _replace(table: Table, staged: DataFrame, deleted: str | None) -> None:
-    (column,) = table.partition_by
-    table.replace_partitions(staged.where(f"NOT {deleted}") if deleted else staged)
-    if deleted:
-        emptied = staged.groupBy(column).agg(F.every(deleted).alias(deleted)).where(deleted)
-        for value in partition_values(emptied, column):
-            table.replace_partition(staged.limit(0), **{column: value})
-
-
-def _staging(table: Table) -> str:
-    return f"{table.database.location}/merges/{table.name}/staged"
-
-
-def _applied(table: Table) -> str:
-    return f"{table.database.location}/merges/{table.name}/applied"
+    def __init__(self, database: Database, name: str, schema: str, reduce: str, present: str):
+        self.name = name
+        self.batches = database.table(f"{name}_batches", ["batch"], f"{schema}, batch string")
+        self._reduce = reduce
+        self._present = present
+
+    @classmethod
+    def of_latest(
+        cls, database: Database, name: str, schema: str, keys: Sequence[str], order: Sequence[str], present: str
+    ) -> Self:
+        """Keeps each key's greatest row by `order`, so that late and repeated rows change nothing."""
+        columns, grouping = StructType.fromDDL(schema).names, ", ".join(keys)
+        ranked = ", ".join([*order, *(column for column in columns if column not in (*keys, *order))])
+        chosen = ", ".join(column if column in keys else f"winner.{column}" for column in columns)
+        winners = f"SELECT {grouping}, max(struct({ranked})) AS winner FROM {{rows}} GROUP BY {grouping}"
+        return cls(database, name, schema, f"SELECT {chosen} FROM ({winners})", present)
+
+    @classmethod
+    def of_sums(cls, database: Database, name: str, schema: str, keys: Sequence[str], present: str) -> Self:
+        """Adds up the other columns per key; null is a key like any other."""
+        columns = StructType.fromDDL(schema).names
+        sums = ", ".join(column if column in keys else f"sum({column}) AS {column}" for column in columns)
+        return cls(database, name, schema, f"SELECT {sums} FROM {{rows}} GROUP BY {', '.join(keys)}", present)
+
+    def merge(self, batch: DataFrame, batch_id: int | str) -> None:
+        """Add a batch, unless one of this id has been added before. No stored row is read or rewritten."""
+        partition, merged = f"batch-{batch_id}", self.batches.staging.applied
+        if partition not in merged:
+            self.batches.replace_partition(self._reduced(batch), batch=partition)
+            merged.add(partition)
+        self._publish_view()
+
+    def read(self) -> DataFrame:
+        """The rows of the view."""
+        self.batches.refresh()
+        return self._publish_view()
+
+    def compact(self) -> None:
+        """Fold the merged batches into one partition, which makes reading cheaper and changes no row.
+
+        A batch that was interrupted stays apart, so that its retry can still replace it.
+        """
+        stored = self.batches.read()
+        whole = {_COMPACTED, *self.batches.staging.applied.starting_with()}
+        is_interrupted = in_partitions("batch", [name for name in partition_values(stored, "batch") if name not in whole])
+        folded = self._reduced(stored.where(~is_interrupted)).withColumn("batch", F.lit(_COMPACTED))
+        self.batches.overwrite(folded.unionByName(stored.where(is_interrupted)))
+
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        return rows.sparkSession.sql(self._reduce, rows=rows)
+
+    def _publish_view(self) -> DataFrame:
+        self.batches.register()
+        reduced = self._reduce.format(rows=self.batches.qualified_name)
+        return self.batches.database.replace_view(self.name, self._present.format(rows=f"({reduced})"))

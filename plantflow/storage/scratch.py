@@ -2,16 +2,18 @@
 
 Everything here gets a folder of its own and nothing is deleted, because a lazy DataFrame may
 still read it. Let the storage's expiry policy clear the shared folder.
+
+Only a local master may do without the setting. It then uses `$PLANTFLOW_LOCAL_SCRATCH`, or else the
+session's warehouse folder.
 """
 
-import tempfile
+import os
 import uuid
 
-import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 
 _SETTING = "spark.checkpoint.dir"
-_MAX_HELD_ROWS = 10_000
+LOCAL_SCRATCH_VARIABLE = "PLANTFLOW_LOCAL_SCRATCH"
 
 
 def unique_name(label: str) -> str:
@@ -36,19 +38,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def settle(summary: DataFrame) -> DataFrame:
-    """Compute a result that is usually tiny, such as the parameters of a fit, and cut its lineage.
-
-    Up to 10,000 rows are held in the plan, which spares a trip to storage. More are materialized.
-    Either way the optimizer knows the true size.
-    """
-    rows = summary.take(_MAX_HELD_ROWS + 1)
-    if not 0 < len(rows) <= _MAX_HELD_ROWS:
-        return materialize(summary)
-    held = pyarrow.Table.from_pylist([row.asDict() for row in rows])
-    return summary.sparkSession.createDataFrame(held, summary.schema)
-
-
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
@@ -56,5 +45,4 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="plantflow-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_SCRATCH_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")

@@ -1,50 +1,50 @@
-"""Named tables in the Spark catalog, each stored in a folder under its database's location.
+"""Named tables in the Spark catalog, each stored in folders under its database's location.
 
-The folders hold the whole state. A catalog that does not know a table, as after a restart without
-a metastore, has it registered again from its folder on first use.
+The folders hold the whole state. A catalog that does not know a table or its newest version, as after a
+restart without a metastore, has it registered again on first use.
 """
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from threading import Lock
+from threading import RLock
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plantflow.functions.literals import SqlValue, sql_literal
-from plantflow.jvm import absolute_path, create_folder, matching_names, path_exists, scanned_bytes
+from plantflow.functions.literals import SqlValue, sql_literal, sql_name
+from plantflow.jvm import absolute_path, create_folder, matching_names, path_exists
 from plantflow.operators.frames import in_parallel, row_counts
 from plantflow.storage.scratch import scratch_folder, unique_name
+from plantflow.storage.staging import Staging
+from plantflow.storage.versions import Version, Versions
 
-_SMALL_WRITE_BYTES = 32 * 2**20
-_SMALL_WRITE_TASKS = 8
+# The optional columns by which the rows of a rewrite say that they leave the table, and which file they go to.
+GONE = "_gone"
+FILE_NUMBER = "_file_number"
 
+_VERSION_PROPERTY = "'plantflow.version'"
 
-class Database:
-    """A catalog namespace, created if it is missing.
 
-    Its tables are external, so dropping a table or a partition leaves the files to their owner.
-    Only a scratch database, which one run makes for itself, has managed tables.
-    """
+class Database:
+    """A catalog namespace, created if it is missing. Its tables are external, so dropping one leaves its files."""
 
     def __init__(self, spark: SparkSession, name: str, location: str, table_format: str = "parquet"):
         self.spark = spark
         self.name = name
         self.location = absolute_path(spark, location)
         self.table_format = table_format
-        self.managed = False
+        self.catalog_locks: dict[str, RLock] = defaultdict(RLock)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_literal(self.location)}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
         """An empty database in shared scratch space, for a job that is given no destination."""
         label = cls.__name__.lower()
-        database = cls(spark, unique_name(f"scratch_{label}"), scratch_folder(spark, label))
-        database.managed = True
-        return database
+        return cls(spark, unique_name(f"scratch_{label}"), scratch_folder(spark, label))
 
     def table(self, name: str, partition_by: Sequence[str] = (), schema: str | None = None) -> "Table":
         """A handle on a table, which need not exist yet."""
@@ -55,6 +55,10 @@ class Database:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name}.{name} AS {query}")
         return self.spark.table(f"{self.name}.{name}")
 
+    def read_folder(self, folder: str, schema: StructType | str) -> DataFrame:
+        """The rows in a folder under this database's location, whether or not a table points to it."""
+        return self.spark.read.format(self.table_format).schema(schema).load(f"{self.location}/{folder}")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -67,7 +71,7 @@ class Table:
     name: str
     partition_by: tuple[str, ...] = ()
     schema: str | None = None
-    _turn: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
+    _turn: RLock = field(default_factory=RLock, init=False, repr=False, compare=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -78,16 +82,20 @@ class Table:
         return f"{self.database.name}.{self.name}"
 
     @property
-    def path(self) -> str:
-        return f"{self.database.location}/{self.name}"
+    def versions(self) -> Versions:
+        return Versions(self.spark, self.database.location, self.name)
+
+    @property
+    def staging(self) -> Staging:
+        return Staging(self.spark, f"{self.database.location}/merges/{self.name}")
 
     def exists(self) -> bool:
-        """Whether the catalog knows the table or its folder is there."""
-        return self._is_registered() or path_exists(self.spark, self.path)
+        """Whether the catalog knows the table or its files are there."""
+        return self._is_registered() or self.versions.latest() > 0 or path_exists(self.spark, self._first_folder)
 
     def read(self) -> DataFrame:
         """The stored rows. Read again after a write: an older DataFrame lists the older files."""
-        self._register()
+        self.register()
         rows = self.spark.table(self.qualified_name)
         return rows.selectExpr(*StructType.fromDDL(self.schema).names) if self.schema else rows
 
@@ -96,119 +104,187 @@ class Table:
         if self._is_registered():
             self.spark.catalog.refreshTable(self.qualified_name)
 
-    def create_if_missing(self, schema: StructType) -> None:
-        """Register the table with its declared columns, or else those of `schema`."""
-        if self._is_registered():
-            return
-        has_partitions = bool(self.partition_by) and self._has_stored_partitions()
-        clauses = [
-            f"CREATE TABLE IF NOT EXISTS {self.qualified_name}",
-            f"({self.schema or schema.toNullable().toDDL()})",
-            f"USING {self.database.table_format} OPTIONS (partitionOverwriteMode 'dynamic')",
-        ]
-        if self.partition_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(self.partition_by)})")
-        if not self.database.managed:
-            # Spark logs a stack trace each time it reads an external table that has no folder yet.
-            create_folder(self.spark, self.path)
-            clauses.append(f"LOCATION {sql_literal(self.path)}")
-        self.spark.sql(" ".join(clauses))
-        if has_partitions:
-            self.spark.catalog.recoverPartitions(self.qualified_name)
+    def register(self, schema: StructType | None = None) -> None:
+        """Make the table known to the catalog as it is stored, or with its declared columns, or with `schema`."""
+        with self.database.catalog_locks[self.name]:
+            if number := self.versions.latest():
+                if self._registered_version() != str(number):
+                    self._point_to(number)
+            elif not self._is_registered():
+                self._register_first_folder(schema)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace an unpartitioned table, columns included, and return the stored rows."""
-        if self.partition_by:
-            raise ValueError(f"{self.name} is partitioned; replace its partitions instead")
-        writer = rows.write.format(self.database.table_format).mode("overwrite")
-        if not self.database.managed:
-            writer = writer.option("path", self.path)
-        writer.saveAsTable(self.qualified_name)
-        return self.read()
+        """Replace the whole table, columns included, and return the stored rows. A failure changes nothing."""
+        if not set(self.partition_by) <= set(rows.columns):
+            raise ValueError(f"{self.name} is partitioned by {self.partition_by}, which the rows lack")
+        self.publish(self.write_unpublished(self._gathered(rows), self.partition_by), rows.schema)
+        return self.spark.table(self.qualified_name).selectExpr(*map(sql_name, rows.columns))
+
+    def write_unpublished(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
+        """Write `rows` to a new folder under the database's location, where no reader sees them yet."""
+        folder = self.versions.new_folder()
+        writer = rows.write.format(self.database.table_format).partitionBy(*partition_by)
+        writer.save(f"{self.database.location}/{folder}")
+        return folder
+
+    def publish(self, folder: str, schema: StructType) -> None:
+        """Replace the whole table with the columns `schema` of a folder that has been written."""
+        create_folder(self.spark, f"{self.database.location}/{folder}")
+        self.versions.publish(Version(folder, schema.toNullable().toDDL(), list(self.partition_by)))
+        self.register()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching their columns to the table's by name."""
-        self._insert(self._gathered(rows), overwrite=False)
+        with self._writing():
+            self._insert(self._gathered(rows), overwrite=False)
 
     def replace_partitions(self, rows: DataFrame, shuffle: bool = True) -> None:
         """Replace the partitions that occur in `rows` and leave all others untouched.
 
-        Rows that come straight from a table with the same partitions need no `shuffle`.
+        Rows of which each task holds only a few partitions need no `shuffle`.
         """
-        self._insert(self._gathered(rows) if shuffle else rows, overwrite=True)
+        with self._writing():
+            self._insert(self._gathered(rows) if shuffle else rows, overwrite=True)
 
     def replace_partition(self, rows: DataFrame, **partition: SqlValue) -> None:
         """Make `rows` the content of one partition, which is how a retry avoids doubling them."""
-        constants = {name: F.lit(value) for name, value in partition.items()}
-        with self._writing(rows.withColumns(constants).schema) as columns:
-            session, view = rows.sparkSession, unique_name("rows")
-            rows.select([name for name in columns if name not in partition]).createTempView(view)
-            try:
-                session.sql(f"INSERT OVERWRITE {self.qualified_name} {_partition_clause(partition)} TABLE {view}")
-            finally:
-                session.catalog.dropTempView(view)
-
-    def drop_partitions(self, partitions: Collection[tuple[SqlValue, ...]]) -> None:
-        """Take partitions, each given by the values of all partition columns, out of the table."""
-        if partitions:
-            self._register()
-            clauses = ", ".join(_partition_clause(dict(zip(self.partition_by, values))) for values in partitions)
-            self.spark.sql(f"ALTER TABLE {self.qualified_name} DROP IF EXISTS {clauses}")
+        with self._writing():
+            self._fill_partition(rows, partition)
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        with self._writing(rows.schema) as columns:
-            rows.select(columns).write.insertInto(self.qualified_name, overwrite)
+    def rewrite_partitions(self, rows: DataFrame, name: str, check: Callable[[DataFrame], None] | None = None) -> None:
+        """Replace the partitions that occur in `rows`, which were computed from them, so that no stop loses any.
+
+        Rows that are `GONE` leave the table. `check` sees all staged rows first and may raise to call the
+        rewrite off. Once it has passed, the next write to the table finishes a rewrite that was interrupted.
+        """
+        with self._writing():
+            staged = self.staging.write(rows)
+            if check:
+                check(staged)
+            self.staging.complete.add(name)
+            self.apply_staged(name, staged)
+
+    def finish_rewrite(self) -> None:
+        """Complete an interrupted rewrite. Call this before computing the next one from the table."""
+        for name, staged in self.staging.pending().items():
+            self.apply_staged(name, staged)
+
+    def apply_staged(self, name: str, staged: DataFrame) -> None:
+        """Exchange the staged partitions for the stored ones. Doing so again does no harm."""
+        kept = staged.where(f"NOT {GONE}") if GONE in staged.columns else staged
+        if FILE_NUMBER in staged.columns:
+            gathered = kept.repartitionById(kept.agg(F.max(FILE_NUMBER)).first()[0] + 1, FILE_NUMBER)
+        else:
+            gathered = self._gathered(kept)
+        self._insert(gathered.drop(GONE, FILE_NUMBER), overwrite=True)
+        if GONE in staged.columns:
+            emptied = staged.groupBy(*self.partition_by).agg(F.every(GONE).alias(GONE)).where(GONE).drop(GONE)
+            for partition in emptied.collect():
+                self._fill_partition(staged.limit(0), partition.asDict())
+        self.staging.applied.add(name)
 
     @contextmanager
-    def _writing(self, schema: StructType) -> Iterator[list[str]]:
-        """Wait for the turn to insert, and give the table's columns in their stored order."""
+    def _writing(self) -> Iterator[None]:
         with self._turn:
-            self.create_if_missing(schema)
-            yield self.spark.table(self.qualified_name).columns
-            # A micro-batch writes through a session of its own, so this one's file listing is stale.
-            self.refresh()
+            self.finish_rewrite()
+            yield
+
+    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        rows.selectExpr(*self._stored_columns(rows)).write.insertInto(self.qualified_name, overwrite)
+        # A micro-batch writes through a session of its own, so this one's file listing is stale.
+        self.spark.catalog.refreshTable(self.qualified_name)
+
+    def _fill_partition(self, rows: DataFrame, partition: Mapping[str, SqlValue]) -> None:
+        columns = self._stored_columns(rows.withColumns({name: F.lit(value) for name, value in partition.items()}))
+        clause = ", ".join(f"{name} = {sql_literal(value)}" for name, value in partition.items())
+        session, view = rows.sparkSession, unique_name("rows")
+        rows.selectExpr(*columns[: -len(partition)]).createTempView(view)
+        try:
+            session.sql(f"INSERT OVERWRITE {self.qualified_name} PARTITION ({clause}) TABLE {view}")
+        finally:
+            session.catalog.dropTempView(view)
+        self.spark.catalog.refreshTable(self.qualified_name)
+
+    def _stored_columns(self, rows: DataFrame) -> list[str]:
+        """The table's quoted columns, those of its partitions last. A new table takes them from `rows`."""
+        self.register(rows.schema)
+        return [sql_name(name) for name in self.spark.table(self.qualified_name).columns]
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, so that it gets few files.
+        """Bring each partition's rows together, so that it gets few files, and split one too large for a task."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-        Rebalancing also splits a partition that is too large for a task. But it would leave a small
-        write to a single task, which then creates the files of all partitions one after the other.
-        """
-        if not self.partition_by:
-            return rows
-        if scanned_bytes(rows) <= _SMALL_WRITE_BYTES:
-            return rows.repartition(_SMALL_WRITE_TASKS, *self.partition_by)
-        return rows.hint("rebalance", *self.partition_by)
-
-    def _register(self) -> None:
-        """Make the table known to the catalog, from its declared columns or else from its files."""
-        if self._is_registered():
-            return
+    @property
+    def _first_folder(self) -> str:
+        """Where the rows lie until the table is first replaced as a whole."""
+        return f"{self.database.location}/{self.name}"
+
+    def _register_first_folder(self, schema: StructType | None) -> None:
+        catalog = self.spark.catalog
+        has_partitions = self._has_stored_partitions()
         if self.schema:
-            self.create_if_missing(StructType.fromDDL(self.schema))
-        elif path_exists(self.spark, self.path):
-            catalog = self.spark.catalog
+            # Spark logs a stack trace each time it reads an external table that has no folder yet.
+            create_folder(self.spark, self._first_folder)
+            self._create(self.qualified_name, Version(self.name, self.schema, list(self.partition_by)), 0)
+            if has_partitions:
+                catalog.recoverPartitions(self.qualified_name)
+        elif schema:
+            # Undeclared columns are recorded, because a table that is empty has no file to tell them.
+            self.publish(self.name, schema)
+        elif path_exists(self.spark, self._first_folder):
             catalog.createTable(
-                self.qualified_name, self.path, self.database.table_format, partitionOverwriteMode="dynamic"
+                self.qualified_name, self._first_folder, self.database.table_format, partitionOverwriteMode="dynamic"
             )
             if any(column.isPartition for column in catalog.listColumns(self.qualified_name)):
                 catalog.recoverPartitions(self.qualified_name)
 
+    def _point_to(self, number: int) -> None:
+        version = self.versions.get(number)
+        if self.partition_by not in ((), tuple(version.partition_by)):
+            raise ValueError(f"{self.name} is not partitioned by {', '.join(self.partition_by)}")
+        drop = f"DROP TABLE IF EXISTS {self.qualified_name}"
+        if not version.partition_by:
+            self.spark.sql(drop)
+            self._create(self.qualified_name, version, number)
+            return
+        # The table would read as empty until its partitions are found, so it gets its name only then.
+        incoming = f"{self.database.name}.{unique_name('incoming')}"
+        self._create(incoming, version, number)
+        self.spark.catalog.recoverPartitions(incoming)
+        self.spark.sql(drop)
+        self.spark.sql(f"ALTER TABLE {incoming} RENAME TO {self.qualified_name}")
+
+    def _create(self, qualified_name: str, version: Version, number: int) -> None:
+        partitions = f"PARTITIONED BY ({', '.join(version.partition_by)})" if version.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {qualified_name} ({version.schema}) USING {self.database.table_format} "
+            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitions} "
+            f"LOCATION {sql_literal(f'{self.database.location}/{version.folder}')} "
+            f"TBLPROPERTIES ({_VERSION_PROPERTY} = '{number}')"
+        )
+
     def _has_stored_partitions(self) -> bool:
         """Whether the folder holds data. Under other partitioning it would read as empty, so that fails."""
-        entries = matching_names(self.spark, f"{self.path}/[!_.]*")
-        if not all(entry.startswith(f"{self.partition_by[0]}=") for entry in entries):
-            raise ValueError(f"{self.path} holds a table that is not partitioned by {self.partition_by[0]}")
+        entries = []
+        for depth, column in enumerate(self.partition_by, start=1):
+            entries = matching_names(self.spark, self._first_folder + "/[!_.]*" * depth)
+            if not all(entry.startswith(f"{column}=") for entry in entries):
+                raise ValueError(f"{self._first_folder} holds a table that is not partitioned by {column}")
         return bool(entries)
 
+    def _registered_version(self) -> str | None:
+        if not self._is_registered():
+            return None
+        return self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified_name} ({_VERSION_PROPERTY})").collect()[0].value
+
     def _is_registered(self) -> bool:
         return self.spark.catalog.tableExists(self.qualified_name)
 
 
-def overwrite_all(database: Database, contents: Mapping[str, DataFrame]) -> list[Table]:
+def overwrite_all(contents: Mapping[Table, DataFrame]) -> list[Table]:
     """Replace several tables at the same time."""
-    tables = [database.table(name) for name in contents]
-    in_parallel(database.spark, lambda table: table.overwrite(contents[table.name]), tables)
+    tables = list(contents)
+    in_parallel(tables[0].spark, lambda table: table.overwrite(contents[table]), tables)
     return tables
 
 
@@ -229,7 +305,3 @@ def in_partitions(column: str, values: Sequence[SqlValue]) -> Column:
     if None in values:
         tests.append(f"{column} IS NULL")
     return F.expr(" OR ".join(tests) or "false")
-
-
-def _partition_clause(partition: Mapping[str, SqlValue]) -> str:
-    return "PARTITION (" + ", ".join(f"{name} = {sql_literal(value)}" for name, value in partition.items()) + ")"

@@ -43,7 +43,7 @@ class BronzeStream:
 
     def start(self, landing: Landing) -> StreamingQuery:
         rows = stamped(landing.read(self.lake.spark, self.entity), "ingestion_ts")
-        self.table.create_if_missing(rows.schema)
+        self.table.register()
         return landing.writer(rows, self.table).format(self.lake.table_format).toTable(self.table.qualified_name)
 
     def read(self) -> DataFrame:

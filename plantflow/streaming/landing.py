@@ -7,9 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from plantflow.entities import Entity
+from plantflow.storage.scratch import unique_name
+from plantflow.storage.staging import Marks
 from plantflow.storage.tables import Table
 
 
+class CheckpointLost(RuntimeError):
+    """A table was filled by a stream whose checkpoint is gone.
+
+    A new query would number its micro-batches from zero again, and the table would take them for replays.
+    """
+
+
 @dataclass(frozen=True)
 class Landing:
     """A folder in which Parquet files arrive, in one subfolder per table.
@@ -34,8 +43,22 @@ class Landing:
         """A writer whose progress is kept in the target's database, so the two stay together."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{target.database.location}/checkpoints/{target.name}"
+        _claim(target, checkpoint)
         return stream.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint)
 
     def start(self, stream: DataFrame, target: Table, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand every micro-batch to `apply`. After a stop the last one may come again, same id."""
         return self.writer(stream, target).foreachBatch(apply).start()
+
+
+def _claim(target: Table, checkpoint: str) -> None:
+    """Give the table and its checkpoint a common mark at the first start, and insist on it ever after."""
+    in_checkpoint = Marks(target.spark, checkpoint)
+    with_table = Marks(target.spark, f"{target.database.location}/streams/{target.name}")
+    owners = with_table.starting_with()
+    if not owners:
+        name = unique_name("stream")
+        in_checkpoint.add(name)
+        with_table.add(name)
+    elif owners[0] not in in_checkpoint:
+        raise CheckpointLost(f"restore {checkpoint}, or stream into another table than {target.qualified_name}")

@@ -17,7 +17,7 @@ from plantflow.operators.frames import cached, union_all
 from plantflow.operators.joins import lookup_join, narrow_parent
 from plantflow.operators.sums import count_copies, expand_copies
 from plantflow.storage.lakehouse import Lakehouse
-from plantflow.storage.tables import in_partitions, partition_values
+from plantflow.storage.tables import GONE, in_partitions, partition_values
 from plantflow.streaming.landing import Landing
 
 _RUN = ["production_run_id", "run_recorded_at"]
@@ -27,8 +27,8 @@ _INSPECTION = ["inspection_id", "defect_count", "inspection_recorded_at"]
 class InspectionMatchStream:
     """Pairs each run with the inspections of it that are recorded within `deadline_hours`.
 
-    Every micro-batch appends the pairs that it completes and those of its runs that have no
-    inspection yet. A later pair supersedes such an entry, which `read` takes into account.
+    The pairs are one table and the runs without an inspection another, which a run leaves as soon as it is
+    paired, however late. The view `run_inspection_matches` shows both.
     """
 
     def __init__(self, lake: Lakehouse, deadline_hours: int = 48):
@@ -40,17 +40,23 @@ class InspectionMatchStream:
             schema="is_run boolean, production_run_id bigint, inspection_id bigint, defect_count int, "
             "recorded_at timestamp_ntz, day date, batch_id bigint",
         )
-        self.matches = lake.table(
-            "run_inspection_matches",
+        self.waiting = lake.table(
+            "runs_awaiting_inspection",
+            partition_by=["day"],
+            schema="production_run_id bigint, run_recorded_at timestamp_ntz, day date",
+        )
+        self.pairs = lake.table(
+            "run_inspection_pairs",
             partition_by=["batch_id"],
             schema="production_run_id bigint, run_recorded_at timestamp_ntz, inspection_id bigint, "
             "defect_count int, inspection_recorded_at timestamp_ntz, batch_id bigint",
         )
 
     def start(self, landing: Landing) -> StreamingQuery:
-        spark = self.matches.spark
+        spark = self.pairs.spark
+        self._publish_view()
         both = self.as_arrivals(landing.read(spark, RUNS), landing.read(spark, INSPECTIONS))
-        return landing.start(both, self.matches, self.apply)
+        return landing.start(both, self.pairs, self.apply)
 
     @staticmethod
     def as_arrivals(runs: DataFrame, inspections: DataFrame) -> DataFrame:
@@ -73,24 +79,38 @@ class InspectionMatchStream:
         earlier = narrow_parent(nearby, arrived, "production_run_id")
 
         with cached(self._pairs(earlier.unionByName(arrived).withColumn("is_new", is_new))) as pairs:
-            new_runs = arrived.where("is_run").selectExpr("production_run_id", "recorded_at AS run_recorded_at")
-            self.matches.replace_partition(union_all([pairs, _unpaired(new_runs, pairs)]), batch_id=batch_id)
+            # Runs stop waiting before their pairs are stored, so no reader sees a run as both.
+            self._update_waiting(arrived.where("is_run"), pairs, f"batch-{batch_id}")
+            self.pairs.replace_partition(pairs, batch_id=batch_id)
         self.arrivals.replace_partitions(arrived)
 
     def read(self) -> DataFrame:
         """Every pair so far, and with null inspection columns every run that has none."""
-        pairs, waiting = self._entries()
-        return pairs.unionByName(_unpaired(waiting, pairs))
+        return self._publish_view()
 
     def overdue(self, now: datetime) -> DataFrame:
         """The runs whose deadline passed before `now`, in the source's time, without an inspection."""
-        pairs, waiting = self._entries()
-        has_passed = self._deadline < F.lit(now.isoformat()).cast("timestamp_ntz")
-        return _unpaired(waiting.where(has_passed), pairs).select(_RUN)
+        return self.waiting.read().where(self._deadline < F.lit(now.isoformat()).cast("timestamp_ntz")).select(_RUN)
 
-    def _entries(self) -> tuple[DataFrame, DataFrame]:
-        entries = self.matches.read().drop("batch_id")
-        return entries.where("inspection_recorded_at IS NOT NULL"), entries.where("inspection_recorded_at IS NULL")
+    def _publish_view(self) -> DataFrame:
+        self.pairs.register()
+        self.waiting.register()
+        return self.pairs.database.replace_view(
+            "run_inspection_matches",
+            f"SELECT {', '.join(_RUN + _INSPECTION)} FROM {self.pairs.qualified_name} UNION ALL "
+            f"SELECT {', '.join(_RUN + ['NULL'] * len(_INSPECTION))} FROM {self.waiting.qualified_name}",
+        )
+
+    def _update_waiting(self, new_runs: DataFrame, pairs: DataFrame, batch: str) -> None:
+        """Add the new runs and take out those that are paired now, on their days only."""
+        self.waiting.finish_rewrite()
+        if batch in self.waiting.staging.applied:
+            return
+        added = new_runs.selectExpr("production_run_id", "recorded_at AS run_recorded_at", "day")
+        paired = pairs.selectExpr(*_RUN, "to_date(run_recorded_at) AS day", f"true AS {GONE}").distinct()
+        days = partition_values(union_all([added, paired]), "day")
+        runs = added.unionByName(self.waiting.read().where(in_partitions("day", days)))
+        self.waiting.rewrite_partitions(lookup_join(runs, paired.drop("day"), _RUN, "left").fillna({GONE: False}), batch)
 
     def _pairs(self, rows: DataFrame) -> DataFrame:
         """The matching pairs in which the run, the inspection or both are new.
@@ -108,7 +128,3 @@ class InspectionMatchStream:
         in_time = F.col("inspection_recorded_at").between(F.col("run_recorded_at"), self._deadline)
         met = lookup_join(inspections, open_days, ["production_run_id", "day"]).where(in_time)
         return expand_copies(met.where("is_new OR run_is_new")).select(*_RUN, *_INSPECTION)
-
-
-def _unpaired(runs: DataFrame, pairs: DataFrame) -> DataFrame:
-    return lookup_join(runs, pairs.select(_RUN).distinct(), _RUN, "left_anti")

@@ -1,52 +1,61 @@
 """Streams that keep keyed tables current.
 
-The stored table is the only state. No watermark is needed to bound it, so a row counts however
-late it comes, and each micro-batch is reduced to one row per key before it meets the table.
+The stored table is the only state. No watermark is needed to bound it, so a row counts however late it
+comes. A micro-batch is reduced to one row per key and added without reading the table.
 """
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plantflow.entities import INVENTORY, ORDER_CHANGES, RUNS
+from plantflow.entities import INVENTORY, ORDER_CHANGES, RUNS, Entity
 from plantflow.functions.dates import hour_start
-from plantflow.functions.ratios import rate
 from plantflow.layers import BatchLayers, Layers
-from plantflow.measures import DAILY_GRAIN, PLANT_PRODUCT, daily_output
-from plantflow.operators.sums import sum_by
+from plantflow.measures import DAILY_GRAIN, PLANT_PRODUCT, SCRAP_RATE, daily_output
 from plantflow.operators.validation import QUARANTINED, has_status, keep_clean
 from plantflow.plans.order_changes import OrderBook
 from plantflow.storage.lakehouse import Lakehouse
-from plantflow.storage.merge import Buckets, merge_latest, merge_sums
+from plantflow.storage.merge import MergedTable
 from plantflow.streaming.landing import Landing
 
 
-class ProductionTotalsStream:
-    """Adds arriving runs to the daily output, scrap and scrap rate of their plant and product."""
+class UpsertStream(ABC):
+    """Merges the arriving rows of one entity into `table`."""
 
-    def __init__(self, lake: Lakehouse, layers: Layers):
-        self._layers = layers
-        self.table = lake.table(
-            "gold_production_live",
-            partition_by=["date"],
-            schema="date date, plant_id bigint, product_id bigint, total_actual_qty bigint, "
-            "total_scrap_qty bigint, scrap_rate double",
-        )
+    def __init__(self, entity: Entity, table: MergedTable):
+        self._entity = entity
+        self.table = table
 
     def start(self, landing: Landing) -> StreamingQuery:
-        return landing.start(landing.read(self.table.spark, RUNS), self.table, self.apply)
+        stored = self.table.batches
+        return landing.start(landing.read(stored.spark, self._entity), stored, self.apply)
 
-    def apply(self, runs: DataFrame, batch_id: int) -> None:
-        """Add one micro-batch's clean runs to the days on which they took place."""
-        totals = daily_output(BatchLayers(self._layers, RUNS, runs))
-        scrap_rate = rate("total_scrap_qty", "total_actual_qty")
-        merge_sums(self.table, totals, batch_id, DAILY_GRAIN, {"scrap_rate": scrap_rate})
+    @abstractmethod
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge one micro-batch."""
 
     def read(self) -> DataFrame:
+        """The table as it stands after the micro-batches so far."""
         return self.table.read()
 
 
-class QualityAlertStream:
+class ProductionTotalsStream(UpsertStream):
+    """Adds arriving runs to the daily output, scrap and scrap rate of their plant and product."""
+
+    def __init__(self, lake: Lakehouse, layers: Layers):
+        schema = "date date, plant_id bigint, product_id bigint, total_actual_qty bigint, total_scrap_qty bigint"
+        present = f"SELECT *, {SCRAP_RATE} AS scrap_rate FROM {{rows}}"
+        super().__init__(RUNS, MergedTable.of_sums(lake, "gold_production_live", schema, DAILY_GRAIN, present))
+        self._layers = layers
+
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        """Add one micro-batch's clean runs to the days on which they took place."""
+        self.table.merge(daily_output(BatchLayers(self._layers, RUNS, rows)), batch_id)
+
+
+class QualityAlertStream(UpsertStream):
     """Counts the runs, and those bound for quarantine, in periods that start at every full hour.
 
     A period raises its `alert` once it has `min_bad_rows` bad runs and they exceed `max_bad_rate`.
@@ -60,86 +69,56 @@ class QualityAlertStream:
         min_bad_rows: int = 5,
         max_bad_rate: float = 0.15,
     ):
+        schema = "window_start timestamp_ntz, row_count bigint, bad_rows bigint"
+        alert = f"bad_rows >= {min_bad_rows} AND bad_rows / row_count > {max_bad_rate}D"
+        present = f"SELECT *, bad_rows / row_count AS bad_rate, {alert} AS alert FROM {{rows}}"
+        super().__init__(RUNS, MergedTable.of_sums(lake, "ops_dq_alerts", schema, ["window_start"], present))
         self._layers = layers
         self._period_hours = period_hours
-        bad_rate = F.expr("bad_rows / row_count")
-        self._verdict = {"bad_rate": bad_rate, "alert": (F.col("bad_rows") >= min_bad_rows) & (bad_rate > max_bad_rate)}
-        self.table = lake.table(
-            "ops_dq_alerts",
-            partition_by=["month"],
-            schema="window_start timestamp_ntz, row_count bigint, bad_rows bigint, bad_rate double, "
-            "alert boolean, month date",
-        )
-
-    def start(self, landing: Landing) -> StreamingQuery:
-        return landing.start(landing.read(self.table.spark, RUNS), self.table, self.apply)
 
-    def apply(self, runs: DataFrame, batch_id: int) -> None:
-        """Add one micro-batch's runs to their periods and decide those periods' alerts anew."""
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        """Add one micro-batch's runs to their periods."""
         hours = (
-            BatchLayers(self._layers, RUNS, runs)
+            BatchLayers(self._layers, RUNS, rows)
             .flagged(RUNS)
             .groupBy(hour_start("recorded_at").alias("hour"))
             .agg(F.count("*").alias("row_count"), F.count_if(has_status(QUARANTINED)).alias("bad_rows"))
         )
         # Hours, not runs, are copied into the overlapping periods.
-        periods = (
-            hours.withColumn("hours_in", F.expr(f"explode(sequence(0, {self._period_hours - 1}))"))
-            .selectExpr("timestampadd(HOUR, -hours_in, hour) AS window_start", "row_count", "bad_rows")
-            .withColumn("month", F.expr("trunc(to_date(window_start), 'month')"))
-        )
-        keys = ["month", "window_start"]
-        merge_sums(self.table, sum_by(periods, keys), batch_id, keys, self._verdict)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("month")
+        periods = hours.withColumn("hours_in", F.expr(f"explode(sequence(0, {self._period_hours - 1}))"))
+        self.table.merge(periods.withColumn("window_start", F.expr("timestampadd(HOUR, -hours_in, hour)")), batch_id)
 
 
-class LatestStockStream:
+class LatestStockStream(UpsertStream):
     """Keeps the newest clean reading of each product at each plant."""
 
-    def __init__(self, lake: Lakehouse, layers: Layers, buckets: int = 16):
-        self._layers = layers
-        self._buckets = Buckets("product_id", buckets)
-        self.table = lake.table(
+    def __init__(self, lake: Lakehouse, layers: Layers):
+        table = MergedTable.of_latest(
+            lake,
             "gold_stock_live",
-            partition_by=[self._buckets.name],
-            schema=f"{INVENTORY.source_schema}, in_stock boolean, {self._buckets.name} int",
-        )
-
-    def start(self, landing: Landing) -> StreamingQuery:
-        return landing.start(landing.read(self.table.spark, INVENTORY), self.table, self.apply)
-
-    def apply(self, readings: DataFrame, batch_id: int) -> None:
-        """Let one micro-batch's clean readings compete with the stored ones."""
-        # Silver's types would drop the time of day, so the readings are judged as they came.
-        parents = BatchLayers(self._layers, INVENTORY, readings).parent
-        clean = keep_clean(readings.dropna(subset="last_updated"), INVENTORY.rules, parents)
-        merge_latest(
-            self.table,
-            self._buckets.assign(clean.withColumn("in_stock", F.expr("quantity_on_hand > 0"))),
-            batch_id,
+            INVENTORY.source_schema,
             PLANT_PRODUCT,
             order=["last_updated", "recorded_at", "inventory_id", "quantity_on_hand"],
+            present="SELECT plant_id, product_id, inventory_id, quantity_on_hand, last_updated, "
+            "quantity_on_hand > 0 AS in_stock FROM {rows}",
         )
+        super().__init__(INVENTORY, table)
+        self._layers = layers
 
-    def read(self) -> DataFrame:
-        return self.table.read().select(*PLANT_PRODUCT, "inventory_id", "quantity_on_hand", "last_updated", "in_stock")
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        """Let one micro-batch's clean readings compete with the stored ones."""
+        # Silver's types would drop the time of day, so the readings are judged as they came.
+        parents = BatchLayers(self._layers, INVENTORY, rows).parent
+        self.table.merge(keep_clean(rows.dropna(subset="last_updated"), INVENTORY.rules, parents), batch_id)
 
 
-class OrderChangeStream:
+class OrderChangeStream(UpsertStream):
     """Merges the work order change feed into an order book as it arrives."""
 
     def __init__(self, book: OrderBook):
+        super().__init__(ORDER_CHANGES, book.table)
         self._book = book
 
-    def start(self, landing: Landing) -> StreamingQuery:
-        table = self._book.table
-        return landing.start(landing.read(table.spark, ORDER_CHANGES), table, self.apply)
-
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch, under an id that batches from elsewhere do not use."""
-        self._book.merge(changes, f"stream-{batch_id}")
-
-    def read(self) -> DataFrame:
-        return self._book.current()
+        self._book.merge(rows, f"stream-{batch_id}")

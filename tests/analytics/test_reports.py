@@ -71,7 +71,10 @@ def test_spellings_merge_and_the_vital_few_end_at_four_fifths(spark):
 
 def test_only_a_run_s_first_inspection_ends_its_wait(spark):
     records = [order(), run(1, on=day(2)), run(2), inspection(1, 1, on=day(9)), inspection(2, 1, on=day(5))]
-    assert_same_rows(inspection_lead_times(spark, Factory(spark, *records)), [(1, 3, 1, 0.5), (1, None, 1, None)])
+    too_early = [inspection(3, 1, on=day(1)), run(3, on=day(2)), inspection(4, 3, on=day(1))]
+    waits = inspection_lead_times(spark, Factory(spark, *records, *too_early, run(4), inspection(5, 4, on=None)))
+    without_wait = [(1, status, None, 1, None) for status in ("never_inspected", "only_before_run", "undated")]
+    assert_same_rows(waits, [(1, "inspected", 3, 1, 0.25), *without_wait])
 
 
 def test_days_without_a_reading_do_not_end_a_stockout(spark):

@@ -107,11 +107,18 @@ def test_a_worse_rate_is_told_from_a_shift_in_output(spark):
     drivers = scrap_change_drivers(spark, Factory(spark, *masters, *january, *february))
     plants = drivers.where("measure = 'scrap_rate' AND dimension = 'plant'")
     assert_same_rows(
-        plants.select("segment_rank", "segment_name", "rate_effect", "mix_effect"),
-        [(1, "Worse", 0.1, 0.025), (2, "Grown", 0.0, 0.025)],
+        plants.select("segment_rank", "segment_name", "rate_effect", "mix_effect", "is_driver"),
+        [(1, "Worse", 0.1, 0.025, True), (2, "Grown", 0.0, 0.025, False)],
     )
 
 
+def test_a_month_whose_rate_fell_has_no_driver(spark):
+    january = [run(1, 1, 100, 0, day(1)), run(2, 2, 100, 90, day(1))]
+    february = [run(3, 1, 100, 40, day(32)), run(4, 2, 100, 0, day(32))]
+    segments = scrap_change_drivers(spark, Factory(spark, order(1), order(2, plant_id=2), *january, *february))
+    assert set(values(segments, "is_driver")) == {False}
+
+
 def test_a_planted_fault_is_traced_to_its_plant_category_and_week(spark):
     rng = random.Random(5)
     lines = {number: (1 + number % 4, 1 + number // 4) for number in range(12)}
@@ -126,7 +133,7 @@ def test_a_planted_fault_is_traced_to_its_plant_category_and_week(spark):
     leaders = {row.dimension: row for row in drivers if row.segment_rank == 1}
     assert [leaders[dimension].segment for dimension in ("plant", "plant_category")] == ["2", "2 / seals"]
     assert all(row.worst_week == day(43) for row in leaders.values())
-    assert [row.segment for row in drivers if row.dimension == "plant_category" and row.z_score > 3] == ["2 / seals"]
+    assert [row.segment for row in drivers if row.dimension == "plant_category" and row.is_driver] == ["2 / seals"]
 
 
 @pytest.mark.parametrize(

@@ -1,7 +1,11 @@
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
+from plantflow.operators import joins
 from plantflow.operators.joins import broadcast_if_tiny, keep_known, lookup_join, narrow_parent
+from plantflow.session import session_settings
 from tests.support import assert_same_rows, physical_plan, table_of, values
 
 
@@ -33,6 +37,15 @@ def test_a_hot_key_is_spread_over_the_tasks(children, parents, large_tables):
     assert busiest_task(lookup_join(children, known, ["key"])) < 1000
 
 
+def test_hot_keys_are_sampled_once_per_table_and_none_is_left_out(spark, parents, large_tables):
+    rows = spark.range(6000).selectExpr("id % 1500 AS key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        with patch.object(joins, "_hot_key_hashes", wraps=joins._hot_key_hashes) as sampling:
+            for some in (rows, rows.where("key > 5")):
+                lookup_join(some, parents, ["key"], sample_from=rows)
+    assert sampling.call_count == 1 and [len(hashes) for hashes in joins._hot_keys[rows].values()] == [1500]
+
+
 def test_even_keys_are_not_salted(spark, parents, large_tables):
     assert "_salt" not in physical_plan(lookup_join(spark.range(4000).toDF("key"), parents, ["key"]))
 

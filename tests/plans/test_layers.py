@@ -1,15 +1,19 @@
 """What bronze, silver, gold and the warehouse store, on rows that are few enough to follow by hand."""
 
-from plantflow.entities import PLANTS, RUNS, WORK_ORDERS
+import re
+
+from pyspark.sql import functions as F
+
+from plantflow.entities import PLANTS, PRODUCTS, RUNS, WORK_ORDERS
 from plantflow.layers import Layers
 from plantflow.plans.bronze import ingest
 from plantflow.plans.gold import gold_build, gold_production_daily, gold_quality_daily
-from plantflow.plans.silver import build_silver, dq_issues_log, recent_rule_counts, silver_build
-from plantflow.plans.warehouse import KPI_VIEW, dim_date, warehouse_load
+from plantflow.plans.silver import build_silver, dq_issues_log, recent_rule_counts, silver_build, store_clean
+from plantflow.plans.warehouse import KPI_VIEW, dim_date, production_kpi_daily, production_kpi_latest, warehouse_load
 from plantflow.sources.base import FrameSource
 from plantflow.storage.tables import Database
 from tests.factory import Factory, day, frame, inspection, order, plant, product, reading, run
-from tests.support import assert_same_rows, table_of, values
+from tests.support import assert_same_rows, physical_plan, table_of, values
 
 
 def test_bronze_keeps_undeclared_columns_and_is_replaced_by_the_next_load(spark, lake):
@@ -42,6 +46,18 @@ def test_undecided_rows_can_be_quarantined_instead_of_lost(spark, lake):
     assert values(lake.table(WORK_ORDERS.quarantine_table).read(), "dq_reason") == ["Unknown"]
 
 
+def test_silver_its_quarantine_and_the_rule_counts_come_from_one_read(spark, lake):
+    # Each query sees other quantities in this source, as it would in a database that is being written.
+    changing = F.expr("int(pmod(xxhash64(work_order_id, now()), 2))")
+    orders = frame(spark, *map(order, range(200))).withColumn("planned_quantity", changing)
+    silver_build(spark, FrameSource({WORK_ORDERS: orders}, Factory(spark)), lake)
+    clean, bad = (
+        values(lake.table(name).read(), "work_order_id")
+        for name in (WORK_ORDERS.silver_table, WORK_ORDERS.quarantine_table)
+    )
+    assert sorted(clean + bad) == list(range(200)) and sum(values(lake.rule_log.read(), "issue_count")) == len(bad)
+
+
 def test_the_rule_log_keeps_earlier_runs(spark, lake):
     dq_issues_log(spark, Factory(spark, plant(), product(), reading(quantity=-1)), lake)
     dq_issues_log(spark, Factory(spark, product(), reading(1, quantity=-1), reading(2, quantity=-1)), lake)
@@ -95,3 +111,15 @@ def test_the_view_can_be_queried_by_name_and_follows_a_reload(spark):
         spark.sql(f"SELECT month, plant_name, scrap_rate FROM {warehouse.name}.{KPI_VIEW}"),
         [(1, "N" * 100, 2.5), (2, "N" * 100, 0.0)],
     )
+
+
+def test_the_view_and_the_latest_rows_read_only_the_days_that_they_need(spark, lake):
+    source = Factory(spark, order(), *(run(number, on=day(number)) for number in (1, 2, 3)), run(4, on=None))
+    gold_production_daily(spark, source, lake)
+    store_clean(Layers(source), lake, PLANTS, PRODUCTS)
+    assert values(production_kpi_latest(spark, lake), "date") == [None, day(1), day(2), day(3)]
+
+    one_day = production_kpi_daily(spark, lake).where(F.col("date") == day(2))
+    for rows, days in ((one_day, [day(2)]), (production_kpi_latest(spark, lake, rows=2), [day(2), day(3)])):
+        (pruning,) = re.findall("PartitionFilters: (.*)", physical_plan(rows))
+        assert values(rows, "date") == days and sorted(re.findall(r"2024-\d\d-\d\d", pruning)) == list(map(str, days))

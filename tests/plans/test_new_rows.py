@@ -56,3 +56,13 @@ def test_made_up_tables_grow_with_the_source_and_continue_its_ids(spark, awkward
     )
     report = synthetic_activity(spark, awkward_folder, growth=2).drop("faulty_rows")
     assert_same_rows(report, plain_rows(awkward_folder, expected))
+
+
+def test_empty_tables_are_seeded_and_a_second_call_appends_under_new_ids(spark, lake):
+    masters = Factory(spark, *MASTERS)
+    assert values(synthetic_activity(spark, masters, lake), "row_count") == [1200, 1200, 1800, 2500]
+    report = synthetic_activity(spark, masters, lake, orders=0, runs=5, inspections=6, readings=7)
+    assert values(report, "row_count") == [0, 5, 6, 7]
+    runs = lake.table("synthetic_productionruns").read()
+    assert values(runs, "production_run_id") == list(range(5001, 6806))
+    assert set(values(runs, "work_order_id")) <= set(range(1001, 2201))

@@ -3,9 +3,16 @@ import pytest
 from plantflow.layers import Layers
 from plantflow.measures import daily_output
 from plantflow.plans.daily_totals import DailyTotals, production_totals_merge
-from plantflow.plans.order_changes import OrderBook, order_versions, quarantine_replay, with_changes_applied
+from plantflow.plans.order_changes import (
+    OrderBook,
+    order_versions,
+    quarantine_replay,
+    runs_on_deleted_orders,
+    with_changes_applied,
+)
+from plantflow.plans.silver import silver_build
 from tests.factory import Factory, at, change, day, frame, inspection, order, run
-from tests.support import assert_same_rows, data_files, values
+from tests.support import Outage, assert_same_rows, data_files, outage, values
 
 
 def test_a_late_change_neither_overwrites_nor_revives_an_order(spark, lake):
@@ -52,6 +59,21 @@ def test_a_repair_releases_a_whole_chain_and_a_deletion_withdraws_one(spark, lak
     assert quarantine_replay(spark, source, lake).isEmpty()
 
 
+def test_a_replay_that_stopped_lists_all_movements_when_it_is_taken_up_again(spark, lake):
+    source = Factory(spark, order(quantity=None), run(), inspection(), change())
+    silver_build(spark, source, lake)
+    with outage("publish", "silver_qualityinspections"), pytest.raises(Outage):
+        quarantine_replay(spark, source, lake)
+    assert values(quarantine_replay(spark, source, lake), "movement") == ["admitted"] * 3
+    assert lake.table("dq_replay_log").read().count() == 3
+
+
+def test_a_run_on_a_deleted_order_is_listed_whatever_its_quantities(spark):
+    runs = [run(1, on=day(4)), run(2, scrap=-1, on=day(5)), run(3, actual=None, on=day(6)), run(4, on=day(7))]
+    source = Factory(spark, *runs, change(1, deleted=True, made=at(4)), change(2, made=at(6, 12)))
+    assert values(runs_on_deleted_orders(spark, source), "production_run_id") == [2, 3]
+
+
 def test_a_refresh_rewrites_only_the_days_that_gain_production(spark, lake):
     totals, known = DailyTotals(lake), [order(), run(1, on=day(1)), run(2, on=day(2))]
     totals.build(Layers(Factory(spark, *known)), "first")

@@ -2,56 +2,80 @@ from unittest.mock import patch
 
 import pytest
 
-from plantflow.entities import INSPECTIONS
-from plantflow.plans.retention import ArchiveIncomplete, RetainedBronze
-from plantflow.storage.lakehouse import stamped
+from plantflow.config import PipelineConfig, Place
+from plantflow.entities import INSPECTIONS, PRODUCTION_CHAIN, Entity
+from plantflow.plans.medallion import Medallion
+from plantflow.plans.retention import ArchiveIncomplete, RetainedBronze, bronze_retention_archive
 from plantflow.storage.tables import Table
-from tests.factory import day, frame, inspection
-from tests.support import Outage, assert_same_rows, forget_catalog, outage, values
+from tests.factory import Factory, at, day, frame, inspection, order, run
+from tests.support import Outage, assert_same_rows, data_files, forget_catalog, outage, values
 
 POLICY = {"run_date": day(40), "retention_days": 30}
 
 
-def ids(bronze: RetainedBronze) -> tuple[list[int], list[int]]:
-    return values(bronze.live.read(), "inspection_id"), values(bronze.archive.read(), "inspection_id")
+def ids(lake, entity: Entity = INSPECTIONS) -> tuple[list[int], list[int]]:
+    bronze = RetainedBronze(lake, entity)
+    return values(bronze.live.read(), entity.key), values(bronze.archive.read(), entity.key)
 
 
 @pytest.fixture
 def bronze(spark, lake):
-    rows = frame(spark, *[inspection(1, on=day(9))] * 2, inspection(2, on=day(10)), inspection(3, on=None))
+    kept = [inspection(2, on=day(10)), inspection(3, on=None), inspection(4, on=day(35))]
     loaded = RetainedBronze(lake, INSPECTIONS)
-    loaded.load(stamped(rows, "ingestion_ts"), "first")
+    loaded.load_missing(frame(spark, inspection(0, on=day(-5)), *[inspection(1, on=day(9))] * 2, *kept))
     return loaded
 
 
 def test_only_the_days_before_the_period_move_and_a_second_pass_changes_nothing(lake, bronze):
+    february = {path for path in data_files(bronze.live) if "2024-02" in path}
     for _ in range(2):
         bronze.archive_expired(**POLICY)
-        assert ids(bronze) == ([2, 3], [1, 1])
-    assert_same_rows(lake.archive_log.read().drop("logged_at"), [(bronze.live.name, "first", day(9), 2)])
+        assert ids(lake) == ([2, 3, 4], [0, 1, 1])
+    assert february and february < data_files(bronze.live)
+    assert_same_rows(lake.archive_log.read().select("move_no", "day", "row_count"), [(1, day(-5), 1), (1, day(9), 2)])
 
 
-@pytest.mark.parametrize("step", [("append", "ops_archive_log"), ("drop_partitions", "bronze_qualityinspections_live")])
+@pytest.mark.parametrize("step", [("replace_partition", "ops_archive_log"), ("apply_staged", INSPECTIONS.bronze_table)])
 def test_a_stop_after_the_copy_doubles_nothing(lake, bronze, step):
     with outage(*step), pytest.raises(Outage):
         bronze.archive_expired(**POLICY)
     forget_catalog(lake)
-    restarted = RetainedBronze(lake, INSPECTIONS)
-    restarted.archive_expired(**POLICY)
-    assert ids(restarted) == ([2, 3], [1, 1])
+    RetainedBronze(lake, INSPECTIONS).archive_expired(**POLICY)
+    assert ids(lake) == ([2, 3, 4], [0, 1, 1])
 
 
-def test_nothing_leaves_the_live_table_while_the_archive_lacks_it(bronze):
-    with patch.object(Table, "replace_partitions"), pytest.raises(ArchiveIncomplete):
+def test_nothing_leaves_the_live_table_while_the_archive_lacks_it(lake, bronze):
+    working = Table.replace_partition
+    lossy = patch.object(Table, "replace_partition", lambda table, rows, **at: working(table, rows.limit(2), **at))
+    with lossy, pytest.raises(ArchiveIncomplete):
         bronze.archive_expired(**POLICY)
-    assert ids(bronze) == ([1, 1, 2, 3], [])
+    bronze.archive_expired(day(40), retention_days=365)
+    assert ids(lake) == ([0, 1, 1, 2, 3, 4], [])
 
 
-def test_a_late_row_for_an_archived_day_joins_the_earlier_ones(spark, lake, bronze):
-    bronze.archive_expired(**POLICY)
+def test_a_late_row_joins_an_archived_day_that_the_source_has_purged(spark, lake):
+    bronze_retention_archive(spark, Factory(spark, *[inspection(1, on=day(9))] * 3), lake, **POLICY)
     forget_catalog(lake)
-    restarted = RetainedBronze(lake, INSPECTIONS)
-    restarted.load(stamped(frame(spark, inspection(4, on=day(9))), "ingestion_ts"), "second")
-    assert ids(restarted) == ([2, 3, 4], [1, 1])
-    restarted.archive_expired(**POLICY)
-    assert ids(restarted) == ([2, 3], [1, 1, 4])
+    for _ in range(2):
+        stores = bronze_retention_archive(spark, Factory(spark, inspection(4, on=day(9))), lake, **POLICY)
+        assert_same_rows(stores, [("archive", day(9), 4, 8)])
+
+
+def test_under_a_longer_period_a_new_copy_stays_live_and_the_archived_one_does_not_return(spark, lake):
+    bronze_retention_archive(spark, Factory(spark, inspection(on=day(9))), lake, **POLICY)
+    source = Factory(spark, *[inspection(on=day(9))] * 2)
+    stores = bronze_retention_archive(spark, source, lake, run_date=day(40), retention_days=120)
+    assert_same_rows(stores, [("archive", day(9), 1, 2), ("live", day(9), 1, 2)])
+
+
+def test_a_pipeline_run_archives_old_activity_but_holds_back_the_parents_of_live_rows(spark, lake):
+    old_chain, revisited = [order(1), run(1, 1), inspection(1, 1)], [order(2), run(2, 2)]
+    source = Factory(spark, *old_chain, *revisited, inspection(2, 2, on=day(39), recorded=at(39)))
+    config = PipelineConfig("test", {}, Place(lake.name, lake.location), incremental_bronze=True, retention_days=30)
+    medallion = Medallion(spark, config, source)
+    medallion.run(run_date=day(40))
+    assert [ids(lake, entity) for entity in PRODUCTION_CHAIN] == [([2], [1])] * 3
+    assert values(lake.table(INSPECTIONS.silver_table).read(), "inspection_id") == [2]
+
+    medallion.load_bronze(day(70))
+    assert [ids(lake, entity) for entity in PRODUCTION_CHAIN] == [([], [1, 2])] * 3

@@ -1,10 +1,12 @@
 from datetime import date
 
+import pytest
+
 from plantflow.entities import RUNS
-from plantflow.plans.bronze import ingest_export_lines
+from plantflow.plans.exports import RunExports
 from plantflow.sources.exports import parse_export_lines, read_export_files
 from tests.factory import export_line, frame
-from tests.support import assert_same_rows
+from tests.support import Outage, assert_same_rows, outage, values
 
 LEAP_DAY = date(2024, 2, 29)
 
@@ -32,6 +34,25 @@ def test_text_files_are_split_into_loaded_rows_and_rejected_lines(spark, lake, t
     exports = tmp_path / "exports"
     exports.mkdir()
     (exports / "press.csv").write_text(",".join(RUNS.columns) + "\r\n1,2,3,4,2024-02-29\r\n1,2\r\n")
-    loaded, rejected = ingest_export_lines(read_export_files(spark, str(exports)), lake)
+    stored = RunExports(lake)
+    stored.load(read_export_files(spark, str(exports)))
+    loaded, rejected = stored.loaded.read(), stored.rejected.read()
     assert_same_rows(loaded.dropna().select("file_name", "run_date"), [("press.csv", LEAP_DAY)])
     assert_same_rows(rejected.select("file_name", "raw_line", "status"), [("press.csv", "1,2", "malformed")])
+
+
+def test_a_later_load_keeps_the_other_files_and_a_repaired_file_replaces_itself(spark, lake, tmp_path):
+    stored = RunExports(lake)
+
+    def deliver(name, text):
+        (tmp_path / name).write_text(text)
+        stored.load(read_export_files(spark, str(tmp_path / name)))
+
+    deliver("press.csv", "1,1,1,1,\n2;1;1;1;\n")
+    deliver("lathe.csv", "3,1,1,1,\n")
+    deliver("lathe.csv", "3,1,1,1,\n")
+    assert values(stored.loaded.read(), "production_run_id") == [1, 3] and stored.rejected.read().count() == 1
+    with outage("append", "ops_export_files"), pytest.raises(Outage):
+        deliver("press.csv", "1,1,1,1,\n2,1,1,1,\n")
+    deliver("press.csv", "1,1,1,1,\n2,1,1,1,\n")
+    assert values(stored.loaded.read(), "production_run_id") == [1, 2, 3] and stored.rejected.read().isEmpty()

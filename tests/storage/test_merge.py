@@ -1,49 +1,62 @@
+from unittest.mock import patch
+
 import pytest
-from pyspark.sql import functions as F
 
-from plantflow.storage.merge import Buckets, merge_latest, merge_sums
-from tests.support import Outage, assert_same_rows, data_files, outage, table_of, values
+from plantflow.storage.merge import MergedTable
+from plantflow.storage.staging import Marks
+from tests.support import Outage, assert_same_rows, data_files, forget_catalog, table_of, values
+
+SUMS = "shelf int, item string, amount bigint"
 
 
 @pytest.fixture
 def add(spark, lake):
-    table = lake.table("sums", ["shelf"], "shelf int, item string, amount bigint, doubled bigint")
+    table = MergedTable.of_sums(lake, "sums", SUMS, ["shelf", "item"], "SELECT *, amount * 2 AS doubled FROM {rows}")
 
     def add_batch(batch_id, *rows):
-        batch = table_of(spark, "shelf int, item string, amount bigint", rows)
-        merge_sums(table, batch, batch_id, ["shelf", "item"], {"doubled": F.col("amount") * 2})
+        table.merge(table_of(spark, SUMS, rows), batch_id)
         return table
 
     return add_batch
 
 
-def test_amounts_are_added_and_other_partitions_are_not_rewritten(add):
-    before = data_files(add(0, (1, "a", 1), (2, "b", 2), (None, None, 3)))
+def test_amounts_are_added_under_the_table_s_name_and_nothing_is_rewritten(spark, lake, add):
+    before = data_files(add(0, (1, "a", 1), (2, "b", 2), (None, None, 3)).batches)
     table = add(1, (1, "a", 10), (1, "c", 20), (None, None, 30))
-    assert_same_rows(table.read(), [(1, "a", 11, 22), (1, "c", 20, 40), (2, "b", 2, 4), (None, None, 33, 66)])
-    assert before & data_files(table) == {path for path in before if "shelf=2" in path}
+    expected = [(1, "a", 11, 22), (1, "c", 20, 40), (2, "b", 2, 4), (None, None, 33, 66)]
+    assert_same_rows(spark.table(f"{lake.name}.sums"), expected)
+    assert before < data_files(table.batches)
 
 
-def test_a_batch_that_comes_again_is_added_once(add):
+def test_a_batch_that_comes_again_is_added_once_even_after_a_compaction(lake, add):
     add(0, (1, "a", 1))
     add(1, (1, "a", 10))
-    add(1, (1, "a", 10))
-    assert values(add(0, (1, "a", 1)).read(), "amount") == [11]
+    add(1, (1, "a", 10)).compact()
+    forget_catalog(lake)
+    table = add(0, (1, "a", 1))
+    assert values(table.read(), "amount") == values(table.batches.read(), "amount") == [11]
 
 
-@pytest.mark.parametrize(("next_batch", "amount"), [(1, 11), (2, 21)])
-def test_the_next_merge_restores_a_partition_that_a_stop_destroyed(spark, add, next_batch, amount):
+def test_an_interrupted_batch_is_replaced_by_its_retry_even_after_a_compaction(add):
     table = add(0, (1, "a", 1))
-    with outage("replace_partitions", table.name), pytest.raises(Outage):
+    with patch.object(Marks, "add", side_effect=Outage), pytest.raises(Outage):
         add(1, (1, "a", 10))
-    table.replace_partition(table_of(spark, table.schema, []), shelf=1)
-    assert values(add(next_batch, (1, "a", 10)).read(), "amount") == [amount]
+    table.compact()
+    assert values(add(1, (1, "a", 10)).read(), "amount") == [11]
 
 
 def test_a_late_row_does_not_replace_a_newer_one(spark, lake):
-    buckets = Buckets("id", 4)
-    table = lake.table("current", [buckets.name], f"id bigint, version int, {buckets.name} int")
+    table = MergedTable.of_latest(lake, "newest", "id bigint, version int", ["id"], ["version"], "SELECT * FROM {rows}")
     for batch_id, rows in enumerate([[(1, 5), (-5000, 1)], [(1, 4), (-5000, 2), (9000, 1)]]):
-        batch = buckets.assign(table_of(spark, "id bigint, version int", rows))
-        merge_latest(table, batch, batch_id, ["id"], ["version"])
-    assert_same_rows(table.read().select("id", "version"), [(1, 5), (-5000, 2), (9000, 1)])
+        table.merge(table_of(spark, "id bigint, version int", rows), batch_id)
+    assert_same_rows(table.read(), [(1, 5), (-5000, 2), (9000, 1)])
+
+
+def test_the_rows_written_follow_the_batch_and_not_the_table(spark, lake):
+    table = MergedTable.of_latest(lake, "newest", "id bigint, version int", ["id"], ["version"], "SELECT * FROM {rows}")
+    table.merge(spark.range(100_000).selectExpr("id", "1 AS version"), "all")
+    before = data_files(table.batches)
+    table.merge(spark.range(0, 100_000, 250).selectExpr("id", "explode(array(2, 3)) AS version"), "scattered")
+    assert before < data_files(table.batches)
+    assert spark.read.parquet(*data_files(table.batches) - before).count() == 400
+    assert_same_rows(table.read().groupBy("version").count(), [(1, 99_600), (3, 400)])

@@ -2,8 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from plantflow.storage.scratch import materialize, scratch_folder, settle
-from tests.support import assert_same_rows, table_of
+from plantflow.storage.scratch import LOCAL_SCRATCH_VARIABLE, materialize, scratch_folder
+from tests.support import assert_same_rows
 
 
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
@@ -19,13 +19,10 @@ def test_a_cluster_without_a_shared_folder_gets_no_local_one(master):
         scratch_folder(session, "step")
 
 
-def test_few_parameters_are_held_in_the_plan(spark):
-    parameters = table_of(spark, "id bigint, factor double, unset double", [(2**60 + 1, 0.1, None), (None, None, None)])
-    settled = settle(parameters)
-    assert not settled.inputFiles() and settled.dtypes == parameters.dtypes
-    assert_same_rows(settled, parameters)
-
-
-def test_many_parameters_go_to_storage_whole(spark):
-    settled = settle(spark.range(10_500))
-    assert settled.inputFiles() and settled.count() == 10_500
+def test_a_local_master_falls_back_on_the_named_folder_and_then_on_its_warehouse(monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "/warehouse"}, sparkContext=context)
+    monkeypatch.setenv(LOCAL_SCRATCH_VARIABLE, "/named")
+    assert scratch_folder(session, "step").startswith("/named/")
+    monkeypatch.delenv(LOCAL_SCRATCH_VARIABLE)
+    assert scratch_folder(session, "step").startswith("/warehouse/")

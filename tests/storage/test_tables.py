@@ -1,9 +1,11 @@
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from plantflow.operators.frames import in_parallel
-from plantflow.storage.tables import in_partitions
+from plantflow.storage.tables import GONE, in_partitions
+from plantflow.storage.versions import unused_folders
 from tests.factory import day
-from tests.support import assert_same_rows, data_files, forget_catalog, table_of, values
+from tests.support import Outage, assert_same_rows, data_files, forget_catalog, outage, table_of, values
 
 SCHEMA = "amount int, day date"
 
@@ -71,3 +73,34 @@ def test_tables_are_found_again_by_a_new_catalog(spark, lake, daily):
     assert values(lake.table("daily").read(), "amount") == [1, 2, 3]
     daily.replace_partitions(table_of(spark, SCHEMA, [(20, day(2))]))
     assert values(daily.read(), "amount") == [1, 3, 20]
+
+
+def test_an_overwrite_that_fails_midway_leaves_the_old_rows_for_any_catalog(spark, lake):
+    table = lake.table("snapshot")
+    table.overwrite(spark.range(2))
+    with pytest.raises(SparkRuntimeException, match="connection lost"):
+        table.overwrite(spark.range(0, 4000, 1, 4).where("assert_true(id < 3999, 'connection lost') IS NULL"))
+    assert values(spark.table(table.qualified_name), "id") == [0, 1]
+    forget_catalog(lake)
+    assert values(table.read(), "id") == [0, 1]
+    assert values(table.overwrite(table.read().selectExpr("id + 5 AS id")), "id") == [5, 6]
+
+    unused = unused_folders(spark, lake.location)
+    assert len(unused) == 2 and not any(folder.rpartition("/")[2] in str(data_files(table)) for folder in unused)
+
+
+def test_overwriting_a_partitioned_table_leaves_no_stale_partition_and_may_empty_it(spark, lake, daily):
+    for rows in ([(7, None)], []):
+        daily.overwrite(table_of(spark, SCHEMA, rows))
+        forget_catalog(lake)
+        assert lake.table("daily").read().dtypes == [("amount", "int"), ("day", "date")]
+        assert_same_rows(daily.read(), rows)
+
+
+def test_the_next_write_restores_partitions_that_an_interrupted_rewrite_destroyed(spark, daily, tmp_path):
+    with outage("apply_staged", daily.name), pytest.raises(Outage):
+        daily.rewrite_partitions(daily.read().selectExpr("amount * 10 AS amount", "day", f"amount = 2 AS {GONE}"), "x")
+    for file in tmp_path.glob("lake/daily/*/*.parquet"):
+        file.unlink()
+    daily.append(table_of(spark, SCHEMA, [(4, day(1))]))
+    assert values(daily.read(), "amount") == [4, 10, 30]

@@ -5,13 +5,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from plantflow.entities import RUNS, WORK_ORDERS
-from plantflow.layers import Layers, StoredLayers
+from plantflow.entities import INSPECTIONS, RUNS, WORK_ORDERS
+from plantflow.layers import BatchLayers, Layers, StoredLayers, open_layers
 from plantflow.operators.joins import narrow_parent
 from plantflow.plans.order_changes import OrderBook
+from plantflow.session import session_settings
 from plantflow.sources.base import FrameSource
+from plantflow.storage.scratch import materialize
+from plantflow.storage.versions import Version
 from plantflow.streaming.ingest import BronzeStream, InspectionStream
-from plantflow.streaming.landing import Landing
+from plantflow.streaming.landing import CheckpointLost, Landing
 from plantflow.streaming.matching import InspectionMatchStream
 from plantflow.streaming.upserts import (
     LatestStockStream,
@@ -20,7 +23,7 @@ from plantflow.streaming.upserts import (
     QualityAlertStream,
 )
 from tests.factory import Factory, at, change, day, frame, inspection, order, plant, product, reading, run
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, physical_plan, values
 
 
 @pytest.fixture
@@ -85,15 +88,17 @@ def test_a_stream_sees_orders_that_another_process_has_stored_since_it_began(spa
     silver.overwrite(frame(spark, order(1)))
     stream = ProductionTotalsStream(lake, StoredLayers(lake))
     deliver(stream, run(1, 1))
-    frame(spark, order(2, plant_id=2)).write.mode("overwrite").parquet(silver.path)
+    folder = silver.write_unpublished(frame(spark, order(2, plant_id=2)), [])
+    silver.versions.publish(Version(folder, WORK_ORDERS.source_schema, []))
     deliver(stream, run(2, 2))
     assert values(stream.read(), "plant_id") == [1, 2]
 
 
 @pytest.mark.parametrize(
-    ("kind", "arrival"), [(ProductionTotalsStream, run(order_id=7)), (InspectionStream, inspection(run_id=7))]
+    ("kind", "arrival", "ancestors"),
+    [(ProductionTotalsStream, run(order_id=7), 1), (InspectionStream, inspection(run_id=7), 2)],
 )
-def test_a_small_batch_is_joined_to_only_its_own_parents(spark, lake, deliver, monkeypatch, kind, arrival):
+def test_a_small_batch_is_joined_to_only_its_own_parents(spark, lake, deliver, monkeypatch, kind, arrival, ancestors):
     ids = spark.range(2_000_000).selectExpr("id AS work_order_id", "id AS production_run_id")
     large = {
         entity: ids.withColumns({name: F.lit(row[name]) for name in row if name not in ids.columns}).select(*row)
@@ -109,7 +114,35 @@ def test_a_small_batch_is_joined_to_only_its_own_parents(spark, lake, deliver, m
     monkeypatch.setattr("plantflow.layers.narrow_parent", counting)
     stream = kind(lake, Layers(FrameSource(large)))
     deliver(stream, arrival)
-    assert parent_rows == [1] and stream.read().count() == 1
+    assert parent_rows == [1] * ancestors and stream.read().count() == 1
+
+
+def test_beside_a_hot_order_a_batch_s_parents_are_scanned_by_id_and_never_shuffled(spark, tmp_path, monkeypatch):
+    ids = spark.range(200_000).selectExpr("id * (id % 2) AS work_order_id", "id AS production_run_id")
+    for entity, row in (order(), run()):
+        rows = ids.withColumns({name: F.lit(row[name]) for name in row if name not in ids.columns}).select(*row)
+        entity.with_source_types(rows).write.parquet(str(tmp_path / f"{entity.name}.parquet"))
+    plans = []
+
+    def noting_the_plan(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("plantflow.layers.materialize", noting_the_plan)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        batch = BatchLayers(open_layers(spark, tmp_path), INSPECTIONS, frame(spark, inspection(run_id=7)))
+        assert values(batch.flagged(INSPECTIONS), "dq_status") == ["clean"]
+    runs, orders = plans
+    assert "LessThanOrEqual(production_run_id,7)" in runs and "hashpartitioning" not in runs
+    assert "LessThanOrEqual(work_order_id,7)" in orders and "hashpartitioning" not in orders
+
+
+def test_a_stream_refuses_a_table_whose_checkpoint_was_lost(lake, layers, deliver, tmp_path):
+    stream = ProductionTotalsStream(lake, layers)
+    deliver(stream, run(1))
+    (tmp_path / "lake" / "checkpoints").rename(tmp_path / "mislaid")
+    with pytest.raises(CheckpointLost):
+        deliver(stream, run(2))
 
 
 def test_a_late_older_reading_does_not_replace_the_newest(lake, layers, replay):
@@ -135,7 +168,7 @@ def test_an_alert_needs_enough_bad_runs_and_a_high_enough_share(lake, layers, re
     )
 
 
-def test_runs_and_inspections_meet_in_either_order_of_arrival(lake, replay):
+def test_runs_and_inspections_meet_in_either_order_of_arrival(spark, lake, replay):
     stream = InspectionMatchStream(lake)
     first = [run(1, recorded=at(1)), run(1, recorded=at(1)), run(3, recorded=at(1)), inspection(20, 2, recorded=at(4))]
     second = [inspection(10, 1, recorded=at(3)), run(2, recorded=at(4)), run(4, recorded=at(9))]
@@ -145,3 +178,5 @@ def test_runs_and_inspections_meet_in_either_order_of_arrival(lake, replay):
         matches.select("production_run_id", "inspection_id"), [(1, 10), (1, 10), (2, 20), (3, None), (4, None)]
     )
     assert values(stream.overdue(now=at(10)), "production_run_id") == [3]
+    assert values(stream.waiting.read(), "production_run_id") == [3, 4]
+    assert_same_rows(spark.table(f"{lake.name}.run_inspection_matches"), matches)

@@ -88,7 +88,8 @@ def data_files(table: Table) -> set[str]:
 def forget_catalog(database: Database) -> None:
     """Leave only the database's files, as after a restart without a metastore."""
     for known in database.spark.catalog.listTables(database.name):
-        database.spark.sql(f"DROP TABLE {database.name}.{known.name}")
+        if not known.isTemporary:
+            database.spark.sql(f"DROP {'VIEW' if known.tableType == 'VIEW' else 'TABLE'} {database.name}.{known.name}")
 
 
 class Outage(Exception):

@@ -53,6 +53,14 @@ def test_a_failed_run_is_resumed_and_its_tables_serve_jobs_and_streams(spark, la
     frame(spark, run(2, actual=8)).write.parquet(str(tmp_path / "landing" / "productionruns"))
     assert main(["stream", "production_totals", *config, "--landing", str(tmp_path / "landing")]) == 0
     assert values(lake.table("gold_production_live").read(), "total_actual_qty") == [8]
+    assert main(["compact", "production_totals", *config]) == main(["compact", "gold_production_daily", *config]) == 0
+    assert values(lake.table("gold_production_live_batches").read(), "batch") == ["compacted"]
+    assert main(["compact", "bronze_plants", *config]) == 2
+
+    assert main(["bronze", *config, "--date", "2024-04-01"]) == 0
+    capsys.readouterr()
+    assert main(["unused", *config]) == 0
+    assert "versions/bronze_plants/rows_" in capsys.readouterr().out
 
 
 def test_exported_files_reach_bronze(lake, config, tmp_path):

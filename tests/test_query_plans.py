@@ -30,3 +30,9 @@ def test_rules_reach_the_scans_and_unused_columns_are_not_read(spark, small_fold
 def test_at_scale_gold_broadcasts_only_the_plants(spark, small_folder, large_tables, name):
     plan = physical_plan(read_gold(open_layers(spark, small_folder), name))
     assert set(re.findall(r"BroadcastHashJoin\nLeft keys \[1\]: \[(\w+)#", plan)) == {"plant_id"}
+
+
+def test_reconciliation_scans_only_the_runs_twice(spark, small_folder, large_tables):
+    plan = physical_plan(REPORTS["layer_reconciliation"](spark, small_folder))
+    scanned = sorted(re.findall(r"Location: .*/(\w+)\.parquet", plan))
+    assert scanned == ["inventory", "plants", "productionruns", "productionruns", "products", "qualityinspections"]
