@@ -3,8 +3,7 @@
 The index of a block of vectors is one sorted array for each random projection. A query opens a window
 around its own place in every array and counts in how many windows each vector lies. Vectors that reach a
 threshold are verified by their true score. Widening the windows stands in for hashing again with wider
-buckets, and only the newly covered entries are counted. The search ends once the radius that the windows
-stand for holds the k best verified vectors.
+buckets. The search ends once the radius that the windows stand for holds the k best verified vectors.
 
 Spark splits the vectors and the queries into blocks of bounded size, lets each block of queries search
 each block's index, and merges the results.
@@ -12,7 +11,6 @@ each block's index, and merges the results.
 
 import math
 from dataclasses import dataclass
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +21,14 @@ from plantflow.llm.batches import offsets, share_library
 from plantflow.storage.scratch import materialize
 
 # Half the width of a window, in standard deviations of the projected distance of a vector at the radius.
-_HALF_WINDOW = 1.0
-_RADIUS_GROWTH = 2.0
-_FIRST_RADIUS = 1 / 8
+# At this width the counts tell near vectors from slightly farther ones best.
+_HALF_WINDOW = 1.5
+_RADIUS_GROWTH = 1.125
+_SMALLEST_RADIUS = 1 / 16
+_PILOTS = 15
+# A window covers every page of a sorted array that it touches. A page's number fits one byte.
+_PAGES = 256
+_THRESHOLD_TRIALS = 4096
 
 
 @dataclass(frozen=True)
@@ -40,12 +43,6 @@ class CollisionSearch:
     block_rows: int = 8192
     seed: int = 0
 
-    def collision_threshold(self) -> int:
-        """The number of collisions that a vector at the radius falls short of no more often than `miss_rate`."""
-        hit = 2 * NormalDist().cdf(_HALF_WINDOW) - 1
-        collisions = NormalDist(self.projections * hit, math.sqrt(self.projections * hit * (1 - hit)))
-        return max(1, math.floor(collisions.inv_cdf(self.miss_rate) + 0.5))
-
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int, search: CollisionSearch = CollisionSearch()
@@ -84,45 +81,50 @@ class CollisionIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, search: CollisionSearch):
         self._ids, self._vectors = ids, vectors
-        self._threshold = search.collision_threshold()
         norms = _norms(vectors)
         self._scale = norms.max()
         on_sphere = np.column_stack([vectors / self._scale, np.sqrt(1 - (norms / self._scale) ** 2)])
-        self._directions = _directions(on_sphere.shape[1], search)
+        random = np.random.default_rng(search.seed)
+        self._directions = _directions(on_sphere.shape[1], search.projections, random)
+        self._threshold = _collision_threshold(self._directions, search.miss_rate, random)
+
         projected = self._directions @ on_sphere.T
-        order = np.argsort(projected, axis=1)
-        # All arrays lie in one, each shifted into a range of its own, so that one call searches them all.
-        self._reach = math.sqrt(on_sphere.shape[1]) + 1
-        self._shifts = 3 * self._reach * np.arange(search.projections)
-        self._sorted = (np.take_along_axis(projected, order, axis=1) + self._shifts[:, None]).ravel()
-        self._rows = order.ravel().astype(np.min_scalar_type(len(ids)))
+        page_rows = math.ceil(len(ids) / _PAGES)
+        self._page_bounds = np.sort(projected, axis=1)[:, page_rows::page_rows].copy()
+        self._page_of = np.array(list(map(np.searchsorted, self._page_bounds, projected)), np.uint8)
+        self._scratch = np.empty_like(self._page_of)
+
+        # Windows start at the usual distance to a nearest neighbour, judged from a few of the block's vectors.
+        pilots = np.argsort(ids)[:_PILOTS]
+        cosines = (vectors[pilots] / norms[pilots, None]) @ on_sphere[:, :-1].T
+        cosines[np.arange(len(pilots)), pilots] = -1
+        self._first_radius = max(_distance(np.median(cosines.max(axis=1))), _SMALLEST_RADIUS)
 
     def candidates(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and exact scores of all vectors that were verified in the search for the best `k`."""
         length = _norms(query[None])[0]
-        centres = self._directions[:, :-1] @ (query / length)
-        low = high = np.searchsorted(self._sorted, centres + self._shifts)
-        collisions, is_open = np.zeros(len(self._ids), np.int64), self._ids != own_id
-        rows, scores, radius = np.empty(0, np.int64), np.empty(0), _FIRST_RADIUS
+        centres = (self._directions[:, :-1] @ (query / length))[:, None]
+        is_open = self._ids != own_id
+        rows, scores, radius = np.empty(0, np.int64), np.empty(0), self._first_radius
         while is_open.any():
-            wider_low, wider_high = (self._places(centres + side * _HALF_WINDOW * radius) for side in (-1, 1))
-            starts, ends = np.concatenate([wider_low, high]).tolist(), np.concatenate([low, wider_high]).tolist()
-            entered = np.concatenate([self._rows[start:end] for start, end in zip(starts, ends)])
-            collisions += np.bincount(entered, minlength=len(collisions))
-            low, high = wider_low, wider_high
-
-            frequent = np.flatnonzero(is_open & (collisions >= self._threshold))
+            frequent = np.flatnonzero(is_open & (self._collisions(centres, radius) >= self._threshold))
             is_open[frequent] = False
             rows = np.concatenate([rows, frequent])
-            scores = np.concatenate([scores, (self._vectors[frequent] * query).sum(axis=1)])
+            scores = np.concatenate([scores, np.einsum("ij,j->i", self._vectors.take(frequent, axis=0), query)])
             needed = math.inf if len(scores) < k else _distance(np.partition(scores, -k)[-k] / length / self._scale)
             if needed <= radius:
                 break
             radius = min(radius * _RADIUS_GROWTH, needed)
         return self._ids[rows], scores
 
-    def _places(self, projected: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self._sorted, np.clip(projected, -self._reach, self._reach) + self._shifts)
+    def _collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
+        """In how many of the windows around `centres` each vector lies."""
+        ends = (centres + side * _HALF_WINDOW * radius for side in (-1, 1))
+        first, last = ((self._page_bounds < end).sum(axis=1, dtype=np.uint8, keepdims=True) for end in ends)
+        # Pages before the first wrap around to large numbers, so one comparison tests both ends.
+        np.subtract(self._page_of, first, out=self._scratch)
+        np.less_equal(self._scratch, last - first, out=self._scratch.view(bool))
+        return self._scratch.sum(axis=0, dtype=np.min_scalar_type(len(centres)))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -146,7 +148,8 @@ def _search(block: pa.Table, questions: pa.Table, k: int, search: CollisionSearc
         index = CollisionIndex(block["vec_id"].to_numpy(), both[: len(block)], search)
         for query_id, query in zip(questions["vec_id"].to_numpy(), both[len(block) :]):
             ids, scores = index.candidates(query_id, query, k)
-            best = np.lexsort((ids, -scores))[:k]
+            leaders = np.flatnonzero(scores >= np.sort(scores)[-k:].min(initial=math.inf))
+            best = leaders[np.lexsort((ids[leaders], -scores[leaders]))[:k]]
             found.append((np.full(len(best), query_id), ids[best], scores[best]))
     return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
@@ -172,9 +175,15 @@ def _distance(cosine: float) -> float:
     return math.sqrt(max(0.0, 2 - 2 * cosine))
 
 
-def _directions(dimensions: int, search: CollisionSearch) -> np.ndarray:
+def _directions(dimensions: int, count: int, random: np.random.Generator) -> np.ndarray:
     """Random directions on which a unit vector has unit variance. Orthogonal ones make the counts less noisy."""
-    random = np.random.default_rng(search.seed)
-    per_basis = min(dimensions, search.projections)
-    bases = [np.linalg.qr(random.normal(size=(dimensions, per_basis))).Q.T for _ in range(0, search.projections, per_basis)]
-    return np.concatenate(bases)[: search.projections] * math.sqrt(dimensions)
+    per_basis = min(dimensions, count)
+    bases = [np.linalg.qr(random.normal(size=(dimensions, per_basis))).Q.T for _ in range(0, count, per_basis)]
+    return np.concatenate(bases)[:count] * math.sqrt(dimensions)
+
+
+def _collision_threshold(directions: np.ndarray, miss_rate: float, random: np.random.Generator) -> int:
+    """The collisions that a vector at the radius falls short of at the `miss_rate`, found from random offsets."""
+    trials = random.normal(size=(directions.shape[1], _THRESHOLD_TRIALS))
+    collisions = (np.abs(directions @ trials) <= _HALF_WINDOW * np.linalg.norm(trials, axis=0)).sum(axis=0)
+    return int(np.quantile(collisions, miss_rate, method="lower"))

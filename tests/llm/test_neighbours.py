@@ -27,7 +27,7 @@ def recall(found: list, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndar
     return hits / (k * len(query_ids))
 
 
-@pytest.mark.parametrize(("dimensions", "norm_spread"), [(64, 0), (24, 1), (200, 0.3)])
+@pytest.mark.parametrize(("dimensions", "norm_spread"), [(64, 0), (2, 0.5), (24, 1), (200, 0.3)])
 def test_nine_in_ten_true_neighbours_are_found_across_blocks(spark, dimensions, norm_spread):
     random, ids = np.random.default_rng(dimensions), np.arange(3000)
     vectors = random.normal(size=(len(ids), dimensions)) * random.lognormal(0, norm_spread, (len(ids), 1))
