@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -61,7 +62,7 @@ def defect_risk_model(spark: SparkSession, data: Data, predict_from: date = date
     runs = materialize(labelled_runs(open_layers(spark, data))).withColumn("measures", array_to_vector("measures"))
     plants = FeatureHasher(numFeatures=_PLANT_COLUMNS, inputCols=["plant_id"], categoricalCols=["plant_id"])
     features = VectorAssembler(inputCols=["measures", plants.getOutputCol()], outputCol="features")
-    runs = features.transform(plants.transform(VectorSizeHint(inputCol="measures", size=len(_FEATURES)).transform(runs)))
+    runs = PipelineModel([VectorSizeHint(inputCol="measures", size=len(_FEATURES)), plants, features]).transform(runs)
     is_history = F.col("run_date") < predict_from
     history = runs.where(is_history & F.isnotnull("has_defect")).selectExpr("features", "double(has_defect) AS label")
     scored, risk = runs.where(~is_history), F.lit(_RISK_WITHOUT_HISTORY)

@@ -48,8 +48,10 @@ def dq_row_accounting(spark: SparkSession, data: Data) -> DataFrame:
 def dq_undecided_quarantine(spark: SparkSession, data: Data, lake: Lakehouse | None = None) -> DataFrame:
     """Rescue the rows that would vanish into quarantine tables of their own, and list their nulls."""
     layers, lake = open_layers(spark, data), lake or Lakehouse.scratch(spark)
-    undecided = {entity: quarantine_rows(layers.flagged(entity), entity, UNDECIDED) for entity in _UNGUARDED_COLUMNS}
-    tables = overwrite_all({lake.table(f"{entity.quarantine_table}_undecided"): undecided[entity] for entity in undecided})
+    tables = overwrite_all({
+        lake.table(f"{entity.quarantine_table}_undecided"): quarantine_rows(layers.flagged(entity), entity, UNDECIDED)
+        for entity in _UNGUARDED_COLUMNS
+    })
     return stack_tables(
         {
             entity.name: table.read().select(

@@ -20,7 +20,8 @@ class RunExports:
     def __init__(self, lake: Lakehouse):
         typed = f"line_id bigint, file_name string, {RUNS.silver_schema}, ingestion_ts timestamp, load_no int"
         self.loaded = lake.table("bronze_run_exports", ["load_no"], typed)
-        self.rejected = lake.table("bronze_run_exports_rejected", ["load_no"], f"{typed}, raw_line string, status string")
+        with_text = f"{typed}, raw_line string, status string"
+        self.rejected = lake.table("bronze_run_exports_rejected", ["load_no"], with_text)
         self._files = lake.table("ops_export_files", schema="file_name string, checksum decimal(38, 0), load_no int")
 
     def load(self, lines: DataFrame) -> None:
@@ -31,7 +32,8 @@ class RunExports:
         """
         known = latest_per_key(self._files.read(), ["file_name"], ["load_no"])
         checksum = F.sum(F.xxhash64("raw_line").cast("decimal(38, 0)")).alias("checksum")
-        changed = materialize(lines.groupBy("file_name").agg(checksum).join(known, ["file_name", "checksum"], "left_anti"))
+        delivered = lines.groupBy("file_name").agg(checksum)
+        changed = materialize(delivered.join(known, ["file_name", "checksum"], "left_anti"))
         if changed.isEmpty():
             return
         load_no = (known.agg(F.max("load_no")).first()[0] or 0) + 1

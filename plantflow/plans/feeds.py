@@ -5,6 +5,7 @@ so no run loses or undoes what a feed has brought.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plantflow.config import Feeds
 from plantflow.entities import BY_NAME, EXPORT_LINES, ORDER_CHANGES, RUNS, WORK_ORDERS, Entity
@@ -59,7 +60,8 @@ class FedLayers(StoredLayers):
         if entity is RUNS and self._feeds.run_exports:
             # A terminal does not say when it recorded a run, so the time of the load stands in.
             exported = RunExports(self._lake).loaded.read()
-            delivered.append(exported.selectExpr(*RUNS.columns, "to_timestamp_ntz(ingestion_ts) AS recorded_at", "ingestion_ts"))
+            exported = exported.withColumn("recorded_at", F.to_timestamp_ntz("ingestion_ts"))
+            delivered.append(exported.select(*RUNS.source_columns, "ingestion_ts"))
         if delivered:
             rows = union_all([entity.with_source_types(rows), *delivered])
         if entity is WORK_ORDERS and self._feeds.order_changes:

@@ -105,7 +105,8 @@ def archive_activity(layers: Layers, lake: Lakehouse, run_date: date, retention_
             RetainedBronze(lake, entity).archive_expired(run_date, retention_days, named_by)
             children = entity
 
-    together(lake.spark, archive_chain, lambda: RetainedBronze(lake, INVENTORY).archive_expired(run_date, retention_days))
+    stock = RetainedBronze(lake, INVENTORY)
+    together(lake.spark, archive_chain, lambda: stock.archive_expired(run_date, retention_days))
 
 
 def bronze_retention_archive(

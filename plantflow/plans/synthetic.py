@@ -147,7 +147,10 @@ def synthetic_activity(
     """
     source, lake = open_layers(spark, data), lake or Lakehouse.scratch(spark)
     tables = {entity: lake.table(f"synthetic_{entity.name}", schema=entity.source_schema) for entity in ACTIVITY}
-    so_far = {entity: source.raw(entity).select(*entity.source_columns).union(tables[entity].read()) for entity in tables}
+    so_far = {
+        entity: table.read().union(source.raw(entity).select(*entity.source_columns))
+        for entity, table in tables.items()
+    }
     layers = Layers(FrameSource(so_far | {entity: source.bronze(entity) for entity in (PLANTS, PRODUCTS)}))
     extents = {
         entity.name: layers.raw(entity).selectExpr(

@@ -45,6 +45,6 @@ def _dealt_over_files(table: Table, due: DataFrame) -> DataFrame:
         rows = rows.where(in_partitions(column, partition_values(due, f"_partition.{column}")))
     last_file = F.sum("wanted_files").over(Window.orderBy("_partition")) - 1
     plan = materialize(due.select("_partition", F.col("wanted_files").alias("_files"), last_file.alias("_last_file")))
-    numbered = rows.withColumns({"_partition": F.struct(*table.partition_by), "_serial": F.monotonically_increasing_id()})
-    dealt = numbered.join(broadcast_if_tiny(plan), "_partition")
+    numbered = rows.withColumn("_serial", F.monotonically_increasing_id())
+    dealt = numbered.withColumn("_partition", F.struct(*table.partition_by)).join(broadcast_if_tiny(plan), "_partition")
     return dealt.withColumn(FILE_NUMBER, F.expr("int(_last_file - _serial % _files)")).drop(*plan.columns, "_serial")

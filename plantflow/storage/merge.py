@@ -67,7 +67,7 @@ class MergedTable:
         """
         stored = self.batches.read()
         whole = {_COMPACTED, *self.batches.staging.applied.starting_with()}
-        is_interrupted = in_partitions("batch", [name for name in partition_values(stored, "batch") if name not in whole])
+        is_interrupted = in_partitions("batch", list(set(partition_values(stored, "batch")) - whole))
         folded = self._reduced(stored.where(~is_interrupted)).withColumn("batch", F.lit(_COMPACTED))
         self.batches.overwrite(folded.unionByName(stored.where(is_interrupted)))
 

@@ -110,7 +110,8 @@ class InspectionMatchStream:
         paired = pairs.selectExpr(*_RUN, "to_date(run_recorded_at) AS day", f"true AS {GONE}").distinct()
         days = partition_values(union_all([added, paired]), "day")
         runs = added.unionByName(self.waiting.read().where(in_partitions("day", days)))
-        self.waiting.rewrite_partitions(lookup_join(runs, paired.drop("day"), _RUN, "left").fillna({GONE: False}), batch)
+        marked = lookup_join(runs, paired.drop("day"), _RUN, "left").fillna({GONE: False})
+        self.waiting.rewrite_partitions(marked, batch)
 
     def _pairs(self, rows: DataFrame) -> DataFrame:
         """The matching pairs in which the run, the inspection or both are new.
