@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix.
 
 Each stage takes the session, what the stage before it kept, and the folder of the corpus tables. All but
-the last return the columns of `documents`, with `n_chars` kept true to the text.
+the last return the columns of `documents`, with `n_chars` kept true to the text. In every stage, texts count
+whole, extra columns and nulls in them pass through whatever their names, and no rows in give no rows out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,28 +15,40 @@ from plantflow.storage.scratch import materialize
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that break a quality rule, and the documents that the rules reject."""
+    """Remove the lines that break a quality rule, and the documents that the rules reject.
+
+    Null and empty texts are too short and go. Repeated rows share their verdict.
+    """
     return _recounted(quality.clean(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null ids come last, a repeated row stays once, and null and empty texts form one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms of the same format."""
+    """Replace personal data by pseudonyms of the same format. Every row stays; a null text stays null."""
     replaced = pii.pseudonymize(pack(docs, text=F.col("text")), pseudonym_key(spark))
     return _recounted(unpack(replaced, "text"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source comes near its target."""
+    """Repeat or leave out documents so that each source comes near its target.
+
+    A null source is a source of its own, texts without words go, and repeated rows get equally many copies.
+    """
     return mixing.mix(docs, MIXTURE)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Exchange each row's text for its `token_ids` and `n_tokens`."""
+    """Exchange each row's text for its `token_ids` and `n_tokens`, which replace columns of those names.
+
+    Null and empty texts have no ids, and each copy of a document keeps its row.
+    """
     return bpe.encode(docs).drop("text").withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
