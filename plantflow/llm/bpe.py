@@ -27,6 +27,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     No token is added, cut off or padded; a special token's string in a text gives its id. A null or
     empty text has no ids. Every row is encoded on its own, repeated or not, and nothing is shuffled.
+    Other columns stay, except one named `token_ids`, and an empty table gives no rows.
     """
     definition = read_definition(tokenizer)
 

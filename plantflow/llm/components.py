@@ -34,7 +34,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return lookup_join(edges, _lowest(edges), ["node"]).select(node.alias("node"), F.col("lowest").alias("root")).distinct()
+    moved = lookup_join(edges, _lowest(edges), ["node"])
+    return moved.select(node.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
 def _lowest(edges: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     Covers card, IBAN, social security and phone numbers, IPv4 addresses, dates, email addresses and
     credentials. A value that fails its checksum, range or calendar is left alone. Spans count the
     characters of the new text from 0, the end excluded. A text without personal data, a null or empty
-    one included, is unchanged and has no spans. Every row is handled whole and on its own.
+    one included, is unchanged and has no spans. Every row is handled whole and on its own, repeated or not.
+    Other columns stay, except one named `pii_spans`, and an empty table gives no rows.
 
     Whoever has `key` can undo the pseudonyms, so keep it as secret as the data.
     """

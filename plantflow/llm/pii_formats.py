@@ -162,7 +162,7 @@ def _number(body: str, end: str = _NUMBER_END) -> re.Pattern:
 
 # Where two formats claim the same characters, the earlier one has them.
 FORMATS = (
-    Format("email", re.compile(r"(?<!\w)(?P<value>\w[\w.,%+-]{0,127}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})"), _email),
+    Format("email", re.compile(r"(?<!\w)(?P<value>\w[\w.%+-]{0,127}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})"), _email),
     Format(
         "secret",
         # The prefixes of cloud access keys and of code hosting, chat and payment tokens.
@@ -180,7 +180,11 @@ FORMATS = (
         _secret,
     ),
     Format("iban", _number(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"), _iban),
-    Format("ip_address", re.compile(r"(?<!\w)(?<!\d\.)(?P<value>(?:\d{1,3}\.){3}\d{1,3})(?!\w|\.\d)", re.ASCII), _ip_address),
+    Format(
+        "ip_address",
+        re.compile(r"(?<!\w)(?<!\d\.)(?P<value>(?:\d{1,3}\.){3}\d{1,3})(?!\w|\.\d)", re.ASCII),
+        _ip_address,
+    ),
     Format("date", _number(r"(?P<year>\d{4})(?P<mark>[-/])(?P<month>\d\d)(?P=mark)(?P<day>\d\d)", r"(?!-?\d)"), _date),
     Format("date", _number(r"(?P<month>\d\d?)/(?P<day>\d\d?)/(?P<year>\d{4})"), _date),
     Format("date", _number(r"(?P<day>\d\d?)(?P<mark>[./-])(?P<month>\d\d?)(?P=mark)(?P<year>\d{4})"), _date),

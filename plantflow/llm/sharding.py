@@ -42,7 +42,8 @@ def assign_shards(
     ordered groups has a smaller largest shard. A group that outweighs the others' shards gets one to
     itself, and the rest are balanced among the remaining ones. A shard is empty only if there are fewer
     groups than shards. Slots follow `group` and then `order`; rows that tie get consecutive slots. A
-    `size` that is null or below 1 counts as 1.
+    `size` that is null or below 1 counts as 1. Other columns stay unless they have one of the two new
+    names, and an empty table gives no rows.
 
     All columns of `rows` are sorted and stored once, so leave out large ones that are not needed.
     `ends_per_pass` trades passes over the group table for memory and does not change the largest shard.

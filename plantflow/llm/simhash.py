@@ -50,7 +50,8 @@ def near_duplicate_groups(
 
     Fingerprints link if they differ in at most `max_distance` bits. `component_id` is the smallest
     `doc_id` that links lead to, the row's own included, and null only if none of them has an id. Null and
-    wordless texts share one group. Repeated rows each get a result. No text is shuffled.
+    wordless texts share one group. Texts count whole, repeated rows each get a result, other columns are
+    ignored, and an empty table gives no rows. No text is shuffled.
     """
     members = _members(docs, shingle_words, max_distance)
     return members.select("identity.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
@@ -73,23 +74,22 @@ def close_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, bucket_si
     """Links between distinct `fingerprint` values that connect exactly what their close pairs would connect.
 
     A bucket gives at most one link per member instead of all its pairs, and no task holds a bucket of more
-    than `bucket_size`, unless all of its members are close to each other.
+    than `bucket_size`, or of 2 ** `max_distance` if that is more.
     """
     if not 0 <= max_distance <= _BITS - _SHARED_BLOCKS:
         raise ValueError(f"a distance of {max_distance} bits cannot be searched by blocks")
     share_library(distinct.sparkSession)
     bucket = ["mask", "key"]
-    bucket_size = max(bucket_size, 2**max_distance)
+    is_crowded = F.col("count") > max(bucket_size, 2**max_distance)
     pending, masks, shared = distinct.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0], _SHARED_BLOCKS
     links = []
     while masks:
         keyed = _into_buckets(pending, {mask: _wider_masks(mask, max_distance, shared) for mask in masks})
         sizes = materialize(keyed.groupBy(bucket).count().where("count > 1"))
         met = materialize(lookup_join(keyed, sizes, bucket))
-        buckets = met.where(F.col("count") <= bucket_size).groupBy(bucket).agg(F.collect_list("fingerprint").alias("all"))
+        buckets = met.where(~is_crowded).groupBy(bucket).agg(F.collect_list("fingerprint").alias("all"))
         links.append(buckets.select("all").mapInArrow(partial(_verify, max_distance=max_distance), "a long, b long"))
 
-        is_crowded = F.col("count") > bucket_size
         # Which masks can occur follows from the parameters alone, so this list does not grow with the data.
         masks = [row.mask for row in sizes.where(is_crowded).select("mask").distinct().collect()]
         pending, shared = met.where(is_crowded), 1
@@ -101,7 +101,8 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     rows = materialize(docs.select(_identity().alias("identity"), _fingerprint_column(docs, shingle_words)))
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("identity").alias("first")))
     roots = component_roots(close_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    rooted = materialize(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+    own_root = F.coalesce("root", "fingerprint")
+    rooted = materialize(distinct.join(roots, "fingerprint", "left").withColumn("root", own_root))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
     return lookup_join(rows, lookup_join(rooted.drop("first"), firsts, ["root"]).drop("root"), ["fingerprint"])
 

@@ -29,7 +29,8 @@ def count_prefixes(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     Item i of `prefix_tokens` is the number of tokens of the first i characters of `text` encoded on
     their own, and `n_tokens` is its last item. The counts can fall, since a longer text may have
-    fewer tokens. A null or empty text gives `[0]`. Every row is counted whole and on its own.
+    fewer tokens. A null or empty text gives `[0]`. Every row is counted whole and on its own, repeated
+    or not. Other columns stay unless they have one of the two names, and an empty table gives no rows.
     """
     definition = read_definition(tokenizer)
 

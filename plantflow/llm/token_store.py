@@ -47,8 +47,9 @@ def write_tokens(
     """Encode every whole `text` with the tokenizers library, append `end_id`, and store the ids in a new `folder`.
 
     A null or empty text is stored as `end_id` alone. Every row is stored, in ascending order of
-    `doc_id` with nulls first and ties ordered by text. `files` defaults to what adaptive execution
-    makes of the shuffle partitions. Raises if the folder already holds a store.
+    `doc_id` with nulls first and ties ordered by text. Other columns are ignored, and an empty table
+    gives an empty store. `files` defaults to what adaptive execution makes of the shuffle partitions.
+    Raises if the folder already holds a store.
     """
     definition = read_definition(tokenizer)
 

@@ -53,8 +53,9 @@ def write_archives(
 
     The payload is the html in UTF-8, empty for null. Among equal payloads of at least
     `min_revisit_bytes`, the rows with the largest `page_id` are responses and the others revisit them.
-    A row without an id is always a response, and a null url is `about:blank`. A file gets its name
-    only when it is complete, so a task that is run again leaves no record twice.
+    A row without an id is always a response, and a null url is `about:blank`. Pages of any length are
+    stored whole, repeated rows each get a record, other columns are ignored, and an empty table gives no
+    archive. A file gets its name only when it is complete, so a task that is run again leaves no record twice.
     """
     spark = pages.sparkSession
     if path_exists(spark, folder):
@@ -118,11 +119,11 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
         payload.alias("payload"),
     ).withColumn("content", _identity(F.col("payload")))
-    eligible = rows.where(F.col("page_id").isNotNull() & (F.length("payload") >= min_revisit_bytes))
-    contents = materialize(eligible.drop("payload"))
-    groups = contents.groupBy("content").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
-    originals = materialize(groups.where("n > 1").drop("n"))
-    return lookup_join(rows, originals, ["content"], "left").drop("content")
+    contents = materialize(rows.withColumn("size", F.length("payload")).drop("payload"))
+    eligible = contents.where(F.col("page_id").isNotNull() & (F.col("size") >= min_revisit_bytes))
+    original = F.max(F.struct("page_id", "url")).alias("original")
+    repeated = eligible.groupBy("content").agg(original, F.count("*").alias("copies")).where("copies > 1")
+    return lookup_join(rows, materialize(repeated.drop("copies")), ["content"], "left", contents).drop("content")
 
 
 def _identity(payload: Column) -> Column:

@@ -38,8 +38,8 @@ def pseudonym(text: str, key: bytes = KEY) -> str:
     return pseudonymize_text(text, Feistel(key))[0]
 
 
-def shape(text: str) -> str:
-    return "".join("9" if each.isdigit() else "A" if each.isupper() else "a" if each.islower() else each for each in text)
+def shape(text: str) -> list[str]:
+    return ["9" if each.isdigit() else "A" if each.isupper() else "a" if each.islower() else each for each in text]
 
 
 def digits(text: str) -> str:

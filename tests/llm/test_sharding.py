@@ -86,7 +86,8 @@ def test_the_sample_corpus_is_cut_optimally_with_equal_texts_together(spark, med
         [(row.doc_id, row.size, row.text_crc32, row.law, row.grown_shard) for row in found],
         [(doc_id, len(text) + 16, zlib.crc32(text), "bytes", None) for doc_id, text in texts.items()],
     )
-    loads = checked_loads([(hashlib.sha256(texts[row.doc_id]).digest(), row.size, row.shard, row.slot) for row in found])
+    digests = {doc_id: hashlib.sha256(text).digest() for doc_id, text in texts.items()}
+    loads = checked_loads([(digests[row.doc_id], row.size, row.shard, row.slot) for row in found])
     copies = sorted(Counter(texts.values()).items(), key=lambda item: hashlib.sha256(item[0]).digest())
     assert len(loads) == 40
     assert max(loads) == smallest_largest_shard([count * (len(text) + 16) for text, count in copies], 40)

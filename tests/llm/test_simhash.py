@@ -61,7 +61,8 @@ def test_a_long_chain_and_a_hub_each_become_one_component(spark, large_tables):
 def test_odd_rows_are_grouped_and_exactly_one_of_each_group_stays(spark):
     long, other = prose(1, 5000), prose(2)
     rows = [(9, long), (4, long + " more"), (None, long.upper()), (6, None), (5, " "), (7, other), (7, other)]
-    docs = with_clashing_columns(table_of(spark, "doc_id long, text string", [*rows, (None, "alone")]), "identity", "first")
+    rows.append((None, "alone"))
+    docs = with_clashing_columns(table_of(spark, "doc_id long, text string", rows), "identity", "first")
     assert_same_rows(
         near_duplicate_groups(docs).drop("fingerprint"),
         [(9, 4), (4, 4), (None, 4), (6, 5), (5, 5), (7, 7), (7, 7), (None, None)],

@@ -113,14 +113,15 @@ def test_damage_is_reported_and_costs_no_other_record(damaged, problem):
 
 def test_a_record_from_another_writer_is_understood():
     stated = hashlib.sha256(b"abc").hexdigest()
-    text = f"WARC/1.0\r\nwarc-type:\r\n resource\r\nWARC-Block-Digest: SHA-256:{stated}\r\ncontent-length:3\r\n\r\nabc\r\n\r\n"
-    (record,) = read_records(BytesIO(gzip.compress(text.encode())))
+    head = f"WARC/1.0\r\nwarc-type:\r\n resource\r\nWARC-Block-Digest: SHA-256:{stated}\r\ncontent-length:3"
+    (record,) = read_records(BytesIO(gzip.compress(f"{head}\r\n\r\nabc\r\n\r\n".encode())))
     assert (record.headers["warc-type"], record.payload, record.problem) == ("resource", b"abc", None)
 
 
 def test_a_cut_off_archive_fails_the_job_unless_problems_are_asked_for(spark, tmp_path):
     (tmp_path / "cut.warc.gz").write_bytes(resource(b"first") + resource(b"second")[:-20])
-    assert values(read_archives(spark, str(tmp_path), strict=False), "problem") == [None, "the file ends inside a record"]
+    records = read_archives(spark, str(tmp_path), strict=False)
+    assert values(records, "problem") == [None, "the file ends inside a record"]
     with pytest.raises(PythonException, match="cut.warc.gz"):
         read_archives(spark, str(tmp_path)).collect()
 
