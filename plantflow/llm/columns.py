@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java's patterns, white space is the blank and the characters from tab to carriage return.
+WORD = r"\S+"
 ROW = "_row"
 
 

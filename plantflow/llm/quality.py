@@ -5,6 +5,8 @@ Everything is a built-in expression on one row, so nothing is shuffled and no Py
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,9 @@ _NOISE = r"[#*$%&|<>{}~^]|[!?](?=[!?])|(?<=[!?])[!?]"
 _ANY_NOISE = r"[#*$%&|<>{}~^!?]"
 # Everything up to the last sentence end in Latin, CJK, Arabic or Indic writing, with closing quotes and brackets.
 _SENTENCES = r"""(?s)^.*(?:[.!?…؟।]["'”’»)\]]*(?!\S)|[。！？][」』”]?)"""
-_MENU_SEPARATOR = r"[|•·›→]|\s[>»/]\s"
+# The marks between the items of a menu. Those that also occur inside words count only between spaces.
+_MENU_MARKS, _SPACED_MENU_MARKS = "|•·›→", ">»/"
+_MENU_SEPARATOR = rf"[{_MENU_MARKS}]|\s[{_SPACED_MENU_MARKS}]\s"
 _MENU_LABELS = (
     "back to top", "click here", "home", "load more", "log in", "menu", "next", "next page", "previous",
     "previous page", "read more", "search", "share", "share this", "sign in", "sign up", "skip to content",
@@ -64,40 +68,39 @@ def assess(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     `clean_text` lacks the failing lines; blank lines stay. `n_<rule>_lines` counts the lines by the first
     of `RULES` that they break, and `lost_share` is their share of the characters of all lines. `kept` is
     false if the base failed or too much was lost. A null text counts as empty: all measures are zero and
-    it is not kept. Every row is judged on its own, repeated or not.
+    it is not kept. Every row is judged on its own, repeated or not. Other columns stay unless a result has
+    their name, and an empty table gives no rows.
     """
-    text = F.col("text")
-    rows = _fix(pack(docs, text=text_or_empty()), words=words(text), lines=_lines(text))
-    rows = _fix(
-        rows,
-        n_words=F.size("words"),
-        word_chars=F.length(F.array_join("words", "")),
-        n_symbols=F.length(text) - F.length(F.regexp_replace(text, _SYMBOL, "")),
-        n_dup_lines=F.size(F.filter("lines", lambda line: line.is_repeat & line.text.rlike(WORD))),
-        windows=_sorted_windows(F.col("words")),
-        judged=F.transform("lines", lambda line: F.struct(line.text.alias("text"), _fault(line, rules).alias("fault"))),
-    )
+    text, lines = F.col("text"), F.col("lines")
+    judged = F.transform(lines, lambda line: F.struct(line.text.alias("text"), _fault(line, rules).alias("fault")))
     passed = F.filter("judged", lambda line: line.fault.isNull()).getField("text")
     failed = F.filter("judged", lambda line: line.fault.isNotNull()).getField("text")
-    rows = _fix(
-        rows,
-        n_repeat_words=_repeated_words(F.col("windows")),
-        lost_share=F.length(F.array_join(failed, "")) / F.greatest(F.length(text) - F.size("judged") + 1, F.lit(1)),
-    )
-
-    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    counts = {name: F.col(name).cast("long") for name in names}
-    too_repetitive = 100 * counts["n_repeat_words"] > rules.max_repeat_percent * counts["n_words"]
-    base_failed = (counts["n_words"] < rules.min_words) | too_repetitive
-    return unpack(
-        rows,
-        **counts,
-        base_failed=base_failed,
-        kept=~base_failed & (F.col("lost_share") <= rules.max_lost_share),
-        lost_share=F.col("lost_share"),
+    counts = {
+        "n_words": F.size("words"),
+        "word_chars": F.length(F.array_join("words", "")),
+        "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
+        "n_dup_lines": F.size(F.filter(lines, lambda line: line.is_repeat & line.text.rlike(WORD))),
+        "n_repeat_words": _repeated_words(F.col("windows")),
+    }
+    too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
+    verdict = {"base_failed": base_failed, "kept": ~base_failed & (F.col("lost_share") <= rules.max_lost_share)}
+    cleaning = {
+        "lost_share": F.length(F.array_join(failed, "")) / F.greatest(F.length(text) - F.size(lines) + 1, F.lit(1)),
         **{f"n_{rule}_lines": _lines_breaking(rule) for rule in RULES},
-        clean_text=F.array_join(passed, "\n"),
+        "clean_text": F.array_join(passed, "\n"),
+    }
+    rows = (
+        pack(docs, text=text_or_empty())
+        .withColumns({"words": words(text), "lines": _lines(text)})
+        .withColumns({"windows": _sorted_windows(F.col("words")), "judged": judged})
+        .withColumns({name: count.cast("long") for name, count in counts.items()} | cleaning)
+        .withColumns(verdict)
     )
+    # The optimizer would copy a result's whole expression into any later filter on it, where parts would run
+    # once per word. It does not look through a generator.
+    results = [*counts, *verdict, *cleaning]
+    return unpack(rows.select(ROW, F.inline(F.array(F.struct(*results)))), *results)
 
 
 def clean(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -106,15 +109,6 @@ def clean(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     return unpack(assessed.where("kept").select(ROW, "clean_text"), text=F.col("clean_text"))
 
 
-def _fix(rows: DataFrame, **values: Column) -> DataFrame:
-    """Add columns that are computed once per row.
-
-    The optimizer would copy a plain column's expression into every filter and array function that
-    uses it, where it could run once per word. It does not look through a generator.
-    """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))
-
-
 def _lines(text: Column) -> Column:
     """Each line's `text` and `is_repeat`. Sorting brings equal lines together, the earliest first."""
 
@@ -142,7 +136,9 @@ def _fault(line: Column, rules: QualityRules) -> Column:
 def _is_navigation(line: Column, rules: QualityRules) -> Column:
     separators = F.regexp_count(line, F.lit(_MENU_SEPARATOR))
     item_words = word_count(F.regexp_replace(line, _MENU_SEPARATOR, " "))
-    is_menu = (separators >= 2) & (item_words <= rules.max_menu_item_words * (separators + 1))
+    # Looking for the marks one by one is much faster than the pattern, and few lines have any.
+    has_mark = reduce(or_, map(line.contains, _MENU_MARKS + _SPACED_MENU_MARKS))
+    is_menu = has_mark & (separators >= 2) & (item_words <= rules.max_menu_item_words * (separators + 1))
     return line.rlike(rf"(?iU)^\W*{_any_of(rules.menu_labels)}\W*$") | is_menu
 
 
@@ -166,22 +162,21 @@ def _lines_breaking(rule: str) -> Column:
 
 
 def _sorted_windows(all_words: Column) -> Column:
-    """Every window of words as its `phrase` and the `place` of its first word, equal phrases next to each other."""
+    """Every window as its words and the place of the first, in fields named from "0", equal ones side by side."""
     count = F.greatest(F.size(all_words) - (_WINDOW_WORDS - 1), F.lit(0))
-    windows = F.transform(
-        F.slice(all_words, 1, count),
-        lambda first, place: F.struct(
-            F.concat_ws(" ", first, *(all_words[place + step] for step in range(1, _WINDOW_WORDS))).alias("phrase"),
-            place.alias("place"),
-        ),
-    )
-    return F.sort_array(windows)
+    shifted = (F.slice(all_words, 1 + step, count) for step in range(_WINDOW_WORDS))
+    return F.sort_array(F.arrays_zip(*shifted, F.slice(F.sequence(F.lit(0), count), 1, count)))
 
 
 def _repeated_words(windows: Column) -> Column:
-    def has_twin(window: Column, index: Column) -> Column:
-        return (F.get(windows, index - 1).phrase == window.phrase) | (F.get(windows, index + 1).phrase == window.phrase)
+    def equals_next(index: Column) -> Column:
+        # Sorted neighbours mostly differ in their last word, so that is compared first.
+        same = (windows[index][str(step)] == windows[index + 1][str(step)] for step in reversed(range(_WINDOW_WORDS)))
+        return reduce(and_, same)
+
+    def covered(index: Column) -> Column:
+        places = (windows[index + twin][str(_WINDOW_WORDS)] for twin in (0, 1))
+        return F.array(*(place + step for place in places for step in range(_WINDOW_WORDS)))
 
-    places = F.filter(windows, has_twin).getField("place")
-    covered = F.transform(places, lambda place: F.sequence(place, place + (_WINDOW_WORDS - 1)))
-    return F.size(F.array_distinct(F.flatten(covered)))
+    twins = F.filter(F.sequence(F.lit(0), F.size(windows) - 2), equals_next)
+    return F.when(F.size(windows) > 1, F.size(F.array_distinct(F.flatten(F.transform(twins, covered))))).otherwise(0)
