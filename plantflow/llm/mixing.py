@@ -52,7 +52,8 @@ def plan_mix(docs: DataFrame, mixture: Mixture, size: Column | None = None) -> D
 
     `size` defaults to the words of `text`. A null source is a source like any other. A document of null or
     no size, such as an empty text, gets no copies. Rows that agree in `doc_id`, source and size tie in rank
-    and get the same number of copies. Reruns agree, however the input is partitioned.
+    and get the same number of copies. Reruns agree, however the input is partitioned. Other columns stay
+    unless a result has their name, and an empty table gives no rows.
     """
     size = F.greatest(word_count(text_or_empty()) if size is None else size.cast("long"), F.lit(0))
     rows = pack(docs, source=F.struct(F.col("source").alias("name")), size=size, ticket=F.xxhash64("doc_id"))
@@ -60,16 +61,15 @@ def plan_mix(docs: DataFrame, mixture: Mixture, size: Column | None = None) -> D
     # A source of n words has fewer than √(2n) + 1 different sizes, so this table is small.
     lengths = materialize(tickets.groupBy("source", "size").agg(F.count("*").alias("documents")))
 
-    chances = materialize(_chances(lengths, _targets(lengths, mixture), mixture))
-    pool = lookup_join(tickets, chances.select("source", "size", "chance"), ["source", "size"])
-    cutoffs = _cutoffs(materialize(pool.where("chance > 0 AND chance < 1")), chances, mixture)
-    rules = materialize(lookup_join(chances, cutoffs, ["source"], "left"))
+    sources = _with_chance_levels(_targets(lengths, mixture), lengths, mixture)
+    rules = materialize(sources.join(_cutoffs(tickets, lengths, sources, mixture), "source", "left"))
 
-    is_drawn = F.coalesce(_rank(F.col("draw"), mixture) <= F.col("cutoff"), F.lit(False))
+    # One row per source decides every document, so no text is shuffled while these rows can be broadcast.
+    planned = lookup_join(rows, rules, ["source"], sample_from=tickets).withColumn("chance", _chance(mixture))
+    is_drawn = F.coalesce(_rank(mixture) <= F.col("cutoff"), F.lit(False))
     is_sampled = F.when(F.col("chance").isin(0, 1), F.col("chance") == 1).otherwise(is_drawn)
     copies = F.when(F.col("size") > 0, F.col("whole_copies") + is_sampled.cast("int")).otherwise(0).cast("int")
-    planned = lookup_join(rows, rules, ["source", "size"], sample_from=tickets).withColumn("copies", copies)
-    return unpack(planned, "size", "source_size", "target", "copies", taken=F.col("copies") * F.col("size"))
+    return unpack(planned, "size", "source_size", "target", copies=copies, taken=copies * F.col("size"))
 
 
 def mix(docs: DataFrame, mixture: Mixture, size: Column | None = None) -> DataFrame:
@@ -92,28 +92,35 @@ def _targets(lengths: DataFrame, mixture: Mixture) -> DataFrame:
         "cap": F.col("source_size") * mixture.max_copies,
         "budget": F.lit(float(mixture.total_share * corpus_size)),
     })
-    target = F.least(F.col("cap").cast("double"), F.col("level") * F.col("weight"))
-    targets = _with_level(claims, "corpus").select("source", "source_size", target.alias("target"))
+    level = _levels(claims, "corpus").agg(F.max("level")).scalar()
+    target = F.least(F.col("cap").cast("double"), level * F.col("weight"))
+    targets = claims.select("source", "source_size", target.alias("target"))
     whole_copies = F.floor(F.zeroifnull(F.try_divide("target", "source_size")))
     remainder = F.greatest(F.col("target") - whole_copies * F.col("source_size"), F.lit(0.0))
     return materialize(targets.withColumns({"whole_copies": whole_copies, "remainder": remainder}))
 
 
-def _chances(lengths: DataFrame, targets: DataFrame, mixture: Mixture) -> DataFrame:
-    """The inclusion probability of each source and size, such that the expected words make up the remainder."""
-    # Whole numbers add up to the same sum in any order, which keeps reruns identical.
-    appeal = F.ceil(F.pow(F.greatest("size", F.lit(1)), mixture.length_bias) * 2**16).cast("decimal(18, 0)")
+def _with_chance_levels(targets: DataFrame, lengths: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add each source's `level` of inclusion probabilities, at which the expected words make up its remainder."""
     words = F.col("size") * F.col("documents")
-    claims = lookup_join(lengths, targets, ["source"]).withColumns(
-        {"weight": words * appeal, "cap": words, "budget": F.col("remainder")}
+    claims = lookup_join(lengths, targets, ["source"]).select(
+        "source", (words * _appeal(mixture)).alias("weight"), words.alias("cap"), F.col("remainder").alias("budget")
     )
-    chance = F.when(F.col("size") > 0, F.least(F.col("level") * appeal, F.lit(1.0))).otherwise(0.0)
-    kept = ("source", "size", "documents", "source_size", "target", "whole_copies")
-    return _with_level(claims, "source").select(*kept, chance.alias("chance"))
+    return materialize(targets.join(_levels(claims, "source"), "source"))
 
 
-def _with_level(claims: DataFrame, key: str) -> DataFrame:
-    """Add each key's `level`, at which the sum of min(`cap`, level × `weight`) over its rows is its `budget`.
+def _appeal(mixture: Mixture) -> Column:
+    """What a probability is proportional to. Whole numbers have one sum in any order, so reruns are identical."""
+    return F.ceil(F.pow(F.greatest("size", F.lit(1)), mixture.length_bias) * 2**16).cast("decimal(18, 0)")
+
+
+def _chance(mixture: Mixture) -> Column:
+    """The inclusion probability of a document of some `size` in a source of some `level`."""
+    return F.when(F.col("size") > 0, F.least(F.col("level") * _appeal(mixture), F.lit(1.0))).otherwise(0.0)
+
+
+def _levels(claims: DataFrame, key: str) -> DataFrame:
+    """Each key's `level`, at which the sum of min(`cap`, level × `weight`) over its rows is its `budget`.
 
     Rows reach their caps in the order of cap over weight. Supposing that exactly the rows before some
     row are capped gives a level that is never too high, and for the right row it is exact.
@@ -122,42 +129,49 @@ def _with_level(claims: DataFrame, key: str) -> DataFrame:
     running = running_totals(claims, [key], order, {"caps": F.col("cap"), "weights": F.col("weight")})
     left_over = F.col("budget") - (F.col("caps_so_far") - F.col("cap"))
     uncapped_weight = F.col("weights_in_all") - F.col("weights_so_far") + F.col("weight")
-    levels = running.groupBy(key).agg(F.max(F.try_divide(left_over, uncapped_weight)).alias("level"))
-    return lookup_join(claims, materialize(levels), [key])
+    return running.groupBy(key).agg(F.max(F.try_divide(left_over, uncapped_weight)).alias("level"))
 
 
-def _rank(draw: Column, mixture: Mixture) -> Column:
-    """Random odds over inclusion odds."""
-    bits = F.shiftrightunsigned(F.xxhash64("ticket", "size", F.lit(mixture.seed), draw), 12)
+def _rank(mixture: Mixture) -> Column:
+    """A document's random odds in some `draw`, over the odds of its `chance`."""
+    bits = F.shiftrightunsigned(F.xxhash64("ticket", "size", F.lit(mixture.seed), "draw"), 12)
     uniform, chance = (bits + 0.5) / 2**52, F.col("chance")
     return F.try_divide(uniform * (1 - chance), (1 - uniform) * chance)
 
 
-def _cutoffs(pool: DataFrame, chances: DataFrame, mixture: Mixture) -> DataFrame:
+def _cutoffs(tickets: DataFrame, lengths: DataFrame, sources: DataFrame, mixture: Mixture) -> DataFrame:
     """For each source with a sample, its `draw` and the `cutoff`: the rank of the sample's last document."""
-    ranked = lookup_join(pool, materialize(_best_draws(pool, chances, mixture)), ["source"])
-    ranked = ranked.select("source", "draw", "sample_size", _rank(F.col("draw"), mixture).alias("cutoff"))
+
+    def uncertain(rows: DataFrame) -> DataFrame:
+        levelled = lookup_join(rows, sources.select("source", "level"), ["source"])
+        return levelled.withColumn("chance", _chance(mixture)).where("chance > 0 AND chance < 1").drop("level")
+
+    expected = (F.col("chance") * F.col("documents")).cast("decimal(24, 6)")
+    samples = uncertain(lengths).groupBy("source").agg(
+        F.round(F.sum(expected)).cast("long").alias("sample_size"), F.sum(expected * F.col("size")).alias("wanted")
+    )
+    pool = materialize(uncertain(tickets))
+    ranked = lookup_join(pool, materialize(_best_draws(pool, samples, mixture)), ["source"])
+    ranked = ranked.select("source", "draw", "sample_size", _rank(mixture).alias("cutoff"))
     counted = running_totals(ranked, ["source"], ["cutoff"], {"documents": F.lit(1)})
-    return materialize(counted.where("documents_so_far = sample_size").select("source", "draw", "cutoff"))
+    return counted.where("documents_so_far = sample_size").select("source", "draw", "cutoff")
 
 
-def _best_draws(pool: DataFrame, chances: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each source's `sample_size`, and the `draw` whose sample comes nearest the words that are wanted.
+def _best_draws(pool: DataFrame, samples: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each source's `sample_size`, and the `draw` whose sample comes nearest the words that are `wanted`.
 
     Draws are compared on histograms of their ranks, which are summed before the shuffle.
     """
-    expected = (F.col("chance") * F.col("documents")).cast("decimal(24, 6)")
-    samples = chances.where("chance < 1").groupBy("source").agg(
-        F.round(F.sum(expected)).cast("long").alias("sample_size"), F.sum(expected * F.col("size")).alias("wanted")
+    each_draw = F.explode(F.sequence(F.lit(1), F.lit(mixture.draws)))
+    rank_bin = F.floor(_RANK_BINS - _RANK_BINS / (1 + _rank(mixture))).alias("bin")
+    bins = pool.withColumn("draw", each_draw).groupBy("source", "draw", rank_bin).agg(
+        F.count("*").alias("documents"), F.sum("size").alias("words")
     )
-    drawn = pool.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(mixture.draws))))
-    rank_bin = F.floor(_RANK_BINS - _RANK_BINS / (1 + _rank(F.col("draw"), mixture))).alias("bin")
-    bins = drawn.groupBy("source", "draw", rank_bin).agg(F.count("*").alias("documents"), F.sum("size").alias("words"))
 
     lower_bins = Window.partitionBy("source", "draw").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     missing = F.col("sample_size") - F.zeroifnull(F.sum("documents").over(lower_bins))
-    share = F.greatest(F.least(missing / F.col("documents"), F.lit(1.0)), F.lit(0.0))
-    per_draw = samples.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(mixture.draws))))
-    filled = bins.join(per_draw, ["source", "draw"]).withColumn("taken", F.round(share * F.col("words")).cast("long"))
-    errors = filled.groupBy("source", "draw", "sample_size").agg(F.abs(F.sum("taken") - F.max("wanted")).alias("error"))
+    taken = F.round(F.greatest(F.least(missing / F.col("documents"), F.lit(1.0)), F.lit(0.0)) * F.col("words"))
+    filled = bins.join(samples.withColumn("draw", each_draw), ["source", "draw"])
+    draws = filled.withColumn("taken", taken.cast("long")).groupBy("source", "draw", "sample_size")
+    errors = draws.agg(F.abs(F.sum("taken") - F.max("wanted")).alias("error"))
     return errors.groupBy("source", "sample_size").agg(F.min(F.struct("error", "draw")).draw.alias("draw"))
