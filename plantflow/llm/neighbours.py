@@ -52,7 +52,8 @@ def nearest_neighbours(
     Both tables have `vec_id` and `embedding`. The score is exact, in double precision; ranks start at 1 and
     ties go to the smaller `vec_id`. A query never finds its own id, and finds all the others if there are no
     more than `k`. Rows without an id take no part, nor do vectors that are null, zero, or hold a null or
-    non-finite component. Repeated rows count once, and a shorter vector is padded with zeros.
+    non-finite component. Repeated rows count once, a shorter vector is padded with zeros, other columns are
+    ignored, and an empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

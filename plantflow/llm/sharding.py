@@ -1,16 +1,19 @@
 """Shards of near-equal size that keep groups whole: the minimax contiguous partition.
 
 Groups are put in the order of their keys. A binary search finds the smallest capacity with which a
-greedy pass over them needs no more than the given shards, and they are cut where that pass cuts.
+greedy pass over them needs no more than the given shards, and they are cut at that capacity. Where it leaves
+a choice, the most even cut is taken, so that the last shard does not get all the slack.
 
-The running sizes of the groups stay in a table. The search sees a bounded number of them, treats what
-lies between two known ones as divisible at will, and fetches finer ones around the cuts that fall there.
+The running sizes of the groups stay in a table. The search starts from a coarse selection of them, treats
+what lies between two known ones as divisible at will, and fetches finer ones around the cuts that fall there.
+What it holds therefore grows with the number of shards, not with the corpus.
 Divisible groups can only lower the capacity, so once all cuts lie on real group ends, they are optimal.
 """
 
-from bisect import bisect_right
-from dataclasses import dataclass
-from itertools import pairwise
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable
+from math import isqrt
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
@@ -24,8 +27,7 @@ from plantflow.storage.scratch import materialize
 _ENDS_PER_PASS = 20_000
 
 
-@dataclass(frozen=True, order=True)
-class _End:
+class _End(NamedTuple):
     """The end of a group: how many groups, bytes and rows there are up to it."""
 
     groups: int
@@ -33,6 +35,36 @@ class _End:
     rows: int
 
 
+class _Scale:
+    """The running size of the groups as far as their ends are known.
+
+    Between two ends that are not neighbours, every position counts as a place to cut.
+    """
+
+    def __init__(self, ends: Iterable[_End]):
+        self._ends = sorted(ends)
+        self._sizes = [end.size for end in self._ends]
+        self.total = self._sizes[-1]
+
+    def around(self, position: int) -> tuple[_End, _End]:
+        """The nearest known ends on both sides, the same one twice if `position` is one."""
+        return self._ends[bisect_right(self._sizes, position) - 1], self._ends[bisect_left(self._sizes, position)]
+
+    def cuts_around(self, position: int) -> tuple[int, int]:
+        """The nearest places to cut on both sides."""
+        position = min(max(position, 0), self.total)
+        before, after = self.around(position)
+        return (before.size, after.size) if after.groups - before.groups == 1 else (position, position)
+
+    def latest_end(self, start: int, capacity: int) -> int:
+        """Where a shard ends that takes all that fits, and at least one group."""
+        return max(self.cuts_around(start + capacity)[0], self.cuts_around(start + 1)[1])
+
+    def earliest_start(self, end: int, capacity: int) -> int:
+        """The same for a shard that is filled backwards."""
+        return min(self.cuts_around(end - capacity)[1], self.cuts_around(end - 1)[0])
+
+
 def assign_shards(
     rows: DataFrame, shards: int, group: Column, size: Column, order: Column, ends_per_pass: int = _ENDS_PER_PASS
 ) -> DataFrame:
@@ -46,7 +78,7 @@ def assign_shards(
     names, and an empty table gives no rows.
 
     All columns of `rows` are sorted and stored once, so leave out large ones that are not needed.
-    `ends_per_pass` trades passes over the group table for memory and does not change the largest shard.
+    `ends_per_pass` sizes the first selection. It trades passes for memory and never changes the largest shard.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -79,50 +111,53 @@ def _shard_starts(table: DataFrame, shards: int, ends_per_pass: int) -> list[_En
     large = [row.groups for row in table.where(F.col("own_size") * ends_per_pass > total).select("groups").collect()]
     wanted = {*large, *(number - 1 for number in large), *range(max(count - shards, 0), count + 1)}
     wanted.update(range(0, count, count // ends_per_pass + 1))
-    reach = max(ends_per_pass // (3 * shards), 2)
+    reach = max(ends_per_pass // (3 * shards), isqrt(shards) + 1)
     while wanted:
         known |= {end.groups: end for end in _fetch(table, wanted - known.keys())}
-        ends = sorted(known.values())
-        sizes = [end.size for end in ends]
-        cuts = _smallest_cuts(ends, sizes, shards)
+        scale = _Scale(known.values())
+        cuts = [scale.around(cut) for cut in _even_cuts(scale, _smallest_capacity(scale, shards), shards)]
         wanted = set()
-        for cut in cuts:
-            if (before := ends[(index := bisect_right(sizes, cut)) - 1]).size != cut:
-                low, high = max(before.groups - reach, 0), min(ends[index].groups + reach, count)
-                wanted.update(range(low, before.groups), range(ends[index].groups, high))
-                wanted.update(range(before.groups, high, (ends[index].groups - before.groups - 1) // reach + 1))
-
-    # The last cuts move forward where that is needed to leave a group for every shard.
-    numbers = [ends[bisect_right(sizes, cut) - 1].groups for cut in cuts]
+        for before, after in ((before.groups, after.groups) for before, after in cuts if before != after):
+            wanted.update(range(max(before - reach, 0), before), range(after, min(after + reach, count)))
+            wanted.update(range(before, after, (after - before - 1) // reach + 1))
+        # A cut that settles moves the later ones, the further the more shards there are.
+        reach *= 2
+
+    # The last cuts come earlier where that is needed to leave a group for every shard.
+    numbers = [end.groups for end, _ in cuts]
     used = min(shards, count)
     return [known[0], *(known[min(numbers[shard - 1], count - used + shard)] for shard in range(1, used))]
 
 
 def _fetch(table: DataFrame, numbers: set[int]) -> list[_End]:
-    """The ends of the groups with these numbers, of which there are a few times `ends_per_pass` or `shards`."""
     wanted = table.sparkSession.createDataFrame(pa.table({"groups": pa.array(sorted(numbers), pa.int64())}))
-    found = table.join(F.broadcast(wanted), "groups", "left_semi").select("groups", "size", "rows")
+    found = table.join(wanted, "groups", "left_semi").select("groups", "size", "rows")
     return [_End(*row) for row in found.collect()]
 
 
-def _smallest_cuts(ends: list[_End], sizes: list[int], shards: int) -> list[int]:
-    """The running sizes at which the shards end under the smallest capacity that holds everything."""
-    is_one_group = [later.groups - earlier.groups == 1 for earlier, later in pairwise(ends)]
-
-    def greedy_cuts(capacity: int) -> list[int]:
-        cuts, position = [], 0
+def _smallest_capacity(scale: _Scale, shards: int) -> int:
+    def holds_everything(capacity: int) -> bool:
+        position = 0
         for _ in range(shards):
-            limit = min(position + capacity, sizes[-1])
-            index = bisect_right(sizes, limit) - 1
-            if sizes[index] == limit or not is_one_group[index]:
-                position = limit
-            else:
-                position = sizes[index] if sizes[index] > position else sizes[index + 1]
-            cuts.append(position)
-        return cuts
-
-    low, high = 1, sizes[-1]
+            position = scale.latest_end(position, capacity)
+        return position == scale.total
+
+    low, high = 1, scale.total
     while low < high:
         middle = (low + high) // 2
-        low, high = (low, middle) if greedy_cuts(middle)[-1] == sizes[-1] else (middle + 1, high)
-    return greedy_cuts(low)
+        low, high = (low, middle) if holds_everything(middle) else (middle + 1, high)
+    return low
+
+
+def _even_cuts(scale: _Scale, capacity: int, shards: int) -> list[int]:
+    """Where each shard ends: as near its equal share as the capacity of it and of the later ones allows."""
+    soonest = [scale.total]
+    for _ in range(shards - 1):
+        soonest.append(scale.earliest_start(soonest[-1], capacity))
+    cuts = [0]
+    for left in range(shards, 0, -1):
+        share = cuts[-1] + (scale.total - cuts[-1]) // left
+        nearest = min(scale.cuts_around(share), key=lambda cut: abs(cut - share))
+        least = max(soonest[left - 1], scale.latest_end(cuts[-1], 0))
+        cuts.append(min(max(nearest, least), scale.latest_end(cuts[-1], capacity)))
+    return cuts[1:]

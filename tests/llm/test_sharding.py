@@ -60,9 +60,10 @@ def test_a_huge_group_gets_its_own_shard_and_the_rest_are_balanced(spark, large_
     assert checked_loads(placed.collect()) == [3000, 21010, 3000, 3000]
 
 
-def test_no_shard_stays_empty_while_there_are_groups_for_it(spark):
-    placed = sharded(spark, [(number, number, 5) for number in range(5)], 4).select("key", "bytes", "shard", "slot")
-    assert checked_loads(placed.collect()) == [10, 5, 5, 5]
+@pytest.mark.parametrize(("sizes", "loads"), [([5] * 5, [5, 5, 5, 10]), ([5] * 13, [15, 15, 15, 20])])
+def test_slack_is_shared_and_no_shard_stays_empty(spark, sizes, loads):
+    placed = sharded(spark, [(number, number, size) for number, size in enumerate(sizes)], 4)
+    assert checked_loads(placed.select("key", "bytes", "shard", "slot").collect()) == loads
 
 
 def test_nulls_repeated_rows_clashing_columns_and_fewer_groups_than_shards(spark):
