@@ -3,14 +3,19 @@
 Each stage takes the session, what the stage before it kept, and the folder of the corpus tables. All but
 the last return the columns of `documents`, with `n_chars` kept true to the text. In every stage, texts count
 whole, extra columns and nulls in them pass through whatever their names, and no rows in give no rows out.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantflow.llm import bpe, mixing, pii, quality, simhash
 from plantflow.llm.columns import pack, unpack
 from plantflow.llm.queries import MIXTURE, pseudonym_key, read_table
+from plantflow.session import build_session
 from plantflow.storage.scratch import materialize
 
 
@@ -70,5 +75,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: list[str] | None = None) -> None:
+    """Turn a folder's documents.parquet into a tokenized training mix."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    arguments = parser.parse_args(argv)
+    run(build_session(), arguments.corpus).write.parquet(arguments.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main()
