@@ -8,7 +8,7 @@ A sample of a fixed number of documents still varies in words. Several are there
 takes the one that comes nearest its target. All random numbers are hashes of the seed and the document.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,14 +26,15 @@ _RANK_BINS = 256
 class Mixture:
     """What to mix.
 
-    The sources, in code point order with null last, get `weights` in turn, starting over when these run
-    out. They share `total_share` times the size of the corpus in proportion to their weights. No target
-    exceeds `max_copies` times its source; what that cuts off is shared among the others. Within a source,
-    a document's probability is proportional to its size to the power `length_bias`, up to certainty:
-    0 gives equal chances and 1 favours long documents in full. `draws` samples are compared.
+    `weights` either names the sources that take part, or is a list that all sources get in turn, in code point
+    order with null last, starting over when it runs out. The sources share `total_share` times the size of
+    the corpus in proportion to their weights. No target exceeds `max_copies` times its source; what that cuts
+    off is shared among the others. Within a source, a document's probability is proportional to its size to
+    the power `length_bias`, up to certainty: 0 gives equal chances and 1 favours long documents in full.
+    `draws` samples are compared.
     """
 
-    weights: Sequence[float]
+    weights: Mapping[str | None, float] | Sequence[float]
     total_share: float = 1.0
     max_copies: int = 1
     length_bias: float = 0.25
@@ -41,7 +42,8 @@ class Mixture:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not self.weights or min(self.weights) <= 0:
+        weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
+        if min(weights, default=0) <= 0:
             raise ValueError("weights must be positive")
         if self.total_share < 0 or self.max_copies < 1 or self.draws < 1:
             raise ValueError("total_share must not be negative, and max_copies and draws must be at least 1")
@@ -83,13 +85,10 @@ def mix(docs: DataFrame, mixture: Mixture, size: Column | None = None) -> DataFr
 def _targets(lengths: DataFrame, mixture: Mixture) -> DataFrame:
     """Each source's size, its target, and that target split into `whole_copies` and a `remainder`."""
     sources = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"))
-    name = F.col("source.name").cast("string").cast("binary")
-    turn = (F.col("number") - 1) % len(mixture.weights)
     corpus_size = sources.agg(F.sum("source_size")).first()[0] or 0
-    claims = number_rows(sources, [name.asc_nulls_last()], "number").withColumns({
+    claims = _weighed(sources, mixture.weights).withColumns({
         "corpus": F.lit(0),
-        "weight": F.array(*(F.lit(float(weight)) for weight in mixture.weights))[turn],
-        "cap": F.col("source_size") * mixture.max_copies,
+        "cap": F.when(F.col("weight") > 0, F.col("source_size") * mixture.max_copies).otherwise(0),
         "budget": F.lit(float(mixture.total_share * corpus_size)),
     })
     level = _levels(claims, "corpus").agg(F.max("level")).scalar()
@@ -100,6 +99,16 @@ def _targets(lengths: DataFrame, mixture: Mixture) -> DataFrame:
     return materialize(targets.withColumns({"whole_copies": whole_copies, "remainder": remainder}))
 
 
+def _weighed(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
+    name = F.col("source.name").cast("string")
+    if isinstance(weights, Mapping):
+        names = F.array(*(F.struct(F.lit(source).cast("string").alias("name")) for source in weights))
+        place = F.array_position(names, F.struct(name.alias("name")))
+        return sources.withColumn("weight", F.lit([0.0, *map(float, weights.values())])[place])
+    numbered = number_rows(sources, [name.cast("binary").asc_nulls_last()], "number")
+    return numbered.withColumn("weight", F.lit([*map(float, weights)])[(F.col("number") - 1) % len(weights)])
+
+
 def _with_chance_levels(targets: DataFrame, lengths: DataFrame, mixture: Mixture) -> DataFrame:
     """Add each source's `level` of inclusion probabilities, at which the expected words make up its remainder."""
     words = F.col("size") * F.col("documents")

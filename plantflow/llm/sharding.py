@@ -93,6 +93,15 @@ def assign_shards(
     return unpack(bucketed, shard=shard, slot=F.col("place") - 1 - start)
 
 
+def write_shards(placed: DataFrame, folder: str) -> None:
+    """Write rows that have a `shard` and a `slot` as Parquet, to a new folder with a subfolder for each shard.
+
+    Several tasks share a large shard. Its files, in the order of their numbers, hold its rows in slot order.
+    """
+    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(folder)
+
+
 def _group_ends(placed: DataFrame) -> DataFrame:
     groups = placed.groupBy("group").agg(F.sum("size").alias("own_size"), F.count("*").alias("own_rows"))
     amounts = {"groups": F.lit(1), "size": F.col("own_size"), "rows": F.col("own_rows")}

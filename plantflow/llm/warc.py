@@ -145,7 +145,7 @@ def _page_record(date: str, page_id: int | None, url: str | None, payload: bytes
     }
     if original is None or page_id in (None, original["page_id"]):
         return compress_record(headers, http + payload)
-    reference = {
+    revisit = {
         "WARC-Type": "revisit",
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original["page_id"], original["url"], payload_digest),
@@ -153,7 +153,7 @@ def _page_record(date: str, page_id: int | None, url: str | None, payload: bytes
         "WARC-Refers-To-Date": date,
         "WARC-Refers-To-Page-ID": original["page_id"],
     }
-    return compress_record(headers | reference, http)
+    return compress_record(headers | revisit, http)
 
 
 def _record_id(page_id: int | None, url: str | None, payload_digest: str) -> str:

@@ -42,5 +42,6 @@ def test_the_decisions_of_every_stage_take_effect(spark):
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     table_of(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
-    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "encoded")])
+    encoded = spark.read.parquet(str(tmp_path / "encoded"))
     assert encoded.columns[-2:] == ["token_ids", "n_tokens"] and encoded.collect() == []

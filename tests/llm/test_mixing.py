@@ -42,6 +42,12 @@ def test_sources_are_weighed_in_code_point_order_and_the_excess_is_shared_again(
     assert_same_rows(planned, [(name, sizes[name], target) for name, target in plain_targets(sizes).items()])
 
 
+def test_weights_can_name_their_sources_and_leave_others_out(spark):
+    docs = table_of(spark, SIZES, ((number, ("books", None, "spam")[number % 3], 10) for number in range(60)))
+    mixed = mix(docs, Mixture({"books": 1, None: 3, "absent": 9}, total_share=0.4), F.col("words"))
+    assert Counter(values(mixed, "source")) == {"books": 6, None: 18}
+
+
 def test_whole_copies_come_first_and_the_sample_has_its_fixed_size_and_odds(spark, large_tables):
     docs = spark.range(0, 6000, 1, 8).selectExpr("id AS doc_id", "'hot' AS source", "if(id % 2 = 0, 10, 40) AS words")
     mixture = Mixture([1], total_share=1.68, max_copies=2, length_bias=1, draws=1)

@@ -4,11 +4,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
 from plantflow.llm.queries import document_shards
-from plantflow.llm.sharding import assign_shards
+from plantflow.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import stored_rows, with_clashing_columns
 from tests.support import assert_same_rows, table_of
 
@@ -74,6 +75,13 @@ def test_nulls_repeated_rows_clashing_columns_and_fewer_groups_than_shards(spark
     )
 
 
+def test_the_files_of_a_shard_hold_its_rows_in_slot_order(spark, tmp_path, large_tables):
+    write_shards(sharded(spark, [(number, -number, 1) for number in range(100)], 2), str(tmp_path / "shards"))
+    files = sorted(tmp_path.glob("shards/shard=1/*.parquet"))
+    stored = [number for file in files for number in pyarrow.parquet.ParquetFile(file).read()["id"].to_pylist()]
+    assert len(files) > 1 and stored == list(range(49, -1, -1))
+
+
 def test_an_empty_table_gives_no_rows_and_there_must_be_a_shard(spark):
     assert sharded(spark, [], 3).collect() == []
     with pytest.raises(ValueError, match="one shard"):
