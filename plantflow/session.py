@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Keeps a small write with many partitions spread over the cores, as creating files is most of its work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Silver's rows go to one folder per verdict. With a writer open for each, they need not be sorted first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Joins whose measured partitions fit in memory use a hash table instead of two sorts.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Above 2000 partitions Spark averages block sizes, which would hide skew from adaptive execution.
@@ -20,11 +22,17 @@ RECOMMENDED_SETTINGS = {
     # The jobs run unattended, so they serve no web page unless asked to.
     "spark.ui.enabled": "false",
 }
+# On one machine, listing a table's partitions directly is faster than starting a job for it.
+_LOCAL_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.hive.gatherFastStats": "false",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. `settings` override the recommended ones."""
-    builder = SparkSession.builder.appName("plantflow").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    local = _LOCAL_SETTINGS if master and master.partition("[")[0] == "local" else {}
+    builder = SparkSession.builder.appName("plantflow").config(map=RECOMMENDED_SETTINGS | local | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -38,6 +38,8 @@ class Database:
         self.location = absolute_path(spark, location)
         self.table_format = table_format
         self.catalog_locks: dict[str, RLock] = defaultdict(RLock)
+        # The version that each table was last seen to have in the catalog, which spares asking again.
+        self.seen_versions: dict[str, int] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_literal(self.location)}")
 
     @classmethod
@@ -108,8 +110,9 @@ class Table:
         """Make the table known to the catalog as it is stored, or with its declared columns, or with `schema`."""
         with self.database.catalog_locks[self.name]:
             if number := self.versions.latest():
-                if self._registered_version() != str(number):
+                if not self._is_registered_as(number):
                     self._point_to(number)
+                self.database.seen_versions[self.name] = number
             elif not self._is_registered():
                 self._register_first_folder(schema)
 
@@ -208,7 +211,14 @@ class Table:
     def _stored_columns(self, rows: DataFrame) -> list[str]:
         """The table's quoted columns, those of its partitions last. A new table takes them from `rows`."""
         self.register(rows.schema)
-        return [sql_name(name) for name in self.spark.table(self.qualified_name).columns]
+        columns = self.spark.table(self.qualified_name).columns
+        # Otherwise replacing a partition would replace the whole table.
+        self._require_partitions(columns[len(columns) - len(self.partition_by) :])
+        return [sql_name(name) for name in columns]
+
+    def _require_partitions(self, stored: Sequence[str]) -> None:
+        if self.partition_by not in ((), tuple(stored)):
+            raise ValueError(f"{self.name} is not partitioned by {', '.join(self.partition_by)}")
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that it gets few files, and split one too large for a task."""
@@ -240,8 +250,7 @@ class Table:
 
     def _point_to(self, number: int) -> None:
         version = self.versions.get(number)
-        if self.partition_by not in ((), tuple(version.partition_by)):
-            raise ValueError(f"{self.name} is not partitioned by {', '.join(self.partition_by)}")
+        self._require_partitions(version.partition_by)
         drop = f"DROP TABLE IF EXISTS {self.qualified_name}"
         if not version.partition_by:
             self.spark.sql(drop)
@@ -272,10 +281,13 @@ class Table:
                 raise ValueError(f"{self._first_folder} holds a table that is not partitioned by {column}")
         return bool(entries)
 
-    def _registered_version(self) -> str | None:
+    def _is_registered_as(self, number: int) -> bool:
         if not self._is_registered():
-            return None
-        return self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified_name} ({_VERSION_PROPERTY})").collect()[0].value
+            return False
+        if self.database.seen_versions.get(self.name) == number:
+            return True
+        (known,) = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified_name} ({_VERSION_PROPERTY})").collect()
+        return known.value == str(number)
 
     def _is_registered(self) -> bool:
         return self.spark.catalog.tableExists(self.qualified_name)

@@ -66,6 +66,13 @@ def test_a_folder_with_other_partitioning_is_not_taken_for_an_empty_table(spark,
             lake.table(name, ["amount"], SCHEMA).read()
 
 
+def test_replacing_a_partition_of_an_unpartitioned_table_is_refused(spark, lake):
+    lake.table("snapshot").overwrite(table_of(spark, "amount int", [(1,)]))
+    with pytest.raises(ValueError, match="not partitioned by day"):
+        lake.table("snapshot", ["day"]).replace_partitions(table_of(spark, SCHEMA, [(2, day(2))]))
+    assert values(lake.table("snapshot").read(), "amount") == [1]
+
+
 def test_tables_are_found_again_by_a_new_catalog(spark, lake, daily):
     lake.table("snapshot").overwrite(spark.range(2))
     forget_catalog(lake)
