@@ -62,12 +62,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_groups`: that with the smallest `doc_id`, null last."""
     members = _members(docs, shingle_words, max_distance)
-    keepers = members.where("identity = first").select("identity").distinct()
-    rows = pack(docs, identity=_identity())
+    key = {"id_hash": F.xxhash64("identity.doc_id"), "text_hash": F.col("identity.text_hash")}
+    keepers = members.where("identity = first").withColumns(key).select(*key).distinct()
+    rows = pack(docs, identity=_identity()).withColumns(key)
     # Spark applies this limit before the shuffle too, so a row that repeats often does not crowd a task.
-    repetition = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
+    repetition = F.row_number().over(Window.partitionBy(*key).orderBy("identity"))
     once = rows.withColumn("repetition", repetition).where("repetition = 1")
-    return unpack(once.join(keepers, "identity", "left_semi"))
+    return unpack(once.join(keepers, list(key)))
 
 
 def close_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, bucket_size: int = _BUCKET_SIZE) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import re
 import string
 from collections import Counter
 
@@ -10,7 +11,7 @@ from plantflow.llm.components import component_roots
 from plantflow.llm.queries import near_duplicates
 from plantflow.llm.simhash import close_links, drop_near_duplicates, fingerprints, near_duplicate_groups
 from tests.llm.corpus import by_id, documents, prose, stored_rows, with_clashing_columns, words_of
-from tests.support import assert_same_rows, table_of, values
+from tests.support import assert_same_rows, physical_plan, table_of, values
 
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -76,6 +77,12 @@ def test_a_text_that_half_the_rows_have_is_one_group(spark, large_tables):
     assert values(near_duplicate_groups(docs), "component_id") == [0] * 1500 + list(range(1, 3000, 2))
 
 
+def test_dropping_duplicates_shuffles_the_texts_once(spark, large_tables):
+    kept = drop_near_duplicates(documents(spark, ["one", "two", "One"]))
+    assert len(re.findall(r"\) Exchange\nInput .*_row#", physical_plan(kept))) == 1
+    assert values(kept, "doc_id") == [0, 1]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
