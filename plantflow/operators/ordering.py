@@ -14,6 +14,14 @@ from plantflow.operators.sums import sum_by
 from plantflow.storage.scratch import materialize
 
 _RANGE = "_range"
+_ORIGIN = "_origin"
+
+
+def sort_evenly(rows: DataFrame, order: Sequence[Column | str], tasks: int | None = None) -> DataFrame:
+    """Sort `rows` within and across tasks. Unlike in a plain sort, rows that tie need not share one task."""
+    dealt = rows.withColumn(_ORIGIN, F.spark_partition_id())
+    ranged = dealt.repartitionByRange(*([tasks] if tasks else []), *order, _ORIGIN)
+    return ranged.drop(_ORIGIN).sortWithinPartitions(*order)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -56,5 +64,4 @@ def running_totals(
 
 def _cut_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort into numbered ranges. Their bounds are sampled, so store the result before reusing it."""
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ranged.withColumn(_RANGE, F.spark_partition_id())
+    return sort_evenly(rows, order).withColumn(_RANGE, F.spark_partition_id())

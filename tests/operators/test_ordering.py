@@ -2,8 +2,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from plantflow.operators.ordering import number_rows, running_totals
-from tests.support import assert_same_rows, table_of
+from plantflow.operators.ordering import number_rows, running_totals, sort_evenly
+from tests.support import assert_same_rows, table_of, values
 
 
 def test_rows_are_numbered_in_order_across_ranges(spark, large_tables):
@@ -12,6 +12,13 @@ def test_rows_are_numbered_in_order_across_ranges(spark, large_tables):
     assert_same_rows(numbered, zip(sorted(numbers, reverse=True), range(1, 501)))
 
 
+def test_rows_that_tie_share_several_tasks_and_are_still_numbered_in_order(spark, large_tables):
+    rows = spark.range(3000, numPartitions=24).selectExpr("if(id % 2 = 0, 1500, id) AS number")
+    per_task = sort_evenly(rows, ["number"]).groupBy(F.spark_partition_id()).count()
+    assert max(values(per_task, "count")) < 600
+    assert_same_rows(number_rows(rows, ["number"], "position"), zip(values(rows, "number"), range(1, 3001)))
+
+
 def test_no_rows_get_no_numbers(spark):
     assert number_rows(spark.range(0), ["id"], "position").isEmpty()
 
