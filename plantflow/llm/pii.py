@@ -6,6 +6,7 @@ lookup table or a shuffle. `pii_formats` lists what is recognized.
 """
 
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ _RESULT = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace the personal data in `text`, and add `pii_spans`: the `kind`, `start` and `end` of each pseudonym.
 
-    Covers card, IBAN, social security and phone numbers, IPv4 addresses, dates, email addresses and
+    Covers card, IBAN, social security and phone numbers, IP addresses, dates, email addresses and
     credentials. A value that fails its checksum, range or calendar is left alone. Spans count the
     characters of the new text from 0, the end excluded. A text without personal data, a null or empty
     one included, is unchanged and has no spans. Every row is handled whole and on its own, repeated or not.
@@ -67,12 +68,20 @@ def _replacements(line: str, cipher: Feistel) -> list[tuple[int, int, str, str]]
     for form in FORMATS:
         remaining, copied, position = [], 0, 0
         while found := form.pattern.search(line, position):
-            if (pseudonym := form.replace(found, cipher)) is None:
-                position = found.start() + 1
-                continue
-            start, position = found.span("value")
-            replacements.append((start, position, form.kind, pseudonym))
-            remaining += [line[copied:start], _TAKEN * (position - start)]
-            copied = position
+            position = found.start() + 1
+            for reading in _readings(found):
+                if (pseudonym := form.replace(reading, cipher)) is not None:
+                    start, position = reading.span("value")
+                    replacements.append((start, position, form.kind, pseudonym))
+                    remaining += [line[copied:start], _TAKEN * (position - start)]
+                    copied = position
+                    break
         line = "".join([*remaining, line[copied:]])
     return sorted(replacements)
+
+
+def _readings(found: re.Match | None) -> Iterator[re.Match]:
+    """A match and then ever shorter ones, since a value written in groups can run into the word after it."""
+    while found:
+        yield found
+        found = found.re.match(found.string, found.start(), found.start() + found[0].rfind(" "))

@@ -6,16 +6,25 @@ that is not a valid value. Patterns start only at the edge of a word, so a scan
 
 import re
 import unicodedata
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cache
+from functools import cache, partial
+from ipaddress import AddressValueError, IPv6Address
 
 from plantflow.llm.feistel import Feistel
 
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
-_MONTHS = "January February March April May June July August September October November December".split()
-_SHORT_MONTHS = [month[:3] for month in _MONTHS]
+_ENGLISH_MONTHS = (
+    "January February March April May June July August September October November December",
+    "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec",
+    "Jan Feb Mar Apr May Jun Jul Aug Sept Oct Nov Dec",
+)
+_FRENCH_MONTHS = "janvier février mars avril mai juin juillet août septembre octobre novembre décembre"
+_GERMAN_MONTHS = "Januar Februar März April Mai Juni Juli August September Oktober November Dezember"
+_SPANISH_MONTHS = "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre"
+# The days whose English ordinal does not end in "th".
+_DAY_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
 _OCTETS_BY_DIGITS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The area, group and serial numbers that a US social security number can have.
 _SSN_PARTS = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10_000))
@@ -23,8 +32,9 @@ _SSN_PARTS = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10_000
 _CALLING_CODE = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 _BLOCK_CHARACTERS = 256
 
-_NUMBER_START, _NUMBER_END = r"(?<!\w)(?<!\d[.,/-])", r"(?!\w|[.,/-]\d)"
-_MONTH_NAME = f"(?P<month>{'|'.join([*_MONTHS, *_SHORT_MONTHS])})"
+_DAY, _MONTH, _YEAR = r"(?P<day>\d\d?)", r"(?P<month>\d\d?)", r"(?P<year>\d{4})"
+_ORDINAL_DAY = f"{_DAY}(?P<ending>st|nd|rd|th)?"
+_MONTH_NAME = "(?P<month>[A-Za-zÄÉÛäéû]{3,10}+)"
 
 
 @dataclass(frozen=True)
@@ -80,9 +90,25 @@ def _ip_address(found: re.Match, cipher: Feistel) -> str | None:
     return ".".join(map(str, cipher.permute_symbols(octets, ranges, "ip address")))
 
 
-def _date(found: re.Match, cipher: Feistel) -> str | None:
+def _ipv6_address(found: re.Match, cipher: Feistel) -> str | None:
+    """Keeps the first group, which tells the kind of address, and the number of digits of the others."""
+    try:
+        IPv6Address(found["value"])
+    except AddressValueError:
+        return None
+    first, *groups = found["value"].split(":")
+    significant = [digits for group in groups if (digits := group.lstrip("0"))]
+    ranges = [range(16 ** (len(digits) - 1), 16 ** len(digits)) for digits in significant]
+    others = iter(cipher.permute_symbols([int(digits, 16) for digits in significant], ranges, "ipv6 address"))
+    written = ":".join([first, *(f"{next(others):0{len(group)}x}" if group.lstrip("0") else group for group in groups)])
+    return written.upper() if found["value"].isupper() else written
+
+
+def _date(found: re.Match, cipher: Feistel, spellings: Sequence[list[str]] = ()) -> str | None:
     """Another day between 1900 and 2099, the same one however the date is written."""
-    names = next((names for names in (_MONTHS, _SHORT_MONTHS) if found["month"] in names), None)
+    names = next((names for names in spellings if found["month"] in names), None)
+    if spellings and not names:
+        return None
     month = names.index(found["month"]) + 1 if names else int(found["month"])
     try:
         ordinal = date(int(found["year"]), month, int(found["day"])).toordinal()
@@ -98,9 +124,11 @@ def _date(found: re.Match, cipher: Feistel) -> str | None:
         "year": str(other.year),
         "month": names[other.month - 1] if names else str(other.month).zfill(width),
         "day": str(other.day).zfill(width),
+        "ending": _DAY_ENDINGS.get(other.day, "th"),
+        "french_ending": "er" if other.day == 1 else "",
     }
     written, origin = found["value"], found.start("value")
-    for name in sorted(fields, key=found.start, reverse=True):
+    for name in sorted(filter(found.groupdict().get, fields), key=found.start, reverse=True):
         written = written[: found.start(name) - origin] + fields[name] + written[found.end(name) - origin :]
     return written
 
@@ -155,9 +183,25 @@ def _iban_check_digits(country: str, account: str) -> str:
     return f"{98 - number % 97:02}"
 
 
-def _number(body: str, end: str = _NUMBER_END) -> re.Pattern:
-    """A pattern for `body` where it is not part of a longer word or number."""
-    return re.compile(f"{_NUMBER_START}(?P<value>{body}){end}", re.ASCII)
+def _number(body: str, marks: str = ".-") -> re.Pattern:
+    """A pattern for `body` where it is not part of a longer word, nor joined to further digits by one of `marks`."""
+    return re.compile(rf"(?<!\w)(?<!\d[{marks}])(?P<value>{body})(?!\w|[{marks}]\d)", re.ASCII)
+
+
+def _year_first_date(mark: str) -> Format:
+    """A letter may follow it, as the T of a timestamp does."""
+    body = rf"{_YEAR}{mark}(?P<month>\d\d){mark}(?P<day>\d\d)"
+    return Format("date", re.compile(rf"(?<!\w)(?<!\d{mark})(?P<value>{body})(?!{mark}?\d)", re.ASCII), _date)
+
+
+def _year_last_date(first: str, second: str, mark: str) -> Format:
+    return Format("date", _number(f"{first}[{mark}]{second}[{mark}]{_YEAR}", mark), _date)
+
+
+def _worded_date(body: str, *months: str) -> Format:
+    """A date whose month has a name from one of the lists of `months`, in any of the usual cases."""
+    spellings = [case(names).split() for names in months for case in (str.title, str.lower, str.upper)]
+    return Format("date", _number(body, "."), partial(_date, spellings=spellings))
 
 
 # Where two formats claim the same characters, the earlier one has them.
@@ -180,16 +224,18 @@ FORMATS = (
         _secret,
     ),
     Format("iban", _number(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"), _iban),
-    Format(
-        "ip_address",
-        re.compile(r"(?<!\w)(?<!\d\.)(?P<value>(?:\d{1,3}\.){3}\d{1,3})(?!\w|\.\d)", re.ASCII),
-        _ip_address,
-    ),
-    Format("date", _number(r"(?P<year>\d{4})(?P<mark>[-/])(?P<month>\d\d)(?P=mark)(?P<day>\d\d)", r"(?!-?\d)"), _date),
-    Format("date", _number(r"(?P<month>\d\d?)/(?P<day>\d\d?)/(?P<year>\d{4})"), _date),
-    Format("date", _number(r"(?P<day>\d\d?)(?P<mark>[./-])(?P<month>\d\d?)(?P=mark)(?P<year>\d{4})"), _date),
-    Format("date", _number(rf"{_MONTH_NAME} (?P<day>\d\d?),? (?P<year>\d{{4}})"), _date),
-    Format("date", _number(rf"(?P<day>\d\d?) {_MONTH_NAME} (?P<year>\d{{4}})"), _date),
+    Format("ip_address", _number(r"(?:\d{1,3}\.){3}\d{1,3}", "."), _ip_address),
+    # Public, private and link-local addresses.
+    Format("ip_address", _number(r"(?i:(?=[23]|f[cde])[\da-f]{4}(?:::?[\da-f]{1,4}){2,7})", "."), _ipv6_address),
+    *map(_year_first_date, "-/"),
+    _year_last_date(_MONTH, _DAY, "/"),
+    *(_year_last_date(_DAY, _MONTH, mark) for mark in "./-"),
+    _year_last_date(_MONTH, _DAY, "-"),
+    _worded_date(rf"{_MONTH_NAME}\.? {_ORDINAL_DAY},? {_YEAR}", *_ENGLISH_MONTHS),
+    _worded_date(rf"{_ORDINAL_DAY}(?: of |[ -]){_MONTH_NAME}[.,]?[ -]{_YEAR}", *_ENGLISH_MONTHS),
+    _worded_date(rf"{_DAY}(?P<french_ending>er)? {_MONTH_NAME} {_YEAR}", _FRENCH_MONTHS),
+    _worded_date(rf"{_DAY}\. {_MONTH_NAME} {_YEAR}", _GERMAN_MONTHS),
+    _worded_date(rf"{_DAY} de {_MONTH_NAME} del? {_YEAR}", _SPANISH_MONTHS),
     Format("ssn", _number(r"\d{3}-\d\d-\d{4}"), _ssn),
     Format("card", _number(r"(?<!\+)(?:\d{16}|[2-6]\d{12,18})"), _card),
     Format("card", _number(r"\d{4}(?P<mark>[ -])(?:\d{4}(?P=mark)\d{4}(?P=mark)\d{4}|\d{6}(?P=mark)\d{4,5})"), _card),

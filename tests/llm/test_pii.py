@@ -61,10 +61,57 @@ def test_a_value_keeps_its_format_and_depends_on_the_key(value):
     assert shape(replaced) == shape(value) and len({value, replaced, pseudonym(value, b"another")}) == 3
 
 
-def test_neighbouring_values_do_not_swallow_each_other():
+@pytest.mark.parametrize("gap", [" ", ",", ";", "\t", ",7,"])
+def test_neighbouring_values_neither_swallow_nor_hide_each_other(gap):
     for first in VALUES:
         for second in VALUES:
-            assert pseudonym(f"{first} {second}") == f"{pseudonym(first)} {pseudonym(second)}"
+            assert pseudonym(first + gap + second) == pseudonym(first) + gap + pseudonym(second)
+
+
+@pytest.mark.parametrize(
+    ("first", "mark", "second"),
+    [
+        ("1984-03-03", "/", "1985-04-04"),
+        ("1984/03/03", "-", "1985/04/04"),
+        ("05.06.1987", "-", "07.06.1987"),
+        ("3 March 1984", "-", "4 April 1985"),
+        ("212-555-0142", "/", "212-555-0143"),
+    ],
+)
+def test_both_ends_of_a_range_are_replaced(first, mark, second):
+    replaced = pseudonym(first + mark + second)
+    assert replaced == pseudonym(first) + mark + pseudonym(second) and first not in replaced and second not in replaced
+
+
+def test_an_account_number_is_found_before_words_that_look_like_more_of_it():
+    account = "BE68 5390 0754 7034"
+    assert pseudonym(f"{account} BANK EUR") == f"{pseudonym(account)} BANK EUR" != f"{account} BANK EUR"
+
+
+def test_an_ipv6_address_stays_valid_and_linked_however_it_is_written():
+    address = ipaddress.ip_address("2001:db8:85a3::8a2e:370:7334")
+    spellings = (address.compressed, address.exploded, address.compressed.upper())
+    (other,) = {ipaddress.ip_address(pseudonym(spelling)) for spelling in spellings}
+    assert other != address and all(len(pseudonym(spelling)) == len(spelling) for spelling in spellings)
+    assert len({pseudonym(str(address + step)) for step in range(300)}) == 300
+
+
+@pytest.mark.parametrize(
+    ("written", "expected"),
+    [
+        ("1984-09-01", "2038-04-19"),
+        ("September 1st, 1984", "April 19th, 2038"),
+        ("1st of September 1984", "19th of April 2038"),
+        ("Sept. 1, 1984", "Apr. 19, 2038"),
+        ("01-SEP-1984", "19-APR-2038"),
+        ("1 september 1984", "19 april 2038"),
+        ("1er septembre 1984", "19 avril 2038"),
+        ("1. September 1984", "19. April 2038"),
+        ("1 de septiembre de 1984", "19 de abril de 2038"),
+    ],
+)
+def test_one_day_becomes_one_other_day_in_every_language_and_style(written, expected):
+    assert pseudonym(written) == expected
 
 
 def test_pseudonyms_are_valid_values():
@@ -109,6 +156,7 @@ def test_a_credential_is_replaced_and_its_name_stays(frame, secret):
         "0000 0000 0000 0000 and 666-12-3456 are never issued.",
         "999.1.1.1 and 1.2.3.4.5 are no addresses, and 2023-02-29 is no day.",
         "Licensed under the Apache License, Version 2.0. It cost 1,234,567.89 in 2019, or 3.4111111111111111 each.",
+        "At 12:30:45, in 2020:12:30, 3 plants 1984 and Chapter 3, 1984 and items[2000::2] name nobody.",
         "A token: something small. The secret: patience.",
     ],
 )
@@ -116,7 +164,7 @@ def test_what_is_not_valid_personal_data_is_left_alone(text):
     assert pseudonymize_text(text, Feistel(KEY)) == (text, [])
 
 
-@pytest.mark.parametrize("unit", ["1", "a", "a.", "1 ", "1-", "@", "+4", "token="])
+@pytest.mark.parametrize("unit", ["1", "a", "a.", "1 ", "1-", "@", "+4", "token=", "2001:", "AB12 "])
 def test_a_long_repetitive_line_is_scanned_to_its_end(unit):
     assert pseudonym(unit * 30_000 + f" and {CARD}").endswith(pseudonym(CARD))
 
