@@ -20,6 +20,7 @@ from plantflow.llm.batches import share_library, slices, split_items
 from plantflow.llm.columns import text_or_empty
 from plantflow.llm.pieces import Memo, Splitter
 from plantflow.llm.vocabulary import read_definition, spelling
+from plantflow.operators.ordering import sort_evenly
 
 _TOKENS = "doc_id long, part int, start_in_part long, n_tokens long, token_ids array<int>"
 _MANIFEST = "part int, part_start long"
@@ -47,9 +48,10 @@ def write_tokens(
     """Encode every whole `text` with the tokenizers library, append `end_id`, and store the ids in a new `folder`.
 
     A null or empty text is stored as `end_id` alone. Every row is stored, in ascending order of
-    `doc_id` with nulls first and ties ordered by text. Other columns are ignored, and an empty table
-    gives an empty store. `files` defaults to what adaptive execution makes of the shuffle partitions.
-    Raises if the folder already holds a store.
+    `doc_id` with nulls first. Ties are ordered by the hash of their text, and an id with very many rows
+    spreads over several files. Other columns are ignored, and an empty table gives an empty store.
+    `files` defaults to what adaptive execution makes of the shuffle partitions. Raises if the folder
+    already holds a store.
     """
     definition = read_definition(tokenizer)
 
@@ -72,7 +74,7 @@ def write_tokens(
     share_library(spark)
     # Texts are sorted before they are encoded, because finding the ranges evaluates the input a second time.
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    ranges = texts.repartitionByRange(*([files] if files else []), "doc_id").sortWithinPartitions("doc_id", "text")
+    ranges = sort_evenly(texts.withColumn("text_hash", F.xxhash64("text")), ["doc_id", "text_hash"], files)
     writer = ranges.mapInArrow(encode_part, _TOKENS).write.options(**_ORC_OPTIONS)
     writer.option("orc.stripe.size", stripe_bytes).orc(f"{folder}/tokens")
 

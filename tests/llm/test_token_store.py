@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow.orc
 import pytest
 from pyspark.errors import AnalysisException
+from xxhash import xxh64_digest
 
 from plantflow.llm.queries import stored_tokens
 from plantflow.llm.token_store import read_tokens, write_tokens
@@ -24,6 +25,10 @@ def laid_out(rows: list[tuple]) -> list[tuple]:
     return [(doc_id, start, len(own), own) for (doc_id, _), start, own in zip(rows, starts, ids)]
 
 
+def text_hash(text: str) -> int:
+    return int.from_bytes(xxh64_digest(text.encode(), 42), signed=True)
+
+
 @pytest.fixture(scope="module")
 def striped(spark, tmp_path_factory) -> Path:
     """One file of several stripes, with the even ids below 12,000."""
@@ -34,13 +39,23 @@ def striped(spark, tmp_path_factory) -> Path:
 
 
 def test_odd_rows_come_back_in_the_order_of_their_ids(spark, tmp_path):
-    rows = [(None, "no id"), (-5, None), (0, ""), (7, "a tie"), (7, "a tie"), (7, "b tie"), (8, prose(1, 200_000))]
+    ties = sorted(["a tie", "a tie", "b tie"], key=text_hash)
+    rows = [(None, "no id"), (-5, None), (0, ""), *((7, text) for text in ties), (8, prose(1, 200_000))]
     rows += enumerate(tricky_texts(500), start=2**40)
     docs = with_clashing_columns(table_of(spark, "doc_id long, text string", rows[::-1]), "part", "token_ids")
     write_tokens(docs, str(tmp_path), END, files=5)
     assert_same_rows(read_tokens(spark, str(tmp_path)), laid_out(rows))
 
 
+@pytest.mark.parametrize("text", ["'one text'", "concat('text ', id)"])
+def test_the_rows_of_a_hot_id_spread_over_the_files(spark, tmp_path, text):
+    docs = spark.range(1200, numPartitions=24).selectExpr("if(id % 3 = 0, id, NULL) AS doc_id", f"{text} AS text")
+    write_tokens(docs, str(tmp_path), END, files=6)
+    assert max(pyarrow.orc.ORCFile(file).nrows for file in tmp_path.glob("tokens/*.orc")) < 300
+    rows = sorted(docs.collect(), key=lambda row: (row.doc_id is not None, row.doc_id or 0, text_hash(row.text)))
+    assert_same_rows(read_tokens(spark, str(tmp_path)), laid_out(rows))
+
+
 def test_an_empty_table_gives_an_empty_store(spark, tmp_path):
     write_tokens(documents(spark, []), str(tmp_path), END)
     assert read_tokens(spark, str(tmp_path)).collect() == []
