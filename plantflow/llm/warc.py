@@ -21,7 +21,7 @@ from plantflow.jvm import absolute_path, create_folder, create_marker, path_exis
 from plantflow.llm.batches import share_library, slices
 from plantflow.llm.columns import text_or_empty
 from plantflow.llm.warc_records import Record, compress_record, digest, header_block, read_records
-from plantflow.operators.joins import lookup_join, shuffle_tasks
+from plantflow.operators.joins import keep_known, lookup_join, shuffle_tasks
 from plantflow.storage.scratch import materialize
 
 # The profile that the WARC 1.1 standard defines for a payload that is stored in another record.
@@ -111,6 +111,19 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFr
     return listing.select("path").repartition(shuffle_tasks(spark)).mapInArrow(read_files, from_arrow_schema(_RECORDS))
 
 
+def restore_revisits(records: DataFrame) -> DataFrame:
+    """The rows of `read_archives`, each revisit with the `payload` of the record that it refers to.
+
+    The payload stays null if that record is missing or damaged. No row is dropped or multiplied. `records` is
+    read several times, so store it first. Only the payloads that are revisited are copied.
+    """
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    revisits, others = records.where(is_revisit).drop("payload"), records.where(~is_revisit)
+    sound = others.where(F.isnull("problem")).selectExpr("record_id AS refers_to_record", "payload")
+    originals = keep_known(sound, revisits, "refers_to_record").dropDuplicates(["refers_to_record"])
+    return others.unionByName(lookup_join(revisits, originals, ["refers_to_record"], "left"))
+
+
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Give each page whose payload occurs again the `original`, which is stored in full."""
     payload = text_or_empty("html").cast("binary")

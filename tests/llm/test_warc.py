@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from plantflow.llm.queries import archived_pages
-from plantflow.llm.warc import read_archives, write_archives
+from plantflow.llm.warc import read_archives, restore_revisits, write_archives
 from plantflow.llm.warc_records import compress_record, digest, read_records
 from tests.llm.corpus import stored_rows, with_clashing_columns
 from tests.support import assert_same_rows, table_of, values
@@ -57,6 +57,15 @@ def test_odd_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path)
     assert set(values(records, "refers_to_record")) < {None, *values(records, "record_id")}
 
 
+def test_revisits_get_their_payloads_back_unless_the_response_is_missing(spark, tmp_path, large_tables):
+    rows = [(1, None, "é"), (2, None, "é"), (2, None, "é"), (3, None, None), (4, None, ""), (None, None, "alone")]
+    records = archived(spark, tmp_path / "warc", [*rows, (5, None, "lost"), (6, None, "lost")])
+    restored = restore_revisits(records.where("page_id IS DISTINCT FROM 6"))
+    expected = [(page_id, (html or "").encode()) for page_id, _, html in rows]
+    assert restored.columns == records.columns
+    assert_same_rows(restored.select("page_id", "payload"), [*expected, (5, None)])
+
+
 def test_small_payloads_can_be_stored_every_time(spark, tmp_path):
     rows = [(1, None, "ab"), (2, None, "ab"), (3, None, "abc"), (4, None, "abc")]
     records = archived(spark, tmp_path / "warc", rows, min_revisit_bytes=3)
