@@ -5,11 +5,13 @@ around its own place in every array and counts in how many windows each vector l
 threshold are verified by their true score. Widening the windows stands in for hashing again with wider
 buckets. The search ends once the radius that the windows stand for holds the k best verified vectors.
 
-Spark splits the vectors and the queries into blocks of bounded size, lets each block of queries search
-each block's index, and merges the results.
+Spark splits the vectors and the queries into blocks of bounded size, and lets each block of queries search
+each block's index. The indexes are visited in growing waves. A query's k-th score so far limits its radius in
+the next wave, so the windows narrow as the table grows, and only what can still enter the result is shuffled.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantflow.llm.batches import offsets, share_library
+from plantflow.operators.joins import lookup_join, shuffle_tasks
 from plantflow.storage.scratch import materialize
 
 # Half the width of a window, in standard deviations of the projected distance of a vector at the radius.
@@ -26,9 +29,9 @@ _HALF_WINDOW = 1.5
 _RADIUS_GROWTH = 1.125
 _SMALLEST_RADIUS = 1 / 16
 _PILOTS = 15
-# A window covers every page of a sorted array that it touches. A page's number fits one byte.
-_PAGES = 256
 _THRESHOLD_TRIALS = 4096
+_WAVE_GROWTH = 8
+_CELL = ("index_block", "query_block")
 
 
 @dataclass(frozen=True)
@@ -52,25 +55,82 @@ def nearest_neighbours(
     Both tables have `vec_id` and `embedding`. The score is exact, in double precision; ranks start at 1 and
     ties go to the smaller `vec_id`. A query never finds its own id, and finds all the others if there are no
     more than `k`. Rows without an id take no part, nor do vectors that are null, zero, or hold a null or
-    non-finite component. Repeated rows count once, a shorter vector is padded with zeros, other columns are
-    ignored, and an empty table gives no rows.
+    non-finite component. Repeated rows count once. Different vectors under one id are separate candidates,
+    and as queries they share one ranking. A shorter vector is padded with zeros, other columns are ignored,
+    and an empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     share_library(vectors.sparkSession)
     indexed, asking = materialize(_usable(vectors)), materialize(_usable(queries))
     index_blocks, query_blocks = (max(1, math.ceil(rows.count() / search.block_rows)) for rows in (indexed, asking))
+    indexed = indexed.withColumn("index_block", _own_block(index_blocks))
+    asking = asking.withColumn("query_block", _own_block(query_blocks))
 
     def search_block(block: pa.Table, questions: pa.Table) -> pa.Table:
         return _search(block, questions, k, search)
 
-    cell = ["index_block", "query_block"]
-    indexed = indexed.withColumns({"index_block": _own_block(index_blocks), "query_block": _every_block(query_blocks)})
-    asking = asking.withColumns({"index_block": _every_block(index_blocks), "query_block": _own_block(query_blocks)})
-    cells = indexed.groupBy(cell).cogroup(asking.groupBy(cell))
-    found = cells.applyInArrow(search_block, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    def visit(wave: range, questions: DataFrame) -> DataFrame:
+        blocks = indexed.where(F.col("index_block").between(wave[0], wave[-1]))
+        blocks = blocks.withColumn("query_block", _each_of(range(query_blocks)))
+        questions = questions.withColumn("index_block", _each_of(wave))
+        # A cell is much work for few bytes, so adaptive execution must not merge its tasks by size.
+        tasks = min(2 * len(wave) * query_blocks, shuffle_tasks(vectors.sparkSession))
+        left, right = (side.repartition(tasks, *_CELL).groupBy(*_CELL) for side in (blocks, questions))
+        return left.cogroup(right).applyInArrow(search_block, "query_id long, vec_id long, score double")
+
+    first_wave, *later_waves = _waves(index_blocks)
+    best = _ranked(visit(first_wave, asking.withColumn("floor", F.lit(None).cast("double"))), k)
+    for wave in later_waves:
+        best = materialize(best)
+        floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+        best = _ranked(best.drop("rank").union(visit(wave, lookup_join(asking, floors, ["vec_id"], "left"))), k)
+    return best
+
+
+class SortedArrays:
+    """The rows of a block in the order of each of their projections, all arrays laid end to end."""
+
+    def __init__(self, projected: np.ndarray):
+        self.count, self.length = projected.shape
+        order = np.argsort(projected, axis=1)
+        self._rows = order.ravel().astype(np.min_scalar_type(self.length))
+        # Each array is shifted beyond the one before, so that one binary search serves them all.
+        self._reach = np.abs(projected).max() + 1
+        self._shifts = 2 * self._reach * np.arange(self.count)
+        self._keys = (np.take_along_axis(projected, order, axis=1) + self._shifts[:, None]).ravel()
+        self.starts = self.length * np.arange(self.count)
+        self.ends = self.starts + self.length
+
+    def places(self, values: np.ndarray) -> np.ndarray:
+        """Where one value for each array would be inserted into it."""
+        return self._keys.searchsorted(values.clip(-self._reach, self._reach) + self._shifts)
+
+    def tally(self, *stretches: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        """How often each row occurs in the stretches, given as their starts and their ends."""
+        starts, ends = np.concatenate(stretches, axis=1).tolist()
+        met = np.concatenate([self._rows[start:end] for start, end in zip(starts, ends)])
+        return np.bincount(met, minlength=self.length)
+
+
+class Windows:
+    """A window around a query's place in each sorted array, and each row's `collisions`: the windows it lies in."""
+
+    def __init__(self, arrays: SortedArrays, centres: np.ndarray):
+        self._arrays, self._centres = arrays, centres
+        self._starts = self._ends = arrays.places(centres)
+        self.collisions = np.zeros(arrays.length, np.int64)
+
+    def widen(self, half_width: float) -> None:
+        """Reads only the entries that the windows gain, or those that stay outside them if these are fewer."""
+        arrays = self._arrays
+        starts, ends = arrays.places(self._centres - half_width), arrays.places(self._centres + half_width)
+        inside = (ends - starts).sum()
+        if inside - (self._ends - self._starts).sum() <= arrays.count * arrays.length - inside:
+            self.collisions += arrays.tally((starts, self._starts), (self._ends, ends))
+        else:
+            self.collisions = arrays.count - arrays.tally((arrays.starts, starts), (ends, arrays.ends))
+        self._starts, self._ends = starts, ends
 
 
 class CollisionIndex:
@@ -88,12 +148,7 @@ class CollisionIndex:
         random = np.random.default_rng(search.seed)
         self._directions = _directions(on_sphere.shape[1], search.projections, random)
         self._threshold = _collision_threshold(self._directions, search.miss_rate, random)
-
-        projected = self._directions @ on_sphere.T
-        page_rows = math.ceil(len(ids) / _PAGES)
-        self._page_bounds = np.sort(projected, axis=1)[:, page_rows::page_rows].copy()
-        self._page_of = np.array(list(map(np.searchsorted, self._page_bounds, projected)), np.uint8)
-        self._scratch = np.empty_like(self._page_of)
+        self._arrays = SortedArrays(self._directions @ on_sphere.T)
 
         # Windows start at the usual distance to a nearest neighbour, judged from a few of the block's vectors.
         pilots = np.argsort(ids)[:_PILOTS]
@@ -101,32 +156,29 @@ class CollisionIndex:
         cosines[np.arange(len(pilots)), pilots] = -1
         self._first_radius = max(_distance(np.median(cosines.max(axis=1))), _SMALLEST_RADIUS)
 
-    def candidates(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact scores of all vectors that were verified in the search for the best `k`."""
+    def candidates(
+        self, own_id: int, query: np.ndarray, k: int, floor: float = -math.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and exact scores of all vectors verified in the search for the best `k` that reach `floor`."""
         length = _norms(query[None])[0]
-        centres = (self._directions[:, :-1] @ (query / length))[:, None]
+        windows = Windows(self._arrays, self._directions[:, :-1] @ (query / length))
         is_open = self._ids != own_id
-        rows, scores, radius = np.empty(0, np.int64), np.empty(0), self._first_radius
+        rows, scores = np.empty(0, np.int64), np.empty(0)
+        needed = _distance(floor / length / self._scale)
+        radius = max(min(self._first_radius, needed), _SMALLEST_RADIUS)
         while is_open.any():
-            frequent = np.flatnonzero(is_open & (self._collisions(centres, radius) >= self._threshold))
+            windows.widen(_HALF_WINDOW * radius)
+            frequent = np.flatnonzero(is_open & (windows.collisions >= self._threshold))
             is_open[frequent] = False
             rows = np.concatenate([rows, frequent])
             scores = np.concatenate([scores, np.einsum("ij,j->i", self._vectors.take(frequent, axis=0), query)])
-            needed = math.inf if len(scores) < k else _distance(np.partition(scores, -k)[-k] / length / self._scale)
+            if len(scores) >= k:
+                needed = min(needed, _distance(np.partition(scores, -k)[-k] / length / self._scale))
             if needed <= radius:
                 break
             radius = min(radius * _RADIUS_GROWTH, needed)
         return self._ids[rows], scores
 
-    def _collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
-        """In how many of the windows around `centres` each vector lies."""
-        ends = (centres + side * _HALF_WINDOW * radius for side in (-1, 1))
-        first, last = ((self._page_bounds < end).sum(axis=1, dtype=np.uint8, keepdims=True) for end in ends)
-        # Pages before the first wrap around to large numbers, so one comparison tests both ends.
-        np.subtract(self._page_of, first, out=self._scratch)
-        np.less_equal(self._scratch, last - first, out=self._scratch.view(bool))
-        return self._scratch.sum(axis=0, dtype=np.min_scalar_type(len(centres)))
-
 
 def _usable(rows: DataFrame) -> DataFrame:
     vectors = rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"))
@@ -134,12 +186,24 @@ def _usable(rows: DataFrame) -> DataFrame:
     return vectors.where(F.isnotnull("vec_id") & is_finite & F.exists("vector", lambda part: part != 0)).distinct()
 
 
+def _waves(blocks: int) -> Iterator[range]:
+    start, end = 0, 1
+    while start < blocks:
+        yield range(start, min(end, blocks))
+        start, end = end, end * _WAVE_GROWTH
+
+
 def _own_block(blocks: int) -> Column:
     return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).cast("int")
 
 
-def _every_block(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+def _each_of(blocks: range) -> Column:
+    return F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1])))
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _search(block: pa.Table, questions: pa.Table, k: int, search: CollisionSearch) -> pa.Table:
@@ -147,9 +211,10 @@ def _search(block: pa.Table, questions: pa.Table, k: int, search: CollisionSearc
     if len(block) and len(questions):
         both = _matrix(pa.concat_arrays([_doubles(block), _doubles(questions)]))
         index = CollisionIndex(block["vec_id"].to_numpy(), both[: len(block)], search)
-        for query_id, query in zip(questions["vec_id"].to_numpy(), both[len(block) :]):
-            ids, scores = index.candidates(query_id, query, k)
-            leaders = np.flatnonzero(scores >= np.sort(scores)[-k:].min(initial=math.inf))
+        query_ids, floors = questions["vec_id"].to_numpy(), questions["floor"].fill_null(-math.inf).to_numpy()
+        for query_id, query, floor in zip(query_ids, both[len(block) :], floors):
+            ids, scores = index.candidates(query_id, query, k, floor)
+            leaders = np.flatnonzero(scores >= max(floor, np.sort(scores)[-k:].min(initial=math.inf)))
             best = leaders[np.lexsort((ids[leaders], -scores[leaders]))[:k]]
             found.append((np.full(len(best), query_id), ids[best], scores[best]))
     return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])

@@ -4,7 +4,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from plantflow.llm.neighbours import CollisionIndex, CollisionSearch, nearest_neighbours
+from plantflow.llm.neighbours import CollisionIndex, CollisionSearch, SortedArrays, Windows, nearest_neighbours
 from plantflow.llm.queries import nearest_embeddings
 from tests.llm.corpus import stored_rows, with_clashing_columns
 from tests.support import assert_same_rows, table_of
@@ -44,6 +44,39 @@ def test_in_clustered_data_a_search_verifies_little_beyond_its_own_cluster():
     assert 10 <= len(verified) < 60
 
 
+def test_widened_windows_count_what_a_look_at_every_projection_counts():
+    random = np.random.default_rng(2)
+    projected, centres = random.normal(size=(16, 300)).round(1), 3 * random.normal(size=16)
+    windows = Windows(SortedArrays(projected), centres)
+    for half_width in (0.01, 0.3, 0.3, 1, 6, 6.5, 100):
+        windows.widen(half_width)
+        assert (windows.collisions == (np.abs(projected - centres[:, None]) < half_width).sum(axis=0)).all()
+
+
+def test_a_score_from_earlier_blocks_spares_a_block_without_near_vectors():
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(4000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    index = CollisionIndex(np.arange(4000), vectors, CollisionSearch())
+    assert len(index.candidates(0, vectors[0], 10)[0]) > 200
+    assert len(index.candidates(0, vectors[0], 10, floor=0.8)[0]) == 0
+
+
+def test_the_recall_holds_over_several_waves_of_blocks_smaller_than_k(spark):
+    ids, vectors = np.arange(600), np.random.default_rng(4).normal(size=(600, 16))
+    table = table_of(spark, VECTORS, zip(ids.tolist(), vectors.tolist()))
+    found = nearest_neighbours(table, table.where("vec_id % 30 = 0"), 10, CollisionSearch(block_rows=8))
+    assert recall(found.collect(), ids, vectors, ids[::30], 10) >= 0.9
+
+
+def test_different_vectors_under_one_id_are_separate_candidates_and_share_a_ranking(spark):
+    table = table_of(spark, VECTORS, [(1, [1.0]), (1, [2.0]), (2, [3.0]), (3, [5.0])])
+    assert_same_rows(
+        nearest_neighbours(table, table.where("vec_id < 3"), 3),
+        [(1, 1, 3, 10.0), (1, 2, 2, 6.0), (1, 3, 3, 5.0), (2, 1, 3, 15.0), (2, 2, 1, 6.0), (2, 3, 1, 3.0)],
+    )
+
+
 def test_among_many_copies_of_one_vector_the_smallest_ids_win(spark):
     table = table_of(spark, VECTORS, [(number, [1.0, 2.0] if number % 2 else [0.5, -number]) for number in range(200)])
     found = nearest_neighbours(table, table.where("vec_id % 2 = 1"), 2, CollisionSearch(block_rows=60))
