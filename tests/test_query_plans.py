@@ -1,6 +1,7 @@
 """Properties of the physical plans that small tables would never reveal through their results."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -36,3 +37,16 @@ def test_reconciliation_scans_only_the_runs_twice(spark, small_folder, large_tab
     plan = physical_plan(REPORTS["layer_reconciliation"](spark, small_folder))
     scanned = sorted(re.findall(r"Location: .*/(\w+)\.parquet", plan))
     assert scanned == ["inventory", "plants", "productionruns", "productionruns", "products", "qualityinspections"]
+
+
+@pytest.mark.parametrize("name", ["dq_trend", "dq_row_accounting", "dq_rule_overlap"])
+def test_a_rule_report_scans_a_parent_once_for_its_own_rules_and_once_for_its_keys(
+    spark, medium_folder, large_tables, name
+):
+    report = REPORTS[name](spark, medium_folder)
+    report.collect()
+    plan = physical_plan(report)
+    executed = re.findall(r"Scan parquet +(\(\d+\))", plan.partition("== Initial Plan ==")[0])
+    tables = dict(re.findall(r"(?s)\n(\(\d+\)) Scan parquet.*?/(\w+)\.parquet", plan))
+    scans = Counter(tables[step] for step in executed)
+    assert {table: count for table, count in scans.items() if count > 1} == {"workorders": 2, "productionruns": 2}
