@@ -49,16 +49,23 @@ class Mixture:
             raise ValueError("total_share must not be negative, and max_copies and draws must be at least 1")
 
 
-def plan_mix(docs: DataFrame, mixture: Mixture, size: Column | None = None) -> DataFrame:
+def ticket_of(docs: DataFrame) -> Column:
+    """What a document's random numbers come from: its `doc_id`, or without one its `text`, if there is any."""
+    nameless_text = [F.when(F.isnull("doc_id"), F.col("text"))] if "text" in docs.columns else []
+    return F.xxhash64("doc_id", *nameless_text)
+
+
+def plan_mix(docs: DataFrame, mixture: Mixture, size: Column | None = None, ticket: Column | None = None) -> DataFrame:
     """Add `size`, its source's `source_size` and `target`, the `copies` in the mix, and their size, `taken`.
 
-    `size` defaults to the words of `text`. A null source is a source like any other. A document of null or
-    no size, such as an empty text, gets no copies. Rows that agree in `doc_id`, source and size tie in rank
-    and get the same number of copies. Reruns agree, however the input is partitioned. Other columns stay
-    unless a result has their name, and an empty table gives no rows.
+    `size` defaults to the words of `text`, and `ticket` to `ticket_of`. A null source is a source like any
+    other. A document of null or no size, such as an empty text, gets no copies. Rows that agree in ticket,
+    source and size, as repeated rows do, tie in rank and get the same number of copies. Reruns agree, however
+    the input is partitioned. Other columns stay unless a result has their name, and an empty table gives no rows.
     """
     size = F.greatest(word_count(text_or_empty()) if size is None else size.cast("long"), F.lit(0))
-    rows = pack(docs, source=F.struct(F.col("source").alias("name")), size=size, ticket=F.xxhash64("doc_id"))
+    ticket = ticket_of(docs) if ticket is None else ticket
+    rows = pack(docs, source=F.struct(F.col("source").alias("name")), size=size, ticket=ticket)
     tickets = materialize(rows.drop(ROW))
     # A source of n words has fewer than √(2n) + 1 different sizes, so this table is small.
     lengths = materialize(tickets.groupBy("source", "size").agg(F.count("*").alias("documents")))
@@ -77,8 +84,8 @@ def plan_mix(docs: DataFrame, mixture: Mixture, size: Column | None = None) -> D
 def mix(docs: DataFrame, mixture: Mixture, size: Column | None = None) -> DataFrame:
     """The mixed corpus: every row of `docs`, unchanged, as often as `plan_mix` says."""
     size = word_count(text_or_empty()) if size is None else size
-    rows = pack(docs, doc_id=F.col("doc_id"), source=F.col("source"), size=size)
-    planned = plan_mix(rows, mixture, F.col("size"))
+    rows = pack(docs, source=F.col("source"), size=size, ticket=ticket_of(docs))
+    planned = plan_mix(rows, mixture, F.col("size"), F.col("ticket"))
     return unpack(planned.select(ROW, F.explode(F.array_repeat(F.lit(0), "copies"))))
 
 

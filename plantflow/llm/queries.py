@@ -70,8 +70,10 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the training mix takes, beside its source's size and target."""
-    sizes = read_table(spark, folder).select("doc_id", "source", word_count(text_or_empty()).alias("size"))
-    planned = mixing.plan_mix(materialize(sizes), MIXTURE, F.col("size"))
+    docs = read_table(spark, folder)
+    size, ticket = word_count(text_or_empty()).alias("size"), mixing.ticket_of(docs).alias("ticket")
+    sizes = materialize(docs.select("doc_id", "source", size, ticket))
+    planned = mixing.plan_mix(sizes, MIXTURE, F.col("size"), F.col("ticket"))
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 

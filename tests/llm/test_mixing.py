@@ -81,6 +81,11 @@ def test_odd_rows_are_mixed_unchanged(spark):
     assert_same_rows(mixed, [(*row, *["mine"] * 5) for row in rows[:3]] * 2)
 
 
+def test_documents_without_ids_are_sampled_one_by_one(spark):
+    docs = table_of(spark, "doc_id long, source string, text string", ((None, "a", prose(n, 10)) for n in range(100)))
+    assert mix(docs, Mixture([1], total_share=0.3)).count() == 30
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert mix(table_of(spark, SIZES, []), MIXTURE, F.col("words")).collect() == []
 
