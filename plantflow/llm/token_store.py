@@ -3,7 +3,8 @@
 A store has two folders. `tokens` holds one file per range of `doc_id`, with a row per document.
 Integers are run-length encoded, stripes are small enough for many tasks to share one file, and
 the stripe statistics, row indexes and Bloom filters of `doc_id` let a lookup skip nearly everything.
-`manifest` has one row per file and is written last, so an unfinished store cannot be read.
+`manifest` has one row per file, by which a reader can leave whole files unopened. It is written last, so an
+unfinished store cannot be read.
 """
 
 from collections.abc import Iterator
@@ -23,7 +24,7 @@ from plantflow.llm.vocabulary import read_definition, spelling
 from plantflow.operators.ordering import sort_evenly
 
 _TOKENS = "doc_id long, part int, start_in_part long, n_tokens long, token_ids array<int>"
-_MANIFEST = "part int, part_start long"
+_MANIFEST = "part int, part_start long, file string, first_doc_id long, last_doc_id long"
 _ORC_OPTIONS = {
     "compression": "zstd",
     # Format 0.12 stores integers with the second version of ORC's run-length encoding.
@@ -78,13 +79,14 @@ def write_tokens(
     writer = ranges.mapInArrow(encode_part, _TOKENS).write.options(**_ORC_OPTIONS)
     writer.option("orc.stripe.size", stripe_bytes).orc(f"{folder}/tokens")
 
-    parts = _tokens(spark, folder).groupBy("part").agg(
+    parts = _tokens(spark, f"{folder}/tokens").groupBy("part", F.col("_metadata.file_name").alias("file")).agg(
         F.min("doc_id").alias("first_doc_id"),
         F.max("doc_id").alias("last_doc_id"),
         F.count("*").alias("n_documents"),
         F.sum("n_tokens").alias("n_tokens"),
     )
-    part_start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
+    earlier_parts = Window.orderBy("part").rangeBetween(Window.unboundedPreceding, -1)
+    part_start = F.zeroifnull(F.sum("n_tokens").over(earlier_parts))
     parts.withColumn("part_start", part_start).write.orc(f"{folder}/manifest")
 
 
@@ -93,14 +95,30 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
     Tasks read separate stripes, a filter on `doc_id` is pushed down to ORC's indexes, and no id is shuffled.
     """
+    return _with_starts(_tokens(spark, f"{folder}/tokens"), _manifest(spark, folder))
+
+
+def read_range(spark: SparkSession, folder: str, first_id: int, last_id: int) -> DataFrame:
+    """The rows of `read_tokens` from `first_id` to `last_id`, both included. No file outside them is opened."""
+    manifest = _manifest(spark, folder)
+    overlapping = manifest.where((F.col("first_doc_id") <= last_id) & (F.col("last_doc_id") >= first_id))
+    files = [f"{folder}/tokens/{row.file}" for row in overlapping.select("file").collect()]
+    return _with_starts(_tokens(spark, *files).where(F.col("doc_id").between(first_id, last_id)), manifest)
+
+
+def _with_starts(tokens: DataFrame, manifest: DataFrame) -> DataFrame:
     # Twelve bytes for each task that wrote the store, whatever the number of documents.
-    manifest = F.broadcast(spark.read.schema(_MANIFEST).orc(f"{folder}/manifest"))
+    parts = F.broadcast(manifest.select("part", "part_start").distinct())
     start = F.col("part_start") + F.col("start_in_part")
-    return _tokens(spark, folder).join(manifest, "part").select("doc_id", start.alias("start"), "n_tokens", "token_ids")
+    return tokens.join(parts, "part").select("doc_id", start.alias("start"), "n_tokens", "token_ids")
+
+
+def _tokens(spark: SparkSession, *paths: str) -> DataFrame:
+    return spark.read.schema(_TOKENS).orc(list(paths))
 
 
-def _tokens(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_TOKENS).orc(f"{folder}/tokens")
+def _manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_MANIFEST).orc(f"{folder}/manifest")
 
 
 class _LibraryEncoder:

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from xxhash import xxh64_digest
 
 from plantflow.llm.queries import stored_tokens
-from plantflow.llm.token_store import read_tokens, write_tokens
+from plantflow.llm.token_store import read_range, read_tokens, write_tokens
 from plantflow.session import session_settings
 from tests.llm.corpus import documents, library_ids, prose, stored_rows, tricky_texts, with_clashing_columns
 from tests.support import assert_same_rows, physical_plan, table_of
@@ -95,6 +95,16 @@ def test_a_lookup_reads_one_row_group_and_none_for_a_missing_id(spark, striped,
     assert scan.metrics().apply("numOutputRows").value() <= most_rows_read
 
 
+def test_a_range_of_ids_opens_only_its_own_files(spark, tmp_path):
+    rows = [(number, prose(number, 5)) for number in range(400)]
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "50"}):
+        write_tokens(table_of(spark, "doc_id long, text string", rows), str(tmp_path), END, files=3)
+    wanted = read_range(spark, str(tmp_path), 220, 239)
+    assert len([file for file in wanted.inputFiles() if "/tokens/" in file]) <= 2
+    assert_same_rows(wanted, laid_out(rows)[220:240])
+    assert read_range(spark, str(tmp_path), 400, 500).collect() == []
+
+
 def test_the_sample_corpus_is_stored_whole(spark, small_folder):
     rows = laid_out(sorted((row["doc_id"], row["text"]) for row in stored_rows(small_folder)))
     expected = [(*head, zlib.crc32(np.array(ids, "<u4"))) for *head, ids in rows]
