@@ -31,7 +31,6 @@ _SMALLEST_RADIUS = 1 / 16
 _PILOTS = 15
 _THRESHOLD_TRIALS = 4096
 _WAVE_GROWTH = 8
-_CELL = ("index_block", "query_block")
 
 
 @dataclass(frozen=True)
@@ -74,9 +73,11 @@ def nearest_neighbours(
         blocks = indexed.where(F.col("index_block").between(wave[0], wave[-1]))
         blocks = blocks.withColumn("query_block", _each_of(range(query_blocks)))
         questions = questions.withColumn("index_block", _each_of(wave))
-        # A cell is much work for few bytes, so adaptive execution must not merge its tasks by size.
-        tasks = min(2 * len(wave) * query_blocks, shuffle_tasks(vectors.sparkSession))
-        left, right = (side.repartition(tasks, *_CELL).groupBy(*_CELL) for side in (blocks, questions))
+        # A cell is much work for few bytes, so cells are dealt to the tasks in turn and never merged by size.
+        tasks = min(len(wave) * query_blocks, shuffle_tasks(vectors.sparkSession))
+        task = ((F.col("index_block").cast("long") * query_blocks + F.col("query_block")) % tasks).cast("int")
+        dealt = (side.withColumn("task", task).repartitionById(tasks, "task") for side in (blocks, questions))
+        left, right = (side.groupBy("task", "index_block", "query_block") for side in dealt)
         return left.cogroup(right).applyInArrow(search_block, "query_id long, vec_id long, score double")
 
     first_wave, *later_waves = _waves(index_blocks)
