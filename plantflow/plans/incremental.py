@@ -4,6 +4,7 @@ Either way a delivery has partitions of its own, so delivering it again replaces
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -32,11 +33,16 @@ def store_load(lake: Lakehouse, entity: Entity, rows: DataFrame, load_no: int) -
     return table.read().where(F.col("load_no") == load_no)
 
 
-def load_increment(source: Source, lake: Lakehouse, entities: Sequence[Entity] = ACTIVITY) -> list[Table]:
+def load_increment(
+    source: Source, lake: Lakehouse, entities: Sequence[Entity] = ACTIVITY, until: datetime | None = None
+) -> list[Table]:
     """Append the source rows whose `recorded_at` lies above each table's watermark.
 
     The watermarks move only after the rows are stored. A load that stops in between gets the same
     number when it is run again, and so replaces what it had written.
+
+    Rows recorded after `until` wait for a later load. That keeps the watermark from passing a transaction
+    that is still open, and from leaping to a mistaken time in the future.
     """
     newest = latest_per_key(lake.watermarks.read(), ["table_name"], ["load_no"])
     last_loads = {row.table_name: row for row in newest.collect()}
@@ -44,7 +50,10 @@ def load_increment(source: Source, lake: Lakehouse, entities: Sequence[Entity] =
     def load(entity: Entity) -> DataFrame:
         last = last_loads.get(entity.name, _NEVER_LOADED)
         load_no = last.load_no + 1
-        return store_load(lake, entity, recorded_after(source, entity, last.watermark), load_no).selectExpr(
+        rows = recorded_after(source, entity, last.watermark)
+        if until is not None:
+            rows = rows.where(f"recorded_at <= {sql_literal(until)} OR recorded_at IS NULL")
+        return store_load(lake, entity, rows, load_no).selectExpr(
             f"'{entity.name}' AS table_name",
             f"{load_no} AS load_no",
             "count(*) AS rows_loaded",

@@ -3,7 +3,7 @@
 import logging
 import os
 from collections.abc import Callable
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,7 +78,9 @@ class Medallion:
     def load_bronze(self, run_date: date) -> list[Table]:
         """The first stage alone: take in the source and the feeds, then archive what has expired by `run_date`."""
         if self.config.incremental_bronze:
-            tables = ingest(self.source, self.lake, MASTER_DATA) + load_increment(self.source, self.lake)
+            lag = self.config.commit_lag_minutes
+            until = None if lag is None else datetime.now(UTC).replace(tzinfo=None) - timedelta(minutes=lag)
+            tables = ingest(self.source, self.lake, MASTER_DATA) + load_increment(self.source, self.lake, until=until)
         else:
             tables = ingest(self.source, self.lake)
         tables += load_feeds(self.config.feeds, self.source, self.lake)

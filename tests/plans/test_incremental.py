@@ -18,6 +18,14 @@ def test_each_load_takes_what_lies_above_the_watermark(spark, lake):
     assert_same_rows(loads(lake), [(1, 0, 0, None), (2, 2, 2, at(1)), (3, 1, 3, at(1, 1e-6)), (4, 0, 3, at(1, 1e-6))])
 
 
+def test_neither_a_slow_transaction_nor_a_time_in_the_future_loses_rows(spark, lake):
+    visible = [run(1, recorded=at(1)), run(3, recorded=at(3)), run(9, recorded=at(9000))]
+    (bronze,) = load_increment(Factory(spark, *visible), lake, [RUNS], until=at(1))
+    assert values(bronze.read(), "production_run_id") == [1]
+    load_increment(Factory(spark, *visible, run(2, recorded=at(2))), lake, [RUNS], until=at(4))
+    assert values(bronze.read(), "production_run_id") == [1, 2, 3]
+
+
 def test_a_stop_between_the_rows_and_the_watermark_loses_and_doubles_nothing(spark, lake):
     with outage("append", lake.watermarks.name), pytest.raises(Outage):
         load_increment(Factory(spark, run(1, recorded=at(1))), lake, [RUNS])
