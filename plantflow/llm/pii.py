@@ -28,7 +28,7 @@ _RESULT = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace the personal data in `text`, and add `pii_spans`: the `kind`, `start` and `end` of each pseudonym.
 
-    Covers card, IBAN, social security and phone numbers, IP addresses, dates, email addresses and
+    Covers card, IBAN, social security and phone numbers, IP and MAC addresses, dates, email addresses and
     credentials. A value that fails its checksum, range or calendar is left alone. Spans count the
     characters of the new text from 0, the end excluded. A text without personal data, a null or empty
     one included, is unchanged and has no spans. Every row is handled whole and on its own, repeated or not.

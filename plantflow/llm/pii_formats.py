@@ -14,7 +14,9 @@ from ipaddress import AddressValueError, IPv6Address
 
 from plantflow.llm.feistel import Feistel
 
-_FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
+# The days that a year of four digits may stand for, and those of one with two.
+_DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+_DAYS_OF_A_CENTURY = range(date(2000, 1, 1).toordinal(), _DAYS.stop)
 _ENGLISH_MONTHS = (
     "January February March April May June July August September October November December",
     "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec",
@@ -31,8 +33,14 @@ _SSN_PARTS = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10_000
 # Country calling codes of one and of two digits. All others have three.
 _CALLING_CODE = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 _BLOCK_CHARACTERS = 256
+_DECIMAL, _HEXADECIMAL = "0123456789", "0123456789abcdef"
+# The words that announce a number whose layout alone does not tell what it is, and those that may follow them.
+_PHONE_LABELS = "call|cell|fax|handy|mobile|móvil|phone|portable|t[eé]l|t[eé]l[eé]phone|tel[eé]fono?"
+_SSN_LABELS = "ssn|social security"
+_LABEL_FILLERS = "at|is|me|no|nr|number|on|us"
 
 _DAY, _MONTH, _YEAR = r"(?P<day>\d\d?)", r"(?P<month>\d\d?)", r"(?P<year>\d{4})"
+_SHORT_YEAR = r"(?P<year>\d\d)"
 _ORDINAL_DAY = f"{_DAY}(?P<ending>st|nd|rd|th)?"
 _MONTH_NAME = "(?P<month>[A-Za-zÄÉÛäéû]{3,10}+)"
 
@@ -66,19 +74,32 @@ def _iban(found: re.Match, cipher: Feistel) -> str | None:
 
 
 def _ssn(found: re.Match, cipher: Feistel) -> str | None:
-    parts = [int(part) for part in found["value"].split("-")]
+    digits = _digits(found["value"])
+    parts = [int(digits[:3]), int(digits[3:5]), int(digits[5:])]
     if any(part not in allowed for part, allowed in zip(parts, _SSN_PARTS)):
         return None
-    return "{:03}-{:02}-{:04}".format(*cipher.permute_symbols(parts, _SSN_PARTS, "ssn"))
+    return _refill(found["value"], "{:03}{:02}{:04}".format(*cipher.permute_symbols(parts, _SSN_PARTS, "ssn")))
 
 
 def _phone(found: re.Match, cipher: Feistel) -> str | None:
-    """Keeps the calling code. A number without one is taken as North American."""
+    """Keeps the calling code and the zeros dialled before the number, which stays linked with or without them."""
     digits = _digits(found["value"])
-    if not 8 <= len(digits) <= 15:
+    number = digits.lstrip("0")
+    if found["value"].startswith(("+", "00")):
+        number = _CALLING_CODE.sub("", number, count=1).lstrip("0")
+    if len(number) < 5:
         return None
-    code = _CALLING_CODE.match(digits)[0] if found["value"].startswith("+") else digits[:-10]
-    return _refill(found["value"], code + _same_shape(digits[len(code) :], cipher, f"phone {code or 1}"))
+    other = cipher.permute_symbols(number, [_DECIMAL[1:], *[_DECIMAL] * (len(number) - 1)], "phone")
+    return _refill(found["value"], [*digits.removesuffix(number), *other])
+
+
+def _north_american_phone(found: re.Match, cipher: Feistel) -> str:
+    """An area or exchange code that begins with 2 to 9, as the numbering plan demands, does so again."""
+    digits = _digits(found["value"])
+    number, alphabets = digits[-10:], [_DECIMAL] * 10
+    for place in (0, 3):
+        alphabets[place] = _DECIMAL[2:] if number[place] in _DECIMAL[2:] else _DECIMAL[:2]
+    return _refill(found["value"], [*digits[:-10], *cipher.permute_symbols(number, alphabets, "north american phone")])
 
 
 def _ip_address(found: re.Match, cipher: Feistel) -> str | None:
@@ -104,24 +125,34 @@ def _ipv6_address(found: re.Match, cipher: Feistel) -> str | None:
     return written.upper() if found["value"].isupper() else written
 
 
+def _mac_address(found: re.Match, cipher: Feistel) -> str:
+    """Keeps the first half, which names the maker."""
+    digits = found["value"].lower().replace(found["mark"], "")
+    maker, device = digits[:6], digits[6:]
+    written = _refill(found["value"], [*maker, *cipher.permute_symbols(device, [_HEXADECIMAL] * 6, f"mac {maker}")])
+    return written.upper() if found["value"].isupper() else written
+
+
 def _date(found: re.Match, cipher: Feistel, spellings: Sequence[list[str]] = ()) -> str | None:
-    """Another day between 1900 and 2099, the same one however the date is written."""
+    """Another day between 1900 and 2099, the same one however the date is written.
+
+    Dates that leave out their century are permuted among themselves.
+    """
     names = next((names for names in spellings if found["month"] in names), None)
     if spellings and not names:
         return None
     month = names.index(found["month"]) + 1 if names else int(found["month"])
+    century, days = ("", _DAYS) if len(found["year"]) == 4 else ("20", _DAYS_OF_A_CENTURY)
     try:
-        ordinal = date(int(found["year"]), month, int(found["day"])).toordinal()
+        place = days.index(date(int(century + found["year"]), month, int(found["day"])).toordinal())
     except ValueError:
         return None
-    if not _FIRST_DAY <= ordinal <= _LAST_DAY:
-        return None
-    other = date.fromordinal(_FIRST_DAY + cipher.permute(ordinal - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, "date"))
+    other = date.fromordinal(days[cipher.permute(place, len(days), "date")])
 
     is_padded = found["day"].startswith("0") if names else len(found["day"]) == len(found["month"]) == 2
     width = 2 if is_padded else 1
     fields = {
-        "year": str(other.year),
+        "year": str(other.year).removeprefix(century),
         "month": names[other.month - 1] if names else str(other.month).zfill(width),
         "day": str(other.day).zfill(width),
         "ending": _DAY_ENDINGS.get(other.day, "th"),
@@ -143,7 +174,7 @@ def _email(found: re.Match, cipher: Feistel) -> str:
 def _secret(found: re.Match, cipher: Feistel) -> str:
     """Keeps hexadecimal values hexadecimal."""
     value = found["value"]
-    for alphabet in ("0123456789abcdef", "0123456789ABCDEF"):
+    for alphabet in (_HEXADECIMAL, _HEXADECIMAL.upper()):
         if len(value) <= _BLOCK_CHARACTERS and not value.isdigit() and set(value) <= set(alphabet):
             return "".join(cipher.permute_symbols(value, [alphabet] * len(value), "secret"))
     return _same_shape(value, cipher, "secret")
@@ -188,14 +219,20 @@ def _number(body: str, marks: str = ".-") -> re.Pattern:
     return re.compile(rf"(?<!\w)(?<!\d[{marks}])(?P<value>{body})(?!\w|[{marks}]\d)", re.ASCII)
 
 
+def _labelled_number(labels: str, body: str) -> re.Pattern:
+    """The same for a number that counts only after one of `labels`."""
+    announcement = rf"\b(?i:(?:{labels})(?:\.? (?:{_LABEL_FILLERS})){{0,3}})[ \t.:#=\"']{{1,4}}"
+    return re.compile(announcement + _number(body).pattern, re.ASCII)
+
+
 def _year_first_date(mark: str) -> Format:
     """A letter may follow it, as the T of a timestamp does."""
-    body = rf"{_YEAR}{mark}(?P<month>\d\d){mark}(?P<day>\d\d)"
-    return Format("date", re.compile(rf"(?<!\w)(?<!\d{mark})(?P<value>{body})(?!{mark}?\d)", re.ASCII), _date)
+    body = rf"{_YEAR}[{mark}](?P<month>\d\d)[{mark}](?P<day>\d\d)"
+    return Format("date", re.compile(rf"(?<!\w)(?<!\d[{mark}])(?P<value>{body})(?![{mark}]?\d)", re.ASCII), _date)
 
 
-def _year_last_date(first: str, second: str, mark: str) -> Format:
-    return Format("date", _number(f"{first}[{mark}]{second}[{mark}]{_YEAR}", mark), _date)
+def _year_last_date(first: str, second: str, mark: str, year: str = _YEAR) -> Format:
+    return Format("date", _number(f"{first}[{mark}]{second}[{mark}]{year}", mark), _date)
 
 
 def _worded_date(body: str, *months: str) -> Format:
@@ -227,18 +264,26 @@ FORMATS = (
     Format("ip_address", _number(r"(?:\d{1,3}\.){3}\d{1,3}", "."), _ip_address),
     # Public, private and link-local addresses.
     Format("ip_address", _number(r"(?i:(?=[23]|f[cde])[\da-f]{4}(?:::?[\da-f]{1,4}){2,7})", "."), _ipv6_address),
-    *map(_year_first_date, "-/"),
+    Format("mac_address", _number(r"(?i:[\da-f]{2}(?P<mark>[:-])(?:[\da-f]{2}(?P=mark)){4}[\da-f]{2})"), _mac_address),
+    *map(_year_first_date, "-/."),
     _year_last_date(_MONTH, _DAY, "/"),
     *(_year_last_date(_DAY, _MONTH, mark) for mark in "./-"),
     _year_last_date(_MONTH, _DAY, "-"),
+    _year_last_date(_MONTH, _DAY, "/", _SHORT_YEAR),
+    _year_last_date(_DAY, _MONTH, "/", _SHORT_YEAR),
     _worded_date(rf"{_MONTH_NAME}\.? {_ORDINAL_DAY},? {_YEAR}", *_ENGLISH_MONTHS),
     _worded_date(rf"{_ORDINAL_DAY}(?: of |[ -]){_MONTH_NAME}[.,]?[ -]{_YEAR}", *_ENGLISH_MONTHS),
     _worded_date(rf"{_DAY}(?P<french_ending>er)? {_MONTH_NAME} {_YEAR}", _FRENCH_MONTHS),
     _worded_date(rf"{_DAY}\. {_MONTH_NAME} {_YEAR}", _GERMAN_MONTHS),
     _worded_date(rf"{_DAY} de {_MONTH_NAME} del? {_YEAR}", _SPANISH_MONTHS),
     Format("ssn", _number(r"\d{3}-\d\d-\d{4}"), _ssn),
+    Format("ssn", _labelled_number(_SSN_LABELS, r"\d{3} ?\d\d ?\d{4}"), _ssn),
     Format("card", _number(r"(?<!\+)(?:\d{16}|[2-6]\d{12,18})"), _card),
-    Format("card", _number(r"\d{4}(?P<mark>[ -])(?:\d{4}(?P=mark)\d{4}(?P=mark)\d{4}|\d{6}(?P=mark)\d{4,5})"), _card),
+    Format("card", _number(r"\d{4}(?P<mark>[ .-])(?:\d{4}(?P=mark)\d{4}(?P=mark)\d{4}|\d{6}(?P=mark)\d{4,5})"), _card),
+    Format("card", _number(r"[2-6]\d{3}(?P<mark>[ -])(?:\d{4}(?P=mark)){3}\d{3}"), _card),
     Format("phone", _number(r"\+[2-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d"), _phone),
-    Format("phone", _number(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1(?: ?\d){10}"), _phone),
+    Format("phone", _number(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"), _north_american_phone),
+    Format("phone", _number(r"\+1(?: ?\d){10}"), _north_american_phone),
+    Format("phone", _labelled_number(_PHONE_LABELS, r"(?:1 ?)?[2-9]\d\d ?[2-9]\d\d ?\d{4}"), _north_american_phone),
+    Format("phone", _labelled_number(_PHONE_LABELS, r"\(?0(?:[ ./-]?\d\)?){6,13}\d|[6-9]\d\d(?: ?\d){6}"), _phone),
 )

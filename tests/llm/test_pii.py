@@ -18,6 +18,7 @@ CARD = "4111111111111111"
 VALUES = {
     CARD: "card",
     "4111 1111 1111 1111": "card",
+    "4111.1111.1111.1111": "card",
     "3782-822463-10005": "card",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "DE89370400440532013000": "iban",
@@ -27,6 +28,8 @@ VALUES = {
     "+44 20 7946 0958": "phone",
     "203.0.113.42": "ip_address",
     "1987-06-05": "date",
+    "1987.06.05": "date",
+    "06/05/87": "date",
     "25/12/1999": "date",
     "05.06.1987": "date",
     "ann.lee_7@mail3.example.com": "email",
@@ -124,6 +127,50 @@ def test_pseudonyms_are_valid_values():
     assert (len(addresses), len(days)) == (256, 400)
 
 
+def test_a_north_american_number_stays_within_the_numbering_plan():
+    numbers = {pseudonym(f"({area}) 555-0142") for area in range(200, 1000)}
+    assert len(numbers) == 800 and all(re.fullmatch(r"\([2-9]\d\d\) [2-9]\d\d-\d{4}", number) for number in numbers)
+    assert re.fullmatch(r"\([01]\d\d\) (?!555-0142).*", pseudonym("(123) 555-0142"))
+
+
+@pytest.mark.parametrize(
+    ("plain", "label", "written", "shared_digits"),
+    [
+        ("+44 20 7946 0958", "", "+44 (0)20 7946 0958", 10),
+        ("+44 20 7946 0958", "Tel.: ", "020 7946 0958", 10),
+        ("+44 20 7946 0958", "FAX ", "0044 20 7946 0958", 12),
+        ("+33 1 99 00 12 34", "Téléphone : ", "01 99 00 12 34", 9),
+        ("+34 600 000 123", "móvil ", "600 00 01 23", 9),
+        ("212-555-0142", "Call me at ", "212 555 0142", 10),
+        ("212-555-0142", '"phone": "', "2125550142", 10),
+        ("219-09-9999", "SSN ", "219099999", 9),
+        ("219-09-9999", "My social security number is ", "219 09 9999", 9),
+    ],
+)
+def test_a_number_in_a_loose_layout_is_found_by_its_label_and_stays_linked(plain, label, written, shared_digits):
+    replaced = pseudonym(label + written)
+    assert replaced.startswith(label) and shape(replaced) == shape(label + written)
+    assert written not in replaced and digits(replaced).endswith(digits(pseudonym(plain))[-shared_digits:])
+    assert not label or pseudonym(f"Order {written}") == f"Order {written}"
+
+
+def test_a_card_of_nineteen_digits_is_found_in_groups_but_a_security_code_is_no_part_of_a_card():
+    assert digits(pseudonym("6205 5000 0000 0000 004")) == pseudonym("6205500000000000004") != "6205500000000000004"
+    grouped = "4111 1111 1111 1111"
+    assert all(pseudonym(f"{grouped} {code}") == f"{pseudonym(grouped)} {code}" for code in range(120, 130))
+
+
+def test_a_mac_address_keeps_its_maker_and_stays_linked_however_it_is_written():
+    other = pseudonym("00:00:5e:00:53:af")
+    assert re.fullmatch(r"00:00:5e(?!:00:53:af)(:[\da-f]{2}){3}", other)
+    assert pseudonym("00-00-5E-00-53-AF") == other.upper().replace(":", "-")
+
+
+def test_dates_without_a_century_become_different_valid_ones():
+    written = [date.fromordinal(730_000 + step).strftime("%m/%d/%y") for step in range(400)]
+    assert len({datetime.strptime(pseudonym(each), "%m/%d/%y") for each in written}) == 400
+
+
 def test_a_value_stays_linked_however_it_is_written():
     assert digits(pseudonym("4111-1111-1111-1111")) == pseudonym(CARD)
     assert digits(pseudonym("+1 (212) 555-0142")) == "1" + digits(pseudonym("212-555-0142"))
@@ -158,13 +205,14 @@ def test_a_credential_is_replaced_and_its_name_stays(frame, secret):
         "Licensed under the Apache License, Version 2.0. It cost 1,234,567.89 in 2019, or 3.4111111111111111 each.",
         "At 12:30:45, in 2020:12:30, 3 plants 1984 and Chapter 3, 1984 and items[2000::2] name nobody.",
         "A token: something small. The secret: patience.",
+        "Call 911, recall 2125550142 items, split them 40/30/30 and phone 000 000 0000.",
     ],
 )
 def test_what_is_not_valid_personal_data_is_left_alone(text):
     assert pseudonymize_text(text, Feistel(KEY)) == (text, [])
 
 
-@pytest.mark.parametrize("unit", ["1", "a", "a.", "1 ", "1-", "@", "+4", "token=", "2001:", "AB12 "])
+@pytest.mark.parametrize("unit", ["1", "a", "a.", "1 ", "1-", "@", "+4", "token=", "2001:", "AB12 ", "tel 0"])
 def test_a_long_repetitive_line_is_scanned_to_its_end(unit):
     assert pseudonym(unit * 30_000 + f" and {CARD}").endswith(pseudonym(CARD))
 
