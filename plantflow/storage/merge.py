@@ -65,6 +65,7 @@ class MergedTable:
 
         A batch that was interrupted stays apart, so that its retry can still replace it.
         """
+        self.batches.finish_rewrite()
         stored = self.batches.read()
         whole = {_COMPACTED, *self.batches.staging.applied.starting_with()}
         is_interrupted = in_partitions("batch", list(set(partition_values(stored, "batch")) - whole))

@@ -131,10 +131,12 @@ class Table:
         return folder
 
     def publish(self, folder: str, schema: StructType) -> None:
-        """Replace the whole table with the columns `schema` of a folder that has been written."""
-        create_folder(self.spark, f"{self.database.location}/{folder}")
-        self.versions.publish(Version(folder, schema.toNullable().toDDL(), list(self.partition_by)))
-        self.register()
+        """Replace the whole table with the columns `schema` of a folder that has been written.
+
+        An interrupted rewrite is finished in the old version first, or the next write would apply it to the new one.
+        """
+        with self._writing():
+            self._put_in_force(folder, schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching their columns to the table's by name."""
@@ -192,6 +194,11 @@ class Table:
             self.finish_rewrite()
             yield
 
+    def _put_in_force(self, folder: str, schema: StructType) -> None:
+        create_folder(self.spark, f"{self.database.location}/{folder}")
+        self.versions.publish(Version(folder, schema.toNullable().toDDL(), list(self.partition_by)))
+        self.register()
+
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         rows.selectExpr(*self._stored_columns(rows)).write.insertInto(self.qualified_name, overwrite)
         # A micro-batch writes through a session of its own, so this one's file listing is stale.
@@ -240,7 +247,7 @@ class Table:
                 catalog.recoverPartitions(self.qualified_name)
         elif schema:
             # Undeclared columns are recorded, because a table that is empty has no file to tell them.
-            self.publish(self.name, schema)
+            self._put_in_force(self.name, schema)
         elif path_exists(self.spark, self._first_folder):
             catalog.createTable(
                 self.qualified_name, self._first_folder, self.database.table_format, partitionOverwriteMode="dynamic"

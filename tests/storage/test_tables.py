@@ -111,3 +111,11 @@ def test_the_next_write_restores_partitions_that_an_interrupted_rewrite_destroye
         file.unlink()
     daily.append(table_of(spark, SCHEMA, [(4, day(1))]))
     assert values(daily.read(), "amount") == [4, 10, 30]
+
+
+def test_an_interrupted_rewrite_does_not_come_back_after_the_table_is_replaced(spark, daily):
+    with outage("apply_staged", daily.name), pytest.raises(Outage):
+        daily.rewrite_partitions(daily.read().selectExpr("amount * 10 AS amount", "day"), "x")
+    daily.overwrite(table_of(spark, SCHEMA, [(7, day(1))]))
+    daily.append(table_of(spark, SCHEMA, [(8, day(3))]))
+    assert_same_rows(daily.read(), [(7, day(1)), (8, day(3))])
