@@ -166,7 +166,8 @@ class CollisionIndex:
         is_open = self._ids != own_id
         rows, scores = np.empty(0, np.int64), np.empty(0)
         needed = _distance(floor / length / self._scale)
-        radius = max(min(self._first_radius, needed), _SMALLEST_RADIUS)
+        # A floor that is at most one widening away is searched at once.
+        radius = max(needed if needed <= self._first_radius * _RADIUS_GROWTH else self._first_radius, _SMALLEST_RADIUS)
         while is_open.any():
             windows.widen(_HALF_WINDOW * radius)
             frequent = np.flatnonzero(is_open & (windows.collisions >= self._threshold))
