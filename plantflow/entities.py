@@ -70,10 +70,14 @@ class Entity:
         """Give the business columns their silver names and types."""
         return self._conform(rows, {**self.source_columns, **self.columns})
 
+    def name_in(self, rows: DataFrame, name: str) -> str:
+        """The name under which raw `rows` have a declared column."""
+        (column,) = (column for column, declared in self._matched(rows).items() if declared == name)
+        return column
+
     def source_column(self, rows: DataFrame, name: str) -> Column:
         """A declared column of raw `rows` with its source type, under whichever name they have it."""
-        (column,) = (column for column, declared in self._matched(rows).items() if declared == name)
-        return F.expr(f"try_cast({sql_name(column)} AS {self.source_columns[name]})")
+        return F.expr(f"try_cast({sql_name(self.name_in(rows, name))} AS {self.source_columns[name]})")
 
     def age_day(self, rows: DataFrame) -> Column:
         """The day from which retention counts the age of raw `rows`."""

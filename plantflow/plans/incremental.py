@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from plantflow.entities import ACTIVITY, Entity
-from plantflow.functions.literals import sql_literal
+from plantflow.functions.literals import sql_literal, sql_name
 from plantflow.operators.frames import in_parallel, union_all
 from plantflow.operators.latest import latest_per_key
 from plantflow.sources.base import Source, recorded_after
@@ -51,14 +51,15 @@ def load_increment(
         last = last_loads.get(entity.name, _NEVER_LOADED)
         load_no = last.load_no + 1
         rows = recorded_after(source, entity, last.watermark)
+        recorded_at = sql_name(entity.name_in(rows, "recorded_at"))
         if until is not None:
-            rows = rows.where(f"recorded_at <= {sql_literal(until)} OR recorded_at IS NULL")
+            rows = rows.where(f"{recorded_at} <= {sql_literal(until)} OR {recorded_at} IS NULL")
         return store_load(lake, entity, rows, load_no).selectExpr(
             f"'{entity.name}' AS table_name",
             f"{load_no} AS load_no",
             "count(*) AS rows_loaded",
             f"count(*) + {last.bronze_rows} AS bronze_rows",
-            f"coalesce(max(recorded_at), {sql_literal(last.watermark)}) AS watermark",
+            f"coalesce(max({recorded_at}), {sql_literal(last.watermark)}) AS watermark",
         )
 
     progress = union_all(in_parallel(lake.spark, load, entities))

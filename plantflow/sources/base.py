@@ -8,7 +8,7 @@ from typing import Protocol, runtime_checkable
 from pyspark.sql import DataFrame
 
 from plantflow.entities import Entity
-from plantflow.functions.literals import sql_literal
+from plantflow.functions.literals import sql_literal, sql_name
 
 
 class Source(Protocol):
@@ -42,4 +42,4 @@ def recorded_after(source: Source, entity: Entity, watermark: datetime | None) -
     if watermark is None:
         return source.read(entity)
     rows = source.read_divided_for(entity, watermark) if isinstance(source, DividedSource) else source.read(entity)
-    return rows.where(f"recorded_at > {sql_literal(watermark)}")
+    return rows.where(f"{sql_name(entity.name_in(rows, 'recorded_at'))} > {sql_literal(watermark)}")
