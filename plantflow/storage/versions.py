@@ -59,4 +59,6 @@ def unused_folders(spark: SparkSession, database_location: str) -> list[str]:
         versions = Versions(spark, database_location, name)
         if number := versions.latest():
             used.add("/".join(versions.get(number).folder.split("/")[:3]))
+            # A table that was appended to before it was first replaced began in a folder of its own name.
+            written += matching_names(spark, f"{database_location}/{name}")
     return [f"{database_location}/{folder}" for folder in sorted(written) if folder not in used]

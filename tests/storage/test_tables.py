@@ -96,6 +96,13 @@ def test_an_overwrite_that_fails_midway_leaves_the_old_rows_for_any_catalog(spar
     assert len(unused) == 2 and not any(folder.rpartition("/")[2] in str(data_files(table)) for folder in unused)
 
 
+def test_the_folder_that_appends_filled_is_unused_only_once_the_table_is_replaced(spark, lake, daily):
+    lake.table("undeclared").append(spark.range(2))
+    assert unused_folders(spark, lake.location) == []
+    daily.overwrite(daily.read())
+    assert unused_folders(spark, lake.location) == [f"{lake.location}/daily"]
+
+
 def test_overwriting_a_partitioned_table_leaves_no_stale_partition_and_may_empty_it(spark, lake, daily):
     for rows in ([(7, None)], []):
         daily.overwrite(table_of(spark, SCHEMA, rows))
