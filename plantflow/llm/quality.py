@@ -24,15 +24,22 @@ _SENTENCES = r"""(?s)^.*(?:[.!?…؟।]["'”’»)\]]*(?!\S)|[。！？][」
 # The marks between the items of a menu. Those that also occur inside words count only between spaces.
 _MENU_MARKS, _SPACED_MENU_MARKS = "|•·›→", ">»/"
 _MENU_SEPARATOR = rf"[{_MENU_MARKS}]|\s[{_SPACED_MENU_MARKS}]\s"
+# The usual labels and notices of English, French, German and Spanish web pages.
 _MENU_LABELS = (
     "back to top", "click here", "home", "load more", "log in", "menu", "next", "next page", "previous",
     "previous page", "read more", "search", "share", "share this", "sign in", "sign up", "skip to content",
     "skip to main content",
+    "accueil", "aller au contenu", "cliquez ici", "lire la suite", "page suivante", "retour en haut", "se connecter",
+    "anmelden", "hier klicken", "nach oben", "nächste seite", "startseite", "weiterlesen", "zum inhalt springen",
+    "haz clic aquí", "iniciar sesión", "inicio", "leer más", "página siguiente", "saltar al contenido", "volver arriba",
 )
 _BOILERPLATE_PHRASES = (
     "accept cookies", "all rights reserved", "cookie policy", "enable javascript", "javascript is disabled",
     "lorem ipsum", "privacy policy", "subscribe to our", "terms of service", "terms of use", "use cookies",
     "use of cookies", "uses cookies",
+    "mentions légales", "politique de confidentialité", "tous droits réservés", "utilise des cookies",
+    "alle rechte vorbehalten", "datenschutzerklärung", "nutzungsbedingungen", "verwendet cookies",
+    "aviso legal", "política de privacidad", "todos los derechos reservados", "utiliza cookies",
 )
 
 
@@ -143,7 +150,7 @@ def _is_navigation(line: Column, rules: QualityRules) -> Column:
 
 
 def _is_notice(line: Column, rules: QualityRules) -> Column:
-    return (F.length(line) <= rules.max_notice_chars) & line.rlike(rf"(?iu)\b{_any_of(rules.boilerplate_phrases)}\b")
+    return (F.length(line) <= rules.max_notice_chars) & line.rlike(rf"(?iU)\b{_any_of(rules.boilerplate_phrases)}\b")
 
 
 def _is_badly_punctuated(line: Column, rules: QualityRules) -> Column:

@@ -16,7 +16,12 @@ LINES = {
     "Home | About us | Contact": "navigation",
     "Shop > Garden > Hand tools.": "navigation",
     "  Read more »": "navigation",
+    "¡Haz clic aquí!": "navigation",
+    "Weiterlesen …": "navigation",
     "© Example. All Rights Reserved.": "boilerplate",
+    "© Beispiel. Alle Rechte vorbehalten.": "boilerplate",
+    "Voir notre POLITIQUE DE CONFIDENTIALITÉ.": "boilerplate",
+    "Este sitio utiliza cookies.": "boilerplate",
     "This site uses cookies.\r": "boilerplate",
     "a heading without an end": "punctuation",
     "see example.com": "punctuation",
@@ -26,6 +31,7 @@ LINES = {
     "She asked, “Is that so?”": None,
     "A line from another system.\r": None,
     "这是一个句子。": None,
+    "Sie ging nach oben.": None,
     "Write to us when the parcel has arrived. ann@example.com": None,
     "If a > b and if it is also true that b > c, then it follows that the first is the largest of all.": None,
     f"{prose(7)} Few people have ever read a privacy policy.": None,
