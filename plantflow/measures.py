@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from plantflow.entities import INSPECTIONS, INVENTORY, PRODUCTS, RUNS, WORK_ORDERS
 from plantflow.functions.text import fold_label
 from plantflow.layers import Layers
-from plantflow.operators.joins import lookup_join
+from plantflow.operators.joins import has_hot_key, lookup_join
 from plantflow.operators.sums import count_copies, pass_to_parent, sum_by
 
 PLANT_PRODUCT = ("plant_id", "product_id")
@@ -46,8 +46,21 @@ def output_totals(
 
     `runs` narrows the result to some runs, which must already pass their row rules.
     """
-    runs = layers.screened(RUNS) if runs is None else runs
-    return credit_to_orders(layers, _select(runs, "work_order_id", {**by, **totals}), list(by), from_order)
+    return sum_by(partial_output(layers, by, from_order, runs, totals), [*by, *from_order])
+
+
+def partial_output(
+    layers: Layers,
+    by: Columns,
+    from_order: Sequence[str] = PLANT_PRODUCT,
+    runs: DataFrame | None = None,
+    totals: Columns = OUTPUT_TOTALS,
+) -> DataFrame:
+    """Partial sums, one for each order and group, that add up to `output_totals`."""
+    # Given runs may be costly to compute for a sample, so they are all summed first.
+    runs, is_hot = (layers.screened(RUNS), _is_hot_order(layers)) if runs is None else (runs, None)
+    amounts = _select(runs, "work_order_id", {**by, **totals})
+    return pass_to_parent(amounts, layers.silver(WORK_ORDERS), "work_order_id", list(by), from_order, is_hot)
 
 
 def daily_output(layers: Layers, runs: DataFrame | None = None) -> DataFrame:
@@ -58,12 +71,20 @@ def daily_output(layers: Layers, runs: DataFrame | None = None) -> DataFrame:
 def order_defects(layers: Layers, by: Columns) -> DataFrame:
     """Partial sums, `total_defects`, of the valid inspections per `by`, with their runs' `work_order_id`."""
     found = _select(layers.screened(INSPECTIONS), "production_run_id", {**by, "total_defects": "defect_count"})
-    return pass_to_parent(found, layers.screened(RUNS), "production_run_id", list(by), ["work_order_id"])
+    runs = layers.screened(RUNS)
+    is_hot = has_hot_key("production_run_id", found, runs)
+    return pass_to_parent(found, runs, "production_run_id", list(by), ["work_order_id"], is_hot)
 
 
 def defect_totals(layers: Layers, by: Columns, from_order: Sequence[str] = PLANT_PRODUCT) -> DataFrame:
     """`total_defects` of the clean inspections, per their own columns `by` and their order's `from_order`."""
-    return credit_to_orders(layers, order_defects(layers, by), list(by), from_order)
+    return sum_by(partial_defects(layers, by, from_order), [*by, *from_order])
+
+
+def partial_defects(layers: Layers, by: Columns, from_order: Sequence[str] = PLANT_PRODUCT) -> DataFrame:
+    """Partial sums, one for each order and group, that add up to `defect_totals`."""
+    amounts, orders = order_defects(layers, by), layers.silver(WORK_ORDERS)
+    return pass_to_parent(amounts, orders, "work_order_id", list(by), from_order, _is_hot_order(layers))
 
 
 def defects_per_run(layers: Layers) -> DataFrame:
@@ -118,5 +139,9 @@ def stock_levels(layers: Layers) -> DataFrame:
     return daily_stock(layers).where("date IS NOT NULL")
 
 
+def _is_hot_order(layers: Layers) -> Column | None:
+    return has_hot_key("work_order_id", layers.screened(RUNS), layers.silver(WORK_ORDERS))
+
+
 def _select(rows: DataFrame, key: str, columns: Columns) -> DataFrame:
     return rows.select(key, *columns.values()).toDF(key, *columns)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantflow.jvm import broadcast_threshold, estimated_bytes, scanned_bytes
+from plantflow.operators.frames import union_all
 
 _SALT = "_salt"
 # A large table needs a smaller share to show its hot keys. The floor covers a source of unknown size.
@@ -60,6 +61,19 @@ def lookup_join(
     return dealt.join(lookup.withColumn(_SALT, F.explode(salts)), [*keys, _SALT], how).drop(_SALT)
 
 
+def has_hot_key(key: str, *tables: DataFrame) -> Column | None:
+    """A condition, never null, for the values of `key` that would overload a task if the tables were shuffled by it.
+
+    The key columns are sampled right away. If a table is small enough to broadcast, nothing is read and
+    the result is None.
+    """
+    columns = [table.select(key) for table in tables]
+    if any(map(fits_broadcast, columns)):
+        return None
+    hashes = _hot_key_hashes(union_all(columns), [key], shuffle_tasks(tables[0].sparkSession))
+    return F.xxhash64(key).isin(hashes) if hashes else F.lit(False)
+
+
 def keep_known(rows: DataFrame, parent: DataFrame, key: str, sample_from: DataFrame | None = None) -> DataFrame:
     """The rows whose `key` occurs in `parent`, once each however often it occurs there."""
     known = parent.select(key)

@@ -7,7 +7,7 @@ and parents are reduced to their distinct rows, each with its number of `copies`
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _COPIES_PER_BLOCK = 65536
@@ -23,17 +23,41 @@ def count_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns).agg(F.expr("count(*) AS copies"))
 
 
+def sum_hot_rows(rows: DataFrame, keys: Sequence[str], is_hot: Column | None) -> DataFrame:
+    """Partial sums by `keys`: the rows that meet `is_hot` are summed, and all rows if it is None.
+
+    The others pass without a shuffle, which would move them all only to merge a few. Each task sorts them
+    by `keys`, so that they compress well in the next one. For that, name the keys with few values first.
+    """
+    if is_hot is None:
+        return sum_by(rows, keys)
+    return rows.where(~is_hot).sortWithinPartitions(*keys).unionByName(sum_by(rows.where(is_hot), keys))
+
+
 def pass_to_parent(
-    rows: DataFrame, parent: DataFrame, key: str, keep: Sequence[str], from_parent: Sequence[str]
+    rows: DataFrame,
+    parent: DataFrame,
+    key: str,
+    keep: Sequence[str],
+    from_parent: Sequence[str],
+    is_hot: Column | None = None,
 ) -> DataFrame:
     """Partial sums that add up as the inner join of `rows` and `parent` on `key` would.
 
     They have the `keep` columns of `rows` and the `from_parent` columns; all other columns of `rows`
     are amounts. Both sides reach the join through a shuffle of their own, so adaptive execution
     knows their true sizes and can split a key that is still large.
+
+    Where `is_hot` tells the hot keys, only their rows take that extra shuffle. All others are shuffled
+    once, by `key`, and summed in the task that joins them.
     """
+
+    def summed(side: DataFrame, columns: Sequence[str]) -> DataFrame:
+        partial = sum_hot_rows(side, [*columns, key], is_hot)
+        return partial if is_hot is None else sum_by(partial.repartition(key), [key, *columns])
+
     amounts = [f"{name} * copies AS {name}" for name in rows.columns if name not in (key, *keep)]
-    joined = sum_by(rows, [key, *keep]).join(count_copies(parent, [key, *from_parent]), key)
+    joined = summed(rows, keep).join(summed(parent.selectExpr(key, *from_parent, "1L AS copies"), from_parent), key)
     return joined.selectExpr(*keep, *from_parent, *amounts)
 
 
