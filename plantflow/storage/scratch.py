@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plantflow.storage.encoding import PARQUET_OPTIONS
+
 _SETTING = "spark.checkpoint.dir"
 LOCAL_SCRATCH_VARIABLE = "PLANTFLOW_LOCAL_SCRATCH"
 
@@ -34,7 +36,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

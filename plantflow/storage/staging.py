@@ -10,6 +10,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from plantflow.jvm import create_marker, matching_names, path_exists
+from plantflow.storage.encoding import PARQUET_OPTIONS
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class Staging:
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Stage `rows` in place of the last ones and their mark, and return them as stored."""
-        rows.write.mode("overwrite").parquet(self._rows)
+        rows.write.mode("overwrite").options(**PARQUET_OPTIONS).parquet(self._rows)
         return self._spark.read.schema(rows.schema).parquet(self._rows)
 
     def pending(self) -> dict[str, DataFrame]:

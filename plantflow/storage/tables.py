@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from plantflow.functions.literals import SqlValue, sql_literal, sql_name
 from plantflow.jvm import absolute_path, create_folder, matching_names, path_exists
 from plantflow.operators.frames import in_parallel, row_counts
+from plantflow.storage.encoding import write_options
 from plantflow.storage.scratch import scratch_folder, unique_name
 from plantflow.storage.staging import Staging
 from plantflow.storage.versions import Version, Versions
@@ -37,6 +38,7 @@ class Database:
         self.name = name
         self.location = absolute_path(spark, location)
         self.table_format = table_format
+        self.write_options = write_options(table_format)
         self.catalog_locks: dict[str, RLock] = defaultdict(RLock)
         # The version that each table was last seen to have in the catalog, which spares asking again.
         self.seen_versions: dict[str, int] = {}
@@ -127,7 +129,7 @@ class Table:
         """Write `rows` to a new folder under the database's location, where no reader sees them yet."""
         folder = self.versions.new_folder()
         writer = rows.write.format(self.database.table_format).partitionBy(*partition_by)
-        writer.save(f"{self.database.location}/{folder}")
+        writer.options(**self.database.write_options).save(f"{self.database.location}/{folder}")
         return folder
 
     def publish(self, folder: str, schema: StructType) -> None:
@@ -272,9 +274,11 @@ class Table:
 
     def _create(self, qualified_name: str, version: Version, number: int) -> None:
         partitions = f"PARTITIONED BY ({', '.join(version.partition_by)})" if version.partition_by else ""
+        options = {"partitionOverwriteMode": "dynamic", **self.database.write_options}
+        listed = ", ".join(f"{sql_literal(name)} = {sql_literal(value)}" for name, value in options.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {qualified_name} ({version.schema}) USING {self.database.table_format} "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitions} "
+            f"OPTIONS ({listed}) {partitions} "
             f"LOCATION {sql_literal(f'{self.database.location}/{version.folder}')} "
             f"TBLPROPERTIES ({_VERSION_PROPERTY} = '{number}')"
         )

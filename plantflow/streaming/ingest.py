@@ -44,7 +44,8 @@ class BronzeStream:
     def start(self, landing: Landing) -> StreamingQuery:
         rows = stamped(landing.read(self.lake.spark, self.entity), "ingestion_ts")
         self.table.register()
-        return landing.writer(rows, self.table).format(self.lake.table_format).toTable(self.table.qualified_name)
+        writer = landing.writer(rows, self.table).format(self.lake.table_format).options(**self.lake.write_options)
+        return writer.toTable(self.table.qualified_name)
 
     def read(self) -> DataFrame:
         """The rows that have been landed so far."""
