@@ -10,8 +10,8 @@ from plantflow.jvm import create_file, path_exists, read_file
 from plantflow.layers import Data, Layers, open_layers
 from plantflow.operators.frames import union_all
 from plantflow.operators.history import validity_periods
-from plantflow.operators.joins import lookup_join
 from plantflow.operators.latest import latest_per_key
+from plantflow.operators.membership import mark_known
 from plantflow.operators.series import as_of_join
 from plantflow.operators.validation import flag
 from plantflow.plans.incremental import latest_versions
@@ -62,7 +62,7 @@ class OrderBook:
 def corrected_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Bronze orders in which each changed one has only its last state, and none if that is a deletion."""
     last_changes = materialize(latest_per_key(changes, ["work_order_id"], _CHANGE_ORDER))
-    untouched = lookup_join(orders, last_changes.select("work_order_id"), ["work_order_id"], "left_anti")
+    untouched = mark_known(orders, last_changes, "work_order_id", "_changed", stored=True).where("_changed IS NULL")
     columns = [*WORK_ORDERS.source_columns, "ingestion_ts"]
     return untouched.select(columns).unionByName(last_changes.where("NOT is_deleted").select(columns))
 
