@@ -126,12 +126,15 @@ def product_categories(layers: Layers) -> DataFrame:
     return layers.silver(PRODUCTS).groupBy("product_id").agg(F.min(tidied).alias("category"))
 
 
+def stock_readings(layers: Layers) -> DataFrame:
+    """`date`, plant, product and `qty_on_hand` of every clean reading."""
+    readings = layers.silver(INVENTORY)
+    return readings.selectExpr("last_updated AS date", *PLANT_PRODUCT, "quantity_on_hand AS qty_on_hand")
+
+
 def daily_stock(layers: Layers) -> DataFrame:
     """`qty_on_hand` per `date`, plant and product: the sum of that day's clean readings."""
-    readings = layers.silver(INVENTORY).selectExpr(
-        "last_updated AS date", *PLANT_PRODUCT, "quantity_on_hand AS qty_on_hand"
-    )
-    return sum_by(readings, DAILY_GRAIN)
+    return sum_by(stock_readings(layers), DAILY_GRAIN)
 
 
 def stock_levels(layers: Layers) -> DataFrame:

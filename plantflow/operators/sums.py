@@ -75,7 +75,7 @@ def expand_copies(rows: DataFrame) -> DataFrame:
     return rows.where(~is_large).union(blocks).withColumn("copies", each_copy).drop("copies")
 
 
-def label_sums(sums: DataFrame, labels: DataFrame, key: str, amounts: Sequence[str]) -> DataFrame:
+def label_sums(sums: DataFrame, labels: DataFrame, key: str | list[str], amounts: Sequence[str]) -> DataFrame:
     """Attach `labels`, which has `copies`, as if its rows had been left-joined before the summing.
 
     A key with two labels gives two rows, and a label with two copies doubles the amounts.

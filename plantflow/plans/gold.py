@@ -6,12 +6,13 @@ The tables are partitioned by `date`, so a report reads only the days that it as
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantflow.entities import INSPECTIONS, INVENTORY, PLANTS, PRODUCTS, RUNS
+from plantflow.entities import INSPECTIONS, INVENTORY, PLANTS, PRODUCTS, RUNS, WORK_ORDERS, Entity
 from plantflow.layers import Data, Layers, open_layers
-from plantflow.measures import OUTPUT_AMOUNTS, daily_output, daily_stock, defect_totals
+from plantflow.measures import OUTPUT_AMOUNTS, partial_defects, partial_output, stock_readings
+from plantflow.operators.day_grid import labelled_daily_sums, slices_for
 from plantflow.operators.frames import in_parallel
-from plantflow.operators.joins import broadcast_if_tiny
-from plantflow.operators.sums import count_copies, label_sums
+from plantflow.operators.joins import broadcast_if_tiny, has_hot_key
+from plantflow.operators.sums import count_copies, label_sums, sum_hot_rows
 from plantflow.storage.lakehouse import Lakehouse, entries_of, new_run_id, write_log
 from plantflow.storage.tables import Table, stored_counts
 
@@ -32,19 +33,35 @@ def with_names(layers: Layers, sums: DataFrame, amounts: tuple[str, ...], *produ
     return label_sums(label_sums(sums, products, "product_id", amounts), plants, "plant_id", amounts)
 
 
+def _named_by_day(
+    layers: Layers, entity: Entity, partial: DataFrame, amounts: tuple[str, ...], *product_labels: str
+) -> DataFrame:
+    """Finish the entity's partial sums and name them as `with_names` does, leaving each day in few tasks."""
+    is_hot = has_hot_key("product_id", layers.screened(INVENTORY if entity is INVENTORY else WORK_ORDERS))
+    partial = sum_hot_rows(partial, [name for name in partial.columns if name not in amounts], is_hot)
+    products = count_copies(layers.silver(PRODUCTS), ["product_id", *product_labels])
+    sums = labelled_daily_sums(partial, "date", products, "product_id", amounts, slices_for(layers.screened(entity)))
+    plants = count_copies(layers.silver(PLANTS), ["plant_id", "plant_name"])
+    marked = broadcast_if_tiny(plants)
+    named = label_sums(sums, marked, "plant_id", amounts)
+    # Joining plants that are too many to broadcast scatters the days again.
+    return named.hint("rebalance", "date") if marked is plants else named
+
+
 def _production(layers: Layers) -> DataFrame:
-    named = with_names(layers, daily_output(layers), OUTPUT_AMOUNTS, "product_name", "category")
+    output = partial_output(layers, {"date": "run_date"})
+    named = _named_by_day(layers, RUNS, output, OUTPUT_AMOUNTS, "product_name", "category")
     return named.select(*_NAMED_GRAIN, "category", *OUTPUT_AMOUNTS)
 
 
 def _quality(layers: Layers) -> DataFrame:
-    defects = defect_totals(layers, {"date": "inspection_date", "defect_type": "defect_type"})
-    named = with_names(layers, defects, ("total_defects",), "product_name")
+    defects = partial_defects(layers, {"date": "inspection_date", "defect_type": "defect_type"})
+    named = _named_by_day(layers, INSPECTIONS, defects, ("total_defects",), "product_name")
     return named.select(*_NAMED_GRAIN, "defect_type", "total_defects")
 
 
 def _stock(layers: Layers) -> DataFrame:
-    named = with_names(layers, daily_stock(layers), ("qty_on_hand",), "product_name", "category")
+    named = _named_by_day(layers, INVENTORY, stock_readings(layers), ("qty_on_hand",), "product_name", "category")
     return named.select(*_NAMED_GRAIN, "category", "qty_on_hand")
 
 
@@ -65,7 +82,7 @@ def gold_days(layers: Layers, name: str) -> DataFrame:
 def store_gold(layers: Layers, lake: Lakehouse, partition_by: tuple[str, ...] = BY_DATE) -> list[Table]:
     """Replace the three gold tables from silver, all at the same time."""
     tables = [lake.table(name, partition_by) for name in GOLD_TABLES]
-    in_parallel(lake.spark, lambda table: table.overwrite(GOLD_TABLES[table.name](layers)), tables)
+    in_parallel(lake.spark, lambda table: _store(layers, table), tables)
     return tables
 
 
@@ -101,4 +118,10 @@ def gold_inventory_snapshot(spark: SparkSession, data: Data, lake: Lakehouse | N
 
 def _gold_table(spark: SparkSession, data: Data, lake: Lakehouse | None, name: str) -> DataFrame:
     table = (lake or Lakehouse.scratch(spark)).table(name, BY_DATE)
-    return table.overwrite(GOLD_TABLES[name](open_layers(spark, data)))
+    return _store(open_layers(spark, data), table)
+
+
+def _store(layers: Layers, table: Table) -> DataFrame:
+    """The write sorts by date in any case. Sorting each day by product as well makes its files smaller."""
+    rows = GOLD_TABLES[table.name](layers).sortWithinPartitions("date", "product_id", "plant_id")
+    return table.overwrite(rows, shuffle=False)

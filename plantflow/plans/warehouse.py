@@ -1,6 +1,7 @@
 """The warehouse: a star schema over silver and gold, and the view that business users query.
 
 The facts are partitioned by `date`, and a date filter on the view reaches those partitions.
+Gold has its days together already, whether it is stored or derived, so the facts are written without a shuffle.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +61,8 @@ STAR_TABLES = {
 
 def load_warehouse(layers: Layers, warehouse: Database) -> list[Table]:
     """Replace the dimensions, the facts and the reporting view over them."""
-    tables = overwrite_all({_table(warehouse, name): derive(layers) for name, derive in STAR_TABLES.items()})
+    contents = {_table(warehouse, name): derive(layers) for name, derive in STAR_TABLES.items()}
+    tables = overwrite_all(contents, shuffle=False)
     _publish_kpi_view(warehouse)
     return tables
 
@@ -122,7 +124,7 @@ def fact_inventory_snapshot(spark: SparkSession, data: Data, warehouse: Database
 def production_kpi_daily(spark: SparkSession, data: Data, warehouse: Database | None = None) -> DataFrame:
     """Publish and return the view of daily output, scrap and scrap rate, with the tables it needs."""
     layers, warehouse = open_layers(spark, data), warehouse or Database.scratch(spark)
-    overwrite_all({_table(warehouse, name): STAR_TABLES[name](layers) for name in _KPI_INPUTS})
+    overwrite_all({_table(warehouse, name): STAR_TABLES[name](layers) for name in _KPI_INPUTS}, shuffle=False)
     return _publish_kpi_view(warehouse)
 
 
@@ -148,4 +150,4 @@ def _publish_kpi_view(warehouse: Database) -> DataFrame:
 
 def _star_table(spark: SparkSession, data: Data, warehouse: Database | None, name: str) -> DataFrame:
     table = _table(warehouse or Database.scratch(spark), name)
-    return table.overwrite(STAR_TABLES[name](open_layers(spark, data)))
+    return table.overwrite(STAR_TABLES[name](open_layers(spark, data)), shuffle=False)

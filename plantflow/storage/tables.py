@@ -118,11 +118,14 @@ class Table:
             elif not self._is_registered():
                 self._register_first_folder(schema)
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table, columns included, and return the stored rows. A failure changes nothing."""
+    def overwrite(self, rows: DataFrame, shuffle: bool = True) -> DataFrame:
+        """Replace the whole table, columns included, and return the stored rows. A failure changes nothing.
+
+        Rows of which each partition lies in only a few tasks need no `shuffle`.
+        """
         if not set(self.partition_by) <= set(rows.columns):
             raise ValueError(f"{self.name} is partitioned by {self.partition_by}, which the rows lack")
-        self.publish(self.write_unpublished(self._gathered(rows), self.partition_by), rows.schema)
+        self.publish(self.write_unpublished(self._gathered(rows) if shuffle else rows, self.partition_by), rows.schema)
         return self.spark.table(self.qualified_name).selectExpr(*map(sql_name, rows.columns))
 
     def write_unpublished(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
@@ -304,10 +307,10 @@ class Table:
         return self.spark.catalog.tableExists(self.qualified_name)
 
 
-def overwrite_all(contents: Mapping[Table, DataFrame]) -> list[Table]:
+def overwrite_all(contents: Mapping[Table, DataFrame], shuffle: bool = True) -> list[Table]:
     """Replace several tables at the same time."""
     tables = list(contents)
-    in_parallel(tables[0].spark, lambda table: table.overwrite(contents[table]), tables)
+    in_parallel(tables[0].spark, lambda table: table.overwrite(contents[table], shuffle), tables)
     return tables
 
 
