@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from plantflow.functions.literals import SqlValue, sql_literal, sql_name
 from plantflow.jvm import absolute_path, create_folder, matching_names, path_exists
 from plantflow.operators.frames import in_parallel, row_counts
+from plantflow.session import UNSORTED_WRITES, session_settings
 from plantflow.storage.encoding import write_options
 from plantflow.storage.scratch import scratch_folder, unique_name
 from plantflow.storage.staging import Staging
@@ -184,9 +185,11 @@ class Table:
         kept = staged.where(f"NOT {GONE}") if GONE in staged.columns else staged
         if FILE_NUMBER in staged.columns:
             gathered = kept.repartitionById(kept.agg(F.max(FILE_NUMBER)).first()[0] + 1, FILE_NUMBER)
+            # A task's rows all go to one file, and a sort by partition would hold them all in memory.
+            with session_settings(staged.sparkSession, UNSORTED_WRITES):
+                self._insert(gathered.drop(GONE, FILE_NUMBER), overwrite=True)
         else:
-            gathered = self._gathered(kept)
-        self._insert(gathered.drop(GONE, FILE_NUMBER), overwrite=True)
+            self._insert(self._gathered(kept).drop(GONE), overwrite=True)
         if GONE in staged.columns:
             emptied = staged.groupBy(*self.partition_by).agg(F.every(GONE).alias(GONE)).where(GONE).drop(GONE)
             for partition in emptied.collect():

@@ -1,6 +1,10 @@
+from unittest.mock import patch
+
 import pytest
 
+from plantflow.session import session_settings
 from plantflow.storage.compaction import compact_files
+from plantflow.storage.tables import Table
 from tests.support import Outage, assert_same_rows, data_files, forget_catalog, outage, table_of, values
 
 SCHEMA = "amount int, month int"
@@ -39,3 +43,18 @@ def test_a_stop_loses_neither_the_old_rows_nor_those_appended_since(spark, lake,
     table.append(table_of(spark, SCHEMA, [(6, 1)]))
     assert values(compact_files(table), "files_after") == [1, 1, 1]
     assert_same_rows(table.read(), sum(BATCHES, [(6, 1)]))
+
+
+def test_a_merged_file_is_written_without_sorting_its_rows_in_memory(spark, table):
+    insert, plans = Table._insert, []
+
+    def explained(target, rows, overwrite):
+        plans.append(spark.sql(f"EXPLAIN INSERT INTO {target.qualified_name} TABLE {{rows}}", rows=rows).first().plan)
+        insert(target, rows, overwrite)
+
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "0"}):
+        with patch.object(Table, "_insert", explained):
+            compact_files(table)
+        assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    (plan,) = plans
+    assert "WriteFiles" in plan and "Sort" not in plan
