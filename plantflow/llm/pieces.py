@@ -6,21 +6,24 @@ digits or of other characters with at most one blank before it. No token reaches
 
 import re
 import sys
+from array import array
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers.pre_tokenizers import ByteLevel
 
-from plantflow.llm.batches import joined_bytes, split_bytes
+from plantflow.llm.batches import joined_bytes, offsets, split_bytes
 
 _UNKNOWN, _LETTER, _DIGIT, _OTHER, _SPACE = range(5)
 # What follows the apostrophe in the contractions that are pieces of their own.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _MEMO_BYTES = 96 * 2**20
-_MEMO_ENTRY_BYTES = 130
+_MEMO_SLOTS = 2**22
+_FREE = -1
 
 
 @dataclass(frozen=True)
@@ -83,29 +86,86 @@ class Splitter:
 
 
 class Memo:
-    """Maps stretches of bytes to numbers, working out each distinct stretch once while memory allows."""
+    """Maps stretches of bytes to numbers, working out each distinct stretch once while memory allows.
+
+    Entries lie in flat buffers and are looked up many at once, so only a new stretch becomes a Python object.
+    """
 
     def __init__(self, compute: Callable[[bytes], list[int]], kind: type[np.integer]):
         self._compute = compute
         self._kind = np.dtype(kind)
-        self._known: dict[bytes, bytes] = {}
-        self._held_bytes = 0
+        self._start_afresh(_MEMO_SLOTS)
 
     def concatenate(self, data: bytes, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all stretches between `cuts` end to end, and how many come before each cut."""
         stretches = split_bytes(data, cuts).dictionary_encode()
-        distinct = stretches.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if self._held_bytes > _MEMO_BYTES:
-            self._known, self._held_bytes = {}, 0
-        known = self._known.get
-        results = pa.array([known(stretch) or self._learn(stretch) for stretch in distinct], pa.large_binary())
-        joined, bounds = joined_bytes(results.take(stretches.indices))
+        distinct = stretches.dictionary
+        self._make_room(len(distinct))
+        slots = self._find(distinct)
+        entries = self._entries[slots]
+        new = np.flatnonzero(entries == _FREE)
+        entries[new] = self._learn(distinct.take(new), slots[new])
+        joined, bounds = joined_bytes(self._results.take(entries).take(stretches.indices))
         return np.frombuffer(joined, self._kind), bounds // self._kind.itemsize
 
-    def _learn(self, stretch: bytes) -> bytes:
-        self._known[stretch] = packed = np.array(self._compute(stretch), self._kind).tobytes()
-        self._held_bytes += _MEMO_ENTRY_BYTES + len(stretch) + len(packed)
-        return packed
+    def _start_afresh(self, slots: int) -> None:
+        self._stretches, self._results = _ByteStrings(), _ByteStrings()
+        self._entries = np.full(slots, _FREE, np.int32)
+
+    def _make_room(self, count: int) -> None:
+        """See to it that half of the slots are still free after `count` more entries, which keeps searches short."""
+        held_bytes = self._entries.nbytes + self._stretches.nbytes + self._results.nbytes
+        if held_bytes > _MEMO_BYTES or 2 * (len(self._stretches) + count) > len(self._entries):
+            self._start_afresh(max(_MEMO_SLOTS, 2 * count))
+
+    def _find(self, stretches: pa.Array) -> np.ndarray:
+        """For each stretch, the first slot from its hash on that is free or holds these very bytes."""
+        slots = _hashes(stretches) % len(self._entries)
+        searching = np.arange(len(stretches))
+        while len(searching := searching[self._entries[slots[searching]] != _FREE]):
+            held = self._stretches.take(self._entries[slots[searching]])
+            searching = searching[pc.not_equal(held, stretches.take(searching)).to_numpy(zero_copy_only=False)]
+            slots[searching] = (slots[searching] + 1) % len(self._entries)
+        return slots
+
+    def _learn(self, stretches: pa.Array, slots: np.ndarray) -> np.ndarray:
+        """Work out new stretches whose searches ended at `slots`, and return their entries."""
+        computed = list(map(self._compute, stretches.to_numpy(zero_copy_only=False)))
+        numbers = pa.array(computed, pa.large_list(pa.from_numpy_dtype(self._kind)))
+        waiting = np.arange(len(stretches))
+        entries = len(self._stretches) + waiting
+        self._stretches.extend(stretches)
+        self._results.extend(split_bytes(numbers.values.to_numpy(), offsets(numbers) * self._kind.itemsize))
+        while len(waiting):
+            # Of several stretches that want the same slot one gets it, and the others search again.
+            self._entries[slots] = entries[waiting]
+            waiting = waiting[self._entries[slots] != entries[waiting]]
+            slots = self._find(stretches.take(waiting))
+        return entries
+
+
+class _ByteStrings:
+    """A growing list of byte strings that lie end to end."""
+
+    def __init__(self):
+        self._data = bytearray()
+        self._bounds = array("q", [0])
+
+    def __len__(self) -> int:
+        return len(self._bounds) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + len(self._bounds) * self._bounds.itemsize
+
+    def extend(self, values: pa.Array) -> None:
+        data, bounds = joined_bytes(values)
+        self._bounds.frombytes((len(self._data) + bounds[1:]).tobytes())
+        self._data += data
+
+    def take(self, indices: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).take(indices)
 
 
 def starts_character(octets: np.ndarray) -> np.ndarray:
@@ -113,6 +173,16 @@ def starts_character(octets: np.ndarray) -> np.ndarray:
     return (octets & 0xC0) != 0x80
 
 
+def _hashes(stretches: pa.Array) -> np.ndarray:
+    """32 bits for each stretch, from the sum of its bytes with a fixed random weight for each position."""
+    data, bounds = joined_bytes(stretches)
+    lengths = np.diff(bounds)
+    weights = np.random.PCG64(0).random_raw(lengths.max(initial=0))
+    terms = weights.take(np.arange(len(data)) - np.repeat(bounds[:-1], lengths))
+    terms *= np.frombuffer(data, np.uint8) + np.uint16(1)
+    return (np.add.reduceat(terms, bounds[:-1]) >> 32).astype(np.int64)
+
+
 def _cut_spaces(octets: np.ndarray, is_space: np.ndarray, is_wall: np.ndarray, is_cut: np.ndarray) -> np.ndarray:
     """Part the last character from white space that a word follows, and give it to the word if it is a blank.
 

@@ -1,5 +1,6 @@
 """The vocabulary and merges of a byte-level BPE tokenizer, read from the tokenizers library's JSON format."""
 
+import codecs
 import json
 import os
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ _MAX_DEFINITION_BYTES = 64 * 2**20
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _HIDDEN_BYTES = tuple(byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
 _SHOWN_AS = {byte: byte for byte in _PRINTABLE_BYTES} | {byte: 256 + n for n, byte in enumerate(_HIDDEN_BYTES)}
+_ALPHABET = "".join(chr(_SHOWN_AS[byte]) for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,7 @@ def read_definition(path: str | None = None) -> str:
 
 def spelling(token: bytes) -> str:
     """How a vocabulary file writes these bytes."""
-    return token.decode("latin-1").translate(_SHOWN_AS)
+    return codecs.charmap_decode(token, "strict", _ALPHABET)[0]
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
